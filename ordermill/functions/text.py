@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Characters that an address may not keep, and what it must hold somewhere to be usable.
 FOREIGN_EMAIL_CHARACTER = r"[^a-z0-9@._-]"
 EMAIL_DOMAIN = r"@[^@]+\.[^@]+"
+# Most addresses need no repair, and seeing that is several times cheaper than rewriting them.
+_NORMAL_EMAIL = r"\A[a-z0-9._-]*+@[a-z0-9._-]*+\z"
 
 # Lower-case Latin letters with accents, each with its bare letter.
 _BARE_LETTERS = {
@@ -20,7 +22,8 @@ _BARE_LETTERS = {
 
 def normalized_email(email: Column) -> Column:
     """Lower-case an address, delete blanks and other foreign characters, and collapse runs of ``@``."""
-    return F.regexp_replace(F.regexp_replace(F.lower(email), FOREIGN_EMAIL_CHARACTER, ""), "@+", "@")
+    rewritten = F.regexp_replace(F.regexp_replace(F.lower(email), FOREIGN_EMAIL_CHARACTER, ""), "@+", "@")
+    return F.when(email.rlike(_NORMAL_EMAIL), email).otherwise(rewritten)
 
 
 def has_email_domain(email: Column) -> Column:

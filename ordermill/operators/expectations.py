@@ -1,12 +1,17 @@
-"""Declarative data-quality checks, all evaluated in a single scan of a table."""
+"""Declarative data-quality checks, all evaluated in a single scan of a table.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+A check is plain data and its conditions are Spark SQL, so a suite can be stored, read and edited.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import computed_once, names_where
+from ordermill.functions.columns import computed_once
+from ordermill.functions.sql import literal, quoted
 from ordermill.operators.lookup import Lookup
 
 # What a check makes of one row. A row's outcomes form a short text with one letter per check.
@@ -20,60 +25,54 @@ class Check:
     """An expectation about one column.
 
     Attributes:
-        passes: the condition on the column's value; None asks for values that occur only once.
-        scope: SQL condition for the rows that the check applies to.
+        passes: the condition that a row must meet; None asks for values that occur only once.
+        scope: the condition for the rows that the check applies to.
         mostly: the share of evaluated rows that must pass for the check to succeed.
         skips_nulls: whether nulls are counted as missing instead of being evaluated.
     """
 
     expectation: str
     column: str
-    passes: Callable[[Column], Column] | None
+    passes: str | None
     scope: str = "true"
     mostly: float = 1.0
     skips_nulls: bool = True
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.mostly <= 1:
+            raise ValueError(f"mostly must lie between 0 and 1, not {self.mostly}")
+
     @property
     def label(self) -> str:
         return f"{self.expectation}:{self.column}"
 
+    @property
+    def evaluated(self) -> str:
+        """SQL for whether the check judges a row. Never null."""
+        present = f" AND {quoted(self.column)} IS NOT NULL" if self.skips_nulls else ""
+        return f"(({self.scope}) IS TRUE{present})"
+
+    @property
+    def unexpected(self) -> str:
+        """SQL for whether a row on its own fails the check. Never null."""
+        return "false" if self.passes is None else f"({self.evaluated} AND ({self.passes}) IS NOT TRUE)"
+
     def where(self, scope: str) -> "Check":
         return replace(self, scope=scope)
 
     def tolerating(self, mostly: float) -> "Check":
-        if not 0 <= mostly <= 1:
-            raise ValueError(f"mostly must lie between 0 and 1, not {mostly}")
-        return replace(self, mostly=float(mostly))
+        return replace(self, mostly=mostly)
 
     def named(self, expectation: str) -> "Check":
         return replace(self, expectation=expectation)
 
-    def evaluated(self) -> Column:
-        """Whether the check judges a row. Never null."""
-        in_scope = F.expr(f"({self.scope}) IS TRUE")
-        return in_scope & F.isnotnull(self.column) if self.skips_nulls else in_scope
-
-    def unexpected(self) -> Column:
-        """Whether a row on its own fails the check. Never null."""
-        if self.passes is None:
-            return F.lit(False)
-        return self.evaluated() & ~self.passes(F.col(self.column)).eqNullSafe(True)
-
-    def outcome(self) -> Column:
-        return (
-            F.when(self.unexpected(), _FAILED)
-            .when(self.evaluated(), _PASSED)
-            .when(F.expr(self.scope), _MISSING)
-            .otherwise(_OUT_OF_SCOPE)
-        )
-
 
 def not_null(column: str) -> Check:
-    return Check("not_null", column, F.isnotnull, skips_nulls=False)
+    return Check("not_null", column, f"{quoted(column)} IS NOT NULL", skips_nulls=False)
 
 
 def is_null(column: str) -> Check:
-    return Check("is_null", column, F.isnull, skips_nulls=False)
+    return Check("is_null", column, f"{quoted(column)} IS NULL", skips_nulls=False)
 
 
 def unique(column: str) -> Check:
@@ -82,29 +81,41 @@ def unique(column: str) -> Check:
 
 
 def in_set(column: str, values: Sequence) -> Check:
-    return Check("in_set", column, lambda value: value.isin(*values))
+    return Check("in_set", column, f"{quoted(column)} IN ({', '.join(map(literal, values))})")
 
 
 def at_least(column: str, minimum: float) -> Check:
-    return Check("at_least", column, lambda value: value >= minimum)
+    return Check("at_least", column, f"{quoted(column)} >= {literal(minimum)}")
 
 
 def between(column: str, minimum: float, maximum: float) -> Check:
-    return Check("between", column, lambda value: value.between(minimum, maximum))
+    return Check("between", column, f"{quoted(column)} BETWEEN {literal(minimum)} AND {literal(maximum)}")
+
+
+def length_between(column: str, shortest: int, longest: int) -> Check:
+    return Check("length_between", column, f"length({quoted(column)}) BETWEEN {shortest} AND {longest}")
 
 
 def matches(column: str, pattern: str) -> Check:
     """The Java regular expression is found somewhere in the value."""
-    return Check("matches", column, lambda value: value.rlike(pattern))
+    return Check("matches", column, f"{quoted(column)} RLIKE {literal(pattern)}")
 
 
 def never_matches(column: str, pattern: str) -> Check:
-    return Check("never_matches", column, lambda value: ~value.rlike(pattern))
+    return Check("never_matches", column, f"{quoted(column)} NOT RLIKE {literal(pattern)}")
 
 
 def after(column: str, other: str) -> Check:
     """The value is strictly greater than that of ``other``, which must be present."""
-    return Check("after", column, lambda value: value > F.col(other))
+    return Check("after", column, f"{quoted(column)} > {quoted(other)}")
+
+
+def suite_to_json(suite: Sequence[Check]) -> str:
+    return json.dumps([asdict(check) for check in suite], ensure_ascii=False, indent=2)
+
+
+def suite_from_json(text: str) -> list[Check]:
+    return [Check(**fields) for fields in json.loads(text)]
 
 
 def within_tolerance(unexpected: Column, evaluated: Column, mostly: Column | float) -> Column:
@@ -114,22 +125,26 @@ def within_tolerance(unexpected: Column, evaluated: Column, mostly: Column | flo
 
 def report(rows: DataFrame, suite: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """Counts and a verdict for each check, over the whole table or for each group of ``by``."""
-    tallies = _tally_outcomes(rows, suite, by)
-    outcomes = tallies.select(*by, "count", F.posexplode(F.split("outcomes", "")).alias("check", "outcome"))
+    if not suite:
+        raise ValueError("a suite needs at least one check")
 
     def rows_that(*letters: str) -> Column:
-        return F.sum(F.when(F.col("outcome").isin(*letters), F.col("count")).otherwise(0))
+        return F.expr(f"sum(IF(outcome IN ({', '.join(map(literal, letters))}), count, 0))")
 
     def of_check(values: list) -> Column:
-        return F.get(F.lit(values), "check")
-
-    counts = outcomes.groupBy(*by, "check").agg(
-        rows_that(_MISSING, _PASSED, _FAILED).alias("element_count"),
-        rows_that(_MISSING).alias("missing_count"),
-        rows_that(_FAILED, _REPEATED).alias("unexpected_count"),
+        return F.expr(f"get(array({', '.join(map(literal, values))}), place)")
+
+    counts = (
+        _tally_outcomes(rows, suite, by)
+        .select(*by, "count", F.posexplode(F.split("outcomes", "")).alias("place", "outcome"))
+        .groupBy(*by, "place")
+        .agg(
+            rows_that(_MISSING, _PASSED, _FAILED).alias("element_count"),
+            rows_that(_MISSING).alias("missing_count"),
+            rows_that(_FAILED, _REPEATED).alias("unexpected_count"),
+        )
     )
-    mostly = of_check([check.mostly for check in suite])
-    evaluated = F.col("element_count") - F.col("missing_count")
+    mostly = of_check([float(check.mostly) for check in suite])
     return counts.select(
         *by,
         of_check([check.expectation for check in suite]).alias("expectation"),
@@ -138,10 +153,15 @@ def report(rows: DataFrame, suite: Sequence[Check], by: Sequence[str] = ()) -> D
         "missing_count",
         "unexpected_count",
         mostly.alias("mostly"),
-        within_tolerance(F.col("unexpected_count"), evaluated, mostly).alias("success"),
+        within_tolerance(F.col("unexpected_count"), F.expr("element_count - missing_count"), mostly).alias("success"),
     )
 
 
+def _outcome(check: Check) -> str:
+    return f"""CASE WHEN {check.unexpected} THEN '{_FAILED}' WHEN {check.evaluated} THEN '{_PASSED}'
+                    WHEN {check.scope} THEN '{_MISSING}' ELSE '{_OUT_OF_SCOPE}' END"""
+
+
 def _tally_outcomes(rows: DataFrame, suite: Sequence[Check], by: Sequence[str]) -> DataFrame:
     """How many rows have each combination of outcomes.
 
@@ -149,17 +169,17 @@ def _tally_outcomes(rows: DataFrame, suite: Sequence[Check], by: Sequence[str])
     all that is shuffled is one narrow row per such value and a handful of rows per task.
     """
     unique_at = {f"_value_{place}": place for place, check in enumerate(suite) if check.passes is None}
-    judged = rows.select(
-        *by,
-        F.concat(*[check.outcome() for check in suite]).alias("outcomes"),
-        *[_unique_value(suite[place]).alias(name) for name, place in unique_at.items()],
+    judged = rows.selectExpr(
+        *map(quoted, by),
+        f"concat({', '.join(map(_outcome, suite))}) AS outcomes",
+        *[f"IF({suite[at].evaluated}, {quoted(suite[at].column)}, NULL) AS {name}" for name, at in unique_at.items()],
     )
     counted = ["outcomes", *unique_at]
     counts = judged.groupingSets([[*by, name] for name in counted], *by, *counted).count()
 
     blank = _OUT_OF_SCOPE * len(suite)
     repeats = [
-        F.when(F.isnotnull(name) & (F.col("count") > 1), blank[:place] + _REPEATED + blank[place + 1 :])
+        F.when(F.expr(f"{name} IS NOT NULL AND count > 1"), blank[:place] + _REPEATED + blank[place + 1 :])
         for name, place in unique_at.items()
     ]
     tallies = counts.select(*by, F.coalesce("outcomes", *repeats).alias("outcomes"), "count")
@@ -169,33 +189,30 @@ def _tally_outcomes(rows: DataFrame, suite: Sequence[Check], by: Sequence[str])
     return tallies.unionByName(rows.sparkSession.sql(f"SELECT '{blank}' AS outcomes, 0L AS count"))
 
 
-def _unique_value(check: Check) -> Column:
-    return F.when(check.evaluated(), F.col(check.column))
-
-
 def summarize(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The overall verdict of a report, with the labels of the failed checks in ascending order."""
     failed = ~F.col("success")
+    failed_label = F.when(failed, F.concat_ws(":", "expectation", "column_name"))
     return checks.groupBy(*by).agg(
         F.bool_and("success").alias("success"),
         F.count("*").alias("total"),
         F.count_if(failed).alias("failed"),
-        F.sort_array(F.collect_list(F.when(failed, F.concat_ws(":", "expectation", "column_name")))).alias(
-            "failures"
-        ),
+        F.sort_array(F.collect_list(failed_label)).alias("failures"),
     )
 
 
 def violations(rows: DataFrame, suite: Sequence[Check]) -> DataFrame:
     """The rows that fail any check, with ``failed_checks``: the labels of those, in ascending order."""
-    tagged, failures = rows, {}
+    tagged, labels = rows, []
     for place, check in enumerate(sorted(suite, key=lambda check: check.label)):
-        fails = check.unexpected()
+        fails = check.unexpected
         if check.passes is None:
             copies = f"_copies_{place}"
-            counts = rows.where(check.evaluated()).groupBy(check.column).agg(F.count("*").alias(copies))
-            tagged = Lookup.computed(counts.where(F.col(copies) > 1), [check.column]).join(tagged)
-            fails = check.evaluated() & F.isnotnull(copies)
-        failures[check.label] = failures[check.label] | fails if check.label in failures else fails
-    labelled = tagged.select(*rows.columns, computed_once(names_where(failures)).alias("failed_checks"))
-    return labelled.where(F.size("failed_checks") > 0)
+            counts = rows.where(check.evaluated).groupBy(check.column).agg(F.count("*").alias(copies))
+            tagged = Lookup.computed(counts.where(f"{copies} > 1"), [check.column]).join(tagged)
+            fails = f"{check.evaluated} AND {copies} IS NOT NULL"
+        labels.append(f"IF({fails}, {literal(check.label)}, NULL)")
+    # Sound rows are the rule, and for them a text with one label per line costs nothing to build.
+    lines = computed_once(F.expr(f"concat_ws('\\n', {', '.join(labels)})")).alias("failed_checks")
+    faulty = tagged.select(*rows.columns, lines).where("failed_checks != ''")
+    return faulty.withColumn("failed_checks", F.array_distinct(F.split("failed_checks", "\n")))

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from ordermill import settings
 
+# Sizes are estimated from so many rows that the smallest hot key is expected this often among them.
+_SIGHTINGS = 1000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot keys, or None if no key is hot.
 
     A key is hot when it alone fills half of a task's fair share of the rows. At most twice as many
-    keys as there are tasks can do that, which bounds what is fetched here. Only the key columns
-    are read. Keys are told apart by hash: a cold key that is taken for a hot one is split
-    needlessly, but correctly.
+    keys as there are tasks can do that, which bounds what is fetched here. The answer only chooses
+    between two exact ways of doing the same work, so it can rest on estimated sizes of hashed keys.
     """
     spark = rows.sparkSession
-    most = 2 * settings.shuffle_width(spark)
+    most, least_rows = 2 * settings.shuffle_width(spark), settings.HOT_KEY_ROWS.of(spark)
+    share = _SIGHTINGS / max(least_rows, _SIGHTINGS)
     fingerprint = F.xxhash64(*keys)
-    sizes = rows.select(fingerprint.alias("fingerprint")).rollup("fingerprint").count()
+    sizes = rows.select(fingerprint.alias("fingerprint")).sample(share, seed=0).rollup("fingerprint").count()
     largest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
-    total = largest.pop(None, 0)
-    limit = max(settings.HOT_KEY_ROWS.of(spark), total / most)
+    limit = max(least_rows * share, largest.pop(None, 0) / most)
     hot = [key for key, size in largest.items() if size > limit]
     return fingerprint.isin(hot) if hot else None

@@ -12,10 +12,10 @@ def tolerance_counts() -> list[Column]:
     """Aggregates: the updates of a group, and how many each check evaluated and found at fault."""
     return [
         F.count("*").alias("updates"),
-        F.count_if(PRICE_CHECK.evaluated()).alias("priced"),
-        F.count_if(PRICE_CHECK.unexpected()).alias("bad_prices"),
-        F.count_if(DATE_CHECK.evaluated()).alias("shipped"),
-        F.count_if(DATE_CHECK.unexpected()).alias("bad_dates"),
+        F.count_if(F.expr(PRICE_CHECK.evaluated)).alias("priced"),
+        F.count_if(F.expr(PRICE_CHECK.unexpected)).alias("bad_prices"),
+        F.count_if(F.expr(DATE_CHECK.evaluated)).alias("shipped"),
+        F.count_if(F.expr(DATE_CHECK.unexpected)).alias("bad_dates"),
     ]
 
 

@@ -6,17 +6,22 @@ ones hold, and how many faults each must tolerate so as not to fail on a table t
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.sql import literal
 from ordermill.operators import expectations as expect
 from ordermill.operators.expectations import Check
 
 # A value or shape is usual if this share of the rows has it; so a column has at most 200 of each.
 USUAL_SHARE = 0.005
+# A column with more usual shapes than this is free text, for which a pattern would say nothing.
+MAX_SHAPES = 12
 # A range leaves out this share of the values at either end.
 RANGE_TAIL = 0.001
 # A candidate becomes a rule if at least this share of the evaluated rows passes it.
@@ -25,6 +30,9 @@ MIN_PASS_RATE = 0.9
 FAULT_HEADROOM = 1.5
 CHANCE_DEVIATIONS = 3
 
+_WORD = r"[\p{L}\p{M}\p{N}]++"
+_RANGE_ACCURACY = round(2 / RANGE_TAIL)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,12 +40,7 @@ class Rule:
 
     check: Check
     description: str
-    pass_rate: float = math.nan
-
-
-def text_shape(text: Column) -> Column:
-    """The pattern of a text: words become ``w`` and phrases ``w w``, as in ``w.w@w.w`` or ``w w, w.``."""
-    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}]+", "w"), "w(?: w)++", "w w")
+    pass_rate: float = 1.0
 
 
 def learn_rules(history: DataFrame, identifiers: Sequence[str]) -> list[Rule]:
@@ -60,24 +63,40 @@ def learn_rules(history: DataFrame, identifiers: Sequence[str]) -> list[Rule]:
         evaluated, faults = row.element_count - row.missing_count, row.unexpected_count
         if evaluated and 1 - faults / evaluated >= MIN_PASS_RATE:
             tolerated = FAULT_HEADROOM * faults + CHANCE_DEVIATIONS * math.sqrt(faults)
-            mostly = max(1 - tolerated / evaluated, 0)
+            mostly = max(1 - tolerated / evaluated, 0.0)
             rules.append(Rule(rule.check.tolerating(mostly), rule.description, 1 - faults / evaluated))
     return rules
 
 
 def try_rules(rules: Sequence[Rule], table: DataFrame) -> DataFrame:
     """The report of learned rules on another table, with each ``rule`` in words and its old pass rate."""
-    # Without rules a stand-in check gives the report its columns, and is then left out.
-    suite = [rule.check for rule in rules] or [expect.not_null(table.columns[0])]
-    labels = F.lit([rule.check.label for rule in rules]).cast("array<string>")
-    place = (F.array_position(labels, F.concat_ws(":", "expectation", "column_name")) - 1).cast("int")
-    described = expect.report(table, suite).withColumns(
+    if not rules:
+        return try_rules([Rule(expect.not_null(table.columns[0]), "")], table).limit(0)
+
+    def of_rule(values: Iterable) -> Column:
+        entries = ", ".join(f"{literal(rule.check.label)}, {literal(value)}" for rule, value in zip(rules, values))
+        return F.expr(f"map({entries})[expectation || ':' || column_name]")
+
+    return expect.report(table, [rule.check for rule in rules]).withColumns(
         {
-            "rule": F.get(F.lit([rule.description for rule in rules]).cast("array<string>"), place),
-            "history_pass_rate": F.get(F.lit([rule.pass_rate for rule in rules]).cast("array<double>"), place),
+            "rule": of_rule(rule.description for rule in rules),
+            "history_pass_rate": of_rule(rule.pass_rate for rule in rules),
         }
     )
-    return described.where(F.isnotnull("rule"))
+
+
+def text_shape(text: Column) -> Column:
+    """The shape of a text: words become ``w`` and phrases ``w w``, as in ``w.w@w.w`` or ``w w, w.``."""
+    return F.regexp_replace(F.regexp_replace(text, _WORD, "w"), "w(?: w)++", "w w")
+
+
+def shape_pattern(shapes: Iterable[str]) -> str:
+    """A regular expression for the texts that have one of the shapes."""
+    meanings = {"w w": f"{_WORD}(?: {_WORD})++", "w": _WORD}
+    options = (
+        "".join(meanings.get(part) or re.escape(part) for part in re.split("(w w|w)", shape)) for shape in shapes
+    )
+    return rf"\A(?:{'|'.join(options)})\z"
 
 
 def _columns_of(table: DataFrame, *kinds: str) -> list[str]:
@@ -95,39 +114,42 @@ def _range_rules(history: DataFrame) -> Iterator[Rule]:
     measures = {name: F.col(name) for name in numbers} | {name: F.length(name) for name in texts}
     if not measures:
         return
-    ends = [F.percentile_approx(value, [RANGE_TAIL, 1 - RANGE_TAIL]).alias(name) for name, value in measures.items()]
+    tails = [RANGE_TAIL, 1 - RANGE_TAIL]
+    ends = [F.percentile_approx(value, tails, _RANGE_ACCURACY).alias(name) for name, value in measures.items()]
     for name, found in history.agg(*ends).first().asDict().items():
         if found and name in numbers:
             yield Rule(expect.between(name, *found), f"lies between {found[0]:g} and {found[1]:g}")
         elif found:
-            check = Check("length_between", name, lambda text, found=found: F.length(text).between(*found))
-            yield Rule(check, f"has {found[0]} to {found[1]} characters")
+            yield Rule(expect.length_between(name, *found), f"has {found[0]} to {found[1]} characters")
 
 
 def _domain_rules(history: DataFrame, size: int) -> Iterator[Rule]:
     """For each text column, its usual values if they cover nearly all of it, or else its usual shapes."""
     texts = _columns_of(history, "string")
-    if not texts:
-        return
+    usual = _usual_forms(history, texts, size) if texts else {}
+    for name in texts:
+        codes, shapes = usual[name, "value"], usual[name, "shape"]
+        if len(shapes) > MAX_SHAPES:
+            continue
+        if codes and sum(codes.values()) >= (1 - 2 * USUAL_SHARE) * sum(shapes.values()):
+            yield Rule(expect.in_set(name, sorted(codes)), f"is one of {sorted(codes)}")
+        elif shapes:
+            commonest_first = sorted(shapes, key=lambda shape: (-shapes[shape], shape))
+            yield Rule(expect.matches(name, shape_pattern(commonest_first)), f"is shaped like one of {commonest_first}")
+
+
+def _usual_forms(history: DataFrame, texts: Sequence[str], size: int) -> dict[tuple[str, str], dict[str, int]]:
+    """For each column and aspect, ``value`` or ``shape``, the rows of each usual form."""
     values = history.unpivot([], texts, "column", "value").dropna().groupBy("column", "value").count()
-    forms = values.withColumn("shape", text_shape(F.col("value"))).unpivot(
-        ["column", "count"], ["value", "shape"], "aspect", "form"
-    )
     is_usual = F.col("count") >= USUAL_SHARE * size
-    usual = (
-        forms.where((F.col("aspect") == "shape") | is_usual)
+    forms = (
+        values.withColumn("shape", text_shape(F.col("value")))
+        .unpivot(["column", "count"], ["value", "shape"], "aspect", "form")
+        .where((F.col("aspect") == "shape") | is_usual)
         .groupBy("column", "aspect", "form")
         .agg(F.sum("count").alias("count"))
-        .where(is_usual)
-        .collect()
     )
-    for name in texts:
-        codes, shapes = (
-            {row.form: row["count"] for row in usual if (row.column, row.aspect) == (name, aspect)}
-            for aspect in ("value", "shape")
-        )
-        if codes and sum(codes.values()) >= (1 - 2 * USUAL_SHARE) * sum(shapes.values()):
-            yield Rule(expect.in_set(name, sorted(codes)), f"is one of {sorted(codes)}")
-        elif shapes:
-            check = Check("shape_in_set", name, lambda text, shapes=shapes: text_shape(text).isin(*shapes))
-            yield Rule(check, f"is shaped like one of {sorted(shapes)}")
+    usual = defaultdict(dict)
+    for column, aspect, form, count in forms.where(is_usual).collect():
+        usual[column, aspect][form] = count
+    return usual
