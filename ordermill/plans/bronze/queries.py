@@ -10,6 +10,7 @@ from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.tables import load_table, spread
 
+ASSEMBLY_TABLES = ("source_orders", "customer_accounts", "product_catalog")
 AUDIT_SAMPLE_FRACTION = 0.05
 
 
@@ -21,7 +22,7 @@ def exported_as_csv(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def _assembly_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, name) for name in ("source_orders", "customer_accounts", "product_catalog")]
+    return [load_table(spark, data_dir, name) for name in ASSEMBLY_TABLES]
 
 
 def bronze_assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:

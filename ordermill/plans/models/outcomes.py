@@ -7,6 +7,7 @@ and the optimiser iterates over a table whose size hardly grows with it.
 
 from collections.abc import Mapping
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.measures import amount, is_cancelled, lead_hours
 from ordermill.functions.times import day_of
 from ordermill.plans.marts.calendar import order_span
-from ordermill.sources.scratch import pin_measured
+from ordermill.sources.scratch import new_folder, pin_measured
 
 RECENT_DAYS = 90
 
@@ -35,8 +36,14 @@ def split_recent(orders: DataFrame, days: int = RECENT_DAYS) -> tuple[DataFrame,
     return orders.where(~is_recent), orders.where(is_recent)
 
 
-def _hashed(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+def _learn_and_score(
+    learner: Estimator, examples: DataFrame, orders: DataFrame, features: Mapping[str, Column]
+) -> DataFrame:
+    """Score with the model as stored: a fresh one still refers to its training run, which tasks cannot be sent."""
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    model, location = learner.fit(hasher.transform(examples)), new_folder(orders.sparkSession, "model")
+    model.save(location)
+    return type(model).load(location).transform(hasher.transform(orders.withColumns(features)))
 
 
 def cancellation_risk(history: DataFrame, orders: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def cancellation_risk(history: DataFrame, orders: DataFrame) -> DataFrame:
     learner = LogisticRegression(
         weightCol="count", regParam=_PRIOR_ORDERS / seen["orders"], standardization=False, tol=1e-5
     )
-    scored = learner.fit(_hashed(examples, features)).transform(_hashed(orders.withColumns(features), features))
+    scored = _learn_and_score(learner, examples, orders, features)
     return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -86,5 +93,5 @@ def expected_shipping_days(history: DataFrame, orders: DataFrame) -> DataFrame:
     learner = LinearRegression(
         weightCol="count", regParam=_PRIOR_ORDERS / seen["orders"], standardization=False, solver="l-bfgs", tol=1e-5
     )
-    scored = learner.fit(_hashed(examples, features)).transform(_hashed(orders.withColumns(features), features))
+    scored = _learn_and_score(learner, examples, orders, features)
     return scored.select(*orders.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
