@@ -22,11 +22,12 @@ from ordermill.plans.quality import queries as quality
 from ordermill.plans.quality.jobs import report_quality
 from ordermill.plans.quality.suite import LAYERS
 from ordermill.plans.silver import queries as silver
-from ordermill.plans.silver.jobs import clean_bronze, quarantine_rejected
+from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, quarantine_rejected
 from ordermill.runner import job, spark_session
 from ordermill.sources.order_files import FORMATS, read_orders
 from ordermill.sources.tables import load_table, replace_table
 from ordermill.streaming import queries as streaming
+from ordermill.streaming.jobs import STREAM_JOBS, follow
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,9 +63,18 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
         quarantine_rejected(read_orders(spark, args.source, args.source_format), args.quarantine)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert a Parquet batch of the change feed into a silver table."""
+    table = MergedOrders(spark, args.output)
+    if args.start_from:
+        table.start_from(read_orders(spark, args.start_from, "parquet"))
+    table.merge_batch(spark.read.parquet(args.source))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality suite on the files of one layer."""
-    verdict = report_quality(spark, args.layer, args.source, args.output, args.source_format)
+    orders = read_orders(spark, args.source, args.source_format, args.mixed_headers)
+    verdict = report_quality(orders, args.layer, args.output)
     print(verdict)
     if args.strict and not verdict.success:
         raise SystemExit(1)
@@ -85,6 +95,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(run_all_layers(read_orders(spark, args.source, args.source_format), args.output))
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in a folder, resuming where it stopped."""
+    history = read_orders(spark, args.history, "parquet") if args.history else None
+    follow(spark, args.name, args.source, args.output, args.interval, history)
+
+
 @job
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of input tables, and store its result or show the first rows."""
@@ -118,8 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--output-format", choices=FORMATS, default="csv")
     clean.add_argument("--quarantine", help="where to store the removed rows")
 
+    merge = command("merge", _merge, "source", "output", reads_orders=False)
+    merge.add_argument("--start-from", help="first replace the table with these Parquet orders")
+
     check = command("check", _check, "source")
     check.add_argument("--layer", type=str.lower, choices=LAYERS, default="raw")
+    check.add_argument("--mixed-headers", action="store_true", help="read each file by its own header")
     check.add_argument("--output", help="where to store the full report")
     check.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
 
@@ -127,6 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     command("extend", _extend, "source", "output")
     command("run", _run, "source", "output")
 
+    stream = command("follow", _follow, reads_orders=False)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("source")
+    stream.add_argument("output")
+    stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once caught up")
+    stream.add_argument("--history", help="for clean-feed: the Parquet orders that prices are filled from")
+
     query = command("query", run_query, reads_orders=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("source")

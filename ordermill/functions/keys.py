@@ -1,5 +1,7 @@
 """Surrogate keys. They are hashes of the natural key, so facts get them without a join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ def surrogate_key(natural_key: Column) -> Column:
     return F.sha2(natural_key.cast("string"), 256)
 
 
+def code_key(code: Column, usual_codes: Sequence[str]) -> Column:
+    """The surrogate key of a code. The usual ones are hashed once, when the query is planned, and not per row."""
+    known = [F.when(code == usual, surrogate_key(F.lit(usual))) for usual in usual_codes]
+    return F.coalesce(*known, surrogate_key(code))
+
+
 def composite_key(*parts: Column | str) -> Column:
     """The surrogate key of several values. Null parts are left out, so the key is never null."""
     return surrogate_key(F.concat_ws(KEY_PART_SEPARATOR, *parts))

@@ -7,7 +7,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import computed_once
@@ -18,6 +18,8 @@ from ordermill.operators.lookup import Lookup
 _OUT_OF_SCOPE, _MISSING, _PASSED, _FAILED = "-", "m", "p", "f"
 # Marks rows that were already counted as passed, but whose value turned out not to be unique.
 _REPEATED = "r"
+# The code for many more checks than this in one step would be too long for the JVM to compile.
+_CHECKS_PER_STEP = 20
 
 
 @dataclass(frozen=True)
@@ -169,9 +171,13 @@ def _tally_outcomes(rows: DataFrame, suite: Sequence[Check], by: Sequence[str])
     all that is shuffled is one narrow row per such value and a handful of rows per task.
     """
     unique_at = {f"_value_{place}": place for place, check in enumerate(suite) if check.passes is None}
+    outcomes = [_outcome(check) for check in suite]
+    while len(outcomes) > _CHECKS_PER_STEP:
+        rows = rows.withColumn("_so_far", computed_once(F.concat(*map(F.expr, outcomes[:_CHECKS_PER_STEP]))))
+        outcomes = ["_so_far", *outcomes[_CHECKS_PER_STEP:]]
     judged = rows.selectExpr(
         *map(quoted, by),
-        f"concat({', '.join(map(_outcome, suite))}) AS outcomes",
+        f"concat({', '.join(outcomes)}) AS outcomes",
         *[f"IF({suite[at].evaluated}, {quoted(suite[at].column)}, NULL) AS {name}" for name, at in unique_at.items()],
     )
     counted = ["outcomes", *unique_at]
@@ -216,3 +222,23 @@ def violations(rows: DataFrame, suite: Sequence[Check]) -> DataFrame:
     lines = computed_once(F.expr(f"concat_ws('\\n', {', '.join(labels)})")).alias("failed_checks")
     faulty = tagged.select(*rows.columns, lines).where("failed_checks != ''")
     return faulty.withColumn("failed_checks", F.array_distinct(F.split("failed_checks", "\n")))
+
+
+def commonest_failures(rows: DataFrame, suite: Sequence[Check], per_check: int) -> DataFrame:
+    """For each check, the values that fail it most often, as text, with their ``position`` and ``row_count``."""
+    suspects = ", ".join(
+        f"""{literal(check.expectation)}, {literal(check.column)}, {2 if check.passes is None else 1},
+            IF({check.evaluated if check.passes is None else check.unexpected},
+               array(CAST({quoted(check.column)} AS string)), NULL)"""
+        for check in suite
+    )
+    ranking = Window.partitionBy("expectation", "column_name").orderBy(F.desc("row_count"), "value")
+    return (
+        rows.selectExpr(f"stack({len(suite)}, {suspects}) AS (expectation, column_name, rows_to_fail, suspect)")
+        .withColumn("value", F.explode("suspect"))
+        .groupBy("expectation", "column_name", "rows_to_fail", "value")
+        .agg(F.count("*").alias("row_count"))
+        .where("row_count >= rows_to_fail")
+        .select("expectation", "column_name", F.row_number().over(ranking).alias("position"), "value", "row_count")
+        .where(F.col("position") <= per_check)
+    )

@@ -1,6 +1,6 @@
 """Joining many rows to a table that has one or a few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,24 +34,37 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str], null_is_a_key: bool = False) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        return cls(table, keys, table.agg(_size_bytes(table)).first()[0], null_is_a_key)
+        return cls(table, keys, table.agg(size_in_memory(table)).first()[0], null_is_a_key)
 
     @classmethod
     def computed(cls, table: DataFrame, keys: Sequence[str], null_is_a_key: bool = False) -> "Lookup":
         """Compute a table once, and measure it on the way."""
-        pinned, found = pin_measured(table, size_bytes=_size_bytes(table))
+        pinned, found = pin_measured(table, size_bytes=size_in_memory(table))
         return cls(pinned, keys, found["size_bytes"], null_is_a_key)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= settings.BROADCAST_BYTES.of(self.table.sparkSession)
+
+    def rework(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of ``work``, which shuffles but changes only the rows whose key is in the table.
+
+        If the table is small, all other rows bypass the work. Otherwise it would take a shuffle to
+        tell them apart, so they go through it too.
+        """
+        if not self.is_small:
+            return work(rows)
+        return self.join(rows, "anti").unionByName(work(self.join(rows, "semi")))
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
-        spark = rows.sparkSession
-        if self.size_bytes <= settings.BROADCAST_BYTES.of(spark):
+        if self.is_small:
             return self._join(rows, F.broadcast(self.table), self.keys, how)
         hot = hot_keys(rows, self.keys)
         if hot is None:
             return self._join(rows, self.table.hint("merge"), self.keys, how)
         # The salt is the task that read the row: it survives a retry and separates even exact copies.
-        salts = F.when(hot, settings.shuffle_width(spark)).otherwise(1)
+        salts = F.when(hot, settings.shuffle_width(rows.sparkSession)).otherwise(1)
         salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
         replicas = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return self._join(salted, replicas.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
@@ -60,7 +73,7 @@ class Lookup:
         return join_null_safe(rows, table, keys, how) if self.null_is_a_key else rows.join(table, list(keys), how)
 
 
-def _size_bytes(table: DataFrame) -> Column:
+def size_in_memory(table: DataFrame) -> Column:
     """Aggregate: about the memory that the rows take in a hash table, long texts included."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     variable = [

@@ -39,3 +39,8 @@ def median() -> Column:
     """Aggregate over a distribution: the middle value, or the mean of the two middle values."""
     upper_middle = F.min(F.when(F.col("through") * 2 > F.col("total"), F.col("value")))
     return percentile(50) / 2 + upper_middle / 2
+
+
+def rows_above(limit: float) -> Column:
+    """Aggregate over a distribution: the number of rows whose value exceeds ``limit``."""
+    return F.sum(F.when(F.col("value") > limit, F.col("count")).otherwise(0))

@@ -13,6 +13,7 @@ from ordermill.functions.csv_fields import parsed, split_record, unquoted
 from ordermill.operators.lookup import Lookup
 from ordermill.operators.picking import least_per_key
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES
+from ordermill.sources.tables import spread
 
 # One bit for each type that a text fits, in the order in which types are preferred.
 _FITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -26,7 +27,7 @@ def _records(lines: DataFrame) -> DataFrame:
         F.transform(split_record(F.col("line")), unquoted).alias("names"),
     )
     places = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    with_header = Lookup.computed(headers.withColumn("places", places), ["file_name"]).join(lines)
+    with_header = Lookup.computed(headers.withColumn("places", places), ["file_name"]).join(spread(lines))
     return with_header.withColumn("fields", computed_once(split_record(F.col("line")))).withColumns(
         {
             "is_header": F.col("line_no") == F.col("header_no"),
@@ -114,11 +115,15 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _types_that_fit(value: Column) -> Column:
+    """Words and short whole numbers, which most values are, are settled without being converted."""
+
     def whole(kind: str) -> Column:
         return F.when(~value.contains(".") & parsed(value, kind).isNotNull(), _FITS[kind]).otherwise(0)
 
     return (
-        F.when(parsed(value, "double").isNotNull(), whole("int") + whole("bigint") + _FITS["double"])
+        F.when(F.ascii(value) > ord("9"), 0)
+        .when(value.rlike(r"\A[0-9]{1,9}\z"), _FITS["int"] + _FITS["bigint"] + _FITS["double"])
         .when(parsed(value, "timestamp_ntz").isNotNull(), _FITS["timestamp"])
+        .when(parsed(value, "double").isNotNull(), whole("int") + whole("bigint") + _FITS["double"])
         .when(value.isNotNull(), 0)
     )

@@ -27,7 +27,8 @@ def _assembly_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def bronze_assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join source orders to accounts and catalogue, and deliver the flat table as CSV."""
-    orders = assembly.assemble_orders(*_assembly_inputs(spark, data_dir))
+    source_orders, accounts, catalog = _assembly_inputs(spark, data_dir)
+    orders = assembly.assemble_orders(spread(source_orders), accounts, catalog)
     deliver_bronze(orders, new_folder(spark, "bronze"))
     return orders
 

@@ -1,4 +1,6 @@
-"""What was known about a customer at each time."""
+"""What was known about a customer or a product at each time."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,24 +9,21 @@ from ordermill.functions.times import from_epoch
 from ordermill.operators.frames import union_all
 from ordermill.operators.running import running
 from ordermill.operators.skew import hot_keys
-from ordermill.schema import CUSTOMER_ATTRIBUTES
-
-_CUSTOMER = ["customer_id"]
 
 
-def customer_versions(orders: DataFrame) -> DataFrame:
-    """A customer dimension with validity periods (slowly changing, type 2).
+def attribute_versions(orders: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """A dimension with validity periods (slowly changing, type 2), for the non-null values of ``key``.
 
-    A version starts with every order whose customer attributes differ from the order before, and
-    lasts until the next one starts. Going back to earlier values is a new version.
+    A version starts with every order whose attributes differ from those of the key's order before,
+    and lasts until the next one starts. Going back to earlier values is a new version.
     """
-    orders = orders.where(F.isnotnull("customer_id")).select(
-        "customer_id", "order_date", "order_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("attributes")
+    orders = orders.where(F.isnotnull(key)).select(
+        key, "order_date", "order_id", F.struct(*attributes).alias("attributes")
     )
-    hot = hot_keys(orders, _CUSTOMER)
+    hot = hot_keys(orders, [key])
     starts = running(
         orders,
-        _CUSTOMER,
+        [key],
         ["order_date", "order_id"],
         hot,
         sums={"order_number": F.lit(1)},
@@ -34,7 +33,7 @@ def customer_versions(orders: DataFrame) -> DataFrame:
     # Going backwards through the starts, the previous row is the next version.
     versions = running(
         starts.drop("before"),
-        _CUSTOMER,
+        [key],
         [F.desc("order_number")],
         hot,
         sums={"from_the_end": F.lit(1)},
@@ -42,7 +41,7 @@ def customer_versions(orders: DataFrame) -> DataFrame:
         previous={"next": F.struct("order_date", "order_number")},
     )
     return versions.selectExpr(
-        "customer_id",
+        key,
         "CAST(all_versions - from_the_end + 1 AS int) AS version",
         "attributes.*",
         "order_date AS valid_from",
@@ -71,9 +70,9 @@ def locations_as_of(source_orders: DataFrame, history: DataFrame) -> DataFrame:
     timeline = union_all([sightings, questions])
     answered = running(
         timeline,
-        _CUSTOMER,
+        ["customer_id"],
         ["moment", "is_question", "order_id"],
-        hot_keys(timeline, _CUSTOMER),
+        hot_keys(timeline, ["customer_id"]),
         previous={"location": F.col("location")},
     )
     return answered.where("is_question").select("order_id", "customer_id", "location.*")

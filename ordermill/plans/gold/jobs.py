@@ -53,11 +53,9 @@ def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_
 
 
 @job
-def publish_star(
-    spark: SparkSession, source: str, root: str, source_format: str = "csv", write_table: TableWriter = replace_table
-) -> None:
+def publish_star(spark: SparkSession, source: str, root: str, source_format: str = "csv") -> None:
     """Read the silver orders and publish their star. After a failure, simply run it again."""
-    write_star(read_orders(spark, source, source_format), root, write_table)
+    write_star(read_orders(spark, source, source_format), root)
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -142,7 +140,8 @@ class MonthlyFacts:
         def revision() -> tuple[Sequence, DataFrame]:
             old_and_new = changed_ids.join(self._table.read(), "semi").unionByName(changed)
             months.extend(month for (month,) in old_and_new.select("order_month").distinct().collect())
-            return months, changed_ids.join(self._table.read(months), "anti").unionByName(changed)
+            unchanged = changed_ids.join(self._table.read(months), "anti")
+            return months, self._table.clustered(unchanged.unionByName(changed))
 
         self._table.revise(revision)
         return sorted(months)

@@ -8,6 +8,7 @@ from ordermill.plans.gold import audit, history, star
 from ordermill.plans.gold.jobs import MonthlyFacts, extend_dimensions, publish_star, read_star, write_star
 from ordermill.plans.silver.cleaning import clean_orders
 from ordermill.plans.silver.updates import latest_clean_images
+from ordermill.schema import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.tables import load_table
 
@@ -72,7 +73,12 @@ def gold_dim_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer dimension with validity periods and one current row per customer."""
-    return history.customer_versions(_silver(spark, data_dir))
+    return history.attribute_versions(_silver(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+def gold_dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product dimension with validity periods and one current row per product."""
+    return history.attribute_versions(_silver(spark, data_dir), "product_id", PRODUCT_ATTRIBUTES)
 
 
 def orders_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.keys import composite_key, surrogate_key
+from ordermill.functions.keys import code_key, composite_key, surrogate_key
 from ordermill.functions.measures import amount
 from ordermill.functions.times import day_of, is_weekend, weekday_name
 from ordermill.operators.frames import empty_text_as_null
-from ordermill.schema import CUSTOMER_ATTRIBUTES, ORDER_TYPES, PRODUCT_ATTRIBUTES
+from ordermill.schema import CUSTOMER_ATTRIBUTES, ORDER_TYPES, PAYMENT_METHODS, PRODUCT_ATTRIBUTES, STATUSES
 
 FACT_TABLE = "fact_order"
 
@@ -28,8 +28,8 @@ def facts(orders: DataFrame, *extra: Column) -> DataFrame:
         surrogate_key(day_of("shipping_date")).alias("shipping_date_sk"),
         surrogate_key(F.col("customer_id")).alias("customer_sk"),
         surrogate_key(F.col("product_id")).alias("product_sk"),
-        surrogate_key(F.col("payment_method")).alias("payment_method_sk"),
-        surrogate_key(F.col("status")).alias("order_status_sk"),
+        code_key(F.col("payment_method"), PAYMENT_METHODS).alias("payment_method_sk"),
+        code_key(F.col("status"), STATUSES).alias("order_status_sk"),
         "quantity",
         "unit_price",
         amount().alias("total_amount"),

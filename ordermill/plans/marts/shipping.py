@@ -38,7 +38,7 @@ def lead_times(orders: DataFrame) -> DataFrame:
             F.sum("count").alias("shipped"),
             (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_hours"),
             *[quantiles.percentile(percent).alias(f"p{percent}_hours") for percent in (50, 90, 99)],
-            or_zero(F.sum(F.when(F.col("value") > SHIPPING_LIMIT_HOURS, F.col("count")))).alias("late_orders"),
+            quantiles.rows_above(SHIPPING_LIMIT_HOURS).alias("late_orders"),
         )
     )
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ordermill.plans.bronze.jobs import deliver_bronze
-from ordermill.plans.gold.jobs import TableWriter, publish_star
+from ordermill.plans.gold.jobs import TableWriter, write_star
 from ordermill.plans.quality.jobs import Verdict, report_quality
-from ordermill.plans.silver.jobs import CleaningMetrics, clean_bronze
+from ordermill.plans.silver.jobs import CleaningMetrics, write_cleaned
 from ordermill.runner import job, side_by_side
 from ordermill.sources import files
+from ordermill.sources.order_files import read_orders_columnar
 from ordermill.sources.tables import replace_table
 
 
@@ -43,18 +44,20 @@ def run_all_layers(
     """
     spark, layout = source.sparkSession, Layout(root)
     deliver_bronze(source, layout.bronze)
+    bronze = read_orders_columnar(spark, layout.bronze)
     cleaning, raw_quality = side_by_side(
         spark,
         [
-            lambda: clean_bronze(spark, layout.bronze, layout.silver, "csv", silver_format),
-            lambda: report_quality(spark, "raw", layout.bronze, layout.raw_report),
+            lambda: write_cleaned(bronze, layout.silver, silver_format),
+            lambda: report_quality(bronze, "raw", layout.raw_report),
         ],
     )
+    silver = read_orders_columnar(spark, layout.silver, silver_format)
     _, clean_quality = side_by_side(
         spark,
         [
-            lambda: publish_star(spark, layout.silver, layout.gold, silver_format, write_gold_table),
-            lambda: report_quality(spark, "clean", layout.silver, layout.clean_report, silver_format),
+            lambda: write_star(silver, layout.gold, write_gold_table),
+            lambda: report_quality(silver, "clean", layout.clean_report),
         ],
     )
     return RunSummary(cleaning, raw_quality, clean_quality)

@@ -1,9 +1,10 @@
-"""Holding groups of updates to the suite's two tolerance checks."""
+"""Judging deliveries of updates: by the suite's two tolerance checks, and by how late they come."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import day_of
+from ordermill.functions.times import day_of, hours_between
+from ordermill.operators import quantiles
 from ordermill.operators.expectations import within_tolerance
 from ordermill.plans.quality.suite import DATE_CHECK, PRICE_CHECK
 
@@ -33,3 +34,16 @@ def daily_deliveries(updates: DataFrame) -> DataFrame:
 def daily_verdicts(deliveries: DataFrame) -> DataFrame:
     """For each day's delivery, its fault counts and whether it is ``released``."""
     return deliveries.groupBy("received_day").agg(*tolerance_counts()).withColumn("released", is_tolerable())
+
+
+def daily_delays(deliveries: DataFrame, late_after_hours: float = 24) -> DataFrame:
+    """For each day's delivery, exact percentiles of the hours from a change to its arrival."""
+    delays = quantiles.distribution(
+        deliveries, ["received_day"], hours_between(F.col("changed_at"), F.col("received_at"))
+    )
+    return delays.groupBy("received_day").agg(
+        F.sum("count").alias("updates"),
+        *[quantiles.percentile(percent).alias(f"p{percent}_hours") for percent in (50, 99)],
+        F.max("value").alias("max_hours"),
+        quantiles.rows_above(late_after_hours).alias("late_updates"),
+    )

@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.expectations import summarize
 from ordermill.plans.quality import gate
 from ordermill.plans.quality.suite import layer_name, order_report
 from ordermill.runner import job, log, side_by_side
-from ordermill.sources.order_files import read_orders
 from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.tables import replace_table
 
@@ -27,15 +26,13 @@ class Verdict:
 
 
 @job
-def report_quality(
-    spark: SparkSession, layer: str, source: str, output: str | None = None, source_format: str = "csv"
-) -> Verdict:
-    """Run the suite on the files of the ``raw`` or ``clean`` layer, log the verdict and return it.
+def report_quality(orders: DataFrame, layer: str, output: str | None = None) -> Verdict:
+    """Run the suite on the orders of the ``raw`` or ``clean`` layer, log the verdict and return it.
 
     The full report is stored at ``output`` if that is given. Failed checks do not fail the job.
     """
     layer = layer_name(layer)
-    report = order_report(read_orders(spark, source, source_format, mixed_headers=True))
+    report = order_report(orders)
     if output is not None:
         report = replace_table(report, output)
     verdict = Verdict(layer, **summarize(report).first().asDict())

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import month_of
 from ordermill.operators.frames import empty_text_as_null, union_all
 from ordermill.plans.bronze.queries import exported_as_csv
-from ordermill.plans.quality import faults, profiling, suggestions, suite
+from ordermill.plans.quality import faults, gate, profiling, suggestions, suite
 from ordermill.plans.quality.jobs import gate_deliveries, report_quality
 from ordermill.plans.silver.cleaning import clean_orders
-from ordermill.sources.order_files import write_orders
+from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import new_folder
-from ordermill.sources.tables import load_table
+from ordermill.sources.tables import load_table, spread
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,22 +22,22 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "silver_orders")
 
 
-def _stored_report(spark: SparkSession, layer: str, source: str) -> DataFrame:
-    output = new_folder(spark, "report")
-    report_quality(spark, layer, source, output)
-    return spark.read.parquet(output)
+def _stored_report(orders: DataFrame, layer: str) -> DataFrame:
+    output = new_folder(orders.sparkSession, "report")
+    report_quality(orders, layer, output)
+    return orders.sparkSession.read.parquet(output)
 
 
 def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a verdict for each of the 19 checks, on the bronze CSV files."""
-    return _stored_report(spark, "raw", exported_as_csv(spark, data_dir, "raw_orders"))
+    return _stored_report(read_orders(spark, exported_as_csv(spark, data_dir, "raw_orders")), "raw")
 
 
 def quality_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 19 checks on the CSV files that cleaning wrote, to show which faults remain."""
-    silver = new_folder(spark, "silver")
-    write_orders(clean_orders(_raw(spark, data_dir)), silver)
-    return _stored_report(spark, "clean", silver)
+    raw, silver = _raw(spark, data_dir), new_folder(spark, "silver")
+    write_orders(spread(clean_orders(raw), made_from=raw), silver)
+    return _stored_report(read_orders(spark, silver, mixed_headers=True), "clean")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,16 @@ def quality_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.order_violations(_raw(spark, data_dir))
 
 
+def quality_failure_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five values of the raw orders that fail each check most often."""
+    return suite.failure_examples(_raw(spark, data_dir))
+
+
+def quality_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the updates received on each day took to arrive, and how many were over a day late."""
+    return gate.daily_delays(gate.daily_deliveries(load_table(spark, data_dir, "order_updates")))
+
+
 def quality_gate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release or hold each day of the change feed by the two tolerance checks, and return the verdicts."""
     accepted, held, verdicts = (new_folder(spark, name) for name in ("accepted", "held", "verdicts"))

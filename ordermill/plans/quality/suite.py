@@ -67,6 +67,11 @@ def order_violations(orders: DataFrame) -> DataFrame:
     return expect.violations(empty_text_as_null(orders), ORDER_SUITE)
 
 
+def failure_examples(orders: DataFrame, per_check: int = 5) -> DataFrame:
+    """The commonest values behind each check's unexpected rows, which usually give away their cause."""
+    return expect.commonest_failures(empty_text_as_null(orders), ORDER_SUITE, per_check)
+
+
 def layer_summary(raw: DataFrame, layer: str) -> DataFrame:
     """The suite's overall verdict on a raw export, either as it is or as cleaning leaves it."""
     layer = layer_name(layer)

@@ -1,6 +1,6 @@
 """Accounting for what cleaning removed and changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import names_where, or_zero, varies
@@ -14,19 +14,13 @@ from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.scratch import pin
 
 
-def _repeated_ids(raw: DataFrame) -> Lookup:
-    """The order ids, null being one, that come more than once, with ``is_repeated`` set."""
-    repeated = raw.groupBy("order_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
-    return Lookup.computed(repeated, ["order_id"], null_is_a_key=True)
-
-
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning removes, unrepaired, with the first ``reason`` that applies.
 
     Only the few rows that are repeated or faulty go any further than the scan. They are numbered
     and pinned, so that exactly one of several equal copies can be spared without gathering them.
     """
-    judged = _repeated_ids(raw).join(empty_text_as_null(raw)).withColumn("fault", cleaning.rejection_reason())
+    judged = cleaning.repeated_ids(raw).join(empty_text_as_null(raw)).withColumn("fault", cleaning.rejection_reason())
     suspects = judged.where("is_repeated OR fault IS NOT NULL")
     suspects = pin(suspects.withColumn("row_no", F.monotonically_increasing_id()))
     kept = cleaning.keep_one_copy(suspects.where("is_repeated").select(*ORDER_COLUMNS, "row_no"))
@@ -35,13 +29,36 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     return marked.select(*ORDER_COLUMNS, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def recoverable_orders(raw: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The orders that cleaning drops only for their address, and for which a usable one is known.
+
+    That is the order's own with `` at `` read as ``@``, or else the one on the customer's account.
+    """
+
+    def if_usable(email: Column) -> Column:
+        return F.when(has_email_domain(normalized_email(email)), normalized_email(email))
+
+    lost = cleaning.keep_one_copy(raw, cleaning.repeated_ids(raw)).where(cleaning.rejection_reason() == "email")
+    lost = pin(lost.select("order_id", "customer_id", F.col("customer_email").alias("raw_email")))
+    own = if_usable(F.regexp_replace("raw_email", "(?i) at ", "@"))
+    return (
+        Lookup.stored(accounts.select("customer_id", "customer_email"), ["customer_id"])
+        .join(lost)
+        .select(
+            *lost.columns,
+            F.coalesce(own, if_usable(F.col("customer_email"))).alias("recovered_email"),
+            F.when(own.isNotNull(), "order").otherwise("account").alias("recovered_from"),
+        )
+        .where(F.isnotnull("recovered_email"))
+    )
+
+
 def repairs(raw: DataFrame) -> DataFrame:
     """For each cleaned order that was repaired, which repairs it got."""
-    kept = cleaning.keep_one_copy(raw.select(*cleaning.REPAIR_COLUMNS))
     before = F.struct("customer_name", "customer_email", "unit_price", cleaning.dates_inverted().alias("inverted"))
-    prices = cleaning.price_lookup(cleaning.price_statistics(raw))
     return (
-        cleaning.clean_kept(kept.withColumn("before", before), prices)
+        cleaning.RawExport(raw)
+        .cleaned(cleaning.REPAIR_COLUMNS, before=before)
         .selectExpr(
             "order_id",
             "customer_name IS DISTINCT FROM before.customer_name AS name_trimmed",
@@ -58,7 +75,7 @@ def repairs(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """For each repeated order id, its copies, its distinct versions and the columns they disagree in."""
     identified = raw.where(F.isnotnull("order_id"))
-    versions = _repeated_ids(identified).join(identified, "semi").groupBy(*ORDER_COLUMNS).count()
+    versions = cleaning.repeated_ids(identified).join(identified, "semi").groupBy(*ORDER_COLUMNS).count()
     return versions.groupBy("order_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
@@ -82,9 +99,7 @@ def email_collisions(raw: DataFrame) -> DataFrame:
 
 def reconcile_months(raw: DataFrame) -> DataFrame:
     """Rows and money per month in the raw export and in the facts made from it, side by side."""
-    kept = cleaning.keep_one_copy(raw.select(*cleaning.REPAIR_COLUMNS))
-    prices = cleaning.price_lookup(cleaning.price_statistics(raw))
-    cleaned = cleaning.clean_kept(kept.withColumn("was_unpriced", F.isnull("unit_price")), prices)
+    cleaned = cleaning.RawExport(raw).cleaned(cleaning.REPAIR_COLUMNS, was_unpriced=F.isnull("unit_price"))
     month = month_of("order_date").alias("order_month")
     sides = [
         raw.select(month, F.lit(1).alias("raw_rows"), amount().alias("raw_amount")),

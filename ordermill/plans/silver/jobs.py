@@ -10,8 +10,8 @@ from ordermill.plans.silver import audit, cleaning, updates
 from ordermill.runner import job, log, side_by_side
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, UPDATE_VERSION, VERSION_TYPES
 from ordermill.sources import files
-from ordermill.sources.order_files import read_orders, write_orders
-from ordermill.sources.partitioned import PartitionedTable, id_bucket
+from ordermill.sources.order_files import read_orders_columnar, write_orders
+from ordermill.sources.partitioned import PartitionedTable, id_bucket, ids_per_range_for
 from ordermill.sources.tables import replace_table
 
 
@@ -27,11 +27,9 @@ class CleaningMetrics:
 
 def write_cleaned(raw: DataFrame, output: str, output_format: str = "csv") -> CleaningMetrics:
     """Clean raw orders and replace the silver table with them. The counts cost no extra pass."""
-    prices = cleaning.price_lookup(cleaning.price_statistics(raw))
-    written = Observation()
-    cleaned = cleaning.clean_orders(raw, prices).observe(written, F.count("*").alias("rows_out"))
-    write_orders(cleaned, output, output_format)
-    metrics = CleaningMetrics(**cleaning.input_counts(prices.table).first().asDict(), **written.get)
+    export, written = cleaning.RawExport(raw), Observation()
+    write_orders(export.cleaned().observe(written, F.count("*").alias("rows_out")), output, output_format)
+    metrics = CleaningMetrics(**export.input_counts(), **written.get)
     log.info("cleaned orders written to %s: %s", output, metrics)
     return metrics
 
@@ -41,7 +39,7 @@ def clean_bronze(
     spark: SparkSession, source: str, output: str, source_format: str = "csv", output_format: str = "csv"
 ) -> CleaningMetrics:
     """Read the bronze orders, clean them and replace the silver table."""
-    return write_cleaned(read_orders(spark, source, source_format), output, output_format)
+    return write_cleaned(read_orders_columnar(spark, source, source_format), output, output_format)
 
 
 @job
@@ -63,23 +61,31 @@ class MergedOrders:
         self._spark = spark
         self._orders = PartitionedTable(spark, files.join(location, "orders"), types, "bucket")
         self._prices_location = files.join(location, "prices")
+        self._range_note = files.join(location, "_ids_per_range")
 
     @job
     def start_from(self, stored_orders: DataFrame) -> None:
         """Replace the table with orders that count as older than any update."""
+        files.write_marker(self._spark, self._range_note, "")
+        ids_per_range = ids_per_range_for(stored_orders.count())
         unversioned = {name: F.lit(None).cast(kind) for name, kind in VERSION_TYPES.items()}
-        rows = stored_orders.withColumns({**unversioned, "bucket": id_bucket("order_id")})
+        rows = stored_orders.withColumns({**unversioned, "bucket": id_bucket("order_id", ids_per_range)})
         prices = updates.history_prices(stored_orders)
         side_by_side(
             self._spark, [lambda: self._orders.create(rows), lambda: replace_table(prices, self._prices_location)]
         )
+        files.write_marker(self._spark, self._range_note, str(ids_per_range))
 
     @job
     def merge_batch(self, batch: DataFrame) -> None:
         """Clean a batch of updates and upsert it, rewriting only the id ranges that it touches."""
+        ids_per_range = files.read_marker(self._spark, self._range_note)
+        if not ids_per_range:
+            raise FileNotFoundError(f"the table at {self._orders.location} was never completely started")
         prices = self._spark.read.schema("product_id bigint, mean_price double").parquet(self._prices_location)
         cleaned = updates.clean_updates(batch, Lookup.stored(prices, ["product_id"], null_is_a_key=True))
-        self._orders.upsert(cleaned.withColumn("bucket", id_bucket("order_id")), ["order_id"], UPDATE_VERSION)
+        bucket = id_bucket("order_id", int(ids_per_range))
+        self._orders.upsert(cleaned.withColumn("bucket", bucket), ["order_id"], UPDATE_VERSION)
 
     def read(self) -> DataFrame:
         return self._orders.read().select(*ORDER_COLUMNS)

@@ -37,6 +37,12 @@ def silver_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+def silver_recoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that cleaning drops only for their e-mail address, with an address that would save them."""
+    accounts = load_table(spark, data_dir, "customer_accounts")
+    return audit.recoverable_orders(load_table(spark, data_dir, "raw_orders"), accounts)
+
+
 def silver_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which values cleaning changed, for each order that it repaired."""
     return audit.repairs(load_table(spark, data_dir, "raw_orders"))

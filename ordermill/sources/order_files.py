@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import settings
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
+from ordermill.sources.scratch import pin
 
 FORMATS = ("csv", "parquet")
 
@@ -60,6 +61,12 @@ def read_orders(
     return _read_csv(spark, [location], headers[0])
 
 
+def read_orders_columnar(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
+    """Like :func:`read_orders`, for work that scans the orders several times: CSV is parsed only once."""
+    orders = read_orders(spark, location, file_format)
+    return pin(orders) if file_format == "csv" else orders
+
+
 def _checked(file_format: str) -> str:
     if file_format not in FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; expected one of {FORMATS}")
@@ -100,9 +107,6 @@ def _typed(name: str, kind: str) -> str:
     """SQL that converts a text column. ``12.0`` is a whole number, and a clock time stays as written."""
     if kind == "string":
         return name
-    return f"""
-        CASE WHEN {name} IS NOT NULL THEN coalesce(
-            try_cast({name} AS {kind}),
-            try_cast(regexp_replace({name}, '[.]0+$', '') AS {kind}),
-            raise_error(concat('{name} is not a valid {kind}: ', {name}))
-        ) END"""
+    forms = [name, f"regexp_replace({name}, '[.]0+$', '')"] if kind in ("int", "bigint") else [name]
+    attempts = ", ".join(f"try_cast({form} AS {kind})" for form in forms)
+    return f"IF({name} IS NULL, NULL, coalesce({attempts}, raise_error('{name} is not a valid {kind}: ' || {name})))"

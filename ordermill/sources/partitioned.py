@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.lookup import Lookup, size_in_memory
 from ordermill.operators.picking import greatest_per_key
 from ordermill.schema import ddl
 from ordermill.sources import files
@@ -18,14 +19,22 @@ _STAGED_ROWS = "_loads/staged_rows"
 _STAGED_NOTE = "_loads/staged.json"
 _FINISHED_NOTE = "_loads/finished.json"
 
+_BUCKETS = 4096
+_LEAST_IDS_PER_RANGE = 2**16
 
-def id_bucket(column: str, ids_per_range: int = 2**22, buckets: int = 4096) -> Column:
+
+def ids_per_range_for(rows: int) -> int:
+    """The range with which so many consecutive ids take a quarter of the buckets, leaving room to grow."""
+    return max(_LEAST_IDS_PER_RANGE, 4 * rows // _BUCKETS)
+
+
+def id_bucket(column: str, ids_per_range: int = 2**22) -> Column:
     """A partition value for ids that rise with time.
 
     Neighbouring ids share a bucket, so a load of recent changes touches few of them, and ranges
     wrap around, so the number of folders is bounded whatever the ids are.
     """
-    return F.expr(f"CAST(pmod({column} div {ids_per_range}, {buckets}) AS int)")
+    return F.expr(f"CAST(pmod({column} div {ids_per_range}, {_BUCKETS}) AS int)")
 
 
 @dataclass(frozen=True)
@@ -44,7 +53,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._overwrite(self._clustered(rows), "static")
+        self._overwrite(self.clustered(rows), "static")
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -58,14 +67,14 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty others. ``rows`` must not read the table."""
-        self._overwrite(self._clustered(rows), "dynamic")
+        self._overwrite(self.clustered(rows), "dynamic")
         self._empty(emptied)
 
     def revise(self, revision: Callable[[], tuple[Sequence, DataFrame]], load_id: str | None = None) -> None:
         """Apply a load exactly once.
 
         ``revision`` may read the table. It returns the partitions to replace and all rows that
-        they hold afterwards; a listed partition without rows is emptied.
+        they hold afterwards, :meth:`clustered`; a listed partition without rows is emptied.
         """
         load_id = load_id or uuid.uuid4().hex
         if self._finish_staged_load() == load_id:
@@ -75,25 +84,40 @@ class PartitionedTable:
         self._finish_staged_load()
 
     def upsert(
-        self, changes: DataFrame, key: Sequence[str], version: Sequence[str], keep: Column | None = None
-    ) -> list:
-        """Keep for each key the row with the greatest ``version``, and return the partitions touched.
-
-        The partition must follow from the key. Winners that fail ``keep`` leave the table.
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        version: Sequence[str],
+        keep: Column | str = "true",
+        **measures: Column,
+    ) -> dict:
+        """Keep for each key the row with the greatest ``version``. Winners that fail ``keep`` leave the table.
+
+        The partition must follow from the key. Returns the partitions ``touched``, and any other
+        aggregates of the changes that are asked for.
         """
-        changes, found = pin_measured(changes, touched=F.collect_set(self.partition_column))
-
-        def merge() -> tuple[Sequence, DataFrame]:
-            winners = greatest_per_key(self.read(found["touched"]).unionByName(changes), key, version)
-            return found["touched"], winners if keep is None else winners.where(keep)
-
-        if found["touched"]:
-            self.revise(merge)
-        return found["touched"]
+        changes, found = pin_measured(
+            changes,
+            touched=F.collect_set(self.partition_column),
+            key_bytes=size_in_memory(changes.select(*key)),
+            **measures,
+        )
+        touched, changed_keys = found["touched"], Lookup(changes.select(*key), key, found.pop("key_bytes"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            contenders = stored.unionByName(changes.select(*self.types))
+            return self.clustered(greatest_per_key(contenders, key, version).where(keep))
+
+        if touched:
+            self.revise(lambda: (touched, changed_keys.rework(self.read(touched), merge)))
+        return found
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a partition gets few files, while a huge one is still shared among many tasks."""
+        return rows.select(*self.types).hint("rebalance", self.partition_column)
 
     def _stage(self, load_id: str, replaced: Sequence, rows: DataFrame) -> None:
-        filled = F.collect_set(self.partition_column)
-        _, found = replace_measured(self._clustered(rows), self._own(_STAGED_ROWS), filled=filled)
+        _, found = replace_measured(rows, self._own(_STAGED_ROWS), filled=F.collect_set(self.partition_column))
         emptied = sorted(str(value) for value in set(replaced) - set(found["filled"]))
         note = json.dumps({"load_id": load_id, "emptied": emptied})
         files.write_marker(self.spark, self._own(_STAGED_NOTE), note)
@@ -111,10 +135,6 @@ class PartitionedTable:
             files.write_marker(self.spark, self._own(_FINISHED_NOTE), note)
         return load["load_id"]
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives few files per partition and still shares a huge one among many tasks."""
-        return rows.select(*self.types).hint("rebalance", self.partition_column)
-
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.partition_column).parquet(self.location)

@@ -35,7 +35,8 @@ def replace_measured(rows: DataFrame, location: str, **measures: Column) -> tupl
     return replace_table(observed, location), observation.get
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Share a freshly read table among all cores if its files give too few tasks for them."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+def spread(rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
+    """Share a stored table, or rows made from one, among all cores if its files give too few tasks for them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if made_from is None else made_from).rdd.getNumPartitions()
+    return rows.repartition(cores) if tasks * 2 <= cores else rows

@@ -11,7 +11,7 @@ from ordermill.plans.silver import cleaning, updates
 from ordermill.runner import log, side_by_side
 from ordermill.schema import ORDER_TYPES, VERSION_TYPES
 from ordermill.sources.partitioned import PartitionedTable
-from ordermill.sources.scratch import pin, pin_measured
+from ordermill.sources.scratch import pin
 from ordermill.sources.tables import read_or_empty
 from ordermill.streaming.base import StreamJob
 
@@ -84,9 +84,8 @@ class QualityMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         alerting = F.sort_array(F.collect_list(F.when(F.col("alert"), F.col("window_start").cast("string"))))
-        changed, found = pin_measured(batch, alerting=alerting)
         # A window only ever gains updates, so their number serves as its version.
-        self._windows.upsert(changed, ["window_start"], ["updates"])
+        found = self._windows.upsert(batch, ["window_start"], ["updates"], alerting=alerting)
         if found["alerting"]:
             log.warning("the change feed exceeds its tolerances in the windows from %s", ", ".join(found["alerting"]))
 

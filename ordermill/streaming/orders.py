@@ -86,7 +86,7 @@ class DailyOrderValue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in self._SUMS]
-        touched = self._contributions.upsert(batch, _ORDER, UPDATE_VERSION)
+        touched = self._contributions.upsert(batch, _ORDER, UPDATE_VERSION)["touched"]
         self._subtotals.replace(self._contributions.read(touched).groupBy("bucket", *self._GROUP).agg(*sums))
         counted = self._subtotals.read().where(F.isnotnull("order_day"))
         replace_table(counted.groupBy(*self._GROUP).agg(*sums), self.location("totals"))

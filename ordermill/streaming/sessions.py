@@ -85,7 +85,7 @@ class CustomerSessions(StreamJob):
         def revision() -> tuple[Sequence, DataFrame]:
             periods = sorted(within_reach | self._periods_reaching_back_into(within_reach))
             merged = merge_sessions(self._sessions.read(periods).drop("period").unionByName(fragments))
-            return periods, merged.withColumn("period", self._period(F.col("session_end")))
+            return periods, self._sessions.clustered(merged.withColumn("period", self._period(F.col("session_end"))))
 
         if within_reach:
             self._sessions.revise(revision, load_id=f"batch-{batch_id}")

@@ -20,6 +20,7 @@ STATEMENTS = {
     silver.silver_clean_orders: "cleaned_orders",
     silver.silver_run_metrics: "cleaning_metrics",
     silver.silver_rejected_orders: "rejected_orders",
+    silver.silver_recoverable_orders: "recoverable_orders",
     silver.silver_repair_audit: "repairs",
     silver.silver_duplicate_conflicts: "duplicate_conflicts",
     silver.silver_price_imputation: "price_statistics",
@@ -34,6 +35,7 @@ STATEMENTS = {
     quality.quality_report_by_month: "monthly_report",
     quality.quality_row_violations: "row_violations",
     quality.quality_gate_daily: "daily_verdicts",
+    quality.quality_feed_delays: "daily_delays",
     quality.quality_unexpected_values: "unexpected_values",
     quality.quality_column_profile: "column_profiles",
     quality.quality_catalog_mismatches: "catalog_mismatches",
@@ -52,6 +54,7 @@ STATEMENTS = {
     gold.gold_foreign_key_audit: "foreign_key_audit",
     gold.gold_dim_key_violations: "key_violations",
     gold.gold_dim_customer_history: "customer_versions",
+    gold.gold_dim_product_history: "product_versions",
     gold.orders_location_as_of: "locations_as_of",
     gold.gold_append_dim_members: "extended_dimension_sizes",
     gold.gold_refresh_fact_months: "refreshed_fact_months",
@@ -87,6 +90,7 @@ OPEN_QUERIES = [
     bronze.assign_products_by_weight,
     bronze.sample_orders,
     bronze.inject_order_defects,
+    quality.quality_failure_examples,
     quality.quality_suggest_rules,
     marts.product_purchase_rank,
     marts.approx_distinct_customers,

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -125,8 +126,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with sql_over(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(folder.rglob("*.parquet"))
