@@ -12,10 +12,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions)
-
-
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import settings
 from ordermill.functions.columns import all_of
 
 
@@ -26,3 +27,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Give ``count`` rows no more tasks than they can keep busy. What fits one task is grouped without a shuffle."""
+    return rows.coalesce(min(count // settings.HOT_KEY_ROWS.of(rows.sparkSession) + 1, 2**31 - 1))

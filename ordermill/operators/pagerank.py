@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import join_null_safe, union_all
+from ordermill.operators.frames import in_few_tasks, join_null_safe, union_all
 from ordermill.operators.lookup import Lookup
-from ordermill.sources.scratch import pin, pin_measured
+from ordermill.sources.scratch import pin_measured
 
 _STEPS_PER_PIN = 6
 _SCORE_BYTES_IN_MEMORY = 48
@@ -24,10 +24,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
     if count == 0:
         return scores
-    flows = pin(_flows(nodes, edges, count))
+    flows, found = pin_measured(_flows(nodes, edges, count), size=F.count("*"))
+    # Every step reads the flows, so they are cached too. A lost copy is read again from the pinned table.
+    flows = in_few_tasks(flows, found["size"]).persist()
+    try:
+        scores = _converge(scores, flows, count, damping, tolerance)
+    finally:
+        flows.unpersist()
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+
+
+def _converge(scores: DataFrame, flows: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
     teleport = F.when(F.isnull("target"), 0.0).otherwise((1 - damping) / count)
     next_score = (teleport + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    scores = union_all([scores, nodes.sparkSession.sql("SELECT 0D AS score")])
+    scores = union_all([scores, flows.sparkSession.sql("SELECT 0D AS score")])
 
     # Every step shrinks the error by at least the damping factor, which bounds the loop.
     shrink = damping**_STEPS_PER_PIN
@@ -41,9 +51,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         scores = compared.drop("before")
         if found["moved"] * shrink / (1 - shrink) <= tolerance:
             break
-
-    scores = scores.where(F.isnotnull("node"))
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    return scores.where(F.isnotnull("node"))
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, count: int) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """The first row of each key when sorted by ``order``, nulls first, with any extra aggregates.
 
-    The remaining columns break ties, so the choice never depends on the order of the input.
+    The remaining columns break ties, so the choice never depends on the order of the input. An
+    extra aggregate replaces a column of its name.
     """
     return _one_per_key(F.min, rows, key, order, extras)
 
@@ -28,7 +29,7 @@ def _one_per_key(
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*key, *order)]
     chosen = extreme(F.struct(*order, *rest)).alias("_chosen")
-    columns = [name if name in key else f"_chosen.{name}" for name in rows.columns]
+    columns = [name if name in key else f"_chosen.{name}" for name in rows.columns if name not in extras]
     return (
         rows.groupBy(*key)
         .agg(chosen, *[value.alias(name) for name, value in extras.items()])

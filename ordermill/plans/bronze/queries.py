@@ -53,12 +53,12 @@ def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines that cannot be loaded, with the reason, for their senders to correct."""
-    return ingest.rejected_lines(ingest.parse_lines(load_table(spark, data_dir, "order_csv_lines")))
+    return ingest.rejected_lines(ingest.parse_lines(spread(load_table(spark, data_dir, "order_csv_lines"))))
 
 
 def bronze_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered file, to expose drift such as ids written as 1.0."""
-    return ingest.infer_column_types(load_table(spark, data_dir, "order_csv_lines"))
+    return ingest.infer_column_types(spread(load_table(spark, data_dir, "order_csv_lines")))
 
 
 def catalog_weight_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,21 +11,23 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill import settings
 from ordermill.functions.times import month_of
 from ordermill.operators.frames import join_null_safe, union_all
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import Lookup, size_in_memory
 from ordermill.plans.gold import star
 from ordermill.runner import job, log, side_by_side
 from ordermill.schema import ORDER_TYPES
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders
 from ordermill.sources.partitioned import PartitionedTable
-from ordermill.sources.scratch import pin, pin_measured
+from ordermill.sources.scratch import pin_measured
 from ordermill.sources.tables import empty_table, read_or_empty, replace_table
 
 _MEMBERS = "_members/register"
 _STATE = "_state"
 _PUBLISHING, _COMPLETE = "publishing", "complete"
+_MEMBER_BYTES = 200
 
 TableWriter = Callable[[DataFrame, str], object]
 
@@ -63,7 +65,11 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if not files.exists(spark, root):
         raise FileNotFoundError(f"there is no star at {root}")
     _refuse_half_published(spark, root)
-    return {name: read_or_empty(spark, files.join(root, name), types) for name, types in _table_types(spark).items()}
+    return {name: _read_table(spark, root, name) for name in star.TABLE_KEYS}
+
+
+def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_or_empty(spark, files.join(root, name), _table_types(spark)[name])
 
 
 def _refuse_half_published(spark: SparkSession, root: str) -> None:
@@ -89,11 +95,10 @@ def extend_dimensions(spark: SparkSession, orders: DataFrame, root: str) -> dict
     _refuse_half_published(spark, root)
     register = files.join(root, _MEMBERS)
     known = read_or_empty(spark, register, star.member_types())
-    types = _table_types(spark)
-    stored = {each.name: read_or_empty(spark, files.join(root, each.name), types[each.name]) for each in star.DIMENSIONS}
-    short = _tables_short_of_members(known, stored)
+    stored = {each.name: _read_table(spark, root, each.name) for each in star.DIMENSIONS}
+    registered, short = _reconcile(known, stored)
 
-    unknown = join_null_safe(star.find_members(orders), known, known.columns, "anti")
+    unknown = _not_registered(star.find_members(orders), known, registered)
     new, added = pin_measured(unknown, **{name: F.count_if(F.col("table_name") == name) for name in stored})
     if any(added.values()):
         new.write.mode("append").parquet(register)
@@ -105,15 +110,26 @@ def extend_dimensions(spark: SparkSession, orders: DataFrame, root: str) -> dict
         rows.hint("rebalance").write.mode("append").parquet(files.join(root, dimension.name))
 
     side_by_side(spark, [partial(append, each) for each in star.DIMENSIONS if added[each.name] or each.name in short])
+    files.write_marker(spark, files.join(root, _STATE), _COMPLETE)
     log.info("members added to %s: %s", root, added)
     return added
 
 
-def _tables_short_of_members(known: DataFrame, stored: dict[str, DataFrame]) -> set[str]:
-    registered = known.selectExpr("table_name", "1 AS missing")
-    present = [rows.selectExpr(f"'{name}' AS table_name", "-1 AS missing") for name, rows in stored.items()]
-    balance = union_all([registered, *present]).groupBy("table_name").sum("missing")
-    return {name for name, missing in balance.collect() if missing > 0}
+def _reconcile(known: DataFrame, stored: dict[str, DataFrame]) -> tuple[int, set[str]]:
+    """The number of registered members, and the tables that have fewer rows than members."""
+    present = [rows.selectExpr(f"'{name}' AS table_name", "1 AS row") for name, rows in stored.items()]
+    entries = union_all([known.selectExpr("table_name", "1 AS member"), *present])
+    counts = entries.groupBy("table_name").agg(F.count("member"), F.count("row")).collect()
+    return sum(members for _, members, _ in counts), {name for name, members, rows in counts if rows < members}
+
+
+def _not_registered(members: DataFrame, known: DataFrame, registered: int) -> DataFrame:
+    """A large register is first narrowed to the members of a small load, so that it is scanned but not shuffled."""
+    if registered * _MEMBER_BYTES > settings.BROADCAST_BYTES.of(known.sparkSession):
+        candidates = Lookup.computed(members, known.columns, null_is_a_key=True)
+        members = candidates.table
+        known = candidates.join(known, "semi") if candidates.is_small else known
+    return join_null_safe(members, known, known.columns, "anti")
 
 
 class MonthlyFacts:
@@ -133,12 +149,18 @@ class MonthlyFacts:
 
         Those are the months that the orders lay in before and lie in now.
         """
-        changed = pin(self._facts(changed_orders))
-        changed_ids = Lookup.stored(changed.select("order_id"), ["order_id"])
+        changed, found = pin_measured(
+            self._facts(changed_orders),
+            id_bytes=size_in_memory(changed_orders.select("order_id")),
+            least_id=F.min("order_id"),
+        )
+        changed_ids = Lookup(changed.select("order_id"), ["order_id"], found["id_bytes"])
         months: list[date] = []
 
         def revision() -> tuple[Sequence, DataFrame]:
-            old_and_new = changed_ids.join(self._table.read(), "semi").unionByName(changed)
+            # Ids rise with time, so Parquet's statistics rule out most of the history unread.
+            recent = self._table.read().where(F.col("order_id") >= found["least_id"])
+            old_and_new = changed_ids.join(recent, "semi").unionByName(changed)
             months.extend(month for (month,) in old_and_new.select("order_month").distinct().collect())
             unchanged = changed_ids.join(self._table.read(months), "anti")
             return months, self._table.clustered(unchanged.unionByName(changed))

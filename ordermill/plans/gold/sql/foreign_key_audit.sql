@@ -2,7 +2,8 @@
 WITH uses AS (
     SELECT key_name, key FROM {{ fact_order }}
     UNPIVOT INCLUDE NULLS (
-        key FOR key_name IN (order_date_sk, shipping_date_sk, customer_sk, product_sk, payment_method_sk, order_status_sk)
+        key FOR key_name IN (order_date_sk, shipping_date_sk, customer_sk, product_sk,
+                             payment_method_sk, order_status_sk)
     )
     UNION ALL SELECT 'location_sk', location_sk FROM {{ dim_customer }}
 ), targets AS (

@@ -74,8 +74,8 @@ def value_pareto(orders: DataFrame) -> DataFrame:
         .when(earlier_hold_less_than(CLASS_B_PERCENT), "B")
         .otherwise("C")
     )
-    share = F.col("through") / F.col("total")
-    return ranked.select("customer_id", value, "position", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = (F.col("through") / F.col("total")).alias("cumulative_share")
+    return ranked.select("customer_id", value, "position", share, abc_class.alias("abc_class"))
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Histogram-based outlier scores for orders (Goldstein and Dengel, 2012).
 
 Each signal puts an order into one of a few bins, mostly by comparing it with what is usual for its
-product, supplier or customer. An order's surprise in a signal is the logarithm of how much rarer
-its bin is than the commonest, and its score is the sum of its surprises.
+product, supplier or customer. An order's surprise in a signal is minus the logarithm of the share
+of orders in bins about as rare as its own or rarer, which puts signals with few and with many usual
+bins on one scale. Its score is the sum of its surprises.
 """
 
 import math
@@ -30,7 +31,7 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
     surprises = {}
     for signal in signals:
         sizes = {row.bin: row["count"] for row in histogram if row.signal == signal}
-        rarity = [math.log(max(sizes.values()) / size) for size in sizes.values()]
+        rarity = _surprises(list(sizes.values()))
         by_bin = F.map_from_arrays(F.lit(list(sizes)).cast("array<int>"), F.lit(rarity).cast("array<double>"))
         surprises[f"{signal}_surprise"] = or_zero(F.try_element_at(by_bin, signal))
 
@@ -38,9 +39,13 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
     strongest = F.greatest(
         *[F.struct(F.col(f"{signal}_surprise").alias("surprise"), F.lit(signal).alias("signal")) for signal in signals]
     )
-    return binned.withColumns(surprises).select(
-        "order_id", score.alias("anomaly_score"), F.when(score > 0, strongest["signal"]).alias("main_signal"), *surprises
-    )
+    main_signal = F.when(score > 0, strongest["signal"]).alias("main_signal")
+    return binned.withColumns(surprises).select("order_id", score.alias("anomaly_score"), main_signal, *surprises)
+
+
+def _surprises(bin_sizes: list[int]) -> list[float]:
+    about_as_rare = [sum(other for other in bin_sizes if other <= 2 * size) for size in bin_sizes]
+    return [math.log(sum(bin_sizes) / orders) for orders in about_as_rare]
 
 
 def _bin_orders(orders: DataFrame) -> DataFrame:
@@ -52,7 +57,8 @@ def _bin_orders(orders: DataFrame) -> DataFrame:
     )
     products = orders.groupBy("product_id").agg(F.avg(F.log2("unit_price")).alias("usual_price"))
     suppliers = orders.groupBy("supplier").agg(F.avg(F.log2("hours")).alias("usual_hours"))
-    for usual, keys in ((products, ["product_id"]), (suppliers, ["supplier"]), (_habits(orders), ["customer_id", "day"])):
+    habits = _habits(orders)
+    for usual, keys in ((products, ["product_id"]), (suppliers, ["supplier"]), (habits, ["customer_id", "day"])):
         orders = Lookup.computed(usual, keys).join(orders)
 
     shipping = (
@@ -86,6 +92,6 @@ def _habits(orders: DataFrame) -> DataFrame:
 
 def _doublings(value: str, usual_log2: str) -> Column:
     """How many times the usual value must be doubled, or halved, to come nearest to this one."""
-    steps = F.round(F.log2(value) - F.col(usual_log2))
+    steps = F.rint(F.log2(value) - F.col(usual_log2))
     bounded = (F.signum(steps) * F.least(F.abs(steps), F.lit(_MAX_DOUBLINGS))).cast("int")
     return F.when(F.col(value) <= 0, _NOT_POSITIVE).otherwise(bounded)

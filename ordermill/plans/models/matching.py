@@ -2,8 +2,9 @@
 
 Two names are *near* if they become equal when at most one letter is deleted from each, which covers
 a missing, extra, wrong or swapped letter. Near names alone prove little, so the accounts must also
-share a trait, the mailbox name before the @ or the town, and name and trait together must be too
-rare to be a coincidence. Accounts meet by grouping on such keys and are never compared in pairs.
+share the mailbox name before the @ and the town, or else one of these traits, if that and the name
+together are too rare to be a coincidence. Accounts meet by grouping on such keys and are never
+compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,23 +40,25 @@ def _comparable(text: Column) -> Column:
 
 def _evidence(accounts: DataFrame, max_coincidence: float) -> DataFrame:
     """For each account, every telling combination of a name variant and a trait."""
-    mailbox = F.regexp_extract("customer_email", "^(.*?)(?:@| at )", 1)
-    traits = F.array(
-        F.concat(F.lit("mailbox:"), _comparable(mailbox)),
-        F.concat(F.lit("town:"), _comparable(F.concat("customer_city", "customer_state"))),
+    described = accounts.select(
+        "customer_id",
+        _comparable(F.col("customer_name")).alias("name"),
+        _comparable(F.regexp_extract("customer_email", "^(.*?)(?:@| at )", 1)).alias("mailbox"),
+        _comparable(F.concat("customer_city", "customer_state")).alias("town"),
     )
-    described = accounts.select("customer_id", _comparable(F.col("customer_name")).alias("name"), traits.alias("traits"))
     described, found = pin_measured(described, accounts=F.count("*"))
+    traits = "array('mailbox:' || mailbox, 'town:' || town, 'both:' || mailbox || ':' || town)"
+    described = described.withColumn("traits", F.expr(traits))
 
     # Deleting position 0 deletes nothing, so the name itself is among its variants.
     variants = "transform(sequence(0, length(name)), n -> xxhash64(concat(left(name, n - 1), substr(name, n + 1))))"
-    spellings = described.where(F.isnotnull("name")).withColumn("variant", F.explode(F.array_distinct(F.expr(variants))))
+    spellings = described.withColumn("variant", F.explode(F.array_distinct(F.expr(variants))))
     namesakes = _others_sharing(spellings, "variant", "namesakes")
     neighbours = _others_sharing(described.select(F.explode("traits").alias("trait")).dropna(), "trait", "neighbours")
 
     keys = neighbours.join(namesakes.join(spellings, "inner").withColumn("trait", F.explode("traits")), "inner")
     coincidences = F.col("namesakes") * (F.col("neighbours") / max(found["accounts"] - 1, 1))
-    telling = keys.where(coincidences <= max_coincidence)
+    telling = keys.where(F.col("trait").startswith("both:") | (coincidences <= max_coincidence))
     return pin(telling.select("customer_id", F.struct("variant", "trait").alias("evidence")))
 
 

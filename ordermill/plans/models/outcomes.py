@@ -53,8 +53,8 @@ def cancellation_risk(history: DataFrame, orders: DataFrame) -> DataFrame:
         "paid_by": F.col("payment_method"),
         "sold_in": F.col("category"),
         "is_priced": is_priced,
-        "log_amount": F.when(is_priced, F.round(F.log2(amount())) / 2),
-        "log_quantity": F.round(F.log2(F.greatest("quantity", F.lit(1))), 1) / 2,
+        "log_amount": F.when(is_priced, F.rint(F.log2(amount())) / 2),
+        "log_quantity": F.rint(F.log2(F.greatest("quantity", F.lit(1))) * 10) / 20,
     }
     examples = history.withColumns(features).groupBy(*features, is_cancelled().cast("double").alias("label")).count()
     examples, seen = pin_measured(examples, orders=F.sum("count"), cancelled=F.sum(F.col("count") * F.col("label")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import is_cancelled
 from ordermill.plans.models import anomalies, demand, matching, outcomes, prices, recommendations, segments
-from ordermill.sources.tables import load_table
+from ordermill.sources.tables import load_table, spread
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that belong to one person despite misspelt names and different e-mail addresses."""
-    return matching.same_person_accounts(load_table(spark, data_dir, "customer_accounts"))
+    return matching.same_person_accounts(spread(load_table(spark, data_dir, "customer_accounts")))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def recommend(history: DataFrame, suggestions: int = 10) -> DataFrame:
         .where(~F.col("is_owned"))
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return unowned.select("customer_id", position.alias("position"), "product_id").where(F.col("position") <= suggestions)
+    ranked = unowned.select("customer_id", position.alias("position"), "product_id")
+    return ranked.where(F.col("position") <= suggestions)
 
 
 def _charts(products: DataFrame) -> Lookup:

@@ -1,6 +1,7 @@
 -- The 19 checks on each "part" of the relation "checked", which the including statement defines.
+-- A row whose "is_order" is false counts for nothing; it gives a part without orders its lines.
 WITH judged AS (
-    SELECT part, unnest([
+    SELECT part, is_order, unnest([
         ('not_null', 'order_id', 1.0, true, false, order_id IS NULL),
         ('not_null', 'order_date', 1.0, true, false, order_date IS NULL),
         ('not_null', 'customer_id', 1.0, true, false, customer_id IS NULL),
@@ -31,9 +32,9 @@ WITH judged AS (
     FROM (SELECT *, count(order_id) OVER (PARTITION BY part, order_id) AS copies FROM checked)
 )
 SELECT part, expectation, column_name,
-       count(*) FILTER (in_scope) AS element_count,
-       count(*) FILTER (in_scope AND missing) AS missing_count,
-       count(*) FILTER (in_scope AND fails) AS unexpected_count,
+       count(*) FILTER (is_order AND in_scope) AS element_count,
+       count(*) FILTER (is_order AND in_scope AND missing) AS missing_count,
+       count(*) FILTER (is_order AND in_scope AND fails) AS unexpected_count,
        judged.mostly::DOUBLE AS mostly,
        element_count - missing_count - unexpected_count >= judged.mostly * (element_count - missing_count) AS success
 FROM judged

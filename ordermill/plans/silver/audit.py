@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import names_where, or_zero, varies
+from ordermill.functions.columns import computed_once, names_where, or_zero, varies
 from ordermill.functions.measures import amount
 from ordermill.functions.text import has_email_domain, normalized_email
 from ordermill.functions.times import month_of
@@ -38,7 +38,8 @@ def recoverable_orders(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     def if_usable(email: Column) -> Column:
         return F.when(has_email_domain(normalized_email(email)), normalized_email(email))
 
-    lost = cleaning.keep_one_copy(raw, cleaning.repeated_ids(raw)).where(cleaning.rejection_reason() == "email")
+    kept = cleaning.keep_one_copy(raw, cleaning.repeated_ids(raw))
+    lost = kept.withColumn("fault", computed_once(cleaning.rejection_reason())).where("fault = 'email'")
     lost = pin(lost.select("order_id", "customer_id", F.col("customer_email").alias("raw_email")))
     own = if_usable(F.regexp_replace("raw_email", "(?i) at ", "@"))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.lookup import Lookup
 from ordermill.plans.silver import audit, cleaning, updates
 from ordermill.runner import job, log, side_by_side
-from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, UPDATE_VERSION, VERSION_TYPES
+from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, VERSION_TYPES
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders_columnar, write_orders
 from ordermill.sources.partitioned import PartitionedTable, id_bucket, ids_per_range_for
@@ -85,7 +85,7 @@ class MergedOrders:
         prices = self._spark.read.schema("product_id bigint, mean_price double").parquet(self._prices_location)
         cleaned = updates.clean_updates(batch, Lookup.stored(prices, ["product_id"], null_is_a_key=True))
         bucket = id_bucket("order_id", int(ids_per_range))
-        self._orders.upsert(cleaned.withColumn("bucket", bucket), ["order_id"], UPDATE_VERSION)
+        self._orders.upsert(cleaned.withColumn("bucket", bucket), "order_id", updates.latest_per_order)
 
     def read(self) -> DataFrame:
         return self._orders.read().select(*ORDER_COLUMNS)

@@ -81,7 +81,8 @@ def silver_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the change feed inserts or alters, so that consumers reprocess only those."""
     stored = load_table(spark, data_dir, "silver_orders")
-    return updates.diff_orders(stored, updates.latest_clean_images(load_table(spark, data_dir, "order_updates"), stored))
+    feed = load_table(spark, data_dir, "order_updates")
+    return updates.diff_orders(stored, updates.latest_clean_images(feed, stored))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

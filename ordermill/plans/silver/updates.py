@@ -33,10 +33,15 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
+def latest_per_order(versions: DataFrame, **extras: Column) -> DataFrame:
+    """The newest version of each order, whenever it arrived, with any extra aggregates over all its versions."""
+    return greatest_per_key(versions, ["order_id"], UPDATE_VERSION, **extras)
+
+
 def latest_clean_images(updates: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """What each order with a usable update looks like once the whole feed is applied."""
     cleaned = clean_updates(updates, cleaning.price_lookup(history_prices(stored_orders)))
-    return greatest_per_key(cleaned, ["order_id"], UPDATE_VERSION).select(*ORDER_COLUMNS)
+    return latest_per_order(cleaned).select(*ORDER_COLUMNS)
 
 
 def diff_orders(before: DataFrame, after: DataFrame) -> DataFrame:

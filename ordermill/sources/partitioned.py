@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import Lookup, size_in_memory
-from ordermill.operators.picking import greatest_per_key
 from ordermill.schema import ddl
 from ordermill.sources import files
 from ordermill.sources.scratch import pin_measured
@@ -86,30 +85,30 @@ class PartitionedTable:
     def upsert(
         self,
         changes: DataFrame,
-        key: Sequence[str],
-        version: Sequence[str],
-        keep: Column | str = "true",
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        load_id: str | None = None,
         **measures: Column,
     ) -> dict:
-        """Keep for each key the row with the greatest ``version``. Winners that fail ``keep`` leave the table.
+        """Merge ``changes`` into the stored rows. The partition must follow from the key.
 
-        The partition must follow from the key. Returns the partitions ``touched``, and any other
-        aggregates of the changes that are asked for.
+        ``combine`` reduces stored and changed rows to at most one per key. If it would count a
+        change twice when given it twice, pass a ``load_id``. Returns the partitions ``touched``,
+        and any other aggregates of the changes that are asked for.
         """
         changes, found = pin_measured(
             changes,
             touched=F.collect_set(self.partition_column),
-            key_bytes=size_in_memory(changes.select(*key)),
+            key_bytes=size_in_memory(changes.select(key)),
             **measures,
         )
-        touched, changed_keys = found["touched"], Lookup(changes.select(*key), key, found.pop("key_bytes"))
+        touched, changed_keys = found["touched"], Lookup(changes.select(key), [key], found.pop("key_bytes"))
 
         def merge(stored: DataFrame) -> DataFrame:
-            contenders = stored.unionByName(changes.select(*self.types))
-            return self.clustered(greatest_per_key(contenders, key, version).where(keep))
+            return self.clustered(combine(stored.unionByName(changes.select(*self.types))))
 
         if touched:
-            self.revise(lambda: (touched, changed_keys.rework(self.read(touched), merge)))
+            self.revise(lambda: (touched, changed_keys.rework(self.read(touched), merge)), load_id)
         return found
 
     def clustered(self, rows: DataFrame) -> DataFrame:

@@ -4,15 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import month_of
 from ordermill.operators.lookup import Lookup
 from ordermill.plans.quality.gate import is_tolerable, tolerance_counts
 from ordermill.plans.silver import cleaning, updates
 from ordermill.runner import log, side_by_side
 from ordermill.schema import ORDER_TYPES, VERSION_TYPES
-from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.scratch import pin
-from ordermill.sources.tables import read_or_empty
+from ordermill.sources.tables import read_or_empty, replace_measured
 from ordermill.streaming.base import StreamJob
 
 
@@ -58,14 +56,15 @@ class FeedCleaner(StreamJob):
 class QualityMonitor(StreamJob):
     """Keeps fault counts for 24-hour windows that start every six hours, and warns of intolerable ones."""
 
-    output_mode = "update"
+    # There are four windows a day however many updates come, so all of them are written every time.
+    output_mode = "complete"
 
     _COUNTS = ("updates", "null_prices", "bad_prices", "bad_quantities", "shipped", "bad_dates")
-    _TYPES = {"window_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint"), "alert": "boolean", "month": "date"}
+    _TYPES = {"window_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint"), "alert": "boolean"}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._windows = PartitionedTable(spark, self.location("windows"), self._TYPES, "month")
+        self._warned_of: set[str] = set()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = stream.select("update_id", "changed_at", "order_date", "shipping_date", "quantity", "unit_price")
@@ -78,16 +77,15 @@ class QualityMonitor(StreamJob):
                 F.count_if(~cleaning.has_valid_quantity()).alias("bad_quantities"),
             )
             .withColumns({"window_start": F.col("window.start"), "alert": ~is_tolerable()})
-            .withColumn("month", month_of("window_start"))
             .select(*self._TYPES)
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        alerting = F.sort_array(F.collect_list(F.when(F.col("alert"), F.col("window_start").cast("string"))))
-        # A window only ever gains updates, so their number serves as its version.
-        found = self._windows.upsert(batch, ["window_start"], ["updates"], alerting=alerting)
-        if found["alerting"]:
-            log.warning("the change feed exceeds its tolerances in the windows from %s", ", ".join(found["alerting"]))
+        alerting = F.collect_list(F.when(F.col("alert"), F.col("window_start").cast("string")))
+        _, found = replace_measured(batch, self.location("windows"), alerting=alerting)
+        if fresh := sorted(set(found["alerting"]) - self._warned_of):
+            log.warning("the change feed exceeds its tolerances in the windows from %s", ", ".join(fresh))
+        self._warned_of = set(found["alerting"])
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop("month")
+        return read_or_empty(self.spark, self.location("windows"), self._TYPES)

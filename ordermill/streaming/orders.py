@@ -1,21 +1,20 @@
 """Jobs on the change feed that follow each order's latest update, whenever that arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import SHIPPING_LIMIT_DAYS, amount, is_cancelled
 from ordermill.functions.times import day_of, hours_between, plus_days
-from ordermill.operators.picking import greatest_per_key
 from ordermill.plans.silver.cleaning import has_valid_quantity
-from ordermill.schema import UPDATE_VERSION, VERSION_TYPES, order_types
+from ordermill.plans.silver.updates import latest_per_order
+from ordermill.schema import VERSION_TYPES, order_types
 from ordermill.sources.partitioned import PartitionedTable, id_bucket
-from ordermill.sources.scratch import pin_measured
 from ordermill.sources.tables import read_or_empty, replace_table
 from ordermill.streaming.base import StreamJob
 from ordermill.streaming.feed import first_deliveries
 
-_ORDER = ["order_id"]
-
 
 def _order_table(job: StreamJob, name: str, types: dict[str, str]) -> PartitionedTable:
     """A table with one row per order, which also holds the version of the update behind the row."""
@@ -24,14 +23,12 @@ def _order_table(job: StreamJob, name: str, types: dict[str, str]) -> Partitione
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("order_id")).withColumn("bucket", id_bucket("order_id"))
+    return rows.withColumn("bucket", id_bucket("order_id"))
 
 
 class LatestOrderState(StreamJob):
     """Keeps ``orders``: each order's latest values, uncleaned, its first change and its number of updates."""
 
-    output_mode = "update"
-
     _VALUES = order_types("status", "shipping_date", "quantity", "unit_price")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,13 +39,11 @@ class LatestOrderState(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = stream.where(F.isnotnull("order_id")).select("order_id", *VERSION_TYPES, *self._VALUES)
-        return greatest_per_key(
-            first_deliveries(changes), _ORDER, UPDATE_VERSION, first_changed_at=F.min("changed_at"), updates=F.count("*")
-        )
+        return first_deliveries(changes).selectExpr("*", "changed_at AS first_changed_at", "1L AS updates")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A late older update changes the count but not the latest values, so the count is the version.
-        self._orders.upsert(_bucketed(batch), _ORDER, ["updates"])
+        combine = partial(latest_per_order, first_changed_at=F.min("first_changed_at"), updates=F.sum("updates"))
+        self._orders.upsert(_bucketed(batch), "order_id", combine, load_id=f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         return self._orders.read().drop("bucket")
@@ -73,7 +68,7 @@ class DailyOrderValue(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # An order that does not count still keeps its row, without a day, to outrank older updates.
-        return _bucketed(stream).select(
+        return _bucketed(stream.where(F.isnotnull("order_id"))).select(
             "order_id",
             *VERSION_TYPES,
             F.when(has_valid_quantity(), day_of("order_date")).alias("order_day"),
@@ -86,7 +81,7 @@ class DailyOrderValue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in self._SUMS]
-        touched = self._contributions.upsert(batch, _ORDER, UPDATE_VERSION)["touched"]
+        touched = self._contributions.upsert(batch, "order_id", latest_per_order)["touched"]
         self._subtotals.replace(self._contributions.read(touched).groupBy("bucket", *self._GROUP).agg(*sums))
         counted = self._subtotals.read().where(F.isnotnull("order_day"))
         replace_table(counted.groupBy(*self._GROUP).agg(*sums), self.location("totals"))
@@ -122,11 +117,14 @@ class OverdueShipments(StreamJob):
             F.when(is_open, plus_days(F.col("order_date"), SHIPPING_LIMIT_DAYS)).alias("due_at"),
             "received_at",
         )
-        return greatest_per_key(changes, _ORDER, UPDATE_VERSION, last_arrival=F.max("received_at")).drop("received_at")
+        return latest_per_order(changes, received_at=F.max("received_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed, found = pin_measured(batch, clock=F.max("last_arrival").cast("string"))
-        self._waiting.upsert(_bucketed(changed.drop("last_arrival")), _ORDER, UPDATE_VERSION, keep=F.isnotnull("due_at"))
+        def still_open(versions: DataFrame) -> DataFrame:
+            return latest_per_order(versions).dropna(subset=["order_id", "due_at"])
+
+        last_arrival = F.max("received_at").cast("string")
+        found = self._waiting.upsert(_bucketed(batch), "order_id", still_open, clock=last_arrival)
         clock, due_at = F.lit(found["clock"]).cast("timestamp_ntz"), F.col("due_at")
         if found["clock"] is not None:
             overdue = self._waiting.read().where(due_at < clock).select("order_id", *self._DETAILS)

@@ -69,7 +69,8 @@ class CustomerSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, days_per_partition: int = 32):
         super().__init__(spark, root)
         self._days_per_partition = days_per_partition
-        self._sessions = PartitionedTable(spark, self.location("sessions"), {**SESSION_TYPES, "period": "int"}, "period")
+        types = {**SESSION_TYPES, "period": "int"}
+        self._sessions = PartitionedTable(spark, self.location("sessions"), types, "period")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("customer_id", "order_epoch", "quantity")

@@ -33,6 +33,8 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Enough tasks to split a hot key, and few enough to keep runs of whole queries short.
+FEW_TASKS = {"spark.sql.shuffle.partitions": "3"}
 
 # A made-up order that passes every check.
 _SOUND_ORDER = {

@@ -9,12 +9,12 @@ from ordermill.schema import CUSTOMER_ATTRIBUTES, ORDER_COLUMNS, PRODUCT_ATTRIBU
 
 # The first value of each column fills more than a third of the rows.
 _VALUES = {
-    "status": ["Entregue", "Em trânsito", "Cancelado", "Cancelado ", "entregue", "Em trânsito", "?", "", None],
+    "status": ["Entregue", "Em trânsito", "Cancelado", "Cancelado ", "entregue", "Em tra\u0302nsito", "?", "", None],
     "quantity": [1, 2, 2, 3, 4, 1000, 0, -1, None],
     "unit_price": [10.0, 10.5, 19.99, 0.125, 1050.0, 1e-7, 1.25e7, 0.0, -5.0, None, None],
     "payment_method": ["Pix", "Boleto", "Cartão de crédito", "CARTÃO DE CRÉDITO", " pix", "", None],
     "customer_id": [7, *range(20, 45), -3, 2**62 + 1, None],
-    "customer_name": ["Ana Lima", " Ana Lima ", "\tRui", "Zé ", 'Bo "B", Jr.', "#1", "😀", "Ａ", "  ", "", None],
+    "customer_name": ["Ana Lima", " Ana Lima ", "\tRui", "Zé\u00a0", 'Bo "B", Jr.', "#1", "😀", "Ａ", "  ", "", None],
     "customer_email": ["ana@x.example", "ANA@X.example ", "a@b@c.example", "r@@y.example", "joão+z@x.example"]
     + ["@x.example", "ana at x.example", "no@dot", "", None, *[f"user{number}@x.example" for number in range(9)]],
     "customer_city": ["Santos", "São José", "A|B", "A", "", None],

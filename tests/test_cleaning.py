@@ -48,7 +48,8 @@ def test_cleaning_clean_orders_changes_nothing(spark):
 
 
 def test_every_removed_row_is_accounted_for(spark):
-    expected = [(1, "duplicate"), (3, "duplicate"), (None, "duplicate"), (3, "quantity"), (5, "order_date"), (6, "email")]
+    expected = [(1, "duplicate"), (3, "duplicate"), (None, "duplicate")]
+    expected += [(3, "quantity"), (5, "order_date"), (6, "email")]
     assert_same_rows(audit.rejected_orders(frame(spark, RAW)).select("order_id", "reason"), expected)
 
 

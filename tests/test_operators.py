@@ -110,13 +110,16 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert all(max(earlier) < min(later) for earlier, later in itertools.pairwise(arrivals))
 
 
-def test_components_follow_long_chains_and_wide_hubs(spark):
+@pytest.mark.parametrize("links_per_task", ["12", "1000"])
+def test_components_follow_long_chains_and_wide_hubs(spark, links_per_task):
     chain = Random(1).sample(range(100), 40)
     uses = [(node, step + end) for step, node in enumerate(chain) for end in (0, 1)]
     uses += [(node, -1) for node in range(200, 260)] + [(300, -2), (301, -2), (400, -3), (401, None), (402, None)]
     links = link_through(frame(spark, uses, {"node": "bigint", "shared": "bigint"}), "node", "shared")
     members = {}
-    for node, component in connected_components(links).collect():
+    with configured(spark, {settings.HOT_KEY_ROWS.key: links_per_task}):
+        components = connected_components(links).collect()
+    for node, component in components:
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), list(range(200, 260)), [300, 301]]
 
@@ -140,9 +143,9 @@ def test_pair_counts_are_exact_when_baskets_are_cut_into_tiles(spark, min_basket
 
 
 def test_frequent_sets_of_every_size_are_found(spark):
-    subsets = Counter(
-        subset for items in baskets().values() for size in range(2, 13) for subset in itertools.combinations(items, size)
-    )
+    subsets = Counter()
+    for items, size in itertools.product(baskets().values(), range(2, 13)):
+        subsets.update(itertools.combinations(items, size))
     expected = [(list(items), count) for items, count in subsets.items() if count >= 5]
     assert max(len(items) for items, _ in expected) >= 4
     assert_same_rows(frequent_sets(contents_of(spark, baskets()), 5), expected)

@@ -10,17 +10,16 @@ from ordermill.plans.quality.jobs import Verdict, gate_deliveries, report_qualit
 from ordermill.schema import TABLE_TYPES
 from tests.helpers import assert_same_rows, frame, order, update
 
+_REPORTED = ("expectation", "column_name", "element_count", "missing_count", "unexpected_count", "success")
+
 
 def counts_by_label(report) -> dict[str, tuple]:
-    return {
-        f"{row.expectation}:{row.column_name}": (row.element_count, row.missing_count, row.unexpected_count, row.success)
-        for row in report.collect()
-    }
+    return {f"{name}:{column}": tuple(counts) for name, column, *counts in report.select(*_REPORTED).collect()}
 
 
 def test_nulls_are_missing_and_scopes_narrow_a_check(spark):
     orders = [
-        order(1, customer_name="Ana ", customer_email="ana@shop.example\n"),
+        order(1, customer_name="Ana\u00a0", customer_email="ana@shop.example\n"),
         order(1, customer_name="", status="Cancelado", review=None),
         order(None, status=None, order_date=None),
         order(None, shipping_date=None),
@@ -110,7 +109,8 @@ def test_learned_rules_hold_on_their_history_and_catch_new_faults(spark):
     history = [usual(number) for number in range(400)]
     rules = suggestions.learn_rules(frame(spark, history), identifiers=["order_id"])
     assert failed_on(history) == set()
-    faulty = [usual(1), usual(500, quantity=90), usual(501, category=None), usual(502, shipping_date=datetime(2020, 1, 1))]
+    faulty = [usual(1), usual(500, quantity=90), usual(501, category=None)]
+    faulty += [usual(502, shipping_date=datetime(2020, 1, 1))]
     faulty += [usual(503, customer_email="user0503 shop.example")]
     faulty += [usual(number, status="Devolvido") for number in range(600, 620)]
     assert failed_on(history + faulty) == {

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from ordermill.cli import all_queries
 from ordermill.statements import statement
 from tests.catalog import ALL_QUERIES, STATEMENTS
-from tests.helpers import AS_IF_HUGE, assert_same_rows, configured, sql_over, write_tables
+from tests.helpers import AS_IF_HUGE, FEW_TASKS, assert_same_rows, configured, sql_over, write_tables
 from tests.odd_tables import odd_tables
 
 _QUERIES_AT_ONCE = 8
@@ -42,7 +42,8 @@ def trial(request, spark: SparkSession, data_root, tmp_path_factory) -> Iterator
         result = query(spark, data_dir)
         return result.columns, result.collect()
 
-    with configured(spark, AS_IF_HUGE if kind == "odd" else {}), ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
+    options = {**FEW_TASKS, **(AS_IF_HUGE if kind == "odd" else {})}
+    with configured(spark, options), ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
         selected = [case["query"] for case in cases if case["trial"] == kind]
         yield Trial(data_dir, {query: pool.submit(run, query) for query in selected})
         pool.shutdown(cancel_futures=True)

@@ -14,7 +14,8 @@ from ordermill.sources.partitioned import PartitionedTable
 from tests.helpers import assert_same_rows, configured, frame, order
 
 # Made-up reviews that are hard on a CSV writer.
-AWKWARD_TEXTS = [" pad ", "\t", 'a "b", c', '"', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "null", "😀", "x" * 70_000]
+AWKWARD_TEXTS = [" pad ", "\t", 'a "b", c', '"', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
+AWKWARD_TEXTS += ["#1", "null", "😀", "x" * 70_000]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

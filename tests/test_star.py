@@ -22,9 +22,10 @@ def sizes(spark, root) -> list[int]:
 
 
 def test_fact_keys_hash_the_plain_text_of_their_values(spark):
+    missing = ("shipping_date", "customer_id", "product_id", "status", "unit_price")
     orders = [
         order(1, quantity=3, customer_id=2**62, payment_method="Cartão de crédito", status="entregue "),
-        order(2, shipping_date=None, customer_id=None, product_id=None, payment_method="", status=None, unit_price=None),
+        order(2, payment_method="", **dict.fromkeys(missing)),
     ]
     texts = ["2025-03-01", "2025-03-03", str(2**62), "3", "Cartão de crédito", "entregue "]
     expected = [(1, *map(key, texts), 3, 10.0, 30.0), (2, key("2025-03-01"), *[None] * 5, 1, None, None)]
@@ -33,7 +34,8 @@ def test_fact_keys_hash_the_plain_text_of_their_values(spark):
 
 def test_an_incomplete_location_has_a_key_but_no_row(spark):
     orders = frame(spark, [order(1), order(2, customer_city=""), order(3, customer_city=None, customer_state=None)])
-    assert_same_rows(star.DIM_CUSTOMER.build(orders).select("location_sk"), [(key(t),) for t in ("Santos|SP", "SP", "")])
+    expected = [(key(text),) for text in ("Santos|SP", "SP", "")]
+    assert_same_rows(star.DIM_CUSTOMER.build(orders).select("location_sk"), expected)
     assert_same_rows(star.DIM_LOCATION.build(orders), [("Santos", "SP", key("Santos|SP"))])
 
 
