@@ -14,13 +14,19 @@ from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.scratch import pin
 
 
+def _repeated_ids(raw: DataFrame) -> Lookup:
+    """The order ids, null being one, that come more than once, with ``is_repeated`` set."""
+    repeated = raw.groupBy("order_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    return Lookup.computed(repeated, ["order_id"], null_is_a_key=True)
+
+
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning removes, unrepaired, with the first ``reason`` that applies.
 
     Only the few rows that are repeated or faulty go any further than the scan. They are numbered
     and pinned, so that exactly one of several equal copies can be spared without gathering them.
     """
-    judged = cleaning.repeated_ids(raw).join(empty_text_as_null(raw)).withColumn("fault", cleaning.rejection_reason())
+    judged = _repeated_ids(raw).join(empty_text_as_null(raw)).withColumn("fault", cleaning.rejection_reason())
     suspects = judged.where("is_repeated OR fault IS NOT NULL")
     suspects = pin(suspects.withColumn("row_no", F.monotonically_increasing_id()))
     kept = cleaning.keep_one_copy(suspects.where("is_repeated").select(*ORDER_COLUMNS, "row_no"))
@@ -36,19 +42,19 @@ def recoverable_orders(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """
 
     def if_usable(email: Column) -> Column:
-        return F.when(has_email_domain(normalized_email(email)), normalized_email(email))
+        return computed_once(F.when(has_email_domain(normalized_email(email)), normalized_email(email)))
 
-    kept = cleaning.keep_one_copy(raw, cleaning.repeated_ids(raw))
-    lost = kept.withColumn("fault", computed_once(cleaning.rejection_reason())).where("fault = 'email'")
+    lost = cleaning.keep_one_copy(raw).where(cleaning.rejection_reason() == "email")
     lost = pin(lost.select("order_id", "customer_id", F.col("customer_email").alias("raw_email")))
-    own = if_usable(F.regexp_replace("raw_email", "(?i) at ", "@"))
     return (
         Lookup.stored(accounts.select("customer_id", "customer_email"), ["customer_id"])
         .join(lost)
-        .select(
+        .withColumn("on_order", if_usable(F.regexp_replace("raw_email", "(?i) at ", "@")))
+        .withColumn("on_account", if_usable(F.col("customer_email")))
+        .selectExpr(
             *lost.columns,
-            F.coalesce(own, if_usable(F.col("customer_email"))).alias("recovered_email"),
-            F.when(own.isNotNull(), "order").otherwise("account").alias("recovered_from"),
+            "coalesce(on_order, on_account) AS recovered_email",
+            "IF(on_order IS NULL, 'account', 'order') AS recovered_from",
         )
         .where(F.isnotnull("recovered_email"))
     )
@@ -76,7 +82,7 @@ def repairs(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """For each repeated order id, its copies, its distinct versions and the columns they disagree in."""
     identified = raw.where(F.isnotnull("order_id"))
-    versions = cleaning.repeated_ids(identified).join(identified, "semi").groupBy(*ORDER_COLUMNS).count()
+    versions = _repeated_ids(identified).join(identified, "semi").groupBy(*ORDER_COLUMNS).count()
     return versions.groupBy("order_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),

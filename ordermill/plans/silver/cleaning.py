@@ -1,9 +1,8 @@
 """Cleaning a raw export.
 
 One copy of each order is kept, missing prices are filled, names, dates and addresses are repaired,
-and orders that remain unusable are dropped. Whole rows are shuffled at most once, by order id, and
-while the repeated ids are few enough to broadcast, only their rows are. The result does not depend
-on the order or partitioning of the input.
+and orders that remain unusable are dropped. Whole rows are shuffled once, by order id. The result
+does not depend on the order or partitioning of the input.
 """
 
 from collections.abc import Sequence
@@ -38,35 +37,22 @@ PRICE_COLUMNS = ("order_id", *_COPY_PREFERENCE[:5])
 REPAIR_COLUMNS = (*PRICE_COLUMNS, "customer_email", "customer_name")
 
 
-def repeated_ids(raw: DataFrame) -> Lookup:
-    """The order ids, null being one, that come more than once, with ``is_repeated`` set."""
-    repeated = raw.groupBy("order_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
-    return Lookup.computed(repeated, ["order_id"], null_is_a_key=True)
-
-
-def keep_one_copy(raw: DataFrame, repeated: Lookup | None = None) -> DataFrame:
-    """One row per order id, null being one id, with the number of ``copies`` it had.
-
-    Knowing the :func:`repeated_ids` does not change the result, but spares the other rows the shuffle.
-    """
-    rows = empty_text_as_null(raw).withColumn("copies", F.lit(1))
-    return repeated.rework(rows, _preferred_copies) if repeated else _preferred_copies(rows)
-
-
-def _preferred_copies(rows: DataFrame) -> DataFrame:
+def keep_one_copy(raw: DataFrame, **extras: Column) -> DataFrame:
+    """One row per order id, null being one id, with any extra aggregates over all its copies."""
+    rows = empty_text_as_null(raw)
     if "customer_email" in rows.columns:
         rows = rows.withColumn("_lacks_at_sign", ~F.col("customer_email").contains("@").eqNullSafe(True))
     preference = [name for name in _COPY_PREFERENCE if name in rows.columns]
-    return least_per_key(rows.drop("copies"), ["order_id"], preference, copies=F.count("*")).drop("_lacks_at_sign")
+    return least_per_key(rows, ["order_id"], preference, **extras).drop("_lacks_at_sign")
 
 
-def price_statistics(raw: DataFrame, repeated: Lookup | None = None) -> DataFrame:
+def price_statistics(raw: DataFrame) -> DataFrame:
     """Per product, null being one, the prices of its kept copies, even of those dropped later.
 
     Six narrow columns settle which price is kept, so the texts are neither read nor shuffled.
     """
     return (
-        keep_one_copy(raw.select(*PRICE_COLUMNS), repeated)
+        keep_one_copy(raw.select(*PRICE_COLUMNS), copies=F.count("*"))
         .groupBy("product_id")
         .agg(
             F.count("unit_price").alias("priced_rows"),
@@ -150,19 +136,15 @@ def clean_kept(kept: DataFrame, prices: Lookup) -> DataFrame:
 
 
 class RawExport:
-    """A raw export with what must be known of it as a whole: its repeated ids and its mean prices.
-
-    The export is scanned several times, mostly for a few columns, so it should be a columnar table.
-    """
+    """A raw export with its price statistics, which take a pass of their own before any row can be cleaned."""
 
     def __init__(self, raw: DataFrame):
         self._raw = raw
-        self._repeated = repeated_ids(raw)
-        self._prices = price_lookup(price_statistics(raw, self._repeated))
+        self._prices = price_lookup(price_statistics(raw))
 
     def cleaned(self, columns: Sequence[str] = ORDER_COLUMNS, **as_it_came: Column) -> DataFrame:
         """The cleaned orders, with any extra columns computed from the kept copies before their repair."""
-        kept = keep_one_copy(self._raw.select(*columns), self._repeated)
+        kept = keep_one_copy(self._raw.select(*columns))
         kept = kept.select(*columns, *[value.alias(name) for name, value in as_it_came.items()])
         return clean_kept(kept, self._prices)
 

@@ -85,7 +85,7 @@ class MergedOrders:
         prices = self._spark.read.schema("product_id bigint, mean_price double").parquet(self._prices_location)
         cleaned = updates.clean_updates(batch, Lookup.stored(prices, ["product_id"], null_is_a_key=True))
         bucket = id_bucket("order_id", int(ids_per_range))
-        self._orders.upsert(cleaned.withColumn("bucket", bucket), "order_id", updates.latest_per_order)
+        self._orders.upsert(cleaned.withColumn("bucket", bucket), updates.latest_per_order)
 
     def read(self) -> DataFrame:
         return self._orders.read().select(*ORDER_COLUMNS)

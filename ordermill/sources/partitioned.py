@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import Lookup, size_in_memory
 from ordermill.schema import ddl
 from ordermill.sources import files
 from ordermill.sources.scratch import pin_measured
@@ -52,7 +51,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._overwrite(self.clustered(rows), "static")
+        self._overwrite(self._clustered(rows), "static")
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -66,14 +65,14 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty others. ``rows`` must not read the table."""
-        self._overwrite(self.clustered(rows), "dynamic")
+        self._overwrite(self._clustered(rows), "dynamic")
         self._empty(emptied)
 
     def revise(self, revision: Callable[[], tuple[Sequence, DataFrame]], load_id: str | None = None) -> None:
         """Apply a load exactly once.
 
         ``revision`` may read the table. It returns the partitions to replace and all rows that
-        they hold afterwards, :meth:`clustered`; a listed partition without rows is emptied.
+        they hold afterwards; a listed partition without rows is emptied.
         """
         load_id = load_id or uuid.uuid4().hex
         if self._finish_staged_load() == load_id:
@@ -85,38 +84,28 @@ class PartitionedTable:
     def upsert(
         self,
         changes: DataFrame,
-        key: str,
         combine: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
         **measures: Column,
     ) -> dict:
-        """Merge ``changes`` into the stored rows. The partition must follow from the key.
+        """Merge ``changes`` into the partitions that they fall in.
 
-        ``combine`` reduces stored and changed rows to at most one per key. If it would count a
-        change twice when given it twice, pass a ``load_id``. Returns the partitions ``touched``,
-        and any other aggregates of the changes that are asked for.
+        ``combine`` reduces stored and changed rows to at most one per key, from which the partition
+        must follow. If it would count a change twice when given it twice, pass a ``load_id``.
+        Returns the partitions ``touched``, and any other aggregates of the changes that are asked for.
         """
-        changes, found = pin_measured(
-            changes,
-            touched=F.collect_set(self.partition_column),
-            key_bytes=size_in_memory(changes.select(key)),
-            **measures,
-        )
-        touched, changed_keys = found["touched"], Lookup(changes.select(key), [key], found.pop("key_bytes"))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return self.clustered(combine(stored.unionByName(changes.select(*self.types))))
-
-        if touched:
-            self.revise(lambda: (touched, changed_keys.rework(self.read(touched), merge)), load_id)
-        return found
+        changes, found = pin_measured(changes, touched=F.collect_set(self.partition_column), **measures)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that a partition gets few files, while a huge one is still shared among many tasks."""
-        return rows.select(*self.types).hint("rebalance", self.partition_column)
+        def merge() -> tuple[Sequence, DataFrame]:
+            return found["touched"], combine(self.read(found["touched"]).unionByName(changes.select(*self.types)))
+
+        if found["touched"]:
+            self.revise(merge, load_id)
+        return found
 
     def _stage(self, load_id: str, replaced: Sequence, rows: DataFrame) -> None:
-        _, found = replace_measured(rows, self._own(_STAGED_ROWS), filled=F.collect_set(self.partition_column))
+        filled = F.collect_set(self.partition_column)
+        _, found = replace_measured(self._clustered(rows), self._own(_STAGED_ROWS), filled=filled)
         emptied = sorted(str(value) for value in set(replaced) - set(found["filled"]))
         note = json.dumps({"load_id": load_id, "emptied": emptied})
         files.write_marker(self.spark, self._own(_STAGED_NOTE), note)
@@ -134,6 +123,10 @@ class PartitionedTable:
             files.write_marker(self.spark, self._own(_FINISHED_NOTE), note)
         return load["load_id"]
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition and still shares a huge one among many tasks."""
+        return rows.select(*self.types).hint("rebalance", self.partition_column)
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.partition_column).parquet(self.location)

@@ -43,7 +43,7 @@ class LatestOrderState(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         combine = partial(latest_per_order, first_changed_at=F.min("first_changed_at"), updates=F.sum("updates"))
-        self._orders.upsert(_bucketed(batch), "order_id", combine, load_id=f"batch-{batch_id}")
+        self._orders.upsert(_bucketed(batch), combine, load_id=f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         return self._orders.read().drop("bucket")
@@ -81,7 +81,7 @@ class DailyOrderValue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in self._SUMS]
-        touched = self._contributions.upsert(batch, "order_id", latest_per_order)["touched"]
+        touched = self._contributions.upsert(batch, latest_per_order)["touched"]
         self._subtotals.replace(self._contributions.read(touched).groupBy("bucket", *self._GROUP).agg(*sums))
         counted = self._subtotals.read().where(F.isnotnull("order_day"))
         replace_table(counted.groupBy(*self._GROUP).agg(*sums), self.location("totals"))
@@ -124,7 +124,7 @@ class OverdueShipments(StreamJob):
             return latest_per_order(versions).dropna(subset=["order_id", "due_at"])
 
         last_arrival = F.max("received_at").cast("string")
-        found = self._waiting.upsert(_bucketed(batch), "order_id", still_open, clock=last_arrival)
+        found = self._waiting.upsert(_bucketed(batch), still_open, clock=last_arrival)
         clock, due_at = F.lit(found["clock"]).cast("timestamp_ntz"), F.col("due_at")
         if found["clock"] is not None:
             overdue = self._waiting.read().where(due_at < clock).select("order_id", *self._DETAILS)

@@ -42,5 +42,5 @@ def test_assembly_shuffles_nothing_while_accounts_are_small(table):
 
 def test_copies_are_thinned_out_before_the_one_shuffle_of_cleaning(table):
     cleaned = cleaning.clean_orders(table("raw_orders"))
-    assert scans_and_shuffles(cleaned)[1] == 1
+    assert scans_and_shuffles(cleaned) == (2, 1)
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_min", plan_of(cleaned))
