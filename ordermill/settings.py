@@ -1,5 +1,6 @@
 """Size limits that choose between execution strategies. None of them changes a result."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,3 +30,7 @@ ROWS_PER_TEXT_FILE = Setting("spark.ordermill.rowsPerTextFile", 500_000)
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

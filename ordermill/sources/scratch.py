@@ -6,7 +6,6 @@ folder of its own, and only what lies in that folder is ever removed.
 """
 
 import functools
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ordermill import settings
 from ordermill.sources import files
 from ordermill.sources.tables import replace_measured, replace_table
 
@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not settings.is_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
     return spark.sparkContext.getCheckpointDir()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill import settings
 from ordermill.sources import files, scratch
 from ordermill.sources.tables import replace_table
 
@@ -49,7 +50,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self.location("_checkpoint")).foreachBatch(self._on_batch)
-        with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+        with _unless_configured(stream.sparkSession, _state_defaults(self.spark)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -68,6 +69,13 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition is a state store that every batch commits, so one machine gets one per core."""
+    if settings.is_one_machine(spark):
+        return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply defaults while a query starts. It keeps a copy of them, and the session is left as it was."""

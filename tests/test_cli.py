@@ -1,12 +1,14 @@
 """The jobs as a user runs them, one after the other."""
 
 import logging
+from datetime import datetime
 from unittest import mock
 
 import pytest
 
 from ordermill import runner
 from ordermill.cli import main
+from tests.helpers import assert_same_rows, order, update, write_tables
 
 
 def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_path, capsys):
@@ -25,6 +27,26 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
     assert "at_least:quantity" not in printed
 
 
+def test_a_delivery_is_loaded_and_extends_the_dimensions(spark, tmp_path):
+    delivery, bronze, bad_lines, gold = (tmp_path / name for name in ("delivery", "bronze", "bad_lines", "gold"))
+    delivery.mkdir()
+    (delivery / "day.csv").write_text("status,order_id\nDevolvido,1\nEntregue,two\n")
+    main(["ingest", str(delivery), str(bronze), str(bad_lines)])
+    main(["extend", str(bronze), str(gold), "--source-format", "parquet"])
+    assert_same_rows(spark.read.parquet(str(bad_lines)), [("day.csv", 3, "Entregue,two", "value", "order_id")])
+    assert_same_rows(spark.read.parquet(f"{gold}/dim_order_status").select("status"), [("Devolvido",)])
+
+
+def test_the_feed_is_priced_from_the_history_as_a_batch_and_as_a_stream(spark, tmp_path):
+    unpriced = update(1, 2, datetime(2025, 3, 3), unit_price=None)
+    tables = write_tables(tmp_path / "tables", silver_orders=[order(1, unit_price=12.5)], order_updates=[unpriced])
+    history, feed = f"{tables}/silver_orders.parquet", f"{tables}/order_updates*"
+    main(["merge", feed, f"{tmp_path}/merged", "--start-from", history])
+    main(["follow", "clean-feed", feed, f"{tmp_path}/followed", "--history", history])
+    for table, expected in (("merged/orders", [(1, 12.5), (2, 12.5)]), ("followed/changes", [(2, 12.5)])):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}").select("order_id", "unit_price"), expected)
+
+
 def test_a_query_can_be_run_by_name(spark, data_root, capsys):
     main(["query", "gold_dim_order_status", str(data_root / "sf0.001")])
     assert "Entregue" in capsys.readouterr().out
