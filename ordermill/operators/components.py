@@ -1,19 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour with the smallest hash, and the graph shrinks to the
-links between those groups. A pass removes a constant share of the nodes whatever their numbering,
-so even a long chain takes a logarithmic number of passes. Neighbours are only ever aggregated,
-never listed, so a node may have any number of them. Once the links that are left are counted to be
-too few to share out, a single task contracts them completely, which saves the last dozen passes.
+In each pass every node joins the neighbour that comes first in an order of the nodes, and the graph
+shrinks to the links between those groups. The first pass orders by id, which finishes every star
+around its least node. Later passes order by a fresh hash, which removes a constant share of the
+nodes whatever their numbering, so even a long chain takes a logarithmic number of passes.
+Neighbours are only ever aggregated, never listed, so a node may have any number of them.
 """
 
 import itertools
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill import settings
 from ordermill.operators.lookup import Lookup
 from ordermill.sources.scratch import pin_measured
 
@@ -37,46 +35,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number in itertools.count():
         between_groups = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, found = pin_measured(between_groups.distinct(), count=F.count("*"))
-        is_last = found["count"] <= settings.HOT_KEY_ROWS.of(links.sparkSession)
-        groups = Lookup.computed(_final_groups(links) if is_last else _choose_groups(links, number), ["node"])
-        passes.append(groups)
-        if is_last:
+        if not found["count"]:
             break
-        links = _renamed(_renamed(links, "a", groups), "b", groups)
+        passes.append(Lookup.computed(_choose_groups(links, number), ["node"]))
+        links = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1])
 
-    components = passes[0].table.toDF("member", "component")
+    components = (passes[0].table if passes else links).toDF("member", "component")
     for groups in passes[1:]:
         components = _renamed(components, "component", groups)
     return components.selectExpr("member AS node", "component")
 
 
 def _choose_groups(links: DataFrame, pass_number: int) -> DataFrame:
-    def priority(end: str):
-        return F.xxhash64(end, F.lit(pass_number))
+    def priority(end: str) -> Column:
+        return F.xxhash64(end, F.lit(pass_number)) if pass_number else F.col(end)
 
     preferred = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("group"))
 
 
-def _final_groups(links: DataFrame) -> DataFrame:
-    def union_find(record_batches):
-        parents = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node], node = parents[parent], parent
-            return node
-
-        for records in record_batches:
-            for a, b in zip(records["a"].to_pylist(), records["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        nodes = list(parents)
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "group": pa.array(map(root, nodes), pa.int64())})
-
-    return links.coalesce(1).mapInArrow(union_find, "node bigint, group bigint")
-
-
 def _renamed(rows: DataFrame, column: str, groups: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their groups; nodes that have none stay."""
     joined = groups.join(rows.withColumnRenamed(column, "node"))

@@ -110,20 +110,22 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert all(max(earlier) < min(later) for earlier, later in itertools.pairwise(arrivals))
 
 
-@pytest.mark.parametrize("links_per_task", ["12", "1000"])
-def test_components_follow_long_chains_and_wide_hubs(spark, links_per_task):
+def test_components_follow_long_chains_and_wide_hubs(spark):
     chain = Random(1).sample(range(100), 40)
     uses = [(node, step + end) for step, node in enumerate(chain) for end in (0, 1)]
     uses += [(node, -1) for node in range(200, 260)] + [(300, -2), (301, -2), (400, -3), (401, None), (402, None)]
     links = link_through(frame(spark, uses, {"node": "bigint", "shared": "bigint"}), "node", "shared")
     members = {}
-    with configured(spark, {settings.HOT_KEY_ROWS.key: links_per_task}):
-        components = connected_components(links).collect()
-    for node, component in components:
+    for node, component in connected_components(links).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), list(range(200, 260)), [300, 301]]
 
 
+def test_nodes_linked_only_to_themselves_have_no_component(spark):
+    components = connected_components(frame(spark, [(1, 1)], {"a": "bigint", "b": "bigint"}))
+    assert (components.columns, components.count()) == (["node", "component"], 0)
+
+
 def baskets() -> dict[int, list[int]]:
     random = Random(3)
     sizes = [12, 12, 11, 9, 1, *[random.randint(1, 5) for _ in range(30)]]
