@@ -63,6 +63,22 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, running.dtype), running])[bounds])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts unsigned 32-bit keys and keeps equal ones as they stand; faster than ``argsort``."""
+    packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    return (np.sort(packed) & 0xFFFFFFFF).view(np.int64)
+
+
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are among the sorted ``known`` ones, and where they stand there."""
+    may_be_known = np.zeros(1 << 20, bool)
+    may_be_known[known >> 44] = True
+    rows = np.flatnonzero(may_be_known[(hashes >> 44).view(np.int64)])
+    places = np.searchsorted(known, hashes[rows])
+    is_known = known.take(places, mode="clip") == hashes[rows]
+    return rows[is_known], places[is_known]
+
+
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -8,15 +8,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import arrays, language, mixing, personal_data, quality, search, token_files
+from ordermill.llm import (
+    arrays,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    lines,
+    mixing,
+    personal_data,
+    quality,
+    search,
+    token_files,
+)
 from ordermill.llm.corpus import is_held_out, load
 from ordermill.llm.detectors import DETECTORS
+from ordermill.llm.shingles import Similarity
 from ordermill.llm.tokenizing import tokenizer_path
 from ordermill.sources.scratch import new_folder
 
 TRAINING_MIX = mixing.Mix(mixing.cyclic_weights([5, 2, 1]), budget=1.5, max_repeats=2)
 VOCABULARY, END_ID = "byte_bpe_50k.json", 2
 QUERY_ID_STEP, NEIGHBOURS = 50, 5
+CLOSE_COPIES = Similarity(words=3, threshold=0.9)
 GOOD_SCORE = 0.7
 
 
@@ -31,6 +45,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, NEIGHBOURS)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus within two edits."""
+    return lines.deduplicate_lines(load(spark, data_dir, "documents"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids lie in the files written for the corpus, and their checksum."""
     return token_receipts(load(spark, data_dir, "documents"), new_folder(spark, "tokens"))
@@ -74,6 +93,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents are linked if nine tenths of their word triples agree."""
+    return jaccard.similarity_groups(load(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which one it covers best."""
+    return decontamination.leak_report(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, as learned from the labels that are not held out."""
     measured = quality.measure_documents(load(spark, data_dir, "documents"))
