@@ -89,13 +89,9 @@ def _segment_buckets(max_edits: int) -> Column:
         start = F.col("length") - size if segment == max_edits else size * segment + shift
         return F.xxhash64(length_class, F.lit(segment), F.substring("line", start + 1, size))
 
-    unshifted = [(segment, 0) for segment in range(max_edits + 1)]
-    probes = unshifted + [
-        (segment, sign * shift)
-        for segment in range(max_edits + 1)
-        for shift in range(1, min(segment, max_edits - segment) + 1)
-        for sign in (-1, 1)
-    ]
+    probes = [(segment, 0) for segment in range(max_edits + 1)]
+    for segment in range(max_edits):
+        probes += [(segment, shift) for shift in range(max(-segment, segment - max_edits), segment + 1) if shift]
     own, shorter = (F.array(*[bucket(own_class - less, *probe) for probe in probes]) for less in (0, class_width))
     return F.when(F.col("length") - max_edits < own_class, F.concat(own, shorter)).otherwise(own)
 
