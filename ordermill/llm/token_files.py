@@ -23,8 +23,6 @@ from ordermill.sources import files
 
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, part_start bigint"
-# The more text is encoded at once, the more of its words repeat.
-_BYTES_PER_ENCODING = 24 << 20
 
 
 def write_tokens(
@@ -80,12 +78,15 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
+    # A worker keeps a broadcast value from task to task, and so its encoder with the pieces that it remembers.
+    per_worker = texts.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+        encoder, written = per_worker.value["encoder"], 0
         for batch in batches:
-            encoder = encoder or Encoder(definition)
-            for rows in arrays.text_slices(batch["text"], _BYTES_PER_ENCODING):
-                ids, bounds = encoder.encode(batch["text"][rows])
+            for rows, ids, bounds in encoder.encode(batch["text"]):
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 columns = [batch["doc_id"][rows], written + bounds[:-1], np.diff(bounds), arrays.lists(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "token_ids"])

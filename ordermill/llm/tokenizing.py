@@ -1,13 +1,15 @@
 """Turning batches of texts into token ids with a vocabulary of the ``tokenizers`` library.
 
 A byte-level BPE never merges across the places where its split pattern cuts. Texts are cut at some
-of those places, and each distinct piece of a batch is encoded once, which gives the same ids as
+of those places, and the ids of each distinct piece are remembered, which gives the same ids as
 encoding every text, at a fraction of the cost. Other kinds of vocabulary get their texts whole.
 """
 
 import itertools
 import json
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ordermill.llm import arrays
 
 _SPACE = 32
+_SLICE_BYTES = 1 << 19
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 8 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -36,31 +40,49 @@ class Encoder:
         parts = json.loads(definition)
         self._added = [token["content"] for token in parts["added_tokens"]]
         self._token_bytes = _token_lengths(parts["model"]["vocab"]) if _is_plain_byte_level(parts) else None
+        self._known_pieces = pa.array([" "])
+        self._known_ids = arrays.lists(*self._encode_each(self._known_pieces))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one slice of the texts after another: its rows, their ids, and the bounds of those."""
+        slices = list(arrays.text_slices(texts, _SLICE_BYTES))
         if self._token_bytes is None:
-            return self._encode_each(texts)
+            yield from ((rows, *self._encode_each(texts[rows])) for rows in slices)
+            return
+        cut = [self._pieces(texts[rows]) for rows in slices]
+        numbers, encoded = self._look_up([pieces for pieces, _ in cut])
+        for rows, (pieces, text_bounds) in zip(slices, cut):
+            ids, piece_bounds = arrays.flattened(encoded.take(numbers[: len(pieces)]))
+            numbers = numbers[len(pieces) :]
+            yield rows, ids, piece_bounds[text_bounds]
+
+    def _look_up(self, pieces: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.ListArray]:
+        """A number for each piece, and the ids by number. Only pieces that are not remembered get encoded."""
+        known = len(self._known_pieces)
+        numbered = pa.chunked_array([self._known_pieces, *pieces]).dictionary_encode()
+        distinct = numbered.chunks[-1].dictionary
+        encoded = pa.concat_arrays([self._known_ids, self._encode_pieces(distinct[known:])])
+        # Common pieces come early, so the first ones are those worth remembering.
+        remembered = next(arrays.text_slices(distinct, _REMEMBERED_BYTES))
+        self._known_pieces, self._known_ids = distinct[remembered], encoded[remembered]
+        return pa.chunked_array([chunk.indices for chunk in numbered.chunks])[known:], encoded
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut between texts, between an ASCII letter and other ASCII, and between visible ASCII and a space."""
         data, bounds = arrays.utf8(texts)
-        cuts = self._cuts(texts, data, bounds)
-        pieces = _strings(data, cuts).dictionary_encode()
-        ids, piece_bounds = arrays.flattened(self._encode_pieces(pieces.dictionary).take(pieces.indices))
-        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
-
-    def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Between texts, between an ASCII letter and other ASCII, and between visible ASCII and a space."""
         letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (_is_visible(data[:-1]) & (data[1:] == _SPACE))
         for row in np.flatnonzero(self._has_added_token(texts)):
             cut[bounds[row] : bounds[row + 1]] = False
         cut[bounds] = True
-        return np.flatnonzero(cut)
+        cuts = np.flatnonzero(cut)
+        return _strings(data, cuts), np.searchsorted(cuts, bounds)
 
     def _has_added_token(self, texts: pa.Array) -> np.ndarray:
         found = np.zeros(len(texts), bool)
         for token in self._added:
-            found |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+            found |= pc.match_substring_regex(texts, re.escape(token)).to_numpy(zero_copy_only=False)
         return found
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
@@ -107,4 +129,4 @@ def _is_visible(data: np.ndarray) -> np.ndarray:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
