@@ -45,8 +45,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, items_per_chunk: int =
     return counted.where(F.col("both") >= min_baskets)
 
 
-def _tiles(contents: DataFrame, items_per_chunk: int) -> DataFrame:
-    """Pairs of item lists, ``lower`` and ``upper``, that cover each basket's ascending pairs once."""
+def _chunks(contents: DataFrame, items_per_chunk: int) -> DataFrame:
+    """The ``items`` of each basket that has several, in ascending ``chunk`` lists of bounded length."""
     numbered = running(
         contents,
         ["basket"],
@@ -56,7 +56,12 @@ def _tiles(contents: DataFrame, items_per_chunk: int) -> DataFrame:
         totals={"size": F.lit(1)},
     )
     chunk = F.expr(f"(number - 1) div {items_per_chunk}").alias("chunk")
-    chunks = pin(numbered.where("size > 1").groupBy("basket", "size", chunk).agg(F.collect_list("item").alias("items")))
+    return numbered.where("size > 1").groupBy("basket", "size", chunk).agg(F.collect_list("item").alias("items"))
+
+
+def _tiles(contents: DataFrame, items_per_chunk: int) -> DataFrame:
+    """Pairs of item lists, ``lower`` and ``upper``, that cover each basket's ascending pairs once."""
+    chunks = pin(_chunks(contents, items_per_chunk))
     lower = chunks.where(F.col("size") > items_per_chunk).selectExpr("basket", "chunk", "items AS lower")
     upper = chunks.where("chunk > 0").selectExpr("basket", "explode(sequence(0, chunk - 1)) AS chunk", "items AS upper")
     tiles = [chunks.selectExpr("items AS lower", "items AS upper"), lower.join(upper, ["basket", "chunk"])]
@@ -64,37 +69,45 @@ def _tiles(contents: DataFrame, items_per_chunk: int) -> DataFrame:
     return union_all(tiles).select("lower", "upper").repartition(settings.shuffle_width(contents.sparkSession))
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(contents: DataFrame, min_baskets: int, items_per_chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
     """Every ascending list of two or more ``items`` that lies within at least ``min_baskets`` ``baskets``.
 
-    Sets grow by one item per pass, and only sets that proved frequent are grown (Agrawal and
-    Srikant, 1994). A basket keeps only its frequent items, of which there are at most as many as
-    rows per ``min_baskets``, and equal baskets are handled as one.
+    Sets grow from the frequent pairs by one item per pass, and only into candidates that the frequent sets
+    of the last pass allow (Agrawal and Srikant, 1994). Each pass stores which basket holds which candidate, so
+    no pass is computed twice. A set meets its basket a chunk at a time, so any task can work on a large one.
     """
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    baskets = (
-        Lookup.computed(frequent_items, ["item"])
-        .join(contents, "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-    )
-    grown = _grow(pin(baskets).withColumn("items", F.slice("rest", 1, 0)))
-    found = []
+    pairs = frequent_pairs(contents, min_baskets, items_per_chunk)
+    found = [pin(pairs.selectExpr("array(item_a, item_b) AS items", "both AS baskets"))]
+    candidates = _candidates(found[0], found[0])
+    if not candidates.size_bytes:
+        return found[0]
+
+    needed = Lookup.computed(candidates.table.select(F.explode("items").alias("item")).distinct(), ["item"])
+    chunks = _chunks(needed.join(contents, "semi"), items_per_chunk).selectExpr("basket", "items AS chunk")
+    chunks = Lookup.computed(chunks, ["basket"])
+    singles = chunks.table.selectExpr("basket", "explode(chunk) AS item").selectExpr("basket", "array(item) AS items")
+    held = _grown(singles, chunks, Lookup.stored(found[0].select("items"), ["items"]))
     while True:
-        grown = _grow(grown)
-        counted = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        held = _grown(held, chunks, candidates)
+        counted = held.groupBy("items").agg(F.count("*").alias("baskets"))
         frequent = Lookup.computed(counted.where(F.col("baskets") >= min_baskets), ["items"])
         found.append(frequent.table)
-        if frequent.size_bytes == 0:
+        candidates = _candidates(frequent.table, found[0])
+        if not candidates.size_bytes:
             return union_all(found)
-        grown = frequent.join(grown, "semi")
+        held = frequent.join(held, "semi")
 
 
-def _grow(sets: DataFrame) -> DataFrame:
-    """Extend each set by each of the greater items that are left in its basket."""
-    return sets.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-        "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
-    )
+def _candidates(frequent: DataFrame, pairs: DataFrame) -> Lookup:
+    """The sets of one more item that are frequent without their first and without their last, as is that pair."""
+    heads = frequent.selectExpr("items[0] AS first", "slice(items, 2, size(items)) AS middle")
+    tails = frequent.selectExpr("slice(items, 1, size(items) - 1) AS middle", "element_at(items, -1) AS last")
+    joined = heads.join(tails, "middle").withColumn("items", F.array("first", "last")).join(pairs, "items", "semi")
+    return Lookup.computed(joined.selectExpr("concat(array(first), middle, array(last)) AS items"), ["items"])
+
+
+def _grown(held: DataFrame, chunks: Lookup, candidates: Lookup) -> DataFrame:
+    """The candidates that come of adding a greater item of its basket to a set that the basket holds."""
+    offered = chunks.join(held.repartition(settings.shuffle_width(held.sparkSession)), "inner")
+    greater = offered.selectExpr("basket", "items", "explode(chunk) AS item").where("item > element_at(items, -1)")
+    return pin(candidates.join(greater.selectExpr("basket", "array_append(items, item) AS items"), "semi"))

@@ -7,9 +7,10 @@ together are too rare to be a coincidence. Accounts meet by grouping on such key
 compared in pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import all_of
 from ordermill.functions.text import without_accents
 from ordermill.operators.components import connected_components, link_through
 from ordermill.operators.lookup import Lookup
@@ -38,6 +39,31 @@ def _comparable(text: Column) -> Column:
     return F.nullif(F.regexp_replace(without_accents(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
+def _trait(*columns: str) -> Column:
+    """The hash of some columns, which stays small however long they are; null if one of them is."""
+    value = F.struct(F.lit(len(columns) > 1).alias("is_double"), F.xxhash64(F.lit(columns[0]), *columns).alias("hash"))
+    return F.when(all_of(map(F.isnotnull, columns)), value)
+
+
+def name_variants(accounts: DataFrame) -> DataFrame:
+    """In place of ``name``, a row with the ``variant`` hash of it and of each text that lacks one letter of it.
+
+    A text's hash combines one hash per letter and place by exclusive or. Deleting a letter moves all later ones
+    a place forward, so a running combination gives every variant, and the cost is in proportion to the name.
+    """
+    # The null at the end hashes to nothing, and deleting it gives the name itself.
+    split = F.posexplode(F.array_append(F.split("name", ""), F.lit(None))).alias("place", "letter")
+    others = accounts.drop("name").columns
+    letters = accounts.repartition("customer_id").select(*others, split)
+    in_place, moved = (F.expr(f"IF(letter IS NULL, 0L, xxhash64(letter, place - {shift}))") for shift in (0, 1))
+    name = Window.partitionBy("customer_id").orderBy("place")
+    all_moved = F.bit_xor(moved).over(name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved)).over(name.rowsBetween(Window.unboundedPreceding, 0))
+    variant = all_moved.bitwiseXOR(moved_back).bitwiseXOR(in_place).alias("variant")
+    is_new = ~F.lag("letter").over(name).eqNullSafe(F.col("letter"))
+    return letters.select(*others, variant, is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 def _evidence(accounts: DataFrame, max_coincidence: float) -> DataFrame:
     """For each account, every telling combination of a name variant and a trait."""
     described = accounts.select(
@@ -47,18 +73,15 @@ def _evidence(accounts: DataFrame, max_coincidence: float) -> DataFrame:
         _comparable(F.concat("customer_city", "customer_state")).alias("town"),
     )
     described, found = pin_measured(described, accounts=F.count("*"))
-    traits = "array('mailbox:' || mailbox, 'town:' || town, 'both:' || mailbox || ':' || town)"
-    described = described.withColumn("traits", F.expr(traits))
-
-    # Deleting position 0 deletes nothing, so the name itself is among its variants.
-    variants = "transform(sequence(0, length(name)), n -> xxhash64(concat(left(name, n - 1), substr(name, n + 1))))"
-    spellings = described.withColumn("variant", F.explode(F.array_distinct(F.expr(variants))))
+    traits = [_trait("mailbox"), _trait("town"), _trait("mailbox", "town")]
+    described = described.select("customer_id", "name", F.array(*traits).alias("traits"))
+    spellings = pin(name_variants(described))
     namesakes = _others_sharing(spellings, "variant", "namesakes")
     neighbours = _others_sharing(described.select(F.explode("traits").alias("trait")).dropna(), "trait", "neighbours")
 
     keys = neighbours.join(namesakes.join(spellings, "inner").withColumn("trait", F.explode("traits")), "inner")
     coincidences = F.col("namesakes") * (F.col("neighbours") / max(found["accounts"] - 1, 1))
-    telling = keys.where(F.col("trait").startswith("both:") | (coincidences <= max_coincidence))
+    telling = keys.where(F.col("trait.is_double") | (coincidences <= max_coincidence))
     return pin(telling.select("customer_id", F.struct("variant", "trait").alias("evidence")))
 
 

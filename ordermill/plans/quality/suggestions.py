@@ -7,21 +7,26 @@ ones hold, and how many faults each must tolerate so as not to fail on a table t
 import itertools
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import literal
+from ordermill.functions.sql import literal, quoted
 from ordermill.operators import expectations as expect
 from ordermill.operators.expectations import Check
+from ordermill.operators.lookup import Lookup, size_in_memory
+from ordermill.runner import side_by_side
+from ordermill.sources.scratch import pin
 
-# A value or shape is usual if this share of the rows has it; so a column has at most 200 of each.
+# A value or shape is usual if this share of the rows has it,
 USUAL_SHARE = 0.005
-# A column with more usual shapes than this is free text, for which a pattern would say nothing.
-MAX_SHAPES = 12
+# or if it recurs and has this share of the rows of a typical one, however many such there are.
+SHARE_OF_TYPICAL = 0.05
+# A column has a closed domain if its usual values cover this share of it.
+DOMAIN_COVERAGE = 0.99
 # A range leaves out this share of the values at either end.
 RANGE_TAIL = 0.001
 # A candidate becomes a rule if at least this share of the evaluated rows passes it.
@@ -32,14 +37,38 @@ CHANCE_DEVIATIONS = 3
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 _RANGE_ACCURACY = round(2 / RANGE_TAIL)
+# Usual forms of up to this size in memory are written into their rule. More are kept as a table and joined.
+_SPELLED_OUT_BYTES = 4096
+
+
+@dataclass(frozen=True)
+class StoredForms:
+    """The usual values or shapes of a column, as a table."""
+
+    column: str
+    aspect: str
+    table: Lookup
+
+    @property
+    def flag(self) -> str:
+        return f"_is_usual_{self.column}"
+
+    def flagged(self, rows: DataFrame) -> DataFrame:
+        """The rows with the column ``flag``, which is true where they have a usual form."""
+        form = F.col(self.column) if self.aspect == "value" else text_shape(F.col(self.column))
+        return self.table.join(rows.withColumn("_form", form)).withColumnRenamed("_is_usual", self.flag).drop("_form")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A check, what it asks for in words, and the share of the learning table that passed it."""
+    """A check, what it asks for in words, and the share of the learning table that passed it.
+
+    ``forms`` is the table of a domain that is too large to be written into the check.
+    """
 
     check: Check
     description: str
+    forms: StoredForms | None = None
     pass_rate: float = 1.0
 
 
@@ -55,7 +84,7 @@ def learn_rules(history: DataFrame, identifiers: Sequence[str]) -> list[Rule]:
         *_range_rules(history.drop(*identifiers)),
         *_domain_rules(history, size),
     ]
-    trial = expect.report(history, [rule.check for rule in candidates]).collect()
+    trial = _report(history, candidates).collect()
     counts = {(row.expectation, row.column_name): row for row in trial}
     rules = []
     for rule in candidates:
@@ -64,7 +93,7 @@ def learn_rules(history: DataFrame, identifiers: Sequence[str]) -> list[Rule]:
         if evaluated and 1 - faults / evaluated >= MIN_PASS_RATE:
             tolerated = FAULT_HEADROOM * faults + CHANCE_DEVIATIONS * math.sqrt(faults)
             mostly = max(1 - tolerated / evaluated, 0.0)
-            rules.append(Rule(rule.check.tolerating(mostly), rule.description, 1 - faults / evaluated))
+            rules.append(replace(rule, check=rule.check.tolerating(mostly), pass_rate=1 - faults / evaluated))
     return rules
 
 
@@ -77,7 +106,7 @@ def try_rules(rules: Sequence[Rule], table: DataFrame) -> DataFrame:
         entries = ", ".join(f"{literal(rule.check.label)}, {literal(value)}" for rule, value in zip(rules, values))
         return F.expr(f"map({entries})[expectation || ':' || column_name]")
 
-    return expect.report(table, [rule.check for rule in rules]).withColumns(
+    return _report(table, rules).withColumns(
         {
             "rule": of_rule(rule.description for rule in rules),
             "history_pass_rate": of_rule(rule.pass_rate for rule in rules),
@@ -99,6 +128,12 @@ def shape_pattern(shapes: Iterable[str]) -> str:
     return rf"\A(?:{'|'.join(options)})\z"
 
 
+def _report(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    for rule in rules:
+        table = rule.forms.flagged(table) if rule.forms else table
+    return expect.report(table, [rule.check for rule in rules])
+
+
 def _columns_of(table: DataFrame, *kinds: str) -> list[str]:
     return [name for name, kind in table.dtypes if kind in kinds]
 
@@ -126,30 +161,44 @@ def _range_rules(history: DataFrame) -> Iterator[Rule]:
 def _domain_rules(history: DataFrame, size: int) -> Iterator[Rule]:
     """For each text column, its usual values if they cover nearly all of it, or else its usual shapes."""
     texts = _columns_of(history, "string")
-    usual = _usual_forms(history, texts, size) if texts else {}
+    if not texts:
+        return
+    usual = _usual_forms(history, texts, size)
+    coverage = (F.sum("count") / F.max("filled")).alias("coverage")
+    measures = [coverage, F.count("*").alias("forms"), size_in_memory(usual.select("form")).alias("bytes")]
+    domains = {(row.column, row.aspect): row for row in usual.groupBy("column", "aspect").agg(*measures).collect()}
+    chosen = []
     for name in texts:
-        codes, shapes = usual[name, "value"], usual[name, "shape"]
-        if len(shapes) > MAX_SHAPES:
-            continue
-        if codes and sum(codes.values()) >= (1 - 2 * USUAL_SHARE) * sum(shapes.values()):
-            yield Rule(expect.in_set(name, sorted(codes)), f"is one of {sorted(codes)}")
-        elif shapes:
-            commonest_first = sorted(shapes, key=lambda shape: (-shapes[shape], shape))
-            yield Rule(expect.matches(name, shape_pattern(commonest_first)), f"is shaped like one of {commonest_first}")
-
-
-def _usual_forms(history: DataFrame, texts: Sequence[str], size: int) -> dict[tuple[str, str], dict[str, int]]:
-    """For each column and aspect, ``value`` or ``shape``, the rows of each usual form."""
+        needs = [((name, "value"), DOMAIN_COVERAGE), ((name, "shape"), MIN_PASS_RATE)]
+        chosen += [domains[key] for key, least in needs if key in domains and domains[key].coverage >= least][:1]
+    yield from side_by_side(history.sparkSession, [partial(_domain_rule, usual, domain) for domain in chosen])
+
+
+def _domain_rule(usual: DataFrame, domain: Row) -> Rule:
+    name, is_closed = domain.column, domain.aspect == "value"
+    forms = usual.where((F.col("column") == name) & (F.col("aspect") == domain.aspect))
+    if domain.bytes > _SPELLED_OUT_BYTES:
+        table = Lookup(forms.selectExpr("form AS _form", "true AS _is_usual"), ["_form"], domain.bytes)
+        stored = StoredForms(name, domain.aspect, table)
+        check = Check("in_set" if is_closed else "matches", name, quoted(stored.flag))
+        return Rule(check, f"has one of {domain.forms} usual {domain.aspect}s", stored)
+    listed = sorted(row.form for row in forms.collect())
+    if is_closed:
+        return Rule(expect.in_set(name, listed), f"is one of {listed}")
+    return Rule(expect.matches(name, shape_pattern(listed)), f"is shaped like one of {listed}")
+
+
+def _usual_forms(history: DataFrame, texts: Sequence[str], size: int) -> DataFrame:
+    """The ``count`` of each usual ``form`` by ``column`` and ``aspect``, value or shape, of so many ``filled``."""
     values = history.unpivot([], texts, "column", "value").dropna().groupBy("column", "value").count()
-    is_usual = F.col("count") >= USUAL_SHARE * size
-    forms = (
+    forms = pin(
         values.withColumn("shape", text_shape(F.col("value")))
         .unpivot(["column", "count"], ["value", "shape"], "aspect", "form")
-        .where((F.col("aspect") == "shape") | is_usual)
         .groupBy("column", "aspect", "form")
         .agg(F.sum("count").alias("count"))
     )
-    usual = defaultdict(dict)
-    for column, aspect, form, count in forms.where(is_usual).collect():
-        usual[column, aspect][form] = count
-    return usual
+    # The typical count is that of the form of a row picked at random.
+    typical = (F.sum(F.pow("count", 2)) / F.sum("count")).alias("typical")
+    scales = forms.groupBy("column", "aspect").agg(typical, F.sum("count").alias("filled"))
+    enough = F.least(F.lit(USUAL_SHARE * size), F.greatest(SHARE_OF_TYPICAL * F.col("typical"), F.lit(2.0)))
+    return pin(Lookup.computed(scales, ["column", "aspect"]).join(forms, "inner").where(F.col("count") >= enough))

@@ -3,6 +3,7 @@
 They are tried on a made-up shop whose patterns are planted here, and on the largest sample tables.
 """
 
+import itertools
 from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
@@ -110,7 +111,10 @@ def test_suggestions_are_new_to_the_customer_and_hit_more_often_than_best_seller
         return orders.dropna(subset=["customer_id", "product_id"]).groupby("customer_id").product_id.agg(set).to_dict()
 
     owned, bought_later = baskets(shop.earlier), baskets(shop.recent)
-    suggested = baskets(queries.recommend_products(spark, shop.data_dir).toPandas())
+    result = queries.recommend_products(spark, shop.data_dir).toPandas()
+    suggested = baskets(result)
+    assert suggested.keys() <= owned.keys() and result.product_id.isin(shop.earlier.product_id).all()
+    assert (result.position == result.groupby("customer_id").position.rank(method="first")).all()
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = baseline_hits = 0
@@ -154,8 +158,9 @@ def _is_within(days: int):
             lambda row: row["order_date"].day % 5 == 0,
             {"unit_price": 1.0},
         ),
+        (queries.recommend_products, ["customer_id", "position", "product_id"], _is_within(90), {"product_id": 501}),
     ],
-    ids=["cancellation", "shipping", "demand", "prices"],
+    ids=["cancellation", "shipping", "demand", "prices", "suggestions"],
 )
 def test_held_out_outcomes_do_not_reach_the_model(spark, tmp_path, query, columns, is_held_out, other_outcome):
     def predictions(folder: str, orders: list[dict]) -> list[float]:
@@ -204,3 +209,22 @@ def test_misspelt_second_accounts_are_matched_but_mere_namesakes_are_not(spark):
     people = [[1, 2, 3], [5, 6], range(1000, 1400)]
     expected = [(account, person[0], len(person)) for person in people for account in person]
     assert sorted(row[:3] for row in matches.collect()) == expected
+
+
+def test_names_share_a_variant_exactly_if_deleting_a_letter_from_each_makes_them_equal(spark):
+    names = ["".join(letters) for length in range(1, 5) for letters in itertools.product("abé", repeat=length)]
+    accounts = frame(spark, enumerate(names), {"customer_id": "bigint", "name": "string"})
+    found = matching.name_variants(accounts).toPandas().groupby("variant").customer_id.agg(sorted)
+    expected = {}
+    for number, name in enumerate(names):
+        for variant in {name[:at] + name[at + 1 :] for at in range(len(name) + 1)}:
+            expected.setdefault(variant, []).append(number)
+    assert sorted(found) == sorted(expected.values())
+
+
+def test_very_long_names_are_compared_whole(spark):
+    name = "".join(Random(1).choices(ascii_lowercase, k=40_000))
+    names = [name, name[:39_000] + name[39_001:], f"{name[:-3]}123"]
+    accounts = [(number, text, "long@x.example", "Lins", "SP") for number, text in enumerate(names)]
+    matches = matching.same_person_accounts(frame(spark, accounts, TABLE_TYPES["customer_accounts"]))
+    assert sorted(row[:3] for row in matches.collect()) == [(0, 0, 2), (1, 0, 2)]

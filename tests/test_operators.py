@@ -144,13 +144,20 @@ def test_pair_counts_are_exact_when_baskets_are_cut_into_tiles(spark, min_basket
     assert_same_rows(frequent_pairs(contents_of(spark, baskets()), min_baskets, items_per_chunk=4), expected)
 
 
-def test_frequent_sets_of_every_size_are_found(spark):
+def test_frequent_sets_of_every_size_are_found(spark, either_strategy):
     subsets = Counter()
     for items, size in itertools.product(baskets().values(), range(2, 13)):
         subsets.update(itertools.combinations(items, size))
     expected = [(list(items), count) for items, count in subsets.items() if count >= 5]
     assert max(len(items) for items, _ in expected) >= 4
-    assert_same_rows(frequent_sets(contents_of(spark, baskets()), 5), expected)
+    assert_same_rows(frequent_sets(contents_of(spark, baskets()), 5, items_per_chunk=4), expected)
+
+
+def test_a_basket_of_everything_is_never_expanded_into_its_subsets(spark):
+    # Every item is frequent, so the large basket alone has a billion pairs of frequent items.
+    contents = {item: [item] for item in range(50_000)} | {-1: list(range(50_000)), -2: [3, 70, 49_999]}
+    expected = [([3, 70], 2), ([3, 49_999], 2), ([70, 49_999], 2), ([3, 70, 49_999], 2)]
+    assert_same_rows(frequent_sets(contents_of(spark, contents), 2), expected)
 
 
 def test_purchase_rank_solves_the_pagerank_equations(spark):
