@@ -24,7 +24,7 @@ from ordermill.plans.quality.suite import LAYERS
 from ordermill.plans.silver import queries as silver
 from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, quarantine_rejected
 from ordermill.runner import job, spark_session
-from ordermill.sources.order_files import FORMATS, read_orders
+from ordermill.sources.order_files import FORMATS, SOURCE_FORMATS, read_orders
 from ordermill.sources.tables import load_table, replace_table
 from ordermill.streaming import queries as streaming
 from ordermill.streaming.jobs import STREAM_JOBS, follow
@@ -32,6 +32,7 @@ from ordermill.streaming.jobs import STREAM_JOBS, follow
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROWS_SHOWN = 40
+_FORMAT_HELP = "csv-lines lets many tasks share a large file, provided that no value spans lines"
 
 
 def all_queries() -> dict[str, Query]:
@@ -73,7 +74,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality suite on the files of one layer."""
-    orders = read_orders(spark, args.source, args.source_format, args.mixed_headers)
+    orders = read_orders(spark, args.source, args.source_format)
     verdict = report_quality(orders, args.layer, args.output)
     print(verdict)
     if args.strict and not verdict.success:
@@ -121,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         for location in locations:
             options.add_argument(location)
         if reads_orders:
-            options.add_argument("--source-format", choices=FORMATS, default="csv")
+            options.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv", help=_FORMAT_HELP)
         return options
 
     assemble = command("assemble", _assemble, "source", "output", reads_orders=False)
@@ -139,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
 
     check = command("check", _check, "source")
     check.add_argument("--layer", type=str.lower, choices=LAYERS, default="raw")
-    check.add_argument("--mixed-headers", action="store_true", help="read each file by its own header")
     check.add_argument("--output", help="where to store the full report")
     check.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
 

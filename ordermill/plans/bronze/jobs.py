@@ -1,10 +1,11 @@
 """Jobs that fill the bronze layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.plans.bronze import ingest
 from ordermill.runner import job, side_by_side
-from ordermill.sources.deliveries import read_lines
+from ordermill.sources.deliveries import hidden_files, read_lines
 from ordermill.sources.order_files import write_orders
 from ordermill.sources.scratch import pin
 from ordermill.sources.tables import replace_table
@@ -18,12 +19,18 @@ def deliver_bronze(orders: DataFrame, location: str) -> None:
 
 @job
 def ingest_delivery(spark: SparkSession, folder: str, bronze: str, quarantine: str) -> None:
-    """Load a folder of delivered CSV files into a bronze table, and its unreadable lines into another."""
+    """Load a folder of delivered CSV files into a bronze table, and its unreadable lines into another.
+
+    A file that cannot be read because of its name has one row there, with the reason ``hidden``.
+    """
     parsed = pin(ingest.without_accepted_text(ingest.parse_lines(read_lines(spark, folder))))
+    hidden = F.explode(F.lit(hidden_files(spark, folder)).cast("array<string>"))
+    unread = spark.range(1, numPartitions=1).select(hidden.alias("file_name"), F.lit("hidden").alias("reason"))
+    rejected = ingest.rejected_lines(parsed).unionByName(unread, allowMissingColumns=True)
     side_by_side(
         spark,
         [
             lambda: replace_table(ingest.accepted_orders(parsed), bronze),
-            lambda: replace_table(ingest.rejected_lines(parsed), quarantine),
+            lambda: replace_table(rejected, quarantine),
         ],
     )

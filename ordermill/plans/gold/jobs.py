@@ -19,7 +19,7 @@ from ordermill.plans.gold import star
 from ordermill.runner import job, log, side_by_side
 from ordermill.schema import ORDER_TYPES
 from ordermill.sources import files
-from ordermill.sources.order_files import read_orders
+from ordermill.sources.order_files import read_orders_columnar
 from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.scratch import pin_measured
 from ordermill.sources.tables import empty_table, read_or_empty, replace_table
@@ -57,7 +57,7 @@ def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_
 @job
 def publish_star(spark: SparkSession, source: str, root: str, source_format: str = "csv") -> None:
     """Read the silver orders and publish their star. After a failure, simply run it again."""
-    write_star(read_orders(spark, source, source_format), root)
+    write_star(read_orders_columnar(spark, source, source_format, star.SOURCE_COLUMNS), root)
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:

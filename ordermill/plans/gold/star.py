@@ -18,6 +18,7 @@ from ordermill.operators.frames import empty_text_as_null
 from ordermill.schema import CUSTOMER_ATTRIBUTES, ORDER_TYPES, PAYMENT_METHODS, PRODUCT_ATTRIBUTES, STATUSES
 
 FACT_TABLE = "fact_order"
+SOURCE_COLUMNS = tuple(name for name in ORDER_TYPES if name != "review")
 
 
 def facts(orders: DataFrame, *extra: Column) -> DataFrame:

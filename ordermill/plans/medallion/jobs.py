@@ -11,7 +11,7 @@ from ordermill.plans.quality.jobs import Verdict, report_quality
 from ordermill.plans.silver.jobs import CleaningMetrics, write_cleaned
 from ordermill.runner import job, side_by_side
 from ordermill.sources import files
-from ordermill.sources.order_files import read_orders_columnar
+from ordermill.sources.order_files import read_orders, read_orders_columnar
 from ordermill.sources.tables import replace_table
 
 
@@ -44,11 +44,11 @@ def run_all_layers(
     """
     spark, layout = source.sparkSession, Layout(root)
     deliver_bronze(source, layout.bronze)
-    bronze = read_orders_columnar(spark, layout.bronze)
+    bronze = read_orders(spark, layout.bronze)
     cleaning, raw_quality = side_by_side(
         spark,
         [
-            lambda: write_cleaned(bronze, layout.silver, silver_format),
+            lambda: write_cleaned(bronze, layout.silver, silver_format, is_columnar=False),
             lambda: report_quality(bronze, "raw", layout.raw_report),
         ],
     )

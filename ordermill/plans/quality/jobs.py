@@ -6,12 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import day_of
 from ordermill.operators.expectations import summarize
+from ordermill.operators.frames import union_all
 from ordermill.plans.quality import gate
 from ordermill.plans.quality.suite import layer_name, order_report
 from ordermill.runner import job, log, side_by_side
 from ordermill.sources.partitioned import PartitionedTable
-from ordermill.sources.tables import replace_table
+from ordermill.sources.scratch import pin, pin_measured
+from ordermill.sources.tables import read_or_empty, replace_table
 
 
 @dataclass(frozen=True)
@@ -46,20 +49,29 @@ def report_quality(orders: DataFrame, layer: str, output: str | None = None) ->
 def gate_deliveries(updates: DataFrame, accepted: str, held: str, verdicts: str) -> None:
     """Route whole days of updates to the accepted table or to the hold folder, and store the verdicts.
 
-    Both outputs have one folder per day. A day that is judged again is replaced in the one and
-    emptied in the other, so a second run adds nothing; days that are not in ``updates`` stay.
+    Both outputs have one folder per day. A day is judged on all of its updates, those of earlier runs
+    included, and moves as a whole if its verdict changes. A second run therefore adds nothing, and a late
+    delivery loses nothing. Days that are not in ``updates`` keep their rows and verdicts.
     """
     spark = updates.sparkSession
-    deliveries = gate.daily_deliveries(updates)
-    days = replace_table(gate.daily_verdicts(deliveries), verdicts).select("received_day", "released").collect()
-    released_days = [day for day, released in days if released]
-    held_days = [day for day, released in days if not released]
+    arrived = updates.withColumn("received_day", day_of("received_at"))
+    tables = [PartitionedTable(spark, place, dict(arrived.dtypes), "received_day") for place in (accepted, held)]
+    days = [day for (day,) in arrived.select("received_day").distinct().collect()]
+    for table in tables:
+        table.finish_load()
+    deliveries = pin(gate.daily_deliveries(union_all([arrived, *[table.read(days) for table in tables]])))
+    judged = gate.daily_verdicts(deliveries)
+    of_other_days = read_or_empty(spark, verdicts, dict(judged.dtypes)).where(~F.col("received_day").isin(days))
+    passing = F.collect_set(F.when(F.col("released"), F.col("received_day")))
+    judged, found = pin_measured(judged.unionByName(of_other_days), passing=passing)
+    released_days, held_days = sorted(set(days) & set(found["passing"])), sorted(set(days) - set(found["passing"]))
 
-    def route(location: str, own_days: list, other_days: list) -> None:
-        table = PartitionedTable(spark, location, dict(deliveries.dtypes), "received_day")
-        table.replace(deliveries.where(F.col("received_day").isin(own_days)), emptied=other_days)
+    def route(table: PartitionedTable, own_days: list) -> None:
+        table.revise(lambda: (own_days, deliveries.where(F.col("received_day").isin(own_days))))
 
-    side_by_side(
-        spark, [partial(route, accepted, released_days, held_days), partial(route, held, held_days, released_days)]
-    )
-    log.info("%d days released; held back: %s", len(released_days), sorted(map(str, held_days)))
+    # A day leaves one table only once it is safe in the other.
+    side_by_side(spark, [partial(route, *each) for each in zip(tables, (released_days, held_days))])
+    for table, other_days in zip(tables, (held_days, released_days)):
+        table.drop(other_days)
+    replace_table(judged, verdicts)
+    log.info("%d days released; held back: %s", len(released_days), list(map(str, held_days)))

@@ -37,7 +37,7 @@ def quality_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 19 checks on the CSV files that cleaning wrote, to show which faults remain."""
     silver = new_folder(spark, "silver")
     write_orders(clean_orders(_raw(spark, data_dir)), silver)
-    return _stored_report(read_orders(spark, silver, mixed_headers=True), "clean")
+    return _stored_report(read_orders(spark, silver), "clean")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

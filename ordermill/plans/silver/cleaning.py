@@ -16,6 +16,7 @@ from ordermill.operators.frames import empty_text_as_null
 from ordermill.operators.lookup import Lookup
 from ordermill.operators.picking import least_per_key
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.sources.scratch import pin
 
 MIN_QUANTITY = 1
 
@@ -51,17 +52,17 @@ def price_statistics(raw: DataFrame) -> DataFrame:
 
     Six narrow columns settle which price is kept, so the texts are neither read nor shuffled.
     """
-    return (
-        keep_one_copy(raw.select(*PRICE_COLUMNS), copies=F.count("*"))
-        .groupBy("product_id")
-        .agg(
-            F.count("unit_price").alias("priced_rows"),
-            F.count_if(F.isnull("unit_price")).alias("missing_rows"),
-            F.avg("unit_price").alias("mean_price"),
-            F.min("unit_price").alias("min_price"),
-            F.max("unit_price").alias("max_price"),
-            F.sum("copies").alias("raw_rows"),
-        )
+    return _prices_of(keep_one_copy(raw.select(*PRICE_COLUMNS), copies=F.count("*")))
+
+
+def _prices_of(kept: DataFrame) -> DataFrame:
+    return kept.groupBy("product_id").agg(
+        F.count("unit_price").alias("priced_rows"),
+        F.count_if(F.isnull("unit_price")).alias("missing_rows"),
+        F.avg("unit_price").alias("mean_price"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        F.sum("copies").alias("raw_rows"),
     )
 
 
@@ -136,15 +137,20 @@ def clean_kept(kept: DataFrame, prices: Lookup) -> DataFrame:
 
 
 class RawExport:
-    """A raw export with its price statistics, which take a pass of their own before any row can be cleaned."""
+    """A raw export with its price statistics, which must be known before any row can be cleaned.
+
+    A columnar table gives them from a pass over six narrow columns. Text would have to be parsed again for
+    that, so its kept copies are stored instead: one parse and one shuffle by order id serve both steps.
+    """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, is_columnar: bool = True):
         self._raw = raw
-        self._prices = price_lookup(price_statistics(raw))
+        self._kept = None if is_columnar else pin(keep_one_copy(raw.select(*ORDER_COLUMNS), copies=F.count("*")))
+        self._prices = price_lookup(price_statistics(raw) if is_columnar else _prices_of(self._kept))
 
     def cleaned(self, columns: Sequence[str] = ORDER_COLUMNS, **as_it_came: Column) -> DataFrame:
         """The cleaned orders, with any extra columns computed from the kept copies before their repair."""
-        kept = keep_one_copy(self._raw.select(*columns))
+        kept = keep_one_copy(self._raw.select(*columns)) if self._kept is None else self._kept
         kept = kept.select(*columns, *[value.alias(name) for name, value in as_it_came.items()])
         return clean_kept(kept, self._prices)
 

@@ -1,18 +1,19 @@
 """Jobs that fill the silver layer and keep it up to date."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import Lookup, size_in_memory
 from ordermill.plans.silver import audit, cleaning, updates
 from ordermill.runner import job, log, side_by_side
-from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, VERSION_TYPES
+from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES
 from ordermill.sources import files
-from ordermill.sources.order_files import read_orders_columnar, write_orders
-from ordermill.sources.partitioned import PartitionedTable, id_bucket, ids_per_range_for
-from ordermill.sources.tables import replace_table
+from ordermill.sources.order_files import read_orders, write_orders
+from ordermill.sources.order_table import OrderTable
+from ordermill.sources.tables import replace_measured, replace_table
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,9 @@ class CleaningMetrics:
     rows_out: int
 
 
-def write_cleaned(raw: DataFrame, output: str, output_format: str = "csv") -> CleaningMetrics:
+def write_cleaned(raw: DataFrame, output: str, output_format: str = "csv", is_columnar: bool = True) -> CleaningMetrics:
     """Clean raw orders and replace the silver table with them. The counts cost no extra pass."""
-    export, written = cleaning.RawExport(raw), Observation()
+    export, written = cleaning.RawExport(raw, is_columnar), Observation()
     write_orders(export.cleaned().observe(written, F.count("*").alias("rows_out")), output, output_format)
     metrics = CleaningMetrics(**export.input_counts(), **written.get)
     log.info("cleaned orders written to %s: %s", output, metrics)
@@ -39,7 +40,7 @@ def clean_bronze(
     spark: SparkSession, source: str, output: str, source_format: str = "csv", output_format: str = "csv"
 ) -> CleaningMetrics:
     """Read the bronze orders, clean them and replace the silver table."""
-    return write_cleaned(read_orders_columnar(spark, source, source_format), output, output_format)
+    return write_cleaned(read_orders(spark, source, source_format), output, output_format, source_format == "parquet")
 
 
 @job
@@ -57,35 +58,31 @@ class MergedOrders:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        types = {**ORDER_TYPES, **VERSION_TYPES, "bucket": "int"}
         self._spark = spark
-        self._orders = PartitionedTable(spark, files.join(location, "orders"), types, "bucket")
+        self._location = location
+        self._orders = OrderTable(spark, location, "orders", ORDER_TYPES)
         self._prices_location = files.join(location, "prices")
-        self._range_note = files.join(location, "_ids_per_range")
+        # Written last, so it also says that the table was completely started.
+        self._price_bytes_note = files.join(location, "_price_bytes")
 
     @job
     def start_from(self, stored_orders: DataFrame) -> None:
         """Replace the table with orders that count as older than any update."""
-        files.write_marker(self._spark, self._range_note, "")
-        ids_per_range = ids_per_range_for(stored_orders.count())
-        unversioned = {name: F.lit(None).cast(kind) for name, kind in VERSION_TYPES.items()}
-        rows = stored_orders.withColumns({**unversioned, "bucket": id_bucket("order_id", ids_per_range)})
+        files.write_marker(self._spark, self._price_bytes_note, "")
         prices = updates.history_prices(stored_orders)
-        side_by_side(
-            self._spark, [lambda: self._orders.create(rows), lambda: replace_table(prices, self._prices_location)]
-        )
-        files.write_marker(self._spark, self._range_note, str(ids_per_range))
+        store_prices = partial(replace_measured, prices, self._prices_location, size=size_in_memory(prices))
+        _, (_, found) = side_by_side(self._spark, [partial(self._orders.create, stored_orders), store_prices])
+        files.write_marker(self._spark, self._price_bytes_note, str(found["size"]))
 
     @job
     def merge_batch(self, batch: DataFrame) -> None:
         """Clean a batch of updates and upsert it, rewriting only the id ranges that it touches."""
-        ids_per_range = files.read_marker(self._spark, self._range_note)
-        if not ids_per_range:
-            raise FileNotFoundError(f"the table at {self._orders.location} was never completely started")
-        prices = self._spark.read.schema("product_id bigint, mean_price double").parquet(self._prices_location)
-        cleaned = updates.clean_updates(batch, Lookup.stored(prices, ["product_id"], null_is_a_key=True))
-        bucket = id_bucket("order_id", int(ids_per_range))
-        self._orders.upsert(cleaned.withColumn("bucket", bucket), updates.latest_per_order)
+        price_bytes = files.read_marker(self._spark, self._price_bytes_note)
+        if not price_bytes:
+            raise FileNotFoundError(f"the table at {self._location} was never completely started")
+        stored = self._spark.read.schema("product_id bigint, mean_price double").parquet(self._prices_location)
+        prices = Lookup(stored, ["product_id"], int(price_bytes), null_is_a_key=True)
+        self._orders.upsert(updates.clean_updates(batch, prices))
 
     def read(self) -> DataFrame:
         return self._orders.read().select(*ORDER_COLUMNS)

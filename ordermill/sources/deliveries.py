@@ -2,18 +2,24 @@
 
 A delivery folder holds plain files, or files in segments: a folder ``segment=<n>-<file name>`` has
 the lines of that file from line ``n`` on. Segments let many tasks write one large file. Reading is
-parallel in both layouts, since line numbers are worked out from the sizes of the splits.
+parallel in both layouts, since line numbers are worked out from the sizes of the splits. A file is
+named by its path below the delivery folder, so equal names in different subfolders stay apart.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill import settings
 from ordermill.operators.lookup import Lookup
+from ordermill.runner import log
+from ordermill.sources import files
 from ordermill.sources.scratch import pin
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_SEGMENT_PATH = r"/segment=(-?[0-9]+)-([^/]*)/[^/]+$"
+_SEGMENT_PATH = r"^(.*/)?segment=(-?[0-9]+)-([^/]*)/[^/]+$"
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary|_spark_metadata)(/|$)|\.crc$")
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
@@ -32,15 +38,29 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all files in a delivery folder."""
-    return number_lines(_with_origin(spark.read.options(**_READ_OPTIONS).text(folder)))
+    return number_lines(_with_origin(spark.read.options(**_READ_OPTIONS).text(folder), folder))
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the text of newly landed files. Pass each batch of it to :func:`number_lines`.
 
-    A file must appear in the folder whole, with all its segments.
+    A file must appear in the folder whole, with all its segments. Hidden files are logged at the start.
     """
-    return _with_origin(spark.readStream.options(**_READ_OPTIONS).text(folder))
+    hidden_files(spark, folder)
+    return _with_origin(spark.readStream.options(**_READ_OPTIONS).text(folder), folder)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return the files and subfolders that Spark will not read, since their names begin with ``_`` or ``.``."""
+    found, levels = [], []
+    while files.matching(spark, folder, "/".join([*levels, "*"])):
+        statuses = files.matching(spark, folder, "/".join([*levels, "[_.]*"]))
+        levels.append("[^_.]*")
+        found += ["/".join(status.getPath().toString().split("/")[-len(levels) :]) for status in statuses]
+    hidden = sorted(name for name in found if not _BOOKKEEPING.search(name))
+    if hidden:
+        log.warning("not loading %s from %s: rename them so that they do not begin with _ or a dot", hidden, folder)
+    return hidden
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -50,9 +70,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     adding the sizes of the file's earlier splits turns them into line numbers.
     """
     lines = pin(scanned.withColumn("position", F.monotonically_increasing_id()))
-    splits = lines.groupBy("path", "split").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    splits = lines.groupBy("path", "depth", "split").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
-    file_name, first_line = _identify(F.col("path"))
+    file_name, first_line = _identify(F.col("path"), F.col("depth"))
     shift = first_line + lines_before - F.col("first")
     shifts = splits.select("path", "split", file_name.alias("file_name"), shift.alias("shift"))
     return (
@@ -62,22 +82,26 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    """Each line with its file and split, and the ``depth`` of the folder, which ends before any glob pattern."""
+    file_system, base = files.resolve(text.sparkSession, re.split(r"[^/]*[*?\[{]", folder)[0] or ".")
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
+        F.lit(file_system.makeQualified(base).depth() - file_system.isFile(base)).alias("depth"),
         F.col("_metadata.file_block_start").alias("split"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
 
 
-def _identify(path: Column) -> tuple[Column, Column]:
-    """The name of the delivered file that a path belongs to, and the number of its first line there."""
+def _identify(uri: Column, depth: Column) -> tuple[Column, Column]:
+    """The name of the delivered file that a stored file belongs to, and the number of its first line there."""
+    steps = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/")
+    path = F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/")
+    subfolder, start, name = (F.regexp_extract(path, _SEGMENT_PATH, group) for group in (1, 2, 3))
     is_segment = path.rlike(_SEGMENT_PATH)
-    segment_of = _unescaped(F.regexp_extract(path, _SEGMENT_PATH, 2))
-    name = F.when(is_segment, segment_of).otherwise(F.substring_index(path, "/", -1))
-    first_line = F.when(is_segment, F.regexp_extract(path, _SEGMENT_PATH, 1).cast("bigint")).otherwise(1)
-    return _unescaped(name), first_line
+    delivered = F.when(is_segment, F.concat(subfolder, _unescaped(name))).otherwise(path)
+    return _unescaped(delivered), F.when(is_segment, start.cast("bigint")).otherwise(1)
 
 
 def _unescaped(text: Column) -> Column:

@@ -1,5 +1,8 @@
 """Paths and small marker files, on whichever file system a location names."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,42 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """The Hadoop status of everything below a folder that a glob pattern matches."""
+    file_system, path = resolve(spark, join(folder, pattern))
+    return file_system.globStatus(path) or []
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    return [status.getPath().getName() for status in matching(spark, folder, pattern)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
+    """The first line of each text file that is not empty, or None. No more than a buffer of a file is read."""
+    java_io, java_uri, hadoop = spark._jvm.java.io, spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop
+    as_path, decoded, buffered = hadoop.fs.Path, java_io.InputStreamReader, java_io.BufferedReader
+    configuration = spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def first_line(uri: str) -> str | None:
+        path = as_path(java_uri(uri))
+        stream, codec = path.getFileSystem(configuration).open(path), codecs.getCodec(path)
+        reader = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return next(filter(None, (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))), None)
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(first_line, uris))
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)

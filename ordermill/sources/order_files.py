@@ -2,26 +2,31 @@
 
 import csv
 import functools
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import settings
+from ordermill.functions.columns import computed_once
+from ordermill.runner import log
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
+from ordermill.sources import files
 from ordermill.sources.scratch import pin
 
 FORMATS = ("csv", "parquet")
+SOURCE_FORMATS = (*FORMATS, "csv-lines")
 
-# RFC 4180: a quote is doubled, a backslash is ordinary, blanks count and a value may span lines.
+# RFC 4180: a quote is doubled, a backslash is ordinary and blanks count.
 _DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_WHOLE_FILES = {**_DIALECT, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
 
 
 def write_orders(orders: DataFrame, location: str, file_format: str = "csv") -> None:
@@ -30,71 +35,69 @@ def write_orders(orders: DataFrame, location: str, file_format: str = "csv") ->
     CSV loses nothing but the difference between empty text and null. A CSV file whose values span
     lines can only be read by one task, so the files are kept small.
     """
-    if _checked(file_format) == "parquet":
+    if _checked(file_format, FORMATS) == "parquet":
         orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(location)
         return
     as_text = orders.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in ORDER_COLUMNS])
     rows_per_file = settings.ROWS_PER_TEXT_FILE.of(orders.sparkSession)
-    writer = as_text.write.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
+    writer = as_text.write.options(**_WHOLE_FILES, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
     writer.mode("overwrite").csv(location)
 
 
-def read_orders(
-    spark: SparkSession, location: str, file_format: str = "csv", mixed_headers: bool = False
-) -> DataFrame:
+def read_orders(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
     """Read a file, a folder or a glob of order files as one table with the declared types.
 
-    CSV columns are matched by header name: unknown ones are ignored and absent ones are null. All
-    files are expected to share one header, and the read fails on a file that does not. With
-    ``mixed_headers`` each file is read by its own header, at the price of a pass to find them.
-    A value that does not fit its type fails the read; deliveries that may hold such values go
+    In ``csv`` a value may span lines, so each file is read by one task. ``csv-lines`` is for files with one
+    record per line: any number of tasks share such a file, and a line that leaves a quote open fails the read.
+    Each file's columns are matched by its own header; absent ones are null, and unknown ones are logged
+    and left out. A value that does not fit its type fails the read; deliveries that may hold such values go
     through :mod:`ordermill.plans.bronze.ingest`, which sets them aside.
     """
-    if _checked(file_format) == "parquet":
+    if _checked(file_format, SOURCE_FORMATS) == "parquet":
         return spark.read.schema(ddl(ORDER_TYPES)).parquet(location)
-    lines = spark.read.text(location)
-    layouts = _files_by_header(lines) if mixed_headers else {}
-    if len(layouts) > 1:
-        parts = [_read_csv(spark, paths, header) for header, paths in sorted(layouts.items())]
-        return functools.reduce(DataFrame.unionByName, parts)
-    headers = list(layouts) or [row.value for row in lines.take(1)] or [",".join(ORDER_COLUMNS)]
-    return _read_csv(spark, [location], headers[0])
+    layouts = _files_by_header(spark, location)
+    if len(layouts) <= 1:
+        layouts = {next(iter(layouts), ",".join(ORDER_COLUMNS)): [location]}
+    parts = [_read_csv(spark, paths, header, file_format) for header, paths in sorted(layouts.items())]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
-def read_orders_columnar(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
-    """Like :func:`read_orders`, for work that scans the orders several times: CSV is parsed only once."""
-    orders = read_orders(spark, location, file_format)
-    return pin(orders) if file_format == "csv" else orders
+def read_orders_columnar(
+    spark: SparkSession, location: str, file_format: str = "csv", columns: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """Like :func:`read_orders`, for work that scans some columns several times: CSV is parsed only once."""
+    orders = read_orders(spark, location, file_format).select(*columns)
+    return orders if file_format == "parquet" else pin(orders)
 
 
-def _checked(file_format: str) -> str:
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}; expected one of {FORMATS}")
+def _checked(file_format: str, known: Sequence[str]) -> str:
+    if file_format not in known:
+        raise ValueError(f"unknown file format {file_format!r}; expected one of {known}")
     return file_format
 
 
-def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """Group the files by their first line. The result is as large as Spark's own listing of them."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    first_lines = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("_metadata")
-        .agg(F.min_by("value", "position").alias("header"))
-        .select("header", F.regexp_replace(path, r"[\\*?\[\]{}]", r"\\$0").alias("literal_path"))
-    )
+def _files_by_header(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """Group the files of Spark's own listing by their first line, as paths without glob characters."""
+    uris = spark.read.text(location).inputFiles()
     layouts: dict[str, list[str]] = {}
-    for header, literal_path in first_lines.collect():
-        layouts.setdefault(header, []).append(literal_path)
+    for uri, header in zip(uris, files.first_lines(spark, uris)):
+        if header is not None:
+            layouts.setdefault(header, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
     return layouts
 
 
-def _read_csv(spark: SparkSession, paths: list[str], header: str) -> DataFrame:
+def _read_csv(spark: SparkSession, paths: list[str], header: str, file_format: str) -> DataFrame:
     names = next(csv.reader([header]))
-    if not set(names) & set(ORDER_COLUMNS):
+    unknown = [name for name in names if name not in ORDER_COLUMNS]
+    if unknown == names:
         raise ValueError(f"the first line of {paths[0]} names no order column")
+    if unknown:
+        log.warning("leaving out the columns %s of %s, which are not order columns", unknown, paths[0])
     as_text = StructType([StructField(name, StringType()) for name in names])
-    text = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False).csv(paths)
+    if file_format == "csv":
+        text = spark.read.schema(as_text).options(**_WHOLE_FILES, enforceSchema=False).csv(paths)
+    else:
+        text = _fields_of_lines(spark.read.text(paths).where(~F.col("value").isin("", header)), as_text)
     return text.selectExpr(
         *[
             f"{_typed(name, kind) if name in names else f'CAST(NULL AS {kind})'} AS {name}"
@@ -103,6 +106,14 @@ def _read_csv(spark: SparkSession, paths: list[str], header: str) -> DataFrame:
     )
 
 
+def _fields_of_lines(lines: DataFrame, fields: StructType) -> DataFrame:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    complaint = F.concat(F.lit("a quote is left open; read values that span lines as csv: "), F.left(line, F.lit(200)))
+    whole = F.when(quotes % 2 == 0, line).otherwise(F.raise_error(complaint))
+    return lines.select(computed_once(F.from_csv(whole, fields.toDDL(), _DIALECT)).alias("fields")).select("fields.*")
+
+
 def _typed(name: str, kind: str) -> str:
     """SQL that converts a text column. ``12.0`` is a whole number, and a clock time stays as written."""
     if kind == "string":

@@ -4,44 +4,29 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.sql import literal, quoted
+from ordermill.runner import side_by_side
 from ordermill.schema import ddl
 from ordermill.sources import files
-from ordermill.sources.scratch import pin_measured
-from ordermill.sources.tables import empty_table, read_or_empty, replace_measured, replace_table
+from ordermill.sources.tables import empty_table, read_or_empty
 
 _STAGED_ROWS = "_loads/staged_rows"
 _STAGED_NOTE = "_loads/staged.json"
 _FINISHED_NOTE = "_loads/finished.json"
 
-_BUCKETS = 4096
-_LEAST_IDS_PER_RANGE = 2**16
-
-
-def ids_per_range_for(rows: int) -> int:
-    """The range with which so many consecutive ids take a quarter of the buckets, leaving room to grow."""
-    return max(_LEAST_IDS_PER_RANGE, 4 * rows // _BUCKETS)
-
-
-def id_bucket(column: str, ids_per_range: int = 2**22) -> Column:
-    """A partition value for ids that rise with time.
-
-    Neighbouring ids share a bucket, so a load of recent changes touches few of them, and ranges
-    wrap around, so the number of folders is bounded whatever the ids are.
-    """
-    return F.expr(f"CAST(pmod({column} div {ids_per_range}, {_BUCKETS}) AS int)")
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet table with one folder per value of a never-null date or integer column.
 
-    Overwriting partitions is not atomic, so their new contents are first written to ``_loads`` and
-    noted in a marker file. A load that stopped half way is finished from there before the next one
-    starts, and a load that is repeated under the same id is skipped. There is one writer at a time.
+    Overwriting partitions is not atomic, so their new files are written to ``_loads``, noted in a
+    marker file and only then moved into place. A load that stopped half way is finished from there before
+    the next one starts, and a load that is repeated under the same id is skipped. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -51,94 +36,88 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._overwrite(self._clustered(rows), "static")
+        self._overwrite(self._clustered(rows), self.location, "static")
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
         if partitions is None:
             return read_or_empty(self.spark, self.location, self.types)
-        folders = self._stored_folders(partitions)
+        folders = [self._folder(value) for value in self._stored(partitions)]
         if not folders:
             return empty_table(self.spark, self.types)
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.location)
         return reader.parquet(*folders).select(*self.types)
 
-    def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty others. ``rows`` must not read the table."""
-        self._overwrite(self._clustered(rows), "dynamic")
-        self._empty(emptied)
-
-    def revise(self, revision: Callable[[], tuple[Sequence, DataFrame]], load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, for tables that can be derived again after a failure."""
+        self._overwrite(self._clustered(rows), self.location, "dynamic")
+
+    def drop(self, partitions: Sequence) -> None:
+        """Overwrite partitions with no rows, after which Spark keeps no folder for them."""
+        if stored := self._stored(partitions):
+            table = self.spark.read.schema(ddl(self.types)).parquet(self.location)
+            nothing = empty_table(self.spark, self.types).drop(self.partition_column)
+            for value in stored:
+                partition = f"PARTITION ({quoted(self.partition_column)} = {literal(str(value))})"
+                self.spark.sql(f"INSERT OVERWRITE {{table}} {partition} TABLE {{rows}}", table=table, rows=nothing)
+
+    def revise(
+        self, revision: Callable[[], tuple[Sequence, DataFrame]], load_id: str | None = None, is_clustered: bool = False
+    ) -> None:
         """Apply a load exactly once.
 
-        ``revision`` may read the table. It returns the partitions to replace and all rows that
-        they hold afterwards; a listed partition without rows is emptied.
+        ``revision`` may read the table. It returns the partitions to replace and all rows that they hold
+        afterwards; a listed partition without rows is dropped. Rows that are clustered already are not shuffled.
         """
         load_id = load_id or uuid.uuid4().hex
-        if self._finish_staged_load() == load_id:
+        if self.finish_load() == load_id:
             return
         replaced, rows = revision()
-        self._stage(load_id, replaced, rows)
-        self._finish_staged_load()
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load_id: str | None = None,
-        **measures: Column,
-    ) -> dict:
-        """Merge ``changes`` into the partitions that they fall in.
-
-        ``combine`` reduces stored and changed rows to at most one per key, from which the partition
-        must follow. If it would count a change twice when given it twice, pass a ``load_id``.
-        Returns the partitions ``touched``, and any other aggregates of the changes that are asked for.
-        """
-        changes, found = pin_measured(changes, touched=F.collect_set(self.partition_column), **measures)
-
-        def merge() -> tuple[Sequence, DataFrame]:
-            return found["touched"], combine(self.read(found["touched"]).unionByName(changes.select(*self.types)))
+        self._stage(load_id, replaced, rows.select(*self.types) if is_clustered else self._clustered(rows))
+        self.finish_load()
 
-        if found["touched"]:
-            self.revise(merge, load_id)
-        return found
-
-    def _stage(self, load_id: str, replaced: Sequence, rows: DataFrame) -> None:
-        filled = F.collect_set(self.partition_column)
-        _, found = replace_measured(self._clustered(rows), self._own(_STAGED_ROWS), filled=filled)
-        emptied = sorted(str(value) for value in set(replaced) - set(found["filled"]))
-        note = json.dumps({"load_id": load_id, "emptied": emptied})
-        files.write_marker(self.spark, self._own(_STAGED_NOTE), note)
-
-    def _finish_staged_load(self) -> str | None:
+    def finish_load(self) -> str | None:
         """Install the staged load unless that is done, and return its id."""
         note = files.read_marker(self.spark, self._own(_STAGED_NOTE))
         if not note:
             return None
         load = json.loads(note)
         if files.read_marker(self.spark, self._own(_FINISHED_NOTE)) != note:
-            staged = self.spark.read.schema(ddl(self.types)).parquet(self._own(_STAGED_ROWS))
-            self._overwrite(staged, "dynamic")
-            self._empty(load["emptied"])
+            side_by_side(self.spark, [partial(self._install, value, load["mark"]) for value in load["filled"]])
+            self.drop(load["emptied"])
             files.write_marker(self.spark, self._own(_FINISHED_NOTE), note)
         return load["load_id"]
 
+    def _stage(self, load_id: str, replaced: Sequence, rows: DataFrame) -> None:
+        written = Observation()
+        observed = rows.observe(written, F.collect_set(self.partition_column).alias("filled"))
+        self._overwrite(observed, self._own(_STAGED_ROWS), "static")
+        filled = sorted(map(str, written.get["filled"]))
+        emptied = sorted(set(map(str, replaced)) - set(filled))
+        note = {"load_id": load_id, "mark": uuid.uuid4().hex[:12], "filled": filled, "emptied": emptied}
+        files.write_marker(self.spark, self._own(_STAGED_NOTE), json.dumps(note))
+
+    def _install(self, value: str, mark: str) -> None:
+        """Replace a partition's rows by the staged files. These get the load's mark, by which a repeat knows them."""
+        staged, folder = self._own(_STAGED_ROWS, f"{self.partition_column}={value}"), self._folder(value)
+        if not files.names_in(self.spark, folder, f"{mark}-*"):
+            self._overwrite(empty_table(self.spark, self.types), folder, "static")
+        for name in files.names_in(self.spark, staged, "part-*"):
+            files.move(self.spark, files.join(staged, name), files.join(folder, f"{mark}-{name}"))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives few files per partition and still shares a huge one among many tasks."""
         return rows.select(*self.types).hint("rebalance", self.partition_column)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame, location: str, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self.partition_column).parquet(self.location)
+        writer.partitionBy(self.partition_column).parquet(location)
 
-    def _empty(self, partitions: Sequence) -> None:
-        """A dynamic overwrite passes over partitions without rows, so these are overwritten with none."""
-        for folder in self._stored_folders(partitions):
-            replace_table(empty_table(self.spark, self.types).drop(self.partition_column), folder)
+    def _stored(self, partitions: Sequence) -> list:
+        return [value for value in partitions if files.exists(self.spark, self._folder(value))]
 
-    def _stored_folders(self, partitions: Sequence) -> list[str]:
-        folders = [self._own(f"{self.partition_column}={value}") for value in partitions]
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+    def _folder(self, value: object) -> str:
+        return self._own(f"{self.partition_column}={value}")
 
-    def _own(self, name: str) -> str:
-        return files.join(self.location, name)
+    def _own(self, *names: str) -> str:
+        return files.join(self.location, *names)

@@ -60,9 +60,9 @@ class StreamJob(ABC):
     def location(self, table: str) -> str:
         return files.join(self.root, table)
 
-    def append_once(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        """Append to a table in a folder of the batch's own, which a repeat of the batch replaces."""
-        replace_table(rows, files.join(self.location(table), f"batch={batch_id}"))
+    def append_once(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Append to a table in a folder of the batch's own, which a repeat of the batch replaces, and read that."""
+        return replace_table(rows, files.join(self.location(table), f"batch={batch_id}"))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch.released_afterwards():

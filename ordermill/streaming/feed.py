@@ -1,5 +1,7 @@
 """Jobs on the change feed that take every update once: cleaning it, and watching its quality."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,27 @@ from ordermill.plans.quality.gate import is_tolerable, tolerance_counts
 from ordermill.plans.silver import cleaning, updates
 from ordermill.runner import log, side_by_side
 from ordermill.schema import ORDER_TYPES, VERSION_TYPES
-from ordermill.sources.scratch import pin
 from ordermill.sources.tables import read_or_empty, replace_measured
 from ordermill.streaming.base import StreamJob
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each update once, however often and however late it is delivered. The state holds only the ids.
+def append_first_deliveries(job: StreamJob, delivered: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Append the updates that no earlier batch gave to a table, each once, and return them as stored.
+
+    Copies are combined before the shuffle, so a flood of one update costs a row per task. Ids rise with
+    time, so Parquet's statistics rule out most of the earlier ones unread.
+    """
+    fresh = delivered.dropDuplicates(["update_id"])
+    if batch_id > 0:
+        least = delivered.agg(F.min("update_id")).first()[0]
+        stored = read_or_empty(delivered.sparkSession, job.location(table), {"update_id": "bigint", "batch": "bigint"})
+        earlier = stored.where((F.col("batch") < batch_id) & (F.col("update_id") >= least))
+        fresh = fresh.join(earlier, "update_id", "anti")
+    return job.append_once(fresh, table, batch_id)
+
+
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each update of a stream once, for work that Spark aggregates further. The state holds only the ids.
 
     Spark sends every copy of an update to the task that owns its id. So that a flood of copies
     cannot swamp that task, copies that lie close together are dropped before the shuffle.
@@ -36,18 +52,11 @@ class FeedCleaner(StreamJob):
         super().__init__(spark, root)
         self._prices: Lookup = cleaning.price_lookup(updates.history_prices(stored_orders))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = pin(batch)
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.append_once(updates.clean_updates(fresh, self._prices), "changes", batch_id),
-                lambda: self.append_once(updates.unusable_updates(fresh), "quarantine", batch_id),
-            ],
-        )
+        # Copies of an update are equal, so they all go to the same table.
+        tables = {"changes": updates.clean_updates(batch, self._prices), "quarantine": updates.unusable_updates(batch)}
+        appends = [partial(append_first_deliveries, self, rows, name, batch_id) for name, rows in tables.items()]
+        side_by_side(self.spark, appends)
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, self.location("changes"), {**VERSION_TYPES, **ORDER_TYPES})
@@ -69,7 +78,7 @@ class QualityMonitor(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = stream.select("update_id", "changed_at", "order_date", "shipping_date", "quantity", "unit_price")
         return (
-            first_deliveries(judged)
+            _first_deliveries(judged)
             .groupBy(F.window("changed_at", "24 hours", "6 hours"))
             .agg(
                 *tolerance_counts(),

@@ -1,7 +1,5 @@
 """Jobs on the change feed that follow each order's latest update, whenever that arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,40 +8,36 @@ from ordermill.functions.times import day_of, hours_between, plus_days
 from ordermill.plans.silver.cleaning import has_valid_quantity
 from ordermill.plans.silver.updates import latest_per_order
 from ordermill.schema import VERSION_TYPES, order_types
-from ordermill.sources.partitioned import PartitionedTable, id_bucket
+from ordermill.sources.order_table import OrderTable
+from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.tables import read_or_empty, replace_table
 from ordermill.streaming.base import StreamJob
-from ordermill.streaming.feed import first_deliveries
-
-
-def _order_table(job: StreamJob, name: str, types: dict[str, str]) -> PartitionedTable:
-    """A table with one row per order, which also holds the version of the update behind the row."""
-    all_types = {"order_id": "bigint", **VERSION_TYPES, **types, "bucket": "int"}
-    return PartitionedTable(job.spark, job.location(name), all_types, "bucket")
-
-
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", id_bucket("order_id"))
+from ordermill.streaming.feed import append_first_deliveries
 
 
 class LatestOrderState(StreamJob):
-    """Keeps ``orders``: each order's latest values, uncleaned, its first change and its number of updates."""
+    """Keeps ``orders``: each order's latest values, uncleaned, its first change and its number of updates.
+
+    ``changes`` holds each update once, so that a repeated delivery is not counted again.
+    """
 
     _VALUES = order_types("status", "shipping_date", "quantity", "unit_price")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._orders = _order_table(
-            self, "orders", {**self._VALUES, "first_changed_at": "timestamp_ntz", "updates": "bigint"}
-        )
+        types = {**VERSION_TYPES, **self._VALUES, "first_changed_at": "timestamp_ntz", "updates": "bigint"}
+        self._orders = OrderTable(spark, root, "orders", types)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        changes = stream.where(F.isnotnull("order_id")).select("order_id", *VERSION_TYPES, *self._VALUES)
-        return first_deliveries(changes).selectExpr("*", "changed_at AS first_changed_at", "1L AS updates")
+        return stream.where(F.isnotnull("order_id")).select("order_id", *VERSION_TYPES, *self._VALUES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        combine = partial(latest_per_order, first_changed_at=F.min("first_changed_at"), updates=F.sum("updates"))
-        self._orders.upsert(_bucketed(batch), combine, load_id=f"batch-{batch_id}")
+        fresh = append_first_deliveries(self, batch, "changes", batch_id)
+        self._orders.upsert(
+            fresh.selectExpr("*", "changed_at AS first_changed_at", "1L AS updates"),
+            totals={"first_changed_at": F.min("first_changed_at"), "updates": F.sum("updates")},
+            load_id=f"batch-{batch_id}",
+        )
 
     def result(self) -> DataFrame:
         return self._orders.read().drop("bucket")
@@ -63,12 +57,12 @@ class DailyOrderValue(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         types = {**self._GROUP, **self._SUMS}
-        self._contributions = _order_table(self, "contributions", types)
+        self._contributions = OrderTable(spark, root, "contributions", types)
         self._subtotals = PartitionedTable(spark, self.location("subtotals"), {**types, "bucket": "int"}, "bucket")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # An order that does not count still keeps its row, without a day, to outrank older updates.
-        return _bucketed(stream.where(F.isnotnull("order_id"))).select(
+        return stream.where(F.isnotnull("order_id")).select(
             "order_id",
             *VERSION_TYPES,
             F.when(has_valid_quantity(), day_of("order_date")).alias("order_day"),
@@ -76,12 +70,11 @@ class DailyOrderValue(StreamJob):
             F.lit(1).cast("bigint").alias("orders"),
             F.col("quantity").cast("bigint").alias("units"),
             amount().alias("revenue"),
-            "bucket",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in self._SUMS]
-        touched = self._contributions.upsert(batch, latest_per_order)["touched"]
+        touched = self._contributions.upsert(batch)["touched"]
         self._subtotals.replace(self._contributions.read(touched).groupBy("bucket", *self._GROUP).agg(*sums))
         counted = self._subtotals.read().where(F.isnotnull("order_day"))
         replace_table(counted.groupBy(*self._GROUP).agg(*sums), self.location("totals"))
@@ -104,7 +97,7 @@ class OverdueShipments(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._waiting = _order_table(self, "waiting", self._DETAILS)
+        self._waiting = OrderTable(spark, root, "waiting", self._DETAILS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_open = F.isnull("shipping_date") & ~is_cancelled()
@@ -120,11 +113,8 @@ class OverdueShipments(StreamJob):
         return latest_per_order(changes, received_at=F.max("received_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def still_open(versions: DataFrame) -> DataFrame:
-            return latest_per_order(versions).dropna(subset=["order_id", "due_at"])
-
-        last_arrival = F.max("received_at").cast("string")
-        found = self._waiting.upsert(_bucketed(batch), still_open, clock=last_arrival)
+        still_open = "order_id IS NOT NULL AND due_at IS NOT NULL"
+        found = self._waiting.upsert(batch, keep=still_open, clock=F.max("received_at").cast("string"))
         clock, due_at = F.lit(found["clock"]).cast("timestamp_ntz"), F.col("due_at")
         if found["clock"] is not None:
             overdue = self._waiting.read().where(due_at < clock).select("order_id", *self._DETAILS)

@@ -6,16 +6,23 @@ from ordermill.plans.gold import star
 from ordermill.plans.gold.audit import row_counts
 from ordermill.plans.gold.jobs import extend_dimensions, read_star
 from ordermill.runner import side_by_side
+from ordermill.sources import files
 from ordermill.streaming.base import StreamJob
 
 
 class StarLoader(StreamJob):
-    """Appends each batch's facts to a gold root of its own, and adds the dimension members not yet stored."""
+    """Appends each batch's facts to a gold root of its own, and adds the dimension members not yet stored.
+
+    Facts lie in one folder per batch. Readers would overlook published facts beside such folders, so a
+    root that has any is refused.
+    """
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("review")
+        self._refuse_published_facts()
+        return stream.select(*star.SOURCE_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._refuse_published_facts()
         side_by_side(
             self.spark,
             [
@@ -26,3 +33,7 @@ class StarLoader(StreamJob):
 
     def result(self) -> DataFrame:
         return row_counts(read_star(self.spark, self.root))
+
+    def _refuse_published_facts(self) -> None:
+        if files.matching(self.spark, self.location(star.FACT_TABLE), "*.parquet"):
+            raise ValueError(f"{self.root} holds a published star; stream into a root of its own")

@@ -1,9 +1,8 @@
 """Building small tables and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -130,9 +129,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -19,7 +19,7 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
     assert "at_least:quantity" in capsys.readouterr().out
 
     main(["clean", bronze, silver, "--quarantine", rejected])
-    main(["check", f"{silver}/*.csv", "--layer", "clean", "--mixed-headers"])
+    main(["check", f"{silver}/*.csv", "--layer", "clean"])
     main(["publish", silver, gold])
     facts, removed = (spark.read.parquet(table).count() for table in (f"{gold}/fact_order", rejected))
     printed = capsys.readouterr().out
@@ -27,6 +27,19 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
     assert "at_least:quantity" not in printed
 
 
+def test_one_line_records_with_reordered_headers_go_through_every_command(spark, tmp_path, capsys):
+    source = tmp_path / "source"
+    source.mkdir()
+    (source / "a.csv").write_text("order_id,quantity,order_date,customer_email\n1,2,2025-03-01,ana@shop.example\n")
+    (source / "b.csv").write_text("quantity,customer_email,order_date,order_id\n4,rui@shop.example,2025-03-02,3\n")
+    for command in ("clean", "publish", "run"):
+        main([command, str(source), str(tmp_path / command), "--source-format", "csv-lines"])
+    main(["check", str(source), "--source-format", "csv-lines"])
+    assert capsys.readouterr().out.count("rows_out=2") == 2
+    for facts in ("publish/fact_order", "run/gold/fact_order"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{facts}").select("order_id", "quantity"), [(1, 2), (3, 4)])
+
+
 def test_a_delivery_is_loaded_and_extends_the_dimensions(spark, tmp_path):
     delivery, bronze, bad_lines, gold = (tmp_path / name for name in ("delivery", "bronze", "bad_lines", "gold"))
     delivery.mkdir()

@@ -1,16 +1,23 @@
 """What the central jobs read and shuffle, which decides their cost on large tables."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.plans.bronze.assembly import assemble_orders
 from ordermill.plans.bronze.queries import ASSEMBLY_TABLES
 from ordermill.plans.gold import star
+from ordermill.plans.gold.jobs import publish_star
 from ordermill.plans.quality.suite import order_report
 from ordermill.plans.silver import cleaning
+from ordermill.plans.silver.jobs import MergedOrders, clean_bronze
+from ordermill.schema import TABLE_TYPES
+from ordermill.sources.order_files import write_orders
 from ordermill.sources.tables import load_table
-from tests.helpers import plan_of
+from ordermill.streaming.feed import FeedCleaner
+from tests.helpers import data_files, frame, order, plan_of, update
 
 
 @pytest.fixture
@@ -18,6 +25,19 @@ def table(spark, data_root):
     return lambda name: load_table(spark, str(data_root / "sf0.001"), name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written from now on."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 def scans_and_shuffles(result) -> tuple[int, int]:
     plan = plan_of(result)
     return plan.count("FileScan"), len(re.findall(r"\bExchange ", plan))
@@ -44,3 +64,37 @@ def test_copies_are_thinned_out_before_the_one_shuffle_of_cleaning(table):
     cleaned = cleaning.clean_orders(table("raw_orders"))
     assert scans_and_shuffles(cleaned) == (2, 1)
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_min", plan_of(cleaned))
+
+
+def test_cleaning_and_publishing_parse_csv_once(spark, table, tmp_path, written_plans):
+    write_orders(table("raw_orders"), f"{tmp_path}/bronze")
+    clean_bronze(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
+    assert "".join(written_plans).count("FileScan csv") == 1
+    assert "".join(written_plans).count("Exchange hashpartitioning(order_id") == 1
+    publish_star(spark, f"{tmp_path}/silver", f"{tmp_path}/gold")
+    assert "".join(written_plans).count("FileScan csv") == 2
+
+
+def test_a_merge_shuffles_and_writes_stored_orders_once(spark, table, tmp_path, written_plans):
+    merged = MergedOrders(spark, str(tmp_path))
+    merged.start_from(table("silver_orders"))
+    written_plans.clear()
+    merged.merge_batch(table("order_updates"))
+    of_the_batch, of_the_buckets = (plan for plan in written_plans if "FileScan" in plan)
+    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_max", of_the_batch)
+    assert re.findall(r"\bExchange \w+\(([a-z]+)", of_the_buckets) == ["bucket"]
+    assert not data_files(tmp_path / "orders" / "_loads")
+
+
+def test_the_feed_is_cleaned_without_python_and_a_flood_is_combined_before_the_shuffle(spark, tmp_path, written_plans):
+    job = FeedCleaner(spark, str(tmp_path), frame(spark, [order(1)]))
+    flood = [update(number, 1, datetime(2025, 3, 3)) for number in [7] * 5000 + [8]]
+    flood += [update(9, None, datetime(2025, 3, 3))] * 2
+    batch = job.transform(frame(spark, flood, TABLE_TYPES["order_updates"]))
+    written_plans.clear()
+    for batch_id in (0, 1):
+        job.store(batch, batch_id)
+    assert sorted(row.update_id for row in job.result().collect()) == [7, 8]
+    for plan in written_plans:
+        assert re.search(r"Exchange hashpartitioning\(update_id.*\n.*partial_first", plan)
+        assert not re.search("Python|Arrow|Pandas", plan)

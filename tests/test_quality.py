@@ -10,6 +10,7 @@ from ordermill.plans.quality.jobs import Verdict, gate_deliveries, report_qualit
 from ordermill.schema import TABLE_TYPES
 from tests.helpers import assert_same_rows, frame, order, update
 
+MONDAY, TUESDAY = datetime(2025, 3, 3), datetime(2025, 3, 4)
 _REPORTED = ("expectation", "column_name", "element_count", "missing_count", "unexpected_count", "success")
 
 
@@ -72,22 +73,42 @@ def test_failure_examples_are_the_commonest_offending_values(spark):
     assert_same_rows(suite.failure_examples(frame(spark, orders), per_check=2), expected)
 
 
+def routed_ids(spark, root, updates: list[dict]) -> list[list[int]]:
+    """Run the gate, and return the ids that are accepted and held afterwards."""
+    accepted, held, verdicts = (str(root / name) for name in ("accepted", "held", "verdicts"))
+    gate_deliveries(frame(spark, updates, TABLE_TYPES["order_updates"]), accepted, held, verdicts)
+    tables = [spark.read.schema("update_id bigint").parquet(place) for place in (accepted, held)]
+    return [sorted(row.update_id for row in table.collect()) for table in tables]
+
+
 def test_the_gate_routes_whole_days_and_never_doubles_them(spark, tmp_path):
-    accepted, held, verdicts = (str(tmp_path / name) for name in ("accepted", "held", "verdicts"))
-    monday, tuesday = datetime(2025, 3, 3), datetime(2025, 3, 4)
-
-    def routed_ids(updates: list[dict]) -> list[list[int]]:
-        gate_deliveries(frame(spark, updates, TABLE_TYPES["order_updates"]), accepted, held, verdicts)
-        return [sorted(row.update_id for row in spark.read.parquet(place).collect()) for place in (accepted, held)]
-
-    updates = [update(1, 1, monday), update(1, 1, monday), update(2, 2, tuesday, unit_price=0.0), update(3, 3, tuesday)]
-    assert routed_ids(updates) == [[1], [2, 3]]
-    rest_of_tuesday = [update(number, number, tuesday) for number in range(4, 22)]
-    assert routed_ids(updates + rest_of_tuesday) == [list(range(1, 22)), []]
-    days = spark.read.parquet(verdicts).select("received_day", "updates", "released")
+    updates = [update(1, 1, MONDAY), update(1, 1, MONDAY), update(2, 2, TUESDAY, unit_price=0.0), update(3, 3, TUESDAY)]
+    assert routed_ids(spark, tmp_path, updates) == [[1], [2, 3]]
+    rest_of_tuesday = [update(number, number, TUESDAY) for number in range(4, 22)]
+    assert routed_ids(spark, tmp_path, updates + rest_of_tuesday) == [list(range(1, 22)), []]
+    days = spark.read.parquet(f"{tmp_path}/verdicts").select("received_day", "updates", "released")
     assert_same_rows(days, [(date(2025, 3, 3), 1, True), (date(2025, 3, 4), 20, True)])
 
 
+def test_the_gate_judges_a_later_delivery_together_with_what_it_has_stored(spark, tmp_path):
+    assert routed_ids(spark, tmp_path, [update(1, 1, MONDAY), update(2, 2, TUESDAY)]) == [[1, 2], []]
+    assert routed_ids(spark, tmp_path, [update(3, 3, TUESDAY + timedelta(hours=20))]) == [[1, 2, 3], []]
+    assert routed_ids(spark, tmp_path, [update(2, 2, TUESDAY)]) == [[1, 2, 3], []]
+    assert routed_ids(spark, tmp_path, [update(4, 4, TUESDAY, unit_price=0.0)]) == [[1], [2, 3, 4]]
+    days = spark.read.parquet(f"{tmp_path}/verdicts").select("received_day", "updates", "released")
+    assert_same_rows(days, [(date(2025, 3, 3), 1, True), (date(2025, 3, 4), 3, False)])
+
+
+def test_closed_domains_of_any_size_and_any_shapes_are_learned(spark, either_strategy):
+    types = {"shapes": "string", "codes": "string", "free": "string"}
+    history = [("a" + "-" * (number % 13), f"C{number % 300:03}", f"note {number:04}") for number in range(3900)]
+    rules = suggestions.learn_rules(frame(spark, history, types), identifiers=[])
+    report = suggestions.try_rules(rules, frame(spark, [*history[:300], ("b-", "C300", "note 9999")], types))
+    counts = counts_by_label(report.where("expectation IN ('in_set', 'matches')"))
+    one_fault, no_fault = (301, 0, 1, False), (301, 0, 0, True)
+    assert counts == {"in_set:shapes": one_fault, "in_set:codes": one_fault, "matches:free": no_fault}
+
+
 def test_learned_rules_hold_on_their_history_and_catch_new_faults(spark):
     def usual(number: int, **changes) -> dict:
         placed = datetime(2025, 1, 1) + timedelta(hours=number)

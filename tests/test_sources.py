@@ -1,5 +1,6 @@
 """Files in and out: CSV round trips, deliveries, partitioned tables and scratch space."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 
 from ordermill import settings
+from ordermill.plans.bronze.jobs import ingest_delivery
 from ordermill.sources import files, scratch
 from ordermill.sources.deliveries import read_lines
 from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.partitioned import PartitionedTable
-from tests.helpers import assert_same_rows, configured, frame, order
+from ordermill.streaming.jobs import follow
+from tests.helpers import assert_same_rows, configured, data_files, frame, order
 
 # Made-up reviews that are hard on a CSV writer.
 AWKWARD_TEXTS = [" pad ", "\t", 'a "b", c', '"', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
@@ -28,14 +31,32 @@ def test_orders_come_back_unchanged_and_replace_older_files(spark, tmp_path, fil
     assert_same_rows(read_orders(spark, tmp_path.as_uri(), file_format), frame(spark, orders))
 
 
-def test_files_with_different_headers_are_matched_by_name_or_refused(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_text("order_id,order_date,status\n1.0,2025-03-01T10:00:00.000Z,Entregue\n")
+@pytest.mark.parametrize("file_format", ["csv", "csv-lines"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, file_format):
+    (tmp_path / "a [1] 5%.csv").write_text("order_id,order_date,status\n1.0,2025-03-01T10:00:00.000Z,Entregue\n")
     (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbfstatus,note,order_id\r\nCancelado,x,2\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"status,order_id\n,3\n"))
+    (tmp_path / "empty.csv").touch()
     (tmp_path / "notes.txt").write_text("not an order file")
-    orders = read_orders(spark, f"{tmp_path}/*.csv", mixed_headers=True).select("order_id", "order_date", "status")
-    assert_same_rows(orders, [(1, datetime(2025, 3, 1, 10), "Entregue"), (2, None, "Cancelado")])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_orders(spark, f"{tmp_path}/*.csv").collect()
+    orders = read_orders(spark, f"{tmp_path}/*.csv*", file_format).select("order_id", "order_date", "status")
+    assert_same_rows(orders, [(1, datetime(2025, 3, 1, 10), "Entregue"), (2, None, "Cancelado"), (3, None, None)])
+    assert "leaving out the columns ['note']" in caplog.text
+
+
+def test_many_tasks_share_a_file_of_one_line_records(spark, tmp_path):
+    one_liners = [text for text in AWKWARD_TEXTS if len(text.splitlines()) == 1]
+    orders = frame(spark, [order(number, review=text) for number, text in enumerate(one_liners * 5)])
+    write_orders(orders.coalesce(1), str(tmp_path))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        read = read_orders(spark, str(tmp_path), "csv-lines")
+        assert len(read.inputFiles()) == 1 and read.rdd.getNumPartitions() > 10
+        assert_same_rows(read, orders)
+
+
+def test_a_value_that_spans_lines_fails_the_read_of_one_line_records(spark, tmp_path):
+    write_orders(frame(spark, [order(1, review="two\nlines")]), str(tmp_path))
+    with pytest.raises(Exception, match="a quote is left open"):
+        read_orders(spark, str(tmp_path), "csv-lines").select("status").collect()
 
 
 def test_a_value_that_does_not_fit_fails_the_read_instead_of_becoming_null(spark, tmp_path):
@@ -53,10 +74,30 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
         assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_load_that_stops_while_installing_is_finished_and_not_applied_twice(spark, tmp_path, monkeypatch):
+def test_files_of_one_name_keep_their_own_headers_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    delivery = tmp_path / "the delivery"
+    contents = {"a/orders.csv": "order_id,customer_id\n1,100\n", "b/orders.csv": "customer_id,order_id\n200,2\n"}
+    for name, text in (contents | {"_late.csv": "order_id\n3\n", "b/.more.csv": "", "a/_SUCCESS": ""}).items():
+        (delivery / name).parent.mkdir(parents=True, exist_ok=True)
+        (delivery / name).write_text(text)
+    ingest_delivery(spark, str(delivery), f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
+    follow(spark, "deliveries", delivery.as_posix(), f"{tmp_path}/followed")
+
+    for bronze in ("bronze", "followed/bronze"):
+        loaded = spark.read.parquet(f"{tmp_path}/{bronze}").select("file_name", "line_no", "order_id", "customer_id")
+        assert_same_rows(loaded, [("a/orders.csv", 2, 1, 100), ("b/orders.csv", 2, 2, 200)])
+    reported = spark.read.parquet(f"{tmp_path}/quarantine").select("file_name", "reason")
+    assert_same_rows(reported, [("_late.csv", "hidden"), ("b/.more.csv", "hidden")])
+    assert caplog.text.count("not loading ['_late.csv', 'b/.more.csv']") == 2
+
+
+@pytest.mark.parametrize("moves_before_the_outage", [0, 1, 2])
+def test_a_load_that_stops_while_installing_is_finished_and_not_applied_twice(
+    spark, tmp_path, monkeypatch, moves_before_the_outage
+):
     types = {"count": "bigint", "part": "int"}
     table = PartitionedTable(spark, str(tmp_path), types, "part")
-    table.create(frame(spark, [(10, 1), (20, 2), (30, 3)], types))
+    table.create(frame(spark, [(10, 1), (15, 1), (20, 2), (30, 3)], types))
 
     def add_one_to_first_and_empty_second():
         return [1, 2], table.read([1]).selectExpr("count + 1 AS count", "part")
@@ -64,11 +105,15 @@ def test_a_load_that_stops_while_installing_is_finished_and_not_applied_twice(sp
     def lose_the_machine(*_) -> None:
         raise ConnectionError("made-up outage")
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "_empty", lose_the_machine)
-        table.revise(add_one_to_first_and_empty_second, "load-1")
+    moves = iter([files.move] * moves_before_the_outage)
+    with monkeypatch.context() as patch, configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        patch.setattr(files, "move", lambda *arguments: next(moves, lose_the_machine)(*arguments))
+        patch.setattr(PartitionedTable, "drop", lose_the_machine)
+        with pytest.raises(ConnectionError):
+            table.revise(add_one_to_first_and_empty_second, "load-1")
     table.revise(add_one_to_first_and_empty_second, "load-1")
-    assert_same_rows(table.read(), [(11, 1), (30, 3)])
+    assert_same_rows(table.read(), [(11, 1), (16, 1), (30, 3)])
+    assert not data_files(tmp_path / "_loads")
 
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_job(spark):

@@ -8,6 +8,7 @@ import pytest
 from ordermill.plans.gold import jobs, star
 from ordermill.plans.gold.audit import row_counts
 from ordermill.plans.medallion.jobs import DrillOutage, outage_after
+from ordermill.streaming.jobs import follow
 from tests.helpers import assert_same_rows, data_files, frame, order
 
 
@@ -85,3 +86,13 @@ def test_a_refresh_rewrites_only_the_months_that_an_order_leaves_and_enters(spar
     expected = [(1, date(2025, 2, 1)), (2, date(2025, 2, 1)), (3, date(2025, 3, 1))]
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("order_id", "order_month"), expected)
     assert data_files(tmp_path / "order_month=2025-03-01") == march_files
+    assert not (tmp_path / "order_month=2025-01-01").exists()
+
+
+def test_streaming_into_a_published_star_is_refused_and_hides_no_fact(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "gold")
+    jobs.write_star(frame(spark, [order(1), order(2), order(3)]), root)
+    frame(spark, [order(4)]).write.parquet(landing)
+    with pytest.raises(ValueError, match="holds a published star"):
+        follow(spark, "star", landing, root)
+    assert_same_rows(jobs.read_star(spark, root)[star.FACT_TABLE].select("order_id"), [(1,), (2,), (3,)])
