@@ -1,24 +1,28 @@
 """Every query on three sets of tables: the sample, odd rows treated as if they were huge, and no rows.
 
-A query with a SQL statement must return exactly its rows. The others are judged by their own tests;
-here they only have to cope.
+Each must have its documented columns, types and key, and one with a SQL statement must return exactly
+its rows. The values of the others are judged by their own tests.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from ordermill.cli import all_queries
+from ordermill.schema import ORDER_TYPES
 from ordermill.statements import statement
 from tests.catalog import ALL_QUERIES, STATEMENTS
 from tests.helpers import AS_IF_HUGE, FEW_TASKS, assert_same_rows, configured, sql_over, write_tables
 from tests.odd_tables import odd_tables
 
 _QUERIES_AT_ONCE = 8
+_DOCUMENTED = Path(__file__).parents[1] / "docs" / "results.md"
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,9 @@ def trial(request, spark: SparkSession, data_root, tmp_path_factory) -> Iterator
     cases = [item.callspec.params for item in request.session.items if "trial" in item.fixturenames]
 
     @inheritable_thread_target(spark)
-    def run(query: Callable) -> tuple[list[str], list]:
+    def run(query: Callable) -> tuple[dict[str, str], list]:
         result = query(spark, data_dir)
-        return result.columns, result.collect()
+        return dict(result.dtypes), result.collect()
 
     options = {**FEW_TASKS, **(AS_IF_HUGE if kind == "odd" else {})}
     with configured(spark, options), ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
@@ -50,12 +54,18 @@ def trial(request, spark: SparkSession, data_root, tmp_path_factory) -> Iterator
 
 
 @pytest.mark.parametrize("query", ALL_QUERIES, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_says(trial: Trial, query: Callable):
-    columns, rows = trial.results[query].result()
+def test_query_returns_what_is_stated(trial: Trial, query: Callable):
+    def listed(types: dict[str, str]) -> str:
+        return ", ".join(map(" ".join, types.items()))
+
+    types, rows = trial.results[query].result()
+    key, columns = re.search(rf"`{query.__name__}` \| (.*) \| (.*) \|", _DOCUMENTED.read_text()).groups()
+    assert listed(types) == columns.replace("ORDER", listed(ORDER_TYPES))
+    assert key == "none" or len({repr([row[name] for name in key.split(", ")]) for row in rows}) == len(rows)
     if query in STATEMENTS:
         with sql_over(trial.data_dir) as connection:
             expected = connection.sql(statement(STATEMENTS[query]))
-            assert columns == expected.columns
+            assert list(types) == expected.columns
             assert_same_rows(rows, expected.fetchall())
 
 

@@ -1,10 +1,13 @@
 """Estimates against exact answers, on tables large enough for the summaries to lose detail."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
 from ordermill.operators.bloom import BloomFilter
-from ordermill.plans.marts import sketches
+from ordermill.plans.marts import queries, sketches
+from tests.helpers import order, update, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +58,14 @@ def test_a_stored_bloom_filter_never_misses_and_rarely_errs(spark, either_strate
     verdicts = BloomFilter.load(spark, str(tmp_path)).probe(spark.range(-10_000, 10_000), "id", "maybe").toPandas()
     assert len(verdicts) == 20_000 and verdicts.maybe[verdicts.id % 2 == 0].all()
     assert verdicts.maybe[verdicts.id % 2 == 1].mean() < 0.01
+
+
+def test_every_updated_order_has_its_exact_updates_and_no_stored_one_is_taken_for_new(spark, tmp_path):
+    moment, ids = datetime(2025, 3, 3), range(2**40, 2**40 + 3000)
+    feed = [update(3 * order_id + step, order_id, moment) for order_id in ids for step in range(order_id % 3 + 1)]
+    feed += [*feed[::7], update(0, None, moment)]
+    data_dir = write_tables(tmp_path, silver_orders=list(map(order, [5, *ids[::2]])), order_updates=feed)
+    found = queries.approx_known_orders(spark, data_dir).collect()
+    assert sorted(row[:2] for row in found) == [(order_id, order_id % 3 + 1) for order_id in ids]
+    assert all(row.maybe_stored is True for row in found if row.order_id in ids[::2])
+    assert sum(row.maybe_stored for row in found if row.order_id in ids[1::2]) <= 0.02 * 1500 + 5
