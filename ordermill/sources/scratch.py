@@ -8,7 +8,7 @@ folder of its own, and only what lies in that folder is ever removed.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -76,6 +76,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return replace_table(rows, new_folder(rows.sparkSession, "pinned"))
 
 
+def pin_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``work`` returns, and remove the scratch tables that it made on the way."""
+    folder = new_folder(spark, "pinned")
+    with released_afterwards():
+        return replace_table(work(), folder)
+
+
 def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`pin`, and compute the named aggregates in the same pass."""
     return replace_measured(rows, new_folder(rows.sparkSession, "pinned"), **measures)

@@ -126,6 +126,17 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_job(spark):
     assert not files.exists(spark, folder) and files.exists(spark, scratch.shared_root(spark))
 
 
+def test_a_pinned_result_outlives_the_tables_that_it_was_made_from(spark):
+    made = []
+
+    def doubled():
+        made.append(scratch.pin(spark.range(3)))
+        return made[0].selectExpr("2 * id AS id")
+
+    assert_same_rows(scratch.pin_result(spark, doubled), [(0,), (2,), (4,)])
+    assert not any(files.exists(spark, name) for name in made[0].inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
