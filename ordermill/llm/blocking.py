@@ -1,13 +1,14 @@
 """Dealing shingle sets into small blocks such that every two similar sets meet in one of them.
 
-All shingles of the corpus are ranked from rare to common. Two similar sets must share a shingle among
-the first few of each (the prefix filter), so a set goes to the blocks of those shingles, and nowhere
-if they are all its own. A shingle's block is named after one set that holds it. Near copies therefore
-meet in one or two blocks rather than once per shingle, however long they are.
-
-Ranking takes two shuffles. A row of either is a parcel of arrays for one shard, which costs a few bytes
-per shingle. The commonest shingles are ranked beforehand, so that their holders need not meet at all.
-Any consistent ranking finds the same pairs; exact counts only keep the blocks small.
+All shingles of the corpus are ranked by how many sets of about one size hold them. Two similar sets must
+share a shingle among the rarest few of each (the prefix filter), so a set goes to the blocks of those
+shingles, and nowhere if they are all its own. A shingle's block is named after one of its holders. Near
+copies therefore meet in one or two blocks rather than once per shingle, however long they are.
+
+Ranking takes two shuffles: sets post their shingles to shards, and shards reply about the shared ones.
+A row of either is a parcel with an array of 64-bit postings. The commonest shingles are ranked beforehand,
+so that their holders need not meet at all. A posting keeps only a part of each hash. Shingles or sets
+that agree in it by chance are taken to share more than they do, which can add a block but never lose one.
 """
 
 from collections.abc import Iterator
@@ -26,13 +27,17 @@ from ordermill.llm.shingles import SLICE_BYTES, ShingleSets, Similarity
 from ordermill.operators.lookup import Lookup
 from ordermill.sources.scratch import pin, pin_measured
 
-_SHINGLES_PER_SHARD = 1_500_000
+_SHINGLES_PER_SHARD = 1_000_000
 _MOST_COMMON_SHINGLES = 100_000
 # A shingle counts as common once it was seen in so many documents, in slices where at least three hold it.
 _COMMON_SIGHTINGS, _SIGHTINGS_IN_A_SLICE = 200, 3
-# A rank is the number of holders in its upper half and the block in its lower half.
-_LOWER_HALF = 0xFFFFFFFF
-_HOLDERS_OF_COMMON = 1 << 30
+
+# From its highest bit on, a posting has the shingle's label within the shard, the set's size class, a part of
+# the set's node, and how many more shingles of the set have that label. Class and node are the set's address.
+_LABEL_BITS, _CLASS_BITS, _NODE_BITS, _REPEAT_BITS = 22, 8, 30, 4
+_ADDRESS_BITS = _CLASS_BITS + _NODE_BITS
+# A rank has the number of holders above the address of one of them, which names the block.
+_MOST_HOLDERS = (1 << 24) - 1
 
 
 class Census(NamedTuple):
@@ -71,8 +76,8 @@ def take_census(docs: DataFrame, similarity: Similarity) -> Census:
     common = seen.where(F.col("sightings") >= _COMMON_SIGHTINGS).orderBy(F.desc("sightings"), "shingle")
     common = common.limit(_MOST_COMMON_SHINGLES).toArrow()
     hashes = common["shingle"].to_numpy().view(np.uint64)
-    holders = _HOLDERS_OF_COMMON + np.minimum(common["sightings"].to_numpy(), _HOLDERS_OF_COMMON - 1)
-    ranks, order = holders << 32 | common["node"].to_numpy() & _LOWER_HALF, np.argsort(hashes)
+    holders = _MOST_HOLDERS + np.minimum(common["sightings"].to_numpy(), _MOST_HOLDERS)
+    ranks, order = holders << _ADDRESS_BITS | _low(common["node"].to_numpy(), _ADDRESS_BITS), np.argsort(hashes)
     members = counted.where("shingle IS NULL").select(*KEY, "size", "node")
     return Census(members, found["shingles"], hashes[order], ranks[order])
 
@@ -86,18 +91,20 @@ def deal_into_blocks(docs: DataFrame, census: Census, similarity: Similarity) ->
         posted = set()
         for batch in batches:
             for rows in arrays.text_slices(batch["text"], SLICE_BYTES):
-                yield _postings(similarity.sets(batch["text"][rows]), posted, common, shards)
+                yield _postings(_not_yet(posted, similarity.sets(batch["text"][rows])), similarity, common, shards)
 
-    def rank(postings: pa.Table) -> pa.Table:
-        return _ranks(postings, common_ranks, shards)
+    def reply(postings: pa.Table) -> pa.Table:
+        return _replies(postings, common_ranks, shards)
 
-    def place(ranks: pa.Table) -> pa.Table:
-        return _prefix_blocks(ranks, similarity)
+    def place(sets: pa.Table, replies: pa.Table) -> pa.Table:
+        return _prefix_blocks(sets, replies, similarity)
 
-    parcel = "shard bigint, nodes array<bigint>, counts array<int>"
-    postings = docs.select(whole_text().alias("text")).mapInArrow(post, f"{parcel}, labels array<int>")
-    ranks = postings.groupBy("shard").applyInArrow(rank, f"{parcel}, ranks array<bigint>")
-    places = pin(ranks.groupBy("shard").applyInArrow(place, "node bigint, block bigint, size bigint, reach bigint"))
+    postings = docs.select(whole_text().alias("text")).mapInArrow(post, "shard bigint, postings array<bigint>")
+    replies = postings.groupBy("shard").applyInArrow(reply, "shard bigint, postings array<bigint>, ranks array<bigint>")
+    sets = census.members.where("node IS NOT NULL").select("node", "size").distinct()
+    sets = sets.withColumn("shard", F.col("node").bitwiseAND((1 << _NODE_BITS) - 1) % shards)
+    answered = sets.groupBy("shard").cogroup(replies.groupBy("shard"))
+    places = pin(answered.applyInArrow(place, "node bigint, block bigint, size bigint, reach bigint"))
 
     # The smaller set of a pair reaches its own size, and the larger one must reach such a set.
     smallest = F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("smallest")
@@ -117,72 +124,81 @@ def _often_seen(sets: ShingleSets) -> dict[str, np.ndarray]:
     return {"shingle": frequent.view(np.int64), "sightings": np.bincount(places), "node": least}
 
 
-def _postings(sets: ShingleSets, posted: set[int], common: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A parcel per shard with the labels of the shingles that each set has there. A task posts equal sets once.
+def _low(values: np.ndarray, bits: int) -> np.ndarray:
+    return values & (1 << bits) - 1
 
-    A label is 31 bits of the hash; shingles that share one by chance share a rank, which does no harm.
-    A common shingle's label is negative and gives its place among the common ones, and it may go to any shard.
-    """
-    nodes, is_new = sets.nodes, np.zeros(len(sets.sizes), bool)
-    for row, node in enumerate(nodes.tolist()):
-        is_new[row] = node not in posted
+
+def _addresses(nodes: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Size classes are so wide that similar sets are in the same one or in neighbours."""
+    classes = (np.log(sizes) / np.log(max(1.001 / similarity.threshold, 1.1))).astype(np.int64)
+    return classes << _NODE_BITS | _low(nodes, _NODE_BITS)
+
+
+def _not_yet(posted: set[int], sets: ShingleSets) -> ShingleSets:
+    """The sets that are neither empty nor among the ``posted`` nodes, to which they are added."""
+    is_new = sets.sizes > 0
+    for row, node in enumerate(sets.nodes.tolist()):
+        is_new[row] &= node not in posted
         posted.add(node)
-    shingles, owners = sets.shingles[np.repeat(is_new, sets.sizes)], np.repeat(nodes, sets.sizes * is_new)
-    labels, spread = (shingles & 0x7FFFFFFF).astype(np.int32), (shingles >> 32).astype(np.uint32)
-    found, places = arrays.find_hashes(shingles, common)
-    labels[found] = ~places
-    spread[found] ^= owners[found].astype(np.uint32)
-
-    targets = spread % shards
-    order = arrays.stable_order(targets)
-    targets, owners = targets[order], owners[order]
-    runs = arrays.run_bounds(targets, owners)
-    parcels = arrays.run_bounds(targets[runs[:-1]])
-    columns = _parcels(targets, owners, runs, parcels)
-    return pa.record_batch(columns | {"labels": arrays.lists(labels[order], runs[parcels])})
-
-
-def _ranks(postings: pa.Table, common_ranks: np.ndarray, shards: int) -> pa.Table:
-    """Rank the shingles of a shard, and tell each set how many of its shingles have which rank."""
-    (nodes, _), (counts, _), (labels, _) = (arrays.flattened(postings[name]) for name in ("nodes", "counts", "labels"))
-    _, once = np.unique(nodes, return_index=True)
-    once = once[np.argsort(nodes[once] % shards, kind="stable")]
-    labels = labels[arrays.ranges(arrays.bounds_of(counts)[once], counts[once])]
-    nodes, rows = nodes[once], np.repeat(np.arange(len(once), dtype=np.int32), counts[once])
-
-    order = arrays.stable_order(labels.view(np.uint32))
-    equal = arrays.run_bounds(labels[order])
-    holders, ranks = np.diff(equal), np.empty(len(labels), np.int64)
-    ranks[order] = np.repeat(holders << 32 | nodes[rows[order[equal[:-1]]]] & _LOWER_HALF, holders)
-    ranks[labels < 0] = common_ranks[~labels[labels < 0]]
-
-    # A set's own shingles all have one rank, so they shrink to one entry when they are moved together.
-    ranks = ranks[arrays.stable_order(2 * rows + (ranks >> 32 > 1))]
-    runs = arrays.run_bounds(rows, ranks)
-    targets = (nodes % shards)[rows]
-    parcels = arrays.run_bounds(targets[runs[:-1]])
-    return pa.table(_parcels(targets, nodes[rows], runs, parcels) | {"ranks": arrays.lists(ranks[runs[:-1]], parcels)})
-
-
-def _parcels(targets: np.ndarray, owners: np.ndarray, runs: np.ndarray, parcels: np.ndarray) -> dict:
-    """The columns of all parcels: the shard to go to, and the owner and length of each run of shingles."""
-    return {
-        "shard": targets[runs[parcels[:-1]]].astype(np.int64),
-        "nodes": arrays.lists(owners[runs[:-1]], parcels),
-        "counts": arrays.lists(np.diff(runs).astype(np.int32), parcels),
-    }
-
-
-def _prefix_blocks(ranked: pa.Table, similarity: Similarity) -> pa.Table:
+    return ShingleSets(sets.shingles[np.repeat(is_new, sets.sizes)], arrays.bounds_of(sets.sizes[is_new]))
+
+
+def _parcels(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard, with the list of each column's values that are bound for it."""
+    order = arrays.stable_order(shards)
+    bounds = arrays.run_bounds(shards[order])
+    packed = {name: arrays.lists(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[order[bounds[:-1]]], **packed})
+
+
+def _postings(sets: ShingleSets, similarity: Similarity, common: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A shard owns a range of hashes. Common shingles go to as many further shards, labelled by their number."""
+    rows = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+    cells = (sets.shingles // (2**64 // (shards << _LABEL_BITS) + 1)).view(np.int64)
+    found, numbers = arrays.find_hashes(sets.shingles, common)
+    cells[found] = shards + (sets.nodes[rows[found]] ^ numbers) % shards << _LABEL_BITS | numbers
+    runs = arrays.run_bounds(rows, cells)
+    cells, addresses = cells[runs[:-1]], _addresses(sets.nodes, sets.sizes, similarity)[rows[runs[:-1]]]
+    postings = (_low(cells, _LABEL_BITS) << _ADDRESS_BITS | addresses) << _REPEAT_BITS | np.diff(runs) - 1
+    return _parcels(cells >> _LABEL_BITS, postings=postings)
+
+
+def _replies(parcels: pa.Table, common_ranks: np.ndarray, shards: int) -> pa.Table:
+    """The postings of a shard's shared shingles, without their labels, each with its rank."""
+    postings = np.sort(arrays.flattened(parcels["postings"])[0])
+    postings = postings[arrays.run_bounds(postings)[:-1]]
+    if parcels["shard"][0].as_py() >= shards:
+        ranks = common_ranks[postings >> _ADDRESS_BITS + _REPEAT_BITS]
+    else:
+        # Holders of a label count together as far as neighbouring size classes join them.
+        is_apart = np.diff(postings >> _NODE_BITS + _REPEAT_BITS) > 1
+        starts = np.flatnonzero(np.append(True, is_apart))
+        holders = np.diff(starts, append=len(postings))
+        addresses = _low(postings >> _REPEAT_BITS, _ADDRESS_BITS)
+        ranks = np.minimum(holders, _MOST_HOLDERS) << _ADDRESS_BITS | addresses[starts]
+        postings, ranks = postings[np.repeat(holders > 1, holders)], np.repeat(ranks, holders * (holders > 1))
+    senders = _low(postings >> _REPEAT_BITS, _NODE_BITS) % shards
+    return pa.table(_parcels(senders, postings=_low(postings, _ADDRESS_BITS + _REPEAT_BITS), ranks=ranks))
+
+
+def _prefix_blocks(sets: pa.Table, replies: pa.Table, similarity: Similarity) -> pa.Table:
     """For each set, the blocks of the shared shingles that leave enough of the set behind them for a match."""
-    (nodes, _), (counts, _), (ranks, _) = (arrays.flattened(ranked[name]) for name in ("nodes", "counts", "ranks"))
-    order = np.lexsort((ranks, nodes))
-    nodes, counts, ranks = nodes[order], counts[order], ranks[order]
-    sets, before = arrays.run_bounds(nodes), arrays.bounds_of(counts)
-    rows = np.repeat(np.arange(len(sets) - 1), np.diff(sets))
-    size, rest = np.diff(before[sets])[rows], before[sets[1:]][rows] - before[:-1]
-    reach, blocks = similarity.largest_partner(rest, size), ranks & _LOWER_HALF
-
-    in_prefix = np.flatnonzero((ranks >> 32 > 1) & (reach >= rest))
-    first = in_prefix[np.unique(rows[in_prefix] << 32 | blocks[in_prefix], return_index=True)[1]]
-    return pa.table({"node": nodes[first], "block": blocks[first], "size": size[first], "reach": reach[first]})
+    nodes, sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
+    (postings, _), (ranks, _) = arrays.flattened(replies["postings"]), arrays.flattened(replies["ranks"])
+    order = np.lexsort((ranks, postings >> _REPEAT_BITS))
+    postings, ranks = postings[order], ranks[order]
+    addresses = _addresses(nodes, sizes, similarity)
+    first, end = (np.searchsorted(postings >> _REPEAT_BITS, addresses, side) for side in ("left", "right"))
+    rows, own = np.repeat(np.arange(len(nodes)), end - first), arrays.ranges(first, end - first)
+    before = arrays.bounds_of(_low(postings, _REPEAT_BITS) + 1)
+    rest, blocks = np.minimum(before[end[rows]] - before[own], sizes[rows]), _low(ranks[own], _ADDRESS_BITS)
+
+    # Sets with one address look like one holder, so they meet in the block of that address.
+    _, numbers, counts = np.unique(addresses, return_inverse=True, return_counts=True)
+    twins = np.flatnonzero(counts[numbers] > 1)
+    rows, rest, blocks = np.append(twins, rows), np.append(sizes[twins], rest), np.append(addresses[twins], blocks)
+
+    reach = similarity.largest_partner(rest, sizes[rows])
+    kept = np.flatnonzero(reach >= rest)
+    kept = kept[np.unique(rows[kept] << _ADDRESS_BITS | blocks[kept], return_index=True)[1]]
+    return pa.table({"node": nodes[rows[kept]], "block": blocks[kept], "size": sizes[rows[kept]], "reach": reach[kept]})

@@ -5,6 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from ordermill.llm import blocking
 from ordermill.llm.count_tree import CountTree
 from ordermill.llm.jaccard import TILE_SHINGLES, drop_near_duplicates, similarity_groups
 from ordermill.llm.shingles import Similarity
@@ -70,6 +71,15 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     assert_same_rows(similarity_groups(documents(spark, texts), Similarity(3, 0.9)), expected)
 
 
+def test_sets_that_share_an_address_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "_NODE_BITS", 2)
+    monkeypatch.setattr(blocking, "_ADDRESS_BITS", 10)
+    monkeypatch.setattr(blocking, "_LABEL_BITS", 10)
+    random = Random(4)
+    texts = [text for _ in range(50) for text in family(random, 3, random.randint(5, 200), drifts=False)]
+    assert_same_rows(similarity_groups(documents(spark, texts), Similarity()), brute_force(texts, Similarity()))
+
+
 def test_the_tree_keeps_every_similar_set_and_rules_out_most_others():
     random, similarity = Random(1), Similarity(3, 0.8)
     texts = [text for _ in range(100) for text in family(random, 4, 120, drifts=False)]
