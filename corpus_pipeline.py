@@ -6,13 +6,14 @@ All stages but the last return documents with their columns unchanged. Awkward r
 ``ordermill.llm`` describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import decontamination, jaccard, language, mixing, queries
 from ordermill.llm.corpus import is_held_out, load
 from ordermill.llm.shingles import Similarity
-from ordermill.sources.scratch import new_folder, released_afterwards
-from ordermill.sources.tables import replace_table
+from ordermill.sources.scratch import new_folder, pin, pin_result
 
 NEAR_COPIES = Similarity(words=5, threshold=0.8)
 
@@ -57,9 +58,7 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     The token files go to ``location``. Without one they are scratch files that last as long as the application.
     """
     docs = load(spark, sf_dir, "documents")
-    *preparing, (last_name, write) = STAGES
-    for name, stage in preparing:
-        result = new_folder(spark, name)
-        with released_afterwards():
-            docs = replace_table(stage(spark, docs, sf_dir), result)
-    return replace_table(write(spark, docs, sf_dir, location), new_folder(spark, last_name))
+    *preparing, write = (stage for _, stage in STAGES)
+    for stage in preparing:
+        docs = pin_result(spark, partial(stage, spark, docs, sf_dir))
+    return pin(write(spark, docs, sf_dir, location) if location else write(spark, docs, sf_dir))

@@ -23,7 +23,7 @@ from ordermill.llm.count_tree import merge_similar
 from ordermill.llm.shingles import SLICE_BYTES, ShingleSets, Similarity
 from ordermill.operators.components import connected_components
 from ordermill.operators.lookup import Lookup
-from ordermill.sources.scratch import pin, pin_measured
+from ordermill.sources.scratch import pin, pin_measured, pin_result
 
 TILE_SHINGLES = 500_000
 
@@ -46,8 +46,12 @@ def similarity_groups(docs: DataFrame, similarity: Similarity, tile_shingles: in
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """One row of each group, unchanged: one with the smallest id, picked by its values if there are several."""
     is_keeper = F.col("keeper.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("keeper.text_hash") == F.col("text_hash"))
-    in_groups = _grouped(docs, similarity, tile_shingles).where("keeper IS NOT NULL")
-    exceptions = by_document(in_groups.groupBy(*KEY).agg(F.count_if(is_keeper).alias("keepers")).where("keepers != 1"))
+
+    def dropped_or_repeated() -> DataFrame:
+        in_groups = _grouped(docs, similarity, tile_shingles).where("keeper IS NOT NULL")
+        return in_groups.groupBy(*KEY).agg(F.count_if(is_keeper).alias("keepers")).where("keepers != 1")
+
+    exceptions = Lookup.stored(pin_result(docs.sparkSession, dropped_or_repeated), KEY, null_is_a_key=True)
     judged = exceptions.join(keyed(docs, whole_row()))
     kept = judged.where("keepers IS NULL").select("row")
     if not exceptions.table.where("keepers > 1").isEmpty():
