@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.draws import DEFAULT_SEED
 from ordermill.plans.bronze import queries as bronze
 from ordermill.plans.bronze.assembly import assemble_orders
-from ordermill.plans.bronze.jobs import deliver_bronze, ingest_delivery
+from ordermill.plans.bronze.jobs import control_totals, deliver_bronze, ingest_delivery, load_export
 from ordermill.plans.bronze.trials import inject_defects
 from ordermill.plans.gold import queries as gold
-from ordermill.plans.gold.jobs import extend_dimensions, publish_star
+from ordermill.plans.gold.jobs import extend_dimensions, publish_history_star, publish_star
 from ordermill.plans.marts import queries as marts
 from ordermill.plans.medallion import queries as medallion
 from ordermill.plans.medallion.jobs import run_all_layers
+from ordermill.plans.medallion.retention import RETENTION_DAYS, erase_expired
 from ordermill.plans.models import queries as models
 from ordermill.plans.quality import queries as quality
 from ordermill.plans.quality.jobs import report_quality
 from ordermill.plans.quality.suite import LAYERS
 from ordermill.plans.silver import queries as silver
-from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, quarantine_rejected
+from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, clean_delivery, quarantine_rejected
 from ordermill.runner import job, spark_session
-from ordermill.sources.order_files import FORMATS, SOURCE_FORMATS, read_orders
+from ordermill.sources.compaction import TARGET_BYTES, compact
+from ordermill.sources.order_files import FORMATS, SOURCE_FORMATS, read_orders, read_orders_columnar
+from ordermill.sources.partitioned import monthly_orders
 from ordermill.sources.tables import load_table, replace_table
 from ordermill.streaming import queries as streaming
 from ordermill.streaming.jobs import STREAM_JOBS, follow
@@ -32,7 +35,7 @@ from ordermill.streaming.jobs import STREAM_JOBS, follow
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROWS_SHOWN = 40
-_FORMAT_HELP = "csv-lines lets many tasks share a large file, provided that no value spans lines"
+_FORMAT_HELP = "csv-split shares even small files among tasks; csv-lines does so faster if no value spans lines"
 
 
 def all_queries() -> dict[str, Query]:
@@ -57,6 +60,32 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_delivery(spark, args.source, args.output, args.quarantine)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a large CSV export into a bronze table by month, and show its control totals."""
+    load_export(spark, args.source, args.output)
+    control_totals(spark, args.output).orderBy("order_month").show(_ROWS_SHOWN)
+
+
+def _clean_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check and clean a folder of delivered CSV files, keeping their extra columns."""
+    print(*clean_delivery(spark, args.source, args.output), sep="\n")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of an order table that is stored by month."""
+    compact(monthly_orders(spark, args.table), "order_id", args.target_bytes)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the names, addresses and reviews of long-inactive customers from all layers under a root."""
+    erase_expired(spark, args.root, args.days)
+
+
+def _publish_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish facts that point at the customer and product versions of their time."""
+    publish_history_star(read_orders_columnar(spark, args.source, args.source_format), args.output)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean bronze orders into the silver table."""
     print(clean_bronze(spark, args.source, args.output, args.source_format, args.output_format))
@@ -130,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     assemble.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     command("ingest", _ingest, "source", "output", "quarantine", reads_orders=False)
+    command("load", _load, "source", "output", reads_orders=False)
+    command("clean-delivery", _clean_delivery, "source", "output", reads_orders=False)
 
     clean = command("clean", _clean, "source", "output")
     clean.add_argument("--output-format", choices=FORMATS, default="csv")
@@ -144,9 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
 
     command("publish", _publish, "source", "output")
+    command("publish-history", _publish_history, "source", "output")
     command("extend", _extend, "source", "output")
     command("run", _run, "source", "output")
 
+    compaction = command("compact", _compact, "table", reads_orders=False)
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+
+    erase = command("erase", _erase, "root", reads_orders=False)
+    erase.add_argument("--days", type=int, default=RETENTION_DAYS, help="how long after an order a customer is kept")
+
     stream = command("follow", _follow, reads_orders=False)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("source")

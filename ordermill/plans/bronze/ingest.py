@@ -19,14 +19,16 @@ _FITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Add the header's ``names`` and ``places``, ``is_header``, and ``fields`` if they match the header."""
+    """Add the header's ``names``, ``places`` and ``extra_names``, ``is_header``, and ``fields`` if they match it."""
     headers = least_per_key(lines, ["file_name"], ["line_no"]).select(
         "file_name",
         F.col("line_no").alias("header_no"),
         F.transform(split_record(F.col("line")), unquoted).alias("names"),
     )
     places = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    with_header = Lookup.computed(headers.withColumn("places", places), ["file_name"]).join(lines)
+    extra_names = F.array_except("names", F.lit(["", *ORDER_COLUMNS]))
+    headers = headers.withColumns({"places": places, "extra_names": extra_names})
+    with_header = Lookup.computed(headers, ["file_name"]).join(lines)
     return with_header.withColumn("fields", computed_once(split_record(F.col("line")))).withColumns(
         {
             "is_header": F.col("line_no") == F.col("header_no"),
@@ -40,13 +42,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Fields map to columns by exact header name; empty fields and absent columns are null. The reason
     is ``structure`` for broken quoting or a wrong number of fields, and ``value`` for a field that
-    does not fit its type, with the first such column in ``bad_column``.
+    does not fit its type, with the first such column in ``bad_column``. ``extras`` lists the ``name``
+    and ``value`` of the filled fields that are no order columns; of a repeated name the first counts.
     """
-    fields = _records(lines).selectExpr(
+
+    def extra(name: Column) -> Column:
+        field = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        return F.struct(name.alias("name"), unquoted(field).alias("value"))
+
+    extras = F.filter(F.transform("extra_names", extra), lambda each: each.value != "")
+    records = _records(lines).withColumn("extras", extras)
+    fields = records.selectExpr(
         "file_name",
         "line_no",
         "line",
         "is_header",
+        "extras",
         "fields IS NULL AS is_broken",
         *[f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(ORDER_COLUMNS)],
     )
@@ -61,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ]
     reason = F.when(F.col("is_broken"), "structure").when(F.isnotnull("bad_column"), "value")
     return typed.withColumn("bad_column", F.coalesce(*unfit)).select(
-        "file_name", "line_no", "line", "is_header", reason.alias("reason"), "bad_column", *ORDER_COLUMNS
+        "file_name", "line_no", "line", "is_header", reason.alias("reason"), "bad_column", *ORDER_COLUMNS, "extras"
     )
 
 
@@ -78,8 +89,14 @@ def without_accepted_text(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.withColumn("line", F.when(_is_rejected(), F.col("line")))
 
 
-def accepted_orders(parsed_lines: DataFrame) -> DataFrame:
-    return parsed_lines.where(_is_accepted()).select("file_name", "line_no", *ORDER_COLUMNS)
+def accepted_orders(parsed_lines: DataFrame, *more: str) -> DataFrame:
+    return parsed_lines.where(_is_accepted()).select("file_name", "line_no", *ORDER_COLUMNS, *more)
+
+
+def extra_columns(parsed_lines: DataFrame) -> list[str]:
+    """The names in the files' headers that are no order columns."""
+    names = parsed_lines.where("is_header").select(F.explode("extras.name")).distinct()
+    return sorted(name for (name,) in names.collect())
 
 
 def rejected_lines(parsed_lines: DataFrame) -> DataFrame:

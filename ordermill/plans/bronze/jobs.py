@@ -1,12 +1,18 @@
 """Jobs that fill the bronze layer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import or_zero
+from ordermill.functions.times import month_of
 from ordermill.plans.bronze import ingest
 from ordermill.runner import job, side_by_side
+from ordermill.schema import ORDER_TYPES
 from ordermill.sources.deliveries import hidden_files, read_lines
-from ordermill.sources.order_files import write_orders
+from ordermill.sources.order_files import read_orders, write_orders
+from ordermill.sources.partitioned import monthly_orders
 from ordermill.sources.scratch import pin
 from ordermill.sources.tables import replace_table
 
@@ -17,20 +23,37 @@ def deliver_bronze(orders: DataFrame, location: str) -> None:
     write_orders(orders, location, "csv")
 
 
+@job
+def load_export(spark: SparkSession, source: str, bronze: str) -> None:
+    """Replace a bronze table, stored by month, with an export of any size; all tasks share the reading of a file."""
+    orders = read_orders(spark, source, "csv-split")
+    monthly_orders(spark, bronze).create(orders.withColumn("order_month", month_of("order_date")))
+
+
+def control_totals(spark: SparkSession, bronze: str) -> DataFrame:
+    """Counts and sums for each month of a stored bronze table, which show a lost, doubled or torn record."""
+    texts = F.concat_ws("", *[name for name, kind in ORDER_TYPES.items() if kind == "string"])
+    orders = monthly_orders(spark, bronze).read()
+    return orders.groupBy("order_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_if(texts.contains("\r") | texts.contains("\n")).alias("multi_line_rows"),
+        F.sum(F.length(texts)).alias("characters"),
+        or_zero(F.sum("quantity")).alias("units"),
+    )
+
+
 @job
 def ingest_delivery(spark: SparkSession, folder: str, bronze: str, quarantine: str) -> None:
-    """Load a folder of delivered CSV files into a bronze table, and its unreadable lines into another.
+    """Load a folder of delivered CSV files into a bronze table, and what cannot be read into another."""
+    parsed = pin(ingest.without_accepted_text(ingest.parse_lines(read_lines(spark, folder))).drop("extras"))
+    tables = {bronze: ingest.accepted_orders(parsed), quarantine: unreadable(parsed, folder)}
+    side_by_side(spark, [partial(replace_table, rows, location) for location, rows in tables.items()])
 
-    A file that cannot be read because of its name has one row there, with the reason ``hidden``.
-    """
-    parsed = pin(ingest.without_accepted_text(ingest.parse_lines(read_lines(spark, folder))))
+
+def unreadable(parsed_lines: DataFrame, folder: str) -> DataFrame:
+    """The rejected lines of a delivery, and a row with the reason ``hidden`` for each file that its name hides."""
+    spark = parsed_lines.sparkSession
     hidden = F.explode(F.lit(hidden_files(spark, folder)).cast("array<string>"))
     unread = spark.range(1, numPartitions=1).select(hidden.alias("file_name"), F.lit("hidden").alias("reason"))
-    rejected = ingest.rejected_lines(parsed).unionByName(unread, allowMissingColumns=True)
-    side_by_side(
-        spark,
-        [
-            lambda: replace_table(ingest.accepted_orders(parsed), bronze),
-            lambda: replace_table(rejected, quarantine),
-        ],
-    )
+    return ingest.rejected_lines(parsed_lines).unionByName(unread, allowMissingColumns=True)

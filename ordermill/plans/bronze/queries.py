@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.sampling import exact_sample
 from ordermill.plans.bronze import assembly, ingest, trials
-from ordermill.plans.bronze.jobs import deliver_bronze, ingest_delivery
+from ordermill.plans.bronze.jobs import control_totals, deliver_bronze, ingest_delivery, load_export
 from ordermill.sources.deliveries import unpack_lines
 from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import new_folder
@@ -43,6 +43,14 @@ def bronze_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(spark, exported_as_csv(spark, data_dir, "raw_orders"))
 
 
+def bronze_load_large_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export from one CSV file, in parallel, into a table by month, and return its control totals."""
+    export, bronze = new_folder(spark, "export"), new_folder(spark, "bronze")
+    write_orders(load_table(spark, data_dir, "raw_orders"), export, as_one_file=True)
+    load_export(spark, export, bronze)
+    return control_totals(spark, bronze)
+
+
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered CSV files with differing headers into one typed table, quarantining bad lines."""
     delivery, bronze, quarantine = (new_folder(spark, name) for name in ("delivery", "bronze", "quarantine"))

@@ -1,12 +1,15 @@
 """What was known about a customer or a product at each time."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.keys import composite_key
 from ordermill.functions.times import from_epoch
 from ordermill.operators.frames import union_all
+from ordermill.operators.lookup import Lookup
 from ordermill.operators.running import running
 from ordermill.operators.skew import hot_keys
 
@@ -51,6 +54,33 @@ def attribute_versions(orders: DataFrame, key: str, attributes: Sequence[str]) -
     )
 
 
+def version_key(key: str, version: str = "version") -> Column:
+    """The surrogate key of one version of a customer or product; null without one."""
+    return F.when(F.isnotnull(version), composite_key(key, version))
+
+
+def order_versions(orders: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """For each order with a ``key``, the ``version`` of :func:`attribute_versions` that counts it.
+
+    Versions are counted along the orders, since the order time alone cannot tell those of one moment apart.
+    """
+    orders = orders.where(F.isnotnull(key)).select(key, "order_date", "order_id", F.struct(*attributes).alias("now"))
+    along_orders = partial(running, keys=[key], order=["order_date", "order_id"], hot=hot_keys(orders, [key]))
+    marked = along_orders(orders, previous={"before": F.col("now")})
+    marked = marked.selectExpr(key, "order_date", "order_id", "int(now IS DISTINCT FROM before) AS starts")
+    return along_orders(marked, sums={"version": F.col("starts")}).select("order_id", key, "version")
+
+
+def then_and_now(facts: DataFrame, versions: DataFrame, subject: str, attribute: str, name: str) -> DataFrame:
+    """Add to facts the version of their ``subject``, and an attribute of that version and of the current one."""
+    key, version_sk = f"{subject}_id", f"{subject}_version_sk"
+    current = Lookup.stored(versions.where("is_current").selectExpr(key, f"{attribute} AS {name}_now"), [key])
+    described = current.join(versions).selectExpr(
+        version_sk, f"version AS {subject}_version", f"{attribute} AS {name}_then", f"{name}_now"
+    )
+    return Lookup.computed(described, [version_sk]).join(facts)
+
+
 def locations_as_of(source_orders: DataFrame, history: DataFrame) -> DataFrame:
     """For each source order, its customer's last complete location in ``history`` at or before its time.
 

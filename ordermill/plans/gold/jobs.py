@@ -15,17 +15,21 @@ from ordermill import settings
 from ordermill.functions.times import month_of
 from ordermill.operators.frames import join_null_safe, union_all
 from ordermill.operators.lookup import Lookup, size_in_memory
-from ordermill.plans.gold import star
+from ordermill.plans.gold import history, star
+from ordermill.plans.gold.restatements import restatement_journal
 from ordermill.runner import job, log, side_by_side
-from ordermill.schema import ORDER_TYPES
+from ordermill.schema import CUSTOMER_ATTRIBUTES, ORDER_TYPES, PRODUCT_ATTRIBUTES
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders_columnar
 from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.scratch import pin_measured
 from ordermill.sources.tables import empty_table, read_or_empty, replace_table
 
-_MEMBERS = "_members/register"
-_STATE = "_state"
+MEMBERS = "_members/register"
+HISTORY_FACTS = "fact_order_history"
+
+_VERSIONED = {"customer": CUSTOMER_ATTRIBUTES, "product": PRODUCT_ATTRIBUTES}
+_STATE, _HISTORY_STATE = "_state", "_history_state"
 _PUBLISHING, _COMPLETE = "publishing", "complete"
 _MEMBER_BYTES = 200
 
@@ -45,7 +49,7 @@ def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_
 
     def write_dimensions() -> None:
         found = star.find_members(orders).sortWithinPartitions("table_name")
-        members = replace_table(found, files.join(root, _MEMBERS))
+        members = replace_table(found, files.join(root, MEMBERS))
         tables = [(each.rows(members), files.join(root, each.name)) for each in star.DIMENSIONS]
         side_by_side(spark, [partial(write_table, rows.hint("rebalance"), folder) for rows, folder in tables])
 
@@ -60,6 +64,43 @@ def publish_star(spark: SparkSession, source: str, root: str, source_format: str
     write_star(read_orders_columnar(spark, source, source_format, star.SOURCE_COLUMNS), root)
 
 
+@job
+def publish_history_star(orders: DataFrame, root: str) -> None:
+    """Replace ``dim_customer_history``, ``dim_product_history`` and the facts that point at one version of each."""
+    spark = orders.sparkSession
+
+    def write_versions(subject: str) -> None:
+        versions = history.attribute_versions(orders, f"{subject}_id", _VERSIONED[subject])
+        keyed = versions.withColumn(f"{subject}_version_sk", history.version_key(f"{subject}_id"))
+        replace_table(keyed, files.join(root, f"dim_{subject}_history"))
+
+    def write_facts() -> None:
+        # Numbers are joined and keys are hashed afterwards, which keeps the shuffled rows narrow.
+        versioned, keys = orders, []
+        for subject, attributes in _VERSIONED.items():
+            numbers = history.order_versions(orders, f"{subject}_id", attributes)
+            versioned = versioned.join(numbers.selectExpr("order_id", f"version AS {subject}"), "order_id", "left")
+            keys.append(history.version_key(f"{subject}_id", subject).alias(f"{subject}_version_sk"))
+        replace_table(star.facts(versioned, *keys), files.join(root, HISTORY_FACTS))
+
+    files.write_marker(spark, files.join(root, _HISTORY_STATE), _PUBLISHING)
+    side_by_side(spark, [write_facts, *[partial(write_versions, subject) for subject in _VERSIONED]])
+    files.write_marker(spark, files.join(root, _HISTORY_STATE), _COMPLETE)
+
+
+def read_history_star(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The stored facts, customer versions and product versions. A half-published set is refused."""
+    _refuse_half_published(spark, root, _HISTORY_STATE)
+    names = [HISTORY_FACTS, *[f"dim_{subject}_history" for subject in _VERSIONED]]
+    return [spark.read.parquet(files.join(root, name)) for name in names]
+
+
+@job
+def publish_restatements(stored_orders: DataFrame, updates: DataFrame, location: str) -> None:
+    """Replace the journal of restated months with that of the whole feed, so a second run adds no rows."""
+    replace_table(restatement_journal(stored_orders, updates), location)
+
+
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The stored tables by name; one that was never written is empty. A half-published star is refused."""
     if not files.exists(spark, root):
@@ -72,8 +113,8 @@ def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_or_empty(spark, files.join(root, name), _table_types(spark)[name])
 
 
-def _refuse_half_published(spark: SparkSession, root: str) -> None:
-    if files.read_marker(spark, files.join(root, _STATE)) == _PUBLISHING:
+def _refuse_half_published(spark: SparkSession, root: str, state: str = _STATE) -> None:
+    if files.read_marker(spark, files.join(root, state)) == _PUBLISHING:
         raise IncompleteStarError(f"the star at {root} is not completely published")
 
 
@@ -93,7 +134,7 @@ def extend_dimensions(spark: SparkSession, orders: DataFrame, root: str) -> dict
     first; if a run stopped after that, the next one notices that a table is short and completes it.
     """
     _refuse_half_published(spark, root)
-    register = files.join(root, _MEMBERS)
+    register = files.join(root, MEMBERS)
     known = read_or_empty(spark, register, star.member_types())
     stored = {each.name: _read_table(spark, root, each.name) for each in star.DIMENSIONS}
     registered, short = _reconcile(known, stored)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.plans.bronze.queries import exported_as_csv
-from ordermill.plans.gold import audit, history, star
-from ordermill.plans.gold.jobs import MonthlyFacts, extend_dimensions, publish_star, read_star, write_star
+from ordermill.plans.gold import audit, history, jobs, star
 from ordermill.plans.silver.cleaning import clean_orders
 from ordermill.plans.silver.updates import latest_clean_images
 from ordermill.schema import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
@@ -55,15 +54,15 @@ def gold_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job from silver CSV to seven Parquet tables, and count their rows and keys as stored."""
     root = new_folder(spark, "gold")
-    publish_star(spark, exported_as_csv(spark, data_dir, "silver_orders"), root)
-    return audit.key_counts(read_star(spark, root))
+    jobs.publish_star(spark, exported_as_csv(spark, data_dir, "silver_orders"), root)
+    return audit.key_counts(jobs.read_star(spark, root))
 
 
 def gold_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star and check each stored key for nulls, orphans and ambiguous targets."""
     root = new_folder(spark, "gold")
-    write_star(_silver(spark, data_dir), root)
-    return audit.foreign_key_audit(read_star(spark, root))
+    jobs.write_star(_silver(spark, data_dir), root)
+    return audit.foreign_key_audit(jobs.read_star(spark, root))
 
 
 def gold_dim_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,25 @@ def gold_dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attribute_versions(_silver(spark, data_dir), "product_id", PRODUCT_ATTRIBUTES)
 
 
+def gold_publish_history_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish facts that point at the customer and product of their time, and show past and current attributes."""
+    root = new_folder(spark, "gold")
+    jobs.publish_history_star(_silver(spark, data_dir), root)
+    facts, customers, products = jobs.read_history_star(spark, root)
+    facts = history.then_and_now(facts, customers, "customer", "customer_state", "state")
+    facts = history.then_and_now(facts, products, "product", "category", "category")
+    versions = ["customer_version", "customer_version_sk", "product_version", "product_version_sk"]
+    attributes = ["state_then", "state_now", "category_then", "category_now"]
+    return facts.select("order_id", *versions, *attributes, "total_amount")
+
+
+def gold_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the journal of how each day's updates restate monthly orders and revenue, and return it."""
+    journal = new_folder(spark, "restatements")
+    jobs.publish_restatements(_silver(spark, data_dir), load_table(spark, data_dir, "order_updates"), journal)
+    return spark.read.parquet(journal)
+
+
 def orders_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location that each source order's customer had at the time, as far as the history knows."""
     return history.locations_as_of(load_table(spark, data_dir, "source_orders"), _silver(spark, data_dir))
@@ -89,9 +107,9 @@ def orders_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_append_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's dimensions, append the new members of the cleaned export, and count both."""
     root = new_folder(spark, "gold")
-    before = extend_dimensions(spark, _silver(spark, data_dir), root)
-    extend_dimensions(spark, clean_orders(load_table(spark, data_dir, "raw_orders")), root)
-    stored = read_star(spark, root)
+    before = jobs.extend_dimensions(spark, _silver(spark, data_dir), root)
+    jobs.extend_dimensions(spark, clean_orders(load_table(spark, data_dir, "raw_orders")), root)
+    stored = jobs.read_star(spark, root)
     rows_before = F.map_from_arrays(F.lit(list(before)), F.lit(list(before.values())))[F.col("table_name")]
     return audit.row_counts({name: stored[name] for name in before}).select(
         "table_name",
@@ -104,7 +122,7 @@ def gold_append_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by month, rewrite the months that the change feed touches, and sum up each month."""
     stored = _silver(spark, data_dir)
-    facts = MonthlyFacts(spark, new_folder(spark, "facts"))
+    facts = jobs.MonthlyFacts(spark, new_folder(spark, "facts"))
     facts.rebuild(stored)
     rewritten = facts.refresh(latest_clean_images(load_table(spark, data_dir, "order_updates"), stored))
     return (

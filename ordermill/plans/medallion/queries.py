@@ -1,12 +1,15 @@
 """End-to-end queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.operators.frames import empty_text_as_null, union_all
 from ordermill.plans.gold.audit import row_counts
 from ordermill.plans.gold.jobs import read_star, write_star
 from ordermill.plans.gold.star import sales_by_month_and_category
 from ordermill.plans.medallion.jobs import DrillOutage, Layout, outage_after, run_all_layers
-from ordermill.sources.order_files import read_orders
+from ordermill.plans.medallion.retention import erase_expired, expired_customers
+from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.tables import load_table, spread
 
@@ -33,3 +36,23 @@ def orders_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     else:
         raise RuntimeError("the drill's outage did not reach the caller")
     return row_counts({"clean_orders": read_orders(spark, layout.silver, "parquet"), **read_star(spark, layout.gold)})
+
+
+def orders_erase_expired_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, erase the customers who have not ordered for 180 days, and return what is left of everyone."""
+    root = new_folder(spark, "layers")
+    layout = Layout(root)
+    raw, silver = (load_table(spark, data_dir, name) for name in ("raw_orders", "silver_orders"))
+    write_orders(spread(raw), layout.bronze)
+    write_orders(empty_text_as_null(silver), layout.silver, "parquet")
+    write_star(silver, layout.gold)
+    erase_expired(spark, root)
+
+    stored = {
+        "raw_orders": read_orders(spark, layout.bronze),
+        "silver_orders": read_orders(spark, layout.silver, "parquet"),
+        "dim_customer": read_star(spark, layout.gold)["dim_customer"],
+    }
+    rows = union_all(table.withColumn("table_name", F.lit(name)) for name, table in stored.items())
+    marked = expired_customers(union_all([raw, silver])).join(rows).fillna({"erased": False})
+    return marked.select("table_name", "order_id", "customer_id", "customer_name", "customer_email", "review", "erased")

@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import is_cancelled
-from ordermill.plans.models import anomalies, demand, matching, outcomes, prices, recommendations, segments
+from ordermill.plans.marts.calendar import order_span
+from ordermill.plans.models import (
+    anomalies,
+    churn,
+    demand,
+    matching,
+    outcomes,
+    prices,
+    recommendations,
+    reviews,
+    segments,
+)
 from ordermill.sources.tables import load_table, spread
 
 
@@ -30,6 +41,21 @@ def predict_shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("order_id", outcomes.shipping_days().alias("actual_days"), "predicted_days")
 
 
+def predict_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each customer places no order in the last 90 days, learned from the orders before."""
+    orders = _silver(spark, data_dir)
+    earlier, recent = outcomes.split_recent(orders)
+    first_day = F.date_sub(order_span(orders)[1], outcomes.RECENT_DAYS - 1)
+    returning = recent.select("customer_id", F.lit(False).alias("churned")).distinct()
+    judged = churn.churn_risk(earlier, first_day, outcomes.RECENT_DAYS).join(returning, "customer_id", "left")
+    return judged.fillna({"churned": True}).select("customer_id", "recency_days", "churned", "probability")
+
+
+def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the reviews praise and complain about: each topic's share and tone per supplier and month."""
+    return reviews.topic_report(_silver(spark, data_dir))
+
+
 def estimate_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A better fill for missing raw prices than the product mean, also given for withheld prices as proof."""
     return prices.estimate_on_withheld_days(load_table(spark, data_dir, "raw_orders"))

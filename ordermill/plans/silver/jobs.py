@@ -1,18 +1,25 @@
 """Jobs that fill the silver layer and keep it up to date."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import empty_text_as_null
 from ordermill.operators.lookup import Lookup, size_in_memory
+from ordermill.plans.bronze import ingest
+from ordermill.plans.bronze.jobs import unreadable
+from ordermill.plans.quality.jobs import Verdict, report_quality
 from ordermill.plans.silver import audit, cleaning, updates
 from ordermill.runner import job, log, side_by_side
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES
 from ordermill.sources import files
+from ordermill.sources.deliveries import read_lines
 from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.order_table import OrderTable
+from ordermill.sources.scratch import pin
 from ordermill.sources.tables import replace_measured, replace_table
 
 
@@ -43,6 +50,42 @@ def clean_bronze(
     return write_cleaned(read_orders(spark, source, source_format), output, output_format, source_format == "parquet")
 
 
+@job
+def clean_delivery(spark: SparkSession, folder: str, output: str) -> list[Verdict]:
+    """Clean a folder of delivered CSV files, and return the quality verdicts on the accepted and the cleaned rows.
+
+    Under ``output``, ``orders`` gets the cleaned orders with their file and line and the files' extra columns,
+    ``quarantine`` what could not be read, and ``quality`` both reports. An extra column whose name is taken,
+    be it in another case, is stored with ``extra_`` before it. ``extras`` lists them all as ``name=value``.
+    """
+    parsed = pin(ingest.without_accepted_text(ingest.parse_lines(read_lines(spark, folder))))
+    accepted = ingest.accepted_orders(parsed, "extras")
+
+    def report(orders: DataFrame, layer: str) -> Verdict:
+        return report_quality(orders.select(*ORDER_COLUMNS), layer, files.join(output, "quality", layer))
+
+    def clean() -> Verdict:
+        cleaned = cleaning.RawExport(accepted).cleaned([*ORDER_COLUMNS, "file_name", "line_no", "extras"])
+        widened = _with_extra_columns(empty_text_as_null(cleaned), ingest.extra_columns(parsed))
+        return report(replace_table(widened, files.join(output, "orders")), "clean")
+
+    quarantine = partial(replace_table, unreadable(parsed, folder), files.join(output, "quarantine"))
+    *verdicts, _ = side_by_side(spark, [partial(report, accepted, "raw"), clean, quarantine])
+    return verdicts
+
+
+def _with_extra_columns(orders: DataFrame, names: Sequence[str]) -> DataFrame:
+    taken, columns = set(orders.columns), []
+    for name in names:
+        stored_as = name
+        while stored_as.lower() in taken:
+            stored_as = f"extra_{stored_as}"
+        taken.add(stored_as.lower())
+        columns.append(F.try_element_at(F.map_from_entries("extras"), F.lit(name)).alias(stored_as))
+    listed = F.sort_array(F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"])))
+    return orders.select(*orders.drop("extras").columns, listed.alias("extras"), *columns)
+
+
 @job
 def quarantine_rejected(raw: DataFrame, quarantine: str) -> None:
     """Replace the quarantine table with the raw rows that cleaning removes."""

@@ -5,17 +5,24 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import epoch_micros
+from ordermill import settings
+from ordermill.functions.times import day_of, epoch_micros, month_of
 from ordermill.operators.batches import split_by_arrival
 from ordermill.plans.bronze.queries import exported_as_csv
 from ordermill.plans.silver import audit, cleaning, updates
-from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, quarantine_rejected, write_cleaned
+from ordermill.plans.silver.jobs import MergedOrders, clean_bronze, clean_delivery, quarantine_rejected, write_cleaned
+from ordermill.schema import ORDER_COLUMNS
+from ordermill.sources import compaction, files
+from ordermill.sources.deliveries import unpack_lines
 from ordermill.sources.order_files import read_orders
-from ordermill.sources.scratch import new_folder
+from ordermill.sources.partitioned import monthly_orders
+from ordermill.sources.scratch import new_folder, pin
 from ordermill.sources.tables import load_table
 
 MERGE_BATCHES = 3
 
+_MONTH_DAYS = 31
+
 
 def silver_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job from bronze CSV to silver CSV, and return the orders that it wrote."""
@@ -24,6 +31,32 @@ def silver_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(spark, silver)
 
 
+def silver_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and clean delivered CSV files with differing headers, keeping each order's origin and extra fields."""
+    delivery, silver = new_folder(spark, "delivery"), new_folder(spark, "silver")
+    unpack_lines(load_table(spark, data_dir, "order_csv_lines"), delivery)
+    clean_delivery(spark, delivery, silver)
+    return spark.read.parquet(files.join(silver, "orders")).select(*ORDER_COLUMNS, "file_name", "line_no", "extras")
+
+
+def silver_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders in daily files, merge those into large ones, and report each month's rows and files."""
+    table = monthly_orders(spark, new_folder(spark, "silver"))
+    orders = load_table(spark, data_dir, "silver_orders").withColumn("order_month", month_of("order_date"))
+    # A task gets one day of the month, so each file that it writes holds a single day.
+    shares = settings.shuffle_width(spark) // (8 * _MONTH_DAYS) + 1
+    task = F.dayofmonth("order_date") - 1 + _MONTH_DAYS * F.pmod(F.hash("order_id"), F.lit(shares))
+    orders.repartitionById(_MONTH_DAYS * shares, task).write.partitionBy("order_month").parquet(table.location)
+
+    before = pin(compaction.file_sizes(table).toDF("order_month", "files_before", "bytes_before"))
+    compaction.compact(table, "order_id")
+    after = compaction.file_sizes(table).selectExpr("order_month", "files AS files_after")
+    contents = table.read().groupBy("order_month")
+    days = F.count_distinct(day_of("order_date")).alias("order_days")
+    contents = contents.agg(F.count("*").alias("row_count"), days, F.sum("quantity").alias("units"))
+    return contents.join(before, "order_month").join(after, "order_month")
+
+
 def silver_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and write the raw orders, and report the four counts by which a run is monitored."""
     metrics = write_cleaned(load_table(spark, data_dir, "raw_orders"), new_folder(spark, "silver"), "parquet")

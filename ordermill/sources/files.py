@@ -37,24 +37,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
-    """The first line of each text file that is not empty, or None. No more than a buffer of a file is read."""
+def heads(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str | None, int]]:
+    """Each text file's first line that is not empty, or None, and its size. No more than a buffer of it is read."""
     java_io, java_uri, hadoop = spark._jvm.java.io, spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop
     as_path, decoded, buffered = hadoop.fs.Path, java_io.InputStreamReader, java_io.BufferedReader
     configuration = spark._jsc.hadoopConfiguration()
     codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
 
-    def first_line(uri: str) -> str | None:
+    def head(uri: str) -> tuple[str | None, int]:
         path = as_path(java_uri(uri))
-        stream, codec = path.getFileSystem(configuration).open(path), codecs.getCodec(path)
+        file_system, codec = path.getFileSystem(configuration), codecs.getCodec(path)
+        size, stream = file_system.getFileStatus(path).getLen(), file_system.open(path)
         reader = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
         try:
-            return next(filter(None, (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))), None)
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(None, lines), None), size
         finally:
             reader.close()
 
     with ThreadPoolExecutor() as pool:
-        return list(pool.map(first_line, uris))
+        return list(pool.map(head, uris))
 
 
 def write_marker(spark: SparkSession, location: str, text: str) -> None:

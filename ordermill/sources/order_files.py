@@ -15,10 +15,13 @@ from ordermill.functions.columns import computed_once
 from ordermill.runner import log
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
 from ordermill.sources import files
+from ordermill.sources.csv_records import quotes_in, read_records
 from ordermill.sources.scratch import pin
 
 FORMATS = ("csv", "parquet")
-SOURCE_FORMATS = (*FORMATS, "csv-lines")
+SOURCE_FORMATS = (*FORMATS, "csv-split", "csv-lines")
+
+_LARGE_FILE_BYTES = 256 << 20
 
 # RFC 4180: a quote is doubled, a backslash is ordinary and blanks count.
 _DIALECT = {
@@ -29,17 +32,19 @@ _DIALECT = {
 _WHOLE_FILES = {**_DIALECT, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
 
 
-def write_orders(orders: DataFrame, location: str, file_format: str = "csv") -> None:
+def write_orders(orders: DataFrame, location: str, file_format: str = "csv", as_one_file: bool = False) -> None:
     """Replace what the location held by the 17 order columns.
 
-    CSV loses nothing but the difference between empty text and null. A CSV file whose values span
-    lines can only be read by one task, so the files are kept small.
+    CSV loses nothing but the difference between empty text and null. Sharing a CSV file among tasks
+    costs an extra pass if its values span lines, so the files are kept small. ``as_one_file`` is for
+    receivers that insist on a single file; one task then writes it all.
     """
+    orders = orders.coalesce(1) if as_one_file else orders
     if _checked(file_format, FORMATS) == "parquet":
         orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(location)
         return
     as_text = orders.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in ORDER_COLUMNS])
-    rows_per_file = settings.ROWS_PER_TEXT_FILE.of(orders.sparkSession)
+    rows_per_file = 0 if as_one_file else settings.ROWS_PER_TEXT_FILE.of(orders.sparkSession)
     writer = as_text.write.options(**_WHOLE_FILES, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
     writer.mode("overwrite").csv(location)
 
@@ -47,15 +52,22 @@ def write_orders(orders: DataFrame, location: str, file_format: str = "csv") ->
 def read_orders(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
     """Read a file, a folder or a glob of order files as one table with the declared types.
 
-    In ``csv`` a value may span lines, so each file is read by one task. ``csv-lines`` is for files with one
-    record per line: any number of tasks share such a file, and a line that leaves a quote open fails the read.
+    In ``csv`` a value may span lines. Small files are read by one task each. Large ones are read as
+    ``csv-split``, which gives the same rows: a first pass finds the records, so that many tasks can share a file.
+    ``csv-lines`` saves that pass for files with one record per line, and fails on a line that leaves a quote open.
+
     Each file's columns are matched by its own header; absent ones are null, and unknown ones are logged
     and left out. A value that does not fit its type fails the read; deliveries that may hold such values go
     through :mod:`ordermill.plans.bronze.ingest`, which sets them aside.
     """
     if _checked(file_format, SOURCE_FORMATS) == "parquet":
         return spark.read.schema(ddl(ORDER_TYPES)).parquet(location)
-    layouts = _files_by_header(spark, location)
+    text = spark.read.text(location)
+    uris = text.inputFiles()
+    heads = files.heads(spark, uris)
+    if file_format == "csv" and _has_large_files(text, [size for _, size in heads]):
+        file_format = "csv-split"
+    layouts = _files_by_header(uris, [header for header, _ in heads])
     if len(layouts) <= 1:
         layouts = {next(iter(layouts), ",".join(ORDER_COLUMNS)): [location]}
     parts = [_read_csv(spark, paths, header, file_format) for header, paths in sorted(layouts.items())]
@@ -76,11 +88,15 @@ def _checked(file_format: str, known: Sequence[str]) -> str:
     return file_format
 
 
-def _files_by_header(spark: SparkSession, location: str) -> dict[str, list[str]]:
-    """Group the files of Spark's own listing by their first line, as paths without glob characters."""
-    uris = spark.read.text(location).inputFiles()
+def _has_large_files(text: DataFrame, sizes: Sequence[int]) -> bool:
+    """Whether one task per file would leave most cores idle, or keep one busy for long."""
+    return bool(sizes) and (max(sizes) > _LARGE_FILE_BYTES or text.rdd.getNumPartitions() > 2 * len(sizes))
+
+
+def _files_by_header(uris: Sequence[str], headers: Sequence[str | None]) -> dict[str, list[str]]:
+    """Group files by their first line, as paths in which nothing is a glob pattern."""
     layouts: dict[str, list[str]] = {}
-    for uri, header in zip(uris, files.first_lines(spark, uris)):
+    for uri, header in zip(uris, headers):
         if header is not None:
             layouts.setdefault(header, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
     return layouts
@@ -97,7 +113,9 @@ def _read_csv(spark: SparkSession, paths: list[str], header: str, file_format: s
     if file_format == "csv":
         text = spark.read.schema(as_text).options(**_WHOLE_FILES, enforceSchema=False).csv(paths)
     else:
-        text = _fields_of_lines(spark.read.text(paths).where(~F.col("value").isin("", header)), as_text)
+        records = read_records(spark, paths) if file_format == "csv-split" else _whole_lines(spark.read.text(paths))
+        fields = computed_once(F.from_csv("value", as_text.toDDL(), _DIALECT)).alias("fields")
+        text = records.where(~F.col("value").isin("", header)).select(fields).select("fields.*")
     return text.selectExpr(
         *[
             f"{_typed(name, kind) if name in names else f'CAST(NULL AS {kind})'} AS {name}"
@@ -106,12 +124,11 @@ def _read_csv(spark: SparkSession, paths: list[str], header: str, file_format: s
     )
 
 
-def _fields_of_lines(lines: DataFrame, fields: StructType) -> DataFrame:
+def _whole_lines(lines: DataFrame) -> DataFrame:
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     complaint = F.concat(F.lit("a quote is left open; read values that span lines as csv: "), F.left(line, F.lit(200)))
-    whole = F.when(quotes % 2 == 0, line).otherwise(F.raise_error(complaint))
-    return lines.select(computed_once(F.from_csv(whole, fields.toDDL(), _DIALECT)).alias("fields")).select("fields.*")
+    whole = F.when(quotes_in(line) % 2 == 0, line).otherwise(F.raise_error(complaint))
+    return lines.select(computed_once(whole).alias("value"))
 
 
 def _typed(name: str, kind: str) -> str:

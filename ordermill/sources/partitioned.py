@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.sql import literal, quoted
 from ordermill.runner import side_by_side
-from ordermill.schema import ddl
+from ordermill.schema import ORDER_TYPES, ddl
 from ordermill.sources import files
 from ordermill.sources.tables import empty_table, read_or_empty
 
@@ -62,18 +62,28 @@ class PartitionedTable:
                 self.spark.sql(f"INSERT OVERWRITE {{table}} {partition} TABLE {{rows}}", table=table, rows=nothing)
 
     def revise(
-        self, revision: Callable[[], tuple[Sequence, DataFrame]], load_id: str | None = None, is_clustered: bool = False
+        self,
+        revision: Callable[[], tuple[Sequence, DataFrame]],
+        load_id: str | None = None,
+        is_clustered: bool = False,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Apply a load exactly once.
 
         ``revision`` may read the table. It returns the partitions to replace and all rows that they hold
         afterwards; a listed partition without rows is dropped. Rows that are clustered already are not shuffled.
+        ``verify`` gets the new rows as they were written, and can stop the load by raising an error.
         """
         load_id = load_id or uuid.uuid4().hex
         if self.finish_load() == load_id:
             return
         replaced, rows = revision()
-        self._stage(load_id, replaced, rows.select(*self.types) if is_clustered else self._clustered(rows))
+        filled = self._stage(rows.select(*self.types) if is_clustered else self._clustered(rows))
+        if verify:
+            verify(read_or_empty(self.spark, self._own(_STAGED_ROWS), self.types))
+        emptied = sorted(set(map(str, replaced)) - set(filled))
+        note = {"load_id": load_id, "mark": uuid.uuid4().hex[:12], "filled": filled, "emptied": emptied}
+        files.write_marker(self.spark, self._own(_STAGED_NOTE), json.dumps(note))
         self.finish_load()
 
     def finish_load(self) -> str | None:
@@ -88,14 +98,12 @@ class PartitionedTable:
             files.write_marker(self.spark, self._own(_FINISHED_NOTE), note)
         return load["load_id"]
 
-    def _stage(self, load_id: str, replaced: Sequence, rows: DataFrame) -> None:
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Write the new files beside the table, and return their partitions."""
         written = Observation()
         observed = rows.observe(written, F.collect_set(self.partition_column).alias("filled"))
         self._overwrite(observed, self._own(_STAGED_ROWS), "static")
-        filled = sorted(map(str, written.get["filled"]))
-        emptied = sorted(set(map(str, replaced)) - set(filled))
-        note = {"load_id": load_id, "mark": uuid.uuid4().hex[:12], "filled": filled, "emptied": emptied}
-        files.write_marker(self.spark, self._own(_STAGED_NOTE), json.dumps(note))
+        return sorted(map(str, written.get["filled"]))
 
     def _install(self, value: str, mark: str) -> None:
         """Replace a partition's rows by the staged files. These get the load's mark, by which a repeat knows them."""
@@ -121,3 +129,8 @@ class PartitionedTable:
 
     def _own(self, *names: str) -> str:
         return files.join(self.location, *names)
+
+
+def monthly_orders(spark: SparkSession, location: str) -> PartitionedTable:
+    """The flat order table, stored with one folder per ``order_month``."""
+    return PartitionedTable(spark, location, {**ORDER_TYPES, "order_month": "date"}, "order_month")

@@ -27,7 +27,7 @@ class DeliveryLoader(StreamJob):
     """
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = pin(ingest.without_accepted_text(ingest.parse_lines(number_lines(batch))))
+        parsed = pin(ingest.without_accepted_text(ingest.parse_lines(number_lines(batch))).drop("extras"))
         outputs = {
             "bronze": ingest.accepted_orders(parsed),
             "quarantine": ingest.rejected_lines(parsed),

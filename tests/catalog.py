@@ -13,11 +13,13 @@ STATEMENTS = {
     bronze.bronze_assemble_orders: "assembled_orders",
     bronze.bronze_unmatched_orders: "unmatched_orders",
     bronze.bronze_export_csv: "exported_orders",
+    bronze.bronze_load_large_file: "monthly_control_totals",
     bronze.bronze_ingest_csv: "accepted_lines",
     bronze.bronze_rejected_lines: "rejected_lines",
     bronze.bronze_infer_column_types: "inferred_column_types",
     bronze.catalog_weight_share: "weight_shares",
     silver.silver_clean_orders: "cleaned_orders",
+    silver.silver_clean_deliveries: "cleaned_deliveries",
     silver.silver_run_metrics: "cleaning_metrics",
     silver.silver_rejected_orders: "rejected_orders",
     silver.silver_recoverable_orders: "recoverable_orders",
@@ -55,11 +57,14 @@ STATEMENTS = {
     gold.gold_dim_key_violations: "key_violations",
     gold.gold_dim_customer_history: "customer_versions",
     gold.gold_dim_product_history: "product_versions",
+    gold.gold_publish_history_star: "facts_then_and_now",
     gold.orders_location_as_of: "locations_as_of",
     gold.gold_append_dim_members: "extended_dimension_sizes",
     gold.gold_refresh_fact_months: "refreshed_fact_months",
+    gold.gold_revenue_restatements: "restated_months",
     medallion.orders_end_to_end: "sales_by_month_and_category",
     medallion.orders_restart_after_failure: "layer_table_sizes",
+    medallion.orders_erase_expired_customers: "rows_after_erasure",
     marts.category_monthly_growth: "monthly_growth",
     marts.daily_value_trend: "daily_trend",
     marts.top_products_per_category: "top_products",
@@ -90,6 +95,7 @@ OPEN_QUERIES = [
     bronze.assign_products_by_weight,
     bronze.sample_orders,
     bronze.inject_order_defects,
+    silver.silver_compact_files,
     quality.quality_failure_examples,
     quality.quality_suggest_rules,
     marts.product_purchase_rank,
@@ -100,11 +106,13 @@ OPEN_QUERIES = [
     models.customer_segments,
     models.predict_cancellation,
     models.predict_shipping_days,
+    models.predict_customer_churn,
     models.estimate_unit_prices,
     models.recommend_products,
     models.forecast_category_demand,
     models.customer_fuzzy_matching,
     models.order_anomaly_scores,
+    models.review_complaint_topics,
 ]
 
 ALL_QUERIES = [*STATEMENTS, *OPEN_QUERIES]

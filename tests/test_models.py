@@ -13,9 +13,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ordermill.plans.models import anomalies, matching, queries
+from ordermill.plans.models import anomalies, matching, queries, reviews
 from ordermill.schema import TABLE_TYPES
-from tests.helpers import frame, order, write_tables
+from tests.helpers import assert_same_rows, frame, order, write_tables
 
 _LAST_DAY = datetime(2024, 12, 31)
 _OPTIONAL = ("customer_id", "product_id", "category", "supplier", "customer_state", "payment_method", "unit_price")
@@ -127,6 +127,30 @@ def test_suggestions_are_new_to_the_customer_and_hit_more_often_than_best_seller
     assert hits >= 1.05 * baseline_hits
 
 
+def test_churn_risk_ranks_better_than_recency_and_is_calibrated(spark, shop):
+    result = queries.predict_customer_churn(spark, shop.data_dir).toPandas().set_index("customer_id").sort_index()
+    assert list(result.recency_days) == list(shop.earlier.groupby("customer_id").age.min() - 89)
+    assert list(result.churned) == list(~result.index.isin(shop.recent.customer_id))
+    assert result.probability.between(0, 1).all()
+    assert area_under_curve(result.probability, result.churned) > area_under_curve(result.recency_days, result.churned)
+    assert result.probability.mean() == pytest.approx(result.churned.mean(), abs=0.06)
+
+
+def test_topics_and_the_tone_of_unknown_words_are_learned_from_the_reviews(spark):
+    # The reviews are made up. Only "ótimo" and "ruim" are known beforehand.
+    subjects = ["prazo", "pacote", "tom da cor", "manual"]
+    texts = [
+        f"O {first} {known} e o {second} {unknown}"
+        for known, unknown in (("ficou ótimo", "arrasou"), ("ficou ruim", "emperrou"))
+        for first, second in itertools.permutations(subjects, 2)
+    ]
+    own = ["Olha, o prazo emperrou, mas o tom da cor arrasou", "O prazo arrasou!", "O prazo emperrou", "Chegou", None]
+    orders = [order(1, review=text, supplier="Outro") for text in texts] + [order(2, review=text) for text in own]
+    report = reviews.topic_report(frame(spark, orders)).where("supplier = 'Oleiro'").drop("supplier", "order_month")
+    expected = [("prazo", 3, 0.75, 1, 2, -1 / 3), ("tom da cor", 1, 0.25, 1, 0, 1.0), (None, 2, 0.5, 0, 0, 0.0)]
+    assert_same_rows(report, expected)
+
+
 def test_demand_is_forecast_better_than_by_repeating_the_last_week(spark, shop):
     result = queries.forecast_category_demand(spark, shop.data_dir).toPandas()
     daily = shop.orders.groupby(["category", "age"]).size()
@@ -159,8 +183,9 @@ def _is_within(days: int):
             {"unit_price": 1.0},
         ),
         (queries.recommend_products, ["customer_id", "position", "product_id"], _is_within(90), {"product_id": 501}),
+        (queries.predict_customer_churn, ["customer_id", "probability"], _is_within(90), {"customer_id": 1}),
     ],
-    ids=["cancellation", "shipping", "demand", "prices", "suggestions"],
+    ids=["cancellation", "shipping", "demand", "prices", "suggestions", "churn"],
 )
 def test_held_out_outcomes_do_not_reach_the_model(spark, tmp_path, query, columns, is_held_out, other_outcome):
     def predictions(folder: str, orders: list[dict]) -> list[float]:

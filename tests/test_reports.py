@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -172,3 +173,19 @@ def test_an_order_is_recovered_from_its_own_address_before_its_account(run):
     expected = [(1, 7, "Ana AT shop.example", "ana@shop.example", "order")]
     expected.append((2, 7, None, "lima@shop.example", "account"))
     assert_same_rows(run(silver.silver_recoverable_orders, raw_orders=raw, customer_accounts=accounts), expected)
+
+
+def test_a_fact_points_at_its_own_version_among_those_of_one_moment(run):
+    orders = [order(1), order(2, customer_state="RJ"), order(3, customer_state=None), order(4, customer_id=None)]
+    facts = run(gold.gold_publish_history_star, silver_orders=orders)
+    keys = {version: sha256(f"7|{version}".encode()).hexdigest() for version in (1, 2, 3)}
+    expected = [(1, keys[1], "SP", None), (2, keys[2], "RJ", None), (3, keys[3], None, None), (4, None, None, None)]
+    assert_same_rows(facts.select("order_id", "customer_version_sk", "state_then", "state_now"), expected)
+
+
+def test_a_moved_order_restates_both_months_and_a_late_older_update_none(run):
+    moved = update(2, 1, later(days=2), order_date=datetime(2025, 2, 9), unit_price=0.1)
+    feed = [moved, moved, update(1, 1, later(days=1)) | {"received_at": later(days=3)}, update(3, 2, later(days=4))]
+    journal = run(gold.gold_revenue_restatements, silver_orders=[order(1)], order_updates=feed)
+    expected = [(date(2025, 3, 3), MARCH, 1, 1, 0, 10.0, 0.0), (date(2025, 3, 3), date(2025, 2, 1), 1, 0, 1, 0.0, 0.1)]
+    assert_same_rows(journal, [*expected, (date(2025, 3, 5), MARCH, 1, 0, 1, 0.0, 10.0)])
