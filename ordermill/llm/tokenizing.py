@@ -22,7 +22,8 @@ from ordermill.llm import arrays
 _SPACE = 32
 _SLICE_BYTES = 1 << 19
 _WORDS_PER_CALL = 256
-_REMEMBERED_BYTES = 8 << 20
+_BATCH_BYTES = 8 << 20
+_REMEMBERED_BYTES = 6 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -34,6 +35,8 @@ class Encoder:
     """Encodes whole texts, without adding special tokens, truncating or padding."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep buffers of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -45,16 +48,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: its rows, their ids, and the bounds of those."""
-        slices = list(arrays.text_slices(texts, _SLICE_BYTES))
-        if self._token_bytes is None:
-            yield from ((rows, *self._encode_each(texts[rows])) for rows in slices)
-            return
-        cut = [self._pieces(texts[rows]) for rows in slices]
-        numbers, encoded = self._look_up([pieces for pieces, _ in cut])
-        for rows, (pieces, text_bounds) in zip(slices, cut):
+        for batch in arrays.text_slices(texts, _BATCH_BYTES):
+            if self._token_bytes is None:
+                yield batch, *self._encode_each(texts[batch])
+            else:
+                yield from self._encode_by_pieces(texts[batch], batch.start)
+            pa.default_memory_pool().release_unused()
+
+    def _encode_by_pieces(self, texts: pa.Array, first_row: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        cut = [(rows, *self._pieces(texts[rows])) for rows in arrays.text_slices(texts, _SLICE_BYTES)]
+        numbers, encoded = self._look_up([pieces for _, pieces, _ in cut])
+        for rows, pieces, text_bounds in cut:
             ids, piece_bounds = arrays.flattened(encoded.take(numbers[: len(pieces)]))
             numbers = numbers[len(pieces) :]
-            yield rows, ids, piece_bounds[text_bounds]
+            yield slice(first_row + rows.start, first_row + rows.stop), ids, piece_bounds[text_bounds]
 
     def _look_up(self, pieces: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.ListArray]:
         """A number for each piece, and the ids by number. Only pieces that are not remembered get encoded."""
