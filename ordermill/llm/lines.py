@@ -6,20 +6,24 @@ is indexed under its segments and probes the substrings where a shorter line's s
 Only hashes are shuffled for this. Lines that share a bucket then fetch their text, and are verified
 by banded bit-parallel edit distance. All of it is built-in Spark functions.
 
-Lines with a boilerplate part crowd into one bucket. Such a bucket is split again without losing a pair,
-and whatever stays large is compared in tiles. A line needs one earlier match, so no pairs are ever listed.
+Lines with a boilerplate part crowd into one bucket. Such a bucket is split again without losing a pair.
+A line needs only one earlier match, so no pairs are ever listed: in buckets that stay large, lines first
+look among their neighbours in sort order, and only those without a match there visit all tiles of the bucket.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import settings
+from ordermill.functions.columns import all_of
 from ordermill.llm.corpus import KEY, by_document, keyed, whole_text
 from ordermill.llm.edit_distance import edit_distance, with_value
-from ordermill.operators.frames import join_null_safe
+from ordermill.operators.frames import join_null_safe, union_all
 from ordermill.operators.lookup import Lookup
-from ordermill.sources.scratch import pin
+from ordermill.sources.scratch import pin, pin_measured
 
 _PLACE = (*KEY, "line_no")
+_NEIGHBOURS = 64
 
 
 def deduplicate_lines(
@@ -36,7 +40,7 @@ def deduplicate_lines(
     a time. Neither changes the result.
     """
     firsts = pin(_first_occurrences(docs, max_edits, min_length))
-    similar = _near_an_earlier_line(_bucketed_lines(docs, firsts, max_edits, crowd), max_edits, tile_lines)
+    similar = _similar_places(_bucketed_lines(docs, firsts, max_edits, crowd), max_edits, tile_lines).select("place.*")
     numbers = firsts.select(*KEY, F.col("line_no").alias("new")).unionByName(
         similar.select(*KEY, F.col("line_no").alias("similar")), allowMissingColumns=True
     )
@@ -96,16 +100,17 @@ def _segment_buckets(max_edits: int) -> Column:
     return F.when(F.col("length") - max_edits < own_class, F.concat(own, shorter)).otherwise(own)
 
 
-def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries whose bucket has an indexed line and another line, with the number of its ``members``."""
+def _shared_buckets(entries: DataFrame) -> Lookup:
+    """The buckets that have an indexed line and another line, with the number of their ``members``."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.bool_or("is_indexed").alias("is_used"))
-    return Lookup.computed(buckets.where("members > 1 AND is_used").drop("is_used"), ["bucket"]).join(entries, "inner")
+    return Lookup.computed(buckets.where("members > 1 AND is_used").drop("is_used"), ["bucket"])
 
 
 def _bucketed_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """The lines that have candidates, with their text, once for each bucket in which they have some."""
+    """The lines that have candidates, with their ``place`` and text, once for each of their buckets."""
     entries = firsts.select(*_PLACE, F.posexplode("buckets").alias("slot", "bucket"))
-    entries = _in_shared_buckets(entries.withColumn("is_indexed", F.col("slot") <= max_edits).drop("slot"))
+    entries = entries.withColumn("is_indexed", F.col("slot") <= max_edits).drop("slot")
+    entries = _shared_buckets(entries).join(entries, "inner")
     entry = F.struct("line_no", "bucket", "is_indexed", (F.col("members") > crowd).alias("is_crowded"))
     wanted = by_document(entries.groupBy(*KEY).agg(F.collect_list(entry).alias("wanted")))
 
@@ -113,8 +118,8 @@ def _bucketed_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, crowd: i
     fetched = F.transform("wanted", lambda each: each.withField("line", _trimmed(F.get("lines", each.line_no))))
     lines = texts.select(*KEY, F.inline(fetched)).distinct()
     buckets = F.when(F.col("is_crowded"), _alphabet_buckets(max_edits)).otherwise(F.array("bucket"))
-    lines = pin(lines.select(*_PLACE, "line", "is_indexed", buckets.alias("buckets")))
-    return _in_shared_buckets(lines.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+    lines = pin(lines.select(F.struct(*_PLACE).alias("place"), "line", "is_indexed", buckets.alias("buckets")))
+    return lines.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _alphabet_buckets(max_edits: int) -> Column:
@@ -132,18 +137,49 @@ def _alphabet_buckets(max_edits: int) -> Column:
     return with_value(code_points, lambda codes: F.array(*[bucket(codes, part) for part in range(parts)]))
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The places of the lines that are within ``max_edits`` of an earlier line of one of their buckets."""
-    tiles = F.ceil(F.col("members") / tile_lines)
-    tiled = lines.select(
-        "bucket",
-        F.pmod(F.xxhash64(*_PLACE), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("visited"),
-        F.struct(*_PLACE).alias("place"),
-        "line",
-        "is_indexed",
-    )
-    meet = F.expr("later.bucket = earlier.bucket AND later.tile = earlier.visited AND later.visited = earlier.tile")
+def _similar_places(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """The ``place`` of each line that is within ``max_edits`` of an earlier line of one of its buckets."""
+    buckets = _shared_buckets(lines)
+    lines = buckets.join(lines, "inner").withColumn("tiles", F.ceil(F.col("members") / tile_lines))
+    if buckets.table.where(F.col("members") > tile_lines).isEmpty():
+        return _with_earlier_match(lines, lines, ["bucket"], max_edits)
+
+    def dealt(rows: DataFrame, own: str, visited: str) -> DataFrame:
+        """Each row has one place along one side of its bucket's grid, and visits all places along the other."""
+        one, every = F.pmod(F.xxhash64("place"), own), F.explode(F.sequence(F.lit(0), F.col(visited) - 1))
+        return batches.join(rows, "inner").withColumn(own, one).withColumn(visited, every)
+
+    settled = _matched_by_neighbours(lines.where("tiles > 1").select("place", "line").distinct(), max_edits)
+    seeking = pin(lines.join(settled, "place", "anti"))
+    batches = seeking.groupBy("bucket").agg(F.ceil(F.count("*") / tile_lines).alias("batches"))
+    batches = Lookup.computed(batches, ["bucket"])
+    # A cell is small but makes much work, so cells are dealt out evenly rather than by their bytes.
+    cell, width = ["bucket", "tiles", "batches"], settings.shuffle_width(lines.sparkSession)
+    later = dealt(seeking, "batches", "tiles").repartition(width, *cell)
+    earlier = dealt(lines, "tiles", "batches").repartition(width, *cell)
+    return settled.union(_with_earlier_match(later, earlier, cell, max_edits))
+
+
+def _matched_by_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of lines that have an earlier match close to them in sort order, such as those of a counter.
+
+    The lines that are left move closer together and try again, for as long as that halves their number.
+    """
+    found, width = [], settings.shuffle_width(lines.sparkSession)
+    while True:
+        ordered = lines.repartitionByRange(width, "line").sortWithinPartitions("line")
+        runs = ordered.selectExpr("*", f"monotonically_increasing_id() div {_NEIGHBOURS} AS run", "true AS is_indexed")
+        runs, tried = pin_measured(runs, lines=F.count("*"))
+        matched, settled = pin_measured(_with_earlier_match(runs, runs, ["run"], max_edits), lines=F.count("*"))
+        found.append(matched)
+        if 2 * settled["lines"] <= tried["lines"]:
+            return union_all(found)
+        lines = runs.join(matched, "place", "anti").select("place", "line")
+
+
+def _with_earlier_match(later: DataFrame, earlier: DataFrame, cell: list[str], max_edits: int) -> DataFrame:
+    """The places of the ``later`` lines that are within ``max_edits`` of an ``earlier`` one in their cell."""
+    meet = all_of(F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in cell)
     is_candidate = F.expr("earlier.place < later.place AND (earlier.is_indexed OR later.is_indexed)")
     is_near = edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits) <= max_edits
-    return tiled.alias("later").join(tiled.alias("earlier"), meet & is_candidate & is_near, "semi").select("place.*")
+    return later.alias("later").join(earlier.alias("earlier"), meet & is_candidate & is_near, "semi").select("place")

@@ -72,6 +72,12 @@ def test_lines_go_exactly_as_brute_force_says(spark, max_edits, min_length, spli
         assert_same_rows(deduplicate_lines(documents(spark, texts), max_edits, min_length, **splitting), expected)
 
 
+def test_a_flood_of_numbered_lines_shrinks_to_its_first(spark):
+    texts = ["\n".join(f"Page {50 * doc + line:05} of the collected works" for line in range(50)) for doc in range(600)]
+    left = deduplicate_lines(documents(spark, texts)).where("text != ''")
+    assert_same_rows(left, [(0, "Page 00000 of the collected works", 50, 0, 49)])
+
+
 def test_awkward_rows_have_defined_results(spark):
     line, long = "the same line, again and again", "".join(Random(1).choices("abcdefgh", k=60_000))
     rows = [(1, f"{line}\n\nshort\n \t{line}\r\nshort"), (2, None), (3, ""), (4, long), (4, long), (5, f"x{long}y")]
