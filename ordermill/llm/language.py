@@ -22,6 +22,7 @@ from ordermill.operators.lookup import Lookup
 UNDETERMINED = "und"
 
 _EXCERPT_CHARACTERS = 512
+_WINDOWS_AT_ONCE = 2400
 
 
 class LanguageModel(NamedTuple):
@@ -96,15 +97,22 @@ def _network_input(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.utf8(arrays.wrapped(pc.ascii_lower(texts), " "))
 
 
+def _weights(windows: np.ndarray) -> np.ndarray:
+    """The ASCII letters and other characters beyond ASCII in each window; never quite zero."""
+    is_letter = ((windows >= ord("a")) & (windows <= ord("z"))) | ((windows >= 0xC2) & (windows <= 0xF4))
+    return is_letter.sum(axis=1, keepdims=True) + 1e-9
+
+
 def _probabilities(network: byte_network.ByteNetwork, texts: pa.Array) -> np.ndarray:
     data, bounds = _network_input(texts)
     # Windows overlap so far that the widest filter sees every run of bytes.
     stride = byte_network.WINDOW_BYTES - network.widest + 1
-    counts = -(-np.diff(bounds) // stride)
-    rows, places = arrays.rows_and_places(counts)
-    windows = byte_network.cut_windows(data, bounds[rows] + places * stride, bounds[rows + 1])
-    letters = (((windows >= ord("a")) & (windows <= ord("z"))) | ((windows >= 0xC2) & (windows <= 0xF4))).sum(axis=1)
-    votes = np.add.reduceat(network.probabilities(windows) * (letters[:, None] + 1e-9), arrays.bounds_of(counts)[:-1])
+    rows, places = arrays.rows_and_places(-(-np.diff(bounds) // stride))
+    starts, votes = bounds[rows] + places * stride, np.zeros((len(texts), len(network.priors)))
+    for first in range(0, len(rows), _WINDOWS_AT_ONCE):
+        batch = slice(first, first + _WINDOWS_AT_ONCE)
+        windows = byte_network.cut_windows(data, starts[batch], bounds[rows[batch] + 1])
+        np.add.at(votes, rows[batch], network.probabilities(windows) * _weights(windows))
     return votes / votes.sum(axis=1, keepdims=True)
 
 
