@@ -40,29 +40,43 @@ class CountTree:
         return self._leaves[boxes]
 
 
-def merge_similar(sets: ShingleSets, labels: np.ndarray, probes: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The labels once each of the ``probes`` is united with all sets similar to it; the least label of a group wins.
-
-    Sets that are united already are not compared, so a crowd of near copies costs about one probe.
-    """
-    tree, sizes, labels = CountTree(sets, similarity), sets.sizes, labels.copy()
-    distinct, numbers = np.unique(sets.shingles, return_inverse=True)
-    last_probed_by, has_probed = np.full(len(distinct), -1, np.int32), np.zeros(len(sizes), bool)
-    for row in probes:
-        is_open = (labels != labels[row]) & ~has_probed
-        has_probed[row] = True
-        if not is_open.any():
-            continue
-        others = tree.candidates(row)
-        others = others[is_open[others]]
+class SetJoin:
+    """Finds the similar sets of one task. A pair is examined once, by whichever of its sets probes first."""
+
+    def __init__(self, sets: ShingleSets, similarity: Similarity):
+        self._sets, self._sizes, self._similarity = sets, sets.sizes, similarity
+        self._tree = CountTree(sets, similarity)
+        distinct, self._numbers = np.unique(sets.shingles, return_inverse=True)
+        self._last_probed_by = np.full(len(distinct), -1, np.int32)
+        self._has_probed = np.zeros(len(self._sizes), bool)
+
+    def probe(self, row: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that are similar to this one, of those that the mask ``among`` allows, and their overlaps."""
+        self._has_probed[row] = True
+        among = among & ~self._has_probed
+        others = self._tree.candidates(row) if among.any() else np.empty(0, np.int64)
+        others = others[among[others]]
         if not len(others):
-            continue
-        last_probed_by[numbers[sets.bounds[row] : sets.bounds[row + 1]]] = row
-        is_shared = last_probed_by[numbers[arrays.ranges(sets.bounds[others], sizes[others])]] == row
-        overlaps = arrays.row_sums(is_shared, arrays.bounds_of(sizes[others]))
-        united = labels[np.append(others[similarity.largest_partner(overlaps, sizes[row]) >= sizes[others]], row)]
-        labels[np.isin(labels, united)] = united.min()
-    return labels
+            return others, others
+        bounds, sizes = self._sets.bounds, self._sizes[others]
+        self._last_probed_by[self._numbers[bounds[row] : bounds[row + 1]]] = row
+        is_shared = self._last_probed_by[self._numbers[arrays.ranges(bounds[others], sizes)]] == row
+        overlaps = arrays.row_sums(is_shared, arrays.bounds_of(sizes))
+        is_similar = self._similarity.largest_partner(overlaps, self._sizes[row]) >= sizes
+        return others[is_similar], overlaps[is_similar]
+
+    def merge(self, labels: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The labels once each of the ``probes`` is united with all sets similar to it; a group's least label wins.
+
+        Sets that are united already are not compared, so a crowd of near copies costs about one probe.
+        """
+        labels = labels.copy()
+        for row in probes:
+            similar, _ = self.probe(row, labels != labels[row])
+            if len(similar):
+                united = labels[np.append(similar, row)]
+                labels[np.isin(labels, united)] = united.min()
+        return labels
 
 
 def _count_vectors(sets: ShingleSets) -> np.ndarray:

@@ -1,9 +1,9 @@
 """An exact self-join of documents on the Jaccard index of their word shingles, and the groups it forms.
 
 Equal sets are one node from the start, so exact copies cost nothing. :mod:`blocking` deals the sets
-into blocks, and tasks join each block through a count-vector R-tree. A task returns one link per set
-rather than all pairs, and connected components unite the links of all tasks. Shingles and sets are
-told apart by 64-bit hashes.
+into blocks, and tasks join each block through a count-vector R-tree. For the groups, a task returns one
+link per set rather than all pairs, and connected components unite the links of all tasks. Shingles and
+sets are told apart by 64-bit hashes.
 
 A block of any size is cut into tiles of bounded size, each of which also gets the block's most central
 set. Sets that their tile links to this hub are all connected already. Only the others, the strays,
@@ -11,6 +11,7 @@ are then compared with the remaining tiles, again a bounded number at a time.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays, blocking
 from ordermill.llm.corpus import KEY, keyed, whole_row, whole_text
-from ordermill.llm.count_tree import merge_similar
+from ordermill.llm.count_tree import SetJoin
 from ordermill.llm.shingles import SLICE_BYTES, ShingleSets, Similarity
 from ordermill.operators.components import connected_components
 from ordermill.operators.lookup import Lookup
@@ -31,6 +32,31 @@ TILE_SHINGLES = 500_000
 _LEAST_WEIGHT = 500
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a corpus. Documents with equal sets form a class, named by a hash, and links join classes.
+
+    Attributes:
+        members: ``(doc_id, class_id, n_links)`` per document; ``n_links`` counts the other documents that it is
+            linked with, its copies included. A text without words has no class.
+        pairs: ``(class_a, class_b, jaccard)`` for every two similar classes, the smaller id first.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity, tile_shingles: int = TILE_SHINGLES) -> SimilarPairs:
+    """The whole join. Unlike the groups, it grows with the square of a crowd of near copies."""
+    census, sets = _blocked_sets(docs, similarity, tile_shingles)
+    pairs = pin(_all_pairs(sets, similarity).distinct())
+    classes = pin(census.members.where("node IS NOT NULL").groupBy("node").count())
+    ends = pairs.selectExpr("stack(2, class_a, class_b, class_b, class_a) AS (own, node)")
+    linked = Lookup.stored(classes, ["node"]).join(ends).selectExpr("own AS node", "count")
+    links = linked.union(classes).groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
+    members = Lookup.computed(links, ["node"]).join(census.members)
+    return SimilarPairs(members.selectExpr("doc_id", "node AS class_id", "coalesce(n_links, 0) AS n_links"), pairs)
+
+
 def similarity_groups(docs: DataFrame, similarity: Similarity, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, component_size)`` per document.
 
@@ -62,9 +88,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity, tile_shingles:
 
 def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each document's key and size, and for groups of several rows their number and the key of the ``keeper``."""
-    census = blocking.take_census(docs, similarity)
-    seats = _seats(blocking.deal_into_blocks(docs, census, similarity), tile_shingles)
-    links = _links(_seated_sets(docs, census.members, seats, similarity), similarity, tile_shingles)
+    census, sets = _blocked_sets(docs, similarity, tile_shingles)
+    links = _links(sets, similarity, tile_shingles)
     members = Lookup.computed(connected_components(links), ["node"]).join(census.members)
     members = members.select(*KEY, "size", F.coalesce("component", "node", F.xxhash64(*KEY)).alias("group"))
     keeper = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), *KEY)).alias("keeper")
@@ -72,6 +97,12 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
     return Lookup.computed(groups, ["group"]).join(members)
 
 
+def _blocked_sets(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> tuple[blocking.Census, DataFrame]:
+    census = blocking.take_census(docs, similarity)
+    seats = _seats(blocking.deal_into_blocks(docs, census, similarity), tile_shingles)
+    return census, _seated_sets(docs, census.members, seats, similarity)
+
+
 def _tile_count(tile_shingles: int) -> Column:
     return F.least(F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / tile_shingles), F.count("*"))
 
@@ -110,6 +141,25 @@ def _seated_sets(docs: DataFrame, members: DataFrame, seats: DataFrame, similari
     return sets.select("node", "shingles", F.inline("seats"))
 
 
+def _all_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The similar pairs of each block, from one task for every two of its tiles."""
+
+    def join(members: pa.Table) -> pa.Table:
+        held, nodes = ShingleSets(*arrays.flattened(members["shingles"])), members["node"].to_numpy()
+        in_low, in_high = (members["tile"].to_numpy() == members[side].to_numpy() for side in ("low", "high"))
+        joined, found = SetJoin(held, similarity), [np.empty((4, 0), np.int64)]
+        for row in np.flatnonzero(in_low):
+            others, overlaps = joined.probe(row, in_high)
+            a, b = np.minimum(nodes[row], nodes[others]), np.maximum(nodes[row], nodes[others])
+            found.append(np.array([a, b, overlaps, held.sizes[row] + held.sizes[others] - overlaps]))
+        a, b, overlaps, unions = np.concatenate(found, axis=1)
+        return pa.table({"class_a": a, "class_b": b, "jaccard": overlaps / unions})
+
+    tiled = sets.withColumn("tile", _one_of("tiles")).withColumn("other", F.explode(_all_of("tiles")))
+    cells = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    return cells.groupBy("block", "low", "high").applyInArrow(join, "class_a bigint, class_b bigint, jaccard double")
+
+
 def _links(sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links ``(a, b)`` between nodes that connect exactly the sets that chains of similar pairs connect."""
     tiles = F.when(F.col("node") == F.col("hub"), _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
@@ -140,7 +190,7 @@ def _join_cells(sets: DataFrame, cell: list[str], similarity: Similarity) -> Dat
         is_hub = members["node"].to_numpy() == members["hub"].to_numpy()
         held, probes = ShingleSets(*arrays.flattened(members["shingles"])), np.flatnonzero(members["probes"])
         hub_first = probes[np.argsort(~is_hub[probes], kind="stable")]
-        labels = merge_similar(held, members["label"].to_numpy(), hub_first, similarity)
+        labels = SetJoin(held, similarity).merge(members["label"].to_numpy(), hub_first)
         is_stray = (members["tiles"].to_numpy() > 1) & ~np.isin(labels, labels[is_hub])
         found = {"label": labels, "size": held.sizes, "is_stray": is_stray}
         return pa.table({"block": members["block"], "node": members["node"], **found})

@@ -1,5 +1,6 @@
 import itertools
 import re
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from ordermill.llm import blocking
 from ordermill.llm.count_tree import CountTree
-from ordermill.llm.jaccard import TILE_SHINGLES, drop_near_duplicates, similarity_groups
+from ordermill.llm.jaccard import TILE_SHINGLES, drop_near_duplicates, similar_pairs, similarity_groups
 from ordermill.llm.shingles import Similarity
 from tests.helpers import AS_IF_HUGE, FEW_TASKS, assert_same_rows, configured
 from tests.llm.helpers import documents, frame, prose, words
@@ -61,6 +62,20 @@ def test_groups_equal_brute_force(spark, similarity, tile_shingles, options):
         assert_same_rows(found, brute_force(texts, similarity))
 
 
+def test_the_whole_join_has_every_pair_of_classes_and_counts_every_link(spark):
+    random = Random(9)
+    texts = [*family(random, 120, 80, drifts=False), *family(random, 30, 60, drifts=True), None, ""]
+    sets = [shingles_of(text, 3) for text in texts]
+    indexes = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in itertools.permutations(enumerate(sets), 2) if x}
+    links = {pair: index for pair, index in indexes.items() if index >= 0.8}
+
+    members, pairs = similar_pairs(documents(spark, texts), Similarity(3, 0.8), tile_shingles=10_000)
+    counts = Counter(a for a, _ in links)
+    assert_same_rows(members.drop("class_id"), [(number, counts[number]) for number in range(len(texts))])
+    classes = {row.doc_id: row.class_id for row in members.collect()}
+    assert_same_rows(pairs, {(classes[a], classes[b], links[a, b]) for a, b in links if classes[a] < classes[b]})
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     counted = [f"w{number}" for number in range(22)]
     long = words(Random(1), 150_000)
