@@ -30,7 +30,7 @@ HISTORY_FACTS = "fact_order_history"
 
 _VERSIONED = {"customer": CUSTOMER_ATTRIBUTES, "product": PRODUCT_ATTRIBUTES}
 _STATE, _HISTORY_STATE = "_state", "_history_state"
-_PUBLISHING, _COMPLETE = "publishing", "complete"
+_PUBLISHING, _EXTENDING, _COMPLETE = "publishing", "extending", "complete"
 _MEMBER_BYTES = 200
 
 TableWriter = Callable[[DataFrame, str], object]
@@ -136,18 +136,20 @@ def extend_dimensions(spark: SparkSession, orders: DataFrame, root: str) -> dict
     _refuse_half_published(spark, root)
     register = files.join(root, MEMBERS)
     known = read_or_empty(spark, register, star.member_types())
-    stored = {each.name: _read_table(spark, root, each.name) for each in star.DIMENSIONS}
-    registered, short = _reconcile(known, stored)
+    is_complete = files.read_marker(spark, files.join(root, _STATE)) == _COMPLETE
+    short = set() if is_complete or not files.exists(spark, register) else _short_tables(known, root)
+    files.write_marker(spark, files.join(root, _STATE), _EXTENDING)
 
-    unknown = _not_registered(star.find_members(orders), known, registered)
-    new, added = pin_measured(unknown, **{name: F.count_if(F.col("table_name") == name) for name in stored})
+    unknown = _not_registered(star.find_members(orders), known)
+    counts = {each.name: F.count_if(F.col("table_name") == each.name) for each in star.DIMENSIONS}
+    new, added = pin_measured(unknown, **counts)
     if any(added.values()):
         new.write.mode("append").parquet(register)
 
     def append(dimension: star.Dimension) -> None:
         rows = dimension.rows(new)
         if dimension.name in short:
-            rows = rows.unionByName(dimension.rows(known).exceptAll(stored[dimension.name]))
+            rows = rows.unionByName(dimension.rows(known).exceptAll(_read_table(spark, root, dimension.name)))
         rows.hint("rebalance").write.mode("append").parquet(files.join(root, dimension.name))
 
     side_by_side(spark, [partial(append, each) for each in star.DIMENSIONS if added[each.name] or each.name in short])
@@ -156,17 +158,18 @@ def extend_dimensions(spark: SparkSession, orders: DataFrame, root: str) -> dict
     return added
 
 
-def _reconcile(known: DataFrame, stored: dict[str, DataFrame]) -> tuple[int, set[str]]:
-    """The number of registered members, and the tables that have fewer rows than members."""
+def _short_tables(known: DataFrame, root: str) -> set[str]:
+    """The dimensions that have fewer rows than registered members."""
+    stored = {each.name: _read_table(known.sparkSession, root, each.name) for each in star.DIMENSIONS}
     present = [rows.selectExpr(f"'{name}' AS table_name", "1 AS row") for name, rows in stored.items()]
     entries = union_all([known.selectExpr("table_name", "1 AS member"), *present])
     counts = entries.groupBy("table_name").agg(F.count("member"), F.count("row")).collect()
-    return sum(members for _, members, _ in counts), {name for name, members, rows in counts if rows < members}
+    return {name for name, members, rows in counts if rows < members}
 
 
-def _not_registered(members: DataFrame, known: DataFrame, registered: int) -> DataFrame:
+def _not_registered(members: DataFrame, known: DataFrame) -> DataFrame:
     """A large register is first narrowed to the members of a small load, so that it is scanned but not shuffled."""
-    if registered * _MEMBER_BYTES > settings.BROADCAST_BYTES.of(known.sparkSession):
+    if known.count() * _MEMBER_BYTES > settings.BROADCAST_BYTES.of(known.sparkSession):
         candidates = Lookup.computed(members, known.columns, null_is_a_key=True)
         members = candidates.table
         known = candidates.join(known, "semi") if candidates.is_small else known

@@ -45,16 +45,15 @@ class OrderTable:
         changes: DataFrame,
         *,
         totals: Mapping[str, Column] | None = None,
-        keep: str = "true",
         load_id: str | None = None,
         **measures: Column,
     ) -> dict:
         """Merge changed orders into their buckets, whose rows are shuffled once and written once.
 
         Args:
+            changes: versions of orders. Those without an order id are measured, but not stored.
             totals: columns that are aggregated over an order's versions instead of being taken from the newest.
                 If a change would then count twice when it is given twice, pass a ``load_id``.
-            keep: the condition that an order's merged row must meet to stay in the table.
             measures: aggregates over the changed orders, returned beside the buckets ``touched``.
         """
         totals = totals or {}
@@ -69,7 +68,7 @@ class OrderTable:
             share = F.expr(f"pmod(order_id div {_IDS_PER_RUN}, {_MOST_FILES_PER_BUCKET})")
             clustered = versions.withColumn("_share", share).repartition("bucket", "_share")
             merged = greatest_per_key(clustered, ["bucket", "_share", "order_id"], UPDATE_VERSION, **totals)
-            return found["touched"], merged.where(keep)
+            return found["touched"], merged.where(F.isnotnull("order_id"))
 
         if found["touched"]:
             self._table.revise(merge, load_id, is_clustered=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.measures import SHIPPING_LIMIT_DAYS, amount, is_cancelled
 from ordermill.functions.times import day_of, hours_between, plus_days
 from ordermill.plans.silver.cleaning import has_valid_quantity
-from ordermill.plans.silver.updates import latest_per_order
 from ordermill.schema import VERSION_TYPES, order_types
+from ordermill.sources import files
 from ordermill.sources.order_table import OrderTable
 from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.tables import read_or_empty, replace_table
@@ -86,38 +86,31 @@ class DailyOrderValue(StreamJob):
 class OverdueShipments(StreamJob):
     """Keeps ``overdue``: the orders that are neither shipped nor cancelled a week after they were placed.
 
-    The clock is the latest arrival time seen, never the wall clock. Spark's state remembers every
-    order, so the stored table ``waiting`` need only hold the open ones. Every batch checks those
-    against the clock, which lists an order when it falls due even without news of it.
+    The clock is the latest arrival time seen, never the wall clock. ``deadlines`` has every order, with a due
+    time while it is open. Every batch checks those against the clock, which lists an order when it falls due
+    even without news of it; Parquet's statistics skip the stretches of orders that are all settled.
     """
 
-    output_mode = "update"
-
     _DETAILS = {**order_types("customer_id", "supplier"), "due_at": "timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._waiting = OrderTable(spark, root, "waiting", self._DETAILS)
+        self._deadlines = OrderTable(spark, root, "deadlines", {**self._DETAILS, "received_at": "timestamp_ntz"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_open = F.isnull("shipping_date") & ~is_cancelled()
-        # Every update also goes to the null order, whose latest arrival is therefore the clock.
-        changes = stream.select(
-            F.explode(F.array("order_id", F.lit(None))).alias("order_id"),
-            *VERSION_TYPES,
-            "customer_id",
-            "supplier",
-            F.when(is_open, plus_days(F.col("order_date"), SHIPPING_LIMIT_DAYS)).alias("due_at"),
-            "received_at",
-        )
-        return latest_per_order(changes, received_at=F.max("received_at"))
+        due_at = F.when(is_open, plus_days(F.col("order_date"), SHIPPING_LIMIT_DAYS)).alias("due_at")
+        return stream.select("order_id", *VERSION_TYPES, "customer_id", "supplier", due_at, "received_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        still_open = "order_id IS NOT NULL AND due_at IS NOT NULL"
-        found = self._waiting.upsert(batch, keep=still_open, clock=F.max("received_at").cast("string"))
-        clock, due_at = F.lit(found["clock"]).cast("timestamp_ntz"), F.col("due_at")
-        if found["clock"] is not None:
-            overdue = self._waiting.read().where(due_at < clock).select("order_id", *self._DETAILS)
+        arrival = F.max("received_at")
+        found = self._deadlines.upsert(batch, totals={"received_at": arrival}, clock=arrival.cast("string"))
+        # Batches take turns with two notes, so that a failure while writing one cannot lose the clock.
+        before, after = (self.location(f"_clock_{number % 2}") for number in (batch_id - 1, batch_id))
+        if latest := max(files.read_marker(self.spark, before), found["clock"] or ""):
+            files.write_marker(self.spark, after, latest)
+            clock, due_at = F.lit(latest).cast("timestamp_ntz"), F.col("due_at")
+            overdue = self._deadlines.read().where(due_at < clock).select("order_id", *self._DETAILS)
             replace_table(overdue.withColumn("overdue_hours", hours_between(due_at, clock)), self.location("overdue"))
 
     def result(self) -> DataFrame:
