@@ -19,7 +19,7 @@ NEAR_COPIES = Similarity(words=5, threshold=0.8)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or in which no learned language has a majority."""
+    """Drop the documents that have no letters, or in which no learned language stands out."""
     return language.keep_languages(docs, language.fit_languages(docs.where(~is_held_out())))
 
 

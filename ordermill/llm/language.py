@@ -64,11 +64,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Collection[str] | None = None
 ) -> DataFrame:
     """The documents that are in a ``wanted`` language, by default any learned one, with at least ``min_score``.
 
-    If nothing was learned and no language is named, only the texts without letters go.
+    The default lets a text stay that is half in one language and half in another. If nothing was learned
+    and no language is named, only the texts without letters go.
     """
     if model.network is None and wanted is None:
         return docs.where(_has_letter())

@@ -54,6 +54,11 @@ def test_filtering_keeps_the_wanted_languages(spark, model):
     assert set(by_id(keep_languages(docs, model, wanted=["bb"]))) == {1}
 
 
+def test_a_text_in_two_languages_stays_and_a_jumble_of_three_goes(spark, model):
+    parts = [prose(Random(5), 900, name)[:4000] for name in SYLLABLES]
+    assert set(by_id(keep_languages(documents(spark, [" ".join(parts[:2]), " ".join(parts)]), model))) == {0}
+
+
 def test_without_labels_nothing_is_named_and_only_letterless_texts_go(spark):
     docs = documents(spark, ["some words", "42"])
     nothing = fit_languages(docs)
