@@ -1,6 +1,7 @@
 """Silver queries over a folder of input tables."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +105,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed into the stored orders, batch by batch as it arrived, and return the table."""
     table = MergedOrders(spark, new_folder(spark, "silver"))
-    table.start_from(load_table(spark, data_dir, "silver_orders"))
-    feed = load_table(spark, data_dir, "order_updates")
-    for batch in split_by_arrival(feed, epoch_micros(F.col("received_at")), MERGE_BATCHES):
+    stored, feed = (load_table(spark, data_dir, name) for name in ("silver_orders", "order_updates"))
+    cut_feed = partial(split_by_arrival, feed, epoch_micros(F.col("received_at")), MERGE_BATCHES)
+    _, batches = side_by_side(spark, [partial(table.start_from, stored), cut_feed])
+    for batch in batches:
         table.merge_batch(batch)
     return table.read()
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill import settings
 from ordermill.operators.picking import greatest_per_key
 from ordermill.schema import UPDATE_VERSION, VERSION_TYPES
 from ordermill.sources import files
@@ -16,7 +17,7 @@ _LEAST_IDS_PER_RANGE = 2**16
 # A table that starts empty is laid out for so many loads like its first.
 _EXPECTED_LOADS = 256
 # Runs of neighbouring ids go to one task, and a bucket is shared by a bounded number of tasks and files.
-_IDS_PER_RUN, _MOST_FILES_PER_BUCKET = 2**14, 256
+_IDS_PER_RUN, _MOST_FILES_PER_BUCKET = 2**12, 256
 
 
 class OrderTable:
@@ -54,21 +55,20 @@ class OrderTable:
             changes: versions of orders. Those without an order id are measured, but not stored.
             totals: columns that are aggregated over an order's versions instead of being taken from the newest.
                 If a change would then count twice when it is given twice, pass a ``load_id``.
-            measures: aggregates over the changed orders, returned beside the buckets ``touched``.
+            measures: aggregates over the changes, returned beside the buckets ``touched``.
         """
         totals = totals or {}
         ids_per_range = int(files.read_marker(self._spark, self._range_note) or 0)
         bucket = _bucket(ids_per_range or self._lay_out(changes.count() * _EXPECTED_LOADS))
-        # Hot orders shrink to one row here, before they meet the shuffle that cannot pre-aggregate.
-        latest = greatest_per_key(changes, ["order_id"], UPDATE_VERSION, **totals).withColumn("bucket", bucket)
-        latest, found = pin_measured(latest, touched=F.collect_set("bucket"), **measures)
+        measures |= {"touched": F.collect_set("bucket"), "changes": F.count("*")}
+        changes, found = pin_measured(changes.withColumn("bucket", bucket), **measures)
+        changes = changes.where(F.isnotnull("order_id")).select(*self._table.types)
+        # The merge's shuffle cannot pre-aggregate, so a batch that could hold a hot order is reduced before it.
+        if found["changes"] > settings.HOT_KEY_ROWS.of(self._spark):
+            changes = greatest_per_key(changes, ["order_id"], UPDATE_VERSION, **totals)
 
         def merge() -> tuple[Sequence, DataFrame]:
-            versions = self.read(found["touched"]).unionByName(latest.select(*self._table.types))
-            share = F.expr(f"pmod(order_id div {_IDS_PER_RUN}, {_MOST_FILES_PER_BUCKET})")
-            clustered = versions.withColumn("_share", share).repartition("bucket", "_share")
-            merged = greatest_per_key(clustered, ["bucket", "_share", "order_id"], UPDATE_VERSION, **totals)
-            return found["touched"], merged.where(F.isnotnull("order_id"))
+            return found["touched"], _newest(self.read(found["touched"]).unionByName(changes), totals)
 
         if found["touched"]:
             self._table.revise(merge, load_id, is_clustered=True)
@@ -81,5 +81,14 @@ class OrderTable:
         return ids_per_range
 
 
+def _newest(versions: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """The newest of each order's few versions, from one shuffle that also clusters the rows for writing."""
+    share = F.expr(f"pmod(order_id div {_IDS_PER_RUN}, {_MOST_FILES_PER_BUCKET})")
+    newest_first = Window.partitionBy("bucket", "_share", "order_id").orderBy(*map(F.desc, UPDATE_VERSION))
+    whole_order = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = {"_age": F.row_number().over(newest_first)} | {name: totals[name].over(whole_order) for name in totals}
+    return versions.withColumn("_share", share).repartition("bucket", "_share").withColumns(ranked).where("_age = 1")
+
+
 def _bucket(ids_per_range: int) -> Column:
     return F.expr(f"CAST(pmod(order_id div {ids_per_range}, {_BUCKETS}) AS int)")

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ordermill import settings
 from ordermill.plans.bronze.assembly import assemble_orders
 from ordermill.plans.bronze.queries import ASSEMBLY_TABLES
 from ordermill.plans.gold import star
@@ -17,7 +18,7 @@ from ordermill.schema import TABLE_TYPES
 from ordermill.sources.order_files import write_orders
 from ordermill.sources.tables import load_table
 from ordermill.streaming.feed import FeedCleaner
-from tests.helpers import data_files, frame, order, plan_of, update
+from tests.helpers import configured, data_files, frame, order, plan_of, update
 
 
 @pytest.fixture
@@ -80,9 +81,12 @@ def test_a_merge_shuffles_and_writes_stored_orders_once(spark, table, tmp_path,
     merged.start_from(table("silver_orders"))
     written_plans.clear()
     merged.merge_batch(table("order_updates"))
-    of_the_batch, of_the_buckets = (plan for plan in written_plans if "FileScan" in plan)
-    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_max", of_the_batch)
-    assert re.findall(r"\bExchange \w+\(([a-z]+)", of_the_buckets) == ["bucket"]
+    with configured(spark, {settings.HOT_KEY_ROWS.key: "1"}):
+        merged.merge_batch(table("order_updates"))
+    small_batch, large_batch = (plan for plan in written_plans if "Union" in plan)
+    assert re.findall(r"\bExchange \w+\(([a-z_]+)", small_batch) == ["bucket"]
+    assert re.findall(r"\bExchange \w+\(([a-z_]+)", large_batch) == ["bucket", "order_id"]
+    assert re.search(r"(?s)FileScan.*Exchange hashpartitioning\(order_id.*partial_max", large_batch)
     assert not data_files(tmp_path / "orders" / "_loads")
 
 
