@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill import settings
 from ordermill.functions.columns import or_zero
+from ordermill.functions.sql import quoted
 from ordermill.operators.frames import join_null_safe
 from ordermill.operators.skew import hot_keys
 from ordermill.sources.scratch import pin_measured
@@ -15,7 +16,9 @@ from ordermill.sources.scratch import pin_measured
 _SALT = "_salt"
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
-_VARIABLE_WIDTH = ("string", "array", "map", "struct")
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+# Unlike sums of fractions and collected lists, values of these types come out the same when a task is repeated.
+_REPEATABLE = ("bigint", "int", "string", "date", "timestamp", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,8 @@ class Lookup:
         hot = hot_keys(rows, self.keys)
         if hot is None:
             return self._join(rows, self.table.hint("merge"), self.keys, how)
-        # The salt is the task that read the row: it survives a retry and separates even exact copies.
         salts = F.when(hot, settings.shuffle_width(rows.sparkSession)).otherwise(1)
-        salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+        salted = rows.withColumn(_SALT, F.when(hot, F.pmod(_salt(rows), salts)).otherwise(0))
         replicas = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return self._join(salted, replicas.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
@@ -63,11 +65,17 @@ class Lookup:
         return join_null_safe(rows, table, keys, how) if self.null_is_a_key else rows.join(table, list(keys), how)
 
 
+def _salt(rows: DataFrame) -> Column:
+    """A row's values split a key that one task holds, and the task that holds it separates exact copies."""
+    values = [quoted(name) for name, kind in rows.dtypes if kind in _REPEATABLE]
+    return F.hash(F.lit(0), *values).cast("bigint") + F.spark_partition_id()
+
+
 def size_in_memory(table: DataFrame) -> Column:
     """Aggregate: about the memory that the rows take in a hash table, long texts included."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     variable = [
-        or_zero(F.octet_length(F.col(name).cast("string")))
+        or_zero(F.octet_length(F.col(quoted(name)).cast("string")))
         for name, kind in table.dtypes
         if kind.startswith(_VARIABLE_WIDTH)
     ]

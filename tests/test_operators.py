@@ -69,6 +69,21 @@ def test_quantiles_are_exact(spark, either_strategy):
     assert_same_rows(found, expected)
 
 
+def test_a_lookup_splits_a_hot_key_that_an_earlier_shuffle_has_gathered(spark):
+    with configured(spark, AS_IF_HUGE):
+        rows = frame(spark, skewed_rows(), _TYPES).withColumn("notes", F.create_map("place", "value"))
+        names = Lookup.stored(frame(spark, [(1, "one")], {"key": "bigint", "name": "string"}), ["key"])
+        joined = names.join(rows.repartition("key"), "inner")
+        per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == sum(key == 1 for key, _, _ in skewed_rows())
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_binary_values_count_towards_the_size_of_a_lookup(spark):
+    table = spark.range(10).selectExpr("id", "CAST(repeat('x', 1000) AS binary) AS `raw.bytes`")
+    assert Lookup.stored(table, ["id"]).size_bytes > 10_000
+
+
 @pytest.mark.parametrize("null_is_a_key", [False, True])
 def test_a_lookup_joins_like_a_plain_join(spark, either_strategy, null_is_a_key):
     rows, names = skewed_rows(), {1: "one", 2: "two", None: "none", 99: "unused"}
