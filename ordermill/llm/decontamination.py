@@ -5,25 +5,32 @@ A Bloom filter of bounded size keeps the documents' other windows inside the tas
 Windows that match at one offset form an alignment, which counts if its slots are consistent: the
 item's names and units must map one to one to the document's. Numbers may change freely, since equal
 numbers in a question are often chance. A document's evidence is the item's tokens that alignments cover.
+
+Copies of an item are indexed once. All the matching windows of a text, with their distances, are its quotation,
+and texts with equal quotations are aligned once. An instruction that many items and many documents share thus
+costs the sum of their numbers, not the product.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import or_zero
 from ordermill.llm import arrays, templates
-from ordermill.llm.corpus import KEY, by_document, keyed, whole_row, whole_text
+from ordermill.llm.corpus import keyed, whole_row, whole_text
 from ordermill.operators.lookup import Lookup
+from ordermill.sources.scratch import pin
 
 # The filter has a 64-bit word per window of the benchmark, up to 32 MB, and a window sets three bits of one word.
 _MOST_FILTER_WORDS = 1 << 22
 _BIT_FIELDS = (40, 46, 52)
-_ITEM = ("item_id", "item_hash", "item_tokens")
+_ITEM = ("item_id", "item_hash", "item_copies", "item_tokens")
+_PLACED_WINDOW = ("is_template", "window", "position", "slots")
 
 
 @dataclass(frozen=True)
@@ -41,24 +48,43 @@ class Matching:
     shortest_item: int = 5
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
+class Leaks(NamedTuple):
+    """Which texts contain which items. A text contains all the items of its quotation.
 
-    Beside both keys, a row has ``item_tokens``, ``matched_tokens``, and ``is_reparameterised``, which says
-    that the literal view covers less of the item than the template view does.
+    Attributes:
+        texts: ``(text_hash, quotation)`` for each distinct text with a matching window, be it a leak or not.
+        items: a row for each ``quotation`` and distinct item text in it. ``item_id`` is the smallest of the
+            ``item_copies`` ids with that text, of whose ``item_tokens`` the ``matched_tokens`` are covered.
+            ``is_reparameterised`` says that the literal view covers less of it than the template view does.
     """
+
+    texts: DataFrame
+    items: DataFrame
+
+    def by_text(self, *summaries: Column) -> Lookup:
+        """Aggregates over the items of each text that contains any."""
+        summarised = Lookup.computed(self.items.groupBy("quotation").agg(*summaries), ["quotation"])
+        return Lookup.computed(summarised.join(self.texts, "inner").drop("quotation"), ["text_hash"])
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> Leaks:
+    """All the items of ``benchmark`` (``item_id``, ``text``) that each text contains."""
     canonicaliser = templates.Canonicaliser()
     index = Lookup.computed(_item_windows(benchmark, canonicaliser, matching), ["is_template", "window"])
     count, widths = index.table.agg(F.count("*"), F.collect_set(F.size("item_slots"))).first()
-    texts = keyed(docs, whole_text().alias("text"))
-    hits = index.join(_windows(texts, canonicaliser, widths, _window_filter(index.table, count)), "inner")
-    covered = _consistent_alignments(hits).select(*KEY, *_ITEM, "is_template", F.explode("covered").alias("token"))
-    evidence = covered.groupBy(*KEY, *_ITEM).agg(
+    texts = keyed(docs, whole_text().alias("text")).drop("doc_id")
+    likely = _windows(texts, canonicaliser, widths, _window_filter(index.table, count))
+    quoted = pin(_quotations(index.join(pin(likely.drop("tokens").distinct()), "semi")))
+
+    hits = index.join(quoted.drop("text_hash").distinct(), "inner")
+    covered = _consistent_alignments(hits).withColumn("token", F.explode("covered"))
+    evidence = covered.groupBy("quotation", *_ITEM).agg(
         F.size(F.collect_set("token")).alias("matched_tokens"),
         F.size(F.collect_set(F.when(~F.col("is_template"), F.col("token")))).alias("literal_tokens"),
     )
-    leaks = evidence.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
-    return leaks.selectExpr(*KEY, *_ITEM, "matched_tokens", "literal_tokens < matched_tokens AS is_reparameterised")
+    items = evidence.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+    items = items.withColumn("is_reparameterised", F.expr("literal_tokens < matched_tokens")).drop("literal_tokens")
+    return Leaks(quoted.select("text_hash", "quotation").distinct(), items)
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -69,9 +95,8 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     """
     shortfall = (1 - F.col("matched_tokens") / F.col("item_tokens")).alias("shortfall")
     best = F.min(F.struct(shortfall, "item_id", "is_reparameterised")).alias("best")
-    found = find_leaks(docs, benchmark, matching).groupBy(*KEY).agg(F.count("*").alias("n_items"), best)
-    reported = by_document(found).join(keyed(docs))
-    return reported.select(
+    found = find_leaks(docs, benchmark, matching).by_text(_item_count(), best)
+    return found.join(keyed(docs)).select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         or_zero("n_items").alias("n_items"),
@@ -83,36 +108,49 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that contain no item of the benchmark, unchanged."""
-    contaminated = by_document(find_leaks(docs, benchmark, matching).select(*KEY).distinct())
+    contaminated = find_leaks(docs, benchmark, matching).by_text(_item_count())
     return contaminated.join(keyed(docs, whole_row()), "anti").select("row.*")
 
 
+def _item_count() -> Column:
+    return F.sum("item_copies").alias("n_items")
+
+
+def _quotations(matches: DataFrame) -> DataFrame:
+    """Count each text's positions from its first matching window, and name all its windows by one hash."""
+    text = Window.partitionBy("text_hash")
+    placed = matches.withColumn("position", F.col("position") - F.min("position").over(text))
+    return placed.withColumn("quotation", F.bit_xor(F.xxhash64(*_PLACED_WINDOW)).over(text))
+
+
 def _windows(
     texts: DataFrame,
     canonicaliser: templates.Canonicaliser,
     widths: Sequence[int],
     wanted: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """The wanted windows of keyed texts, each with the key of its text."""
+    """The wanted windows of each ``text``, beside the other columns of its row."""
+    carried = texts.drop("text").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.text_slices(batch["text"], 1 << 19):
                 for columns in templates.windows(canonicaliser.tokens(batch["text"][rows]), widths, wanted):
                     owners = columns.pop("row") + rows.start
-                    yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
+                    yield pa.record_batch({name: batch[name].take(owners) for name in carried.names} | columns)
 
     described = "is_template boolean, window bigint, position bigint, tokens bigint, slots array<bigint>"
-    return texts.mapInArrow(cut, f"doc_id bigint, text_hash bigint, {described}")
+    return texts.mapInArrow(cut, f"{carried.toNullable().toDDL()}, {described}")
 
 
 def _item_windows(benchmark: DataFrame, canonicaliser: templates.Canonicaliser, matching: Matching) -> DataFrame:
     items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"), whole_text().alias("text")).distinct()
+    items = items.groupBy("text_hash", "text").agg(F.min("doc_id").alias("item_id"), F.count("*").alias("item_copies"))
     widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
     windows = _windows(items, canonicaliser, widths, lambda keys: np.arange(len(keys)))
     windows = windows.where(F.size("slots") == F.least("tokens", F.lit(matching.window)))
     own_names = {name: f"item_{name}" for name in ("position", "tokens", "slots")}
-    return windows.withColumnsRenamed({"doc_id": "item_id", "text_hash": "item_hash"} | own_names)
+    return windows.withColumnsRenamed({"text_hash": "item_hash"} | own_names)
 
 
 def _window_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -141,7 +179,7 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
 
     tokens = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    alignments = hits.distinct().groupBy(*KEY, *_ITEM, "is_template", offset)
+    alignments = hits.groupBy("quotation", *_ITEM, "is_template", offset)
     pairs = F.arrays_zip("item_slots", "slots")
     alignments = alignments.agg(united(tokens).alias("covered"), united(pairs).alias("pairs"))
     # A mapping is one to one if each side has as many distinct values as there are distinct pairs.

@@ -3,7 +3,7 @@
 from random import Random
 
 from ordermill.llm.corpus import load
-from ordermill.llm.decontamination import drop_leaks, leak_report
+from ordermill.llm.decontamination import drop_leaks, find_leaks, leak_report
 from ordermill.llm.queries import benchmark_leaks
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import by_id, documents, frame, prose, words
@@ -43,6 +43,20 @@ def test_parts_of_items_are_found_anywhere_from_ten_words_on(spark):
     assert set(by_id(kept)) == {*range(10), 14, 15}
 
 
+def test_a_passage_that_many_items_and_documents_share_is_aligned_once(spark, either_strategy):
+    random = Random(2)
+    instruction = prose(random, 12, "bb")
+    items = [(number, f"{instruction} {prose(random, 10 + number, 'bb')}") for number in range(30)]
+    items += [(100 + number, items[0][1]) for number in range(20)]
+    texts = [f"{prose(random, number)} {instruction} {prose(random, 20)}" for number in range(60)]
+    docs, benchmark = documents(spark, [*texts, items[7][1], prose(random, 30)]), frame(spark, "benchmark", items)
+
+    leaks = find_leaks(docs, benchmark)
+    assert (leaks.texts.count(), leaks.items.count()) == (61, 2 * 30)
+    expected = [(number, 50, 0, 12 / 22) for number in range(60)] + [(60, 50, 7, 1.0), (61, 0, None, 0.0)]
+    assert_same_rows(leak_report(docs, benchmark).select("doc_id", "n_items", "item_id", "coverage"), expected)
+
+
 def test_all_quoted_items_of_the_sample_are_found_and_little_else(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     items = [row.text for row in load(spark, data_dir, "benchmark").collect()]
