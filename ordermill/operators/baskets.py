@@ -11,18 +11,20 @@ from ordermill.operators.skew import hot_keys
 from ordermill.sources.scratch import pin
 
 ITEMS_PER_CHUNK = 128
+# At most so many baskets are set aside by id, however high the threshold; the tiles count all others.
+MOST_GIANTS = 16
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, items_per_chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
     """Each ``item_a < item_b`` in at least ``min_baskets`` baskets: ``both``, ``baskets_a``, ``baskets_b``.
 
     Three things keep large baskets in check without changing a count. Items that are too rare to
-    qualify are removed first. The ``min_baskets - 1`` largest baskets are never expanded: they
+    qualify are removed first. The few largest baskets, fewer than ``min_baskets``, are never expanded: they
     cannot make a pair qualify on their own, so they are only added to pairs found elsewhere. The
     other baskets are cut into tiles of bounded size, which any task can count.
     """
     sizes = contents.groupBy("basket").count()
-    giants = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min_baskets - 1)]
+    giants = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, MOST_GIANTS))]
     in_giant = F.col("basket").isin(giants)
     per_item = contents.groupBy("item").agg(
         F.count("*").alias("baskets"), F.collect_list(F.when(in_giant, F.col("basket"))).alias("giants")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill import settings
 from ordermill.operators import quantiles
-from ordermill.operators.baskets import frequent_pairs, frequent_sets
+from ordermill.operators.baskets import MOST_GIANTS, frequent_pairs, frequent_sets
 from ordermill.operators.batches import split_by_arrival
 from ordermill.operators.components import connected_components, link_through
 from ordermill.operators.lookup import Lookup
@@ -111,6 +111,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert rows_per_task.total() == 800 and max(rows_per_task.values()) <= 400
 
 
+def test_a_high_threshold_fetches_no_more_baskets_and_changes_no_count(spark, monkeypatch):
+    rows = [(basket, item) for basket in range(300) for item in (1, 2, 3) if basket % item == 0]
+    contents, fetched = frame(spark, rows, _BASKET_TYPES), []
+    take = type(contents).take
+    monkeypatch.setattr(type(contents), "take", lambda table, count: fetched.append(count) or take(table, count))
+    assert_same_rows(frequent_pairs(contents, 100), [(1, 2, 150, 300, 150), (1, 3, 100, 300, 100)])
+    assert max(fetched) <= max(MOST_GIANTS, 2 * settings.shuffle_width(spark) + 1)
+
+
 def test_picking_breaks_ties_by_the_other_columns(spark):
     table = frame(spark, [(1, 5, 9), (1, 5, 2), (1, 5, 2), (None, 2, 1), (None, None, 7)], _TYPES)
     assert_same_rows(least_per_key(table, ["key"], ["place"]), [(1, 5, 2), (None, None, 7)])
