@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.runner import job
 from ordermill.schema import TABLE_TYPES, ddl
-from ordermill.sources.deliveries import watch_files
+from ordermill.sources.deliveries import hidden_files, watch_files
 from ordermill.streaming.deliveries import DeliveryLoader
 from ordermill.streaming.feed import FeedCleaner, QualityMonitor
 from ordermill.streaming.orders import DailyOrderValue, LatestOrderState, OverdueShipments
@@ -23,6 +23,9 @@ STREAM_JOBS = {
     "sessions": (CustomerSessions, "source_orders"),
 }
 
+# A delivered file whose name hides it from Spark starts no batch, so the landing folder is searched this often.
+HIDDEN_FILE_SEARCH_SECONDS = 600
+
 
 @job
 def follow(
@@ -42,4 +45,7 @@ def follow(
         stream = watch_files(spark, landing)
     else:
         stream = spark.readStream.schema(ddl(TABLE_TYPES[table])).parquet(landing)
-    stream_job.start(stream, interval).awaitTermination()
+    running = stream_job.start(stream, interval)
+    while not running.awaitTermination(HIDDEN_FILE_SEARCH_SECONDS):
+        if table is None:
+            hidden_files(spark, landing)

@@ -1,6 +1,8 @@
 """Streaming jobs must come out right when a batch fails after it was stored, and is handed over again."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -50,6 +52,26 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch
     assert stored_batches == [0, 1, 1, 2]
 
 
+def test_a_hidden_file_that_lands_while_the_stream_runs_is_reported(spark, tmp_path, monkeypatch, caplog):
+    def wait_for(condition: Callable) -> None:
+        deadline = time.monotonic() + 60
+        while not condition() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    monkeypatch.setattr("ordermill.streaming.jobs.HIDDEN_FILE_SEARCH_SECONDS", 1)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(follow, spark, "deliveries", str(landing), str(tmp_path / "root"), "1 second")
+        wait_for(lambda: spark.streams.active or following.done())
+        (landing / "_late.csv").write_text("order_id\n1\n")
+        wait_for(lambda: "_late.csv" in caplog.text or following.done())
+        for running in spark.streams.active:
+            running.stop()
+        following.result()
+    assert "_late.csv" in caplog.text
+
+
 def test_an_order_falls_due_without_news_of_it_and_is_withdrawn_when_it_ships(spark, tmp_path):
     landing, root, placed = str(tmp_path / "landing"), str(tmp_path / "root"), datetime(2025, 3, 1, 10)
 
