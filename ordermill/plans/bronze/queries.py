@@ -7,7 +7,7 @@ from ordermill.plans.bronze import assembly, ingest, trials
 from ordermill.plans.bronze.jobs import control_totals, deliver_bronze, ingest_delivery, load_export
 from ordermill.sources.deliveries import unpack_lines
 from ordermill.sources.order_files import read_orders, write_orders
-from ordermill.sources.scratch import new_folder
+from ordermill.sources.scratch import new_folder, pin
 from ordermill.sources.tables import load_table, spread
 
 ASSEMBLY_TABLES = ("source_orders", "customer_accounts", "product_catalog")
@@ -28,7 +28,7 @@ def _assembly_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def bronze_assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join source orders to accounts and catalogue, and deliver the flat table as CSV."""
     source_orders, accounts, catalog = _assembly_inputs(spark, data_dir)
-    orders = assembly.assemble_orders(spread(source_orders), accounts, catalog)
+    orders = pin(assembly.assemble_orders(spread(source_orders), accounts, catalog))
     deliver_bronze(orders, new_folder(spark, "bronze"))
     return orders
 
