@@ -3,13 +3,16 @@ import re
 from collections import Counter
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from ordermill.llm import blocking
 from ordermill.llm.count_tree import CountTree
 from ordermill.llm.jaccard import TILE_SHINGLES, drop_near_duplicates, similar_pairs, similarity_groups
+from ordermill.llm.queries import near_duplicate_groups
 from ordermill.llm.shingles import Similarity
+from ordermill.statements import statement
 from tests.helpers import AS_IF_HUGE, FEW_TASKS, assert_same_rows, configured
 from tests.llm.helpers import documents, frame, prose, words
 
@@ -111,3 +114,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame(spark, "documents", rows), Similarity()).select("doc_id", "text", "lang")
     expected = [(3, f"{first} end", "a"), (3, second, None), (None, third, None), (8, None, None), (9, "", None)]
     assert_same_rows(kept, expected)
+
+
+def test_the_query_equals_its_sql(spark, data_root):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_root}/sf0.01/documents.parquet'")
+        expected = connection.execute(statement("groups_of_close_copies")).fetchall()
+    assert any(size > 1 for *_, size in expected)
+    assert_same_rows(near_duplicate_groups(spark, str(data_root / "sf0.01")), expected)
