@@ -81,6 +81,7 @@ def looks_random(span: str) -> bool:
 # Words that make any span near them less likely to be someone's data.
 DOUBTING_WORDS = frozenset("dummy isbn placeholder release sample serial sku test version".split())
 
+_CARD_WORDS = "amex card carte cartão credit debit kreditkarte mastercard tarjeta visa"
 _HOST_WORDS = "address client host ip server"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telefone telephone teléfono téléphone"
 _SECRET_WORDS = "access credentials key login passwd password secret token"
@@ -110,7 +111,7 @@ DETECTORS = (
         pattern=r"[0-9](?:[ -]?[0-9])++",
         confirms=is_card_number,
         score=0.7,
-        context="amex card carte cartão credit debit kreditkarte mastercard tarjeta visa",
+        context=_CARD_WORDS,
         is_base=True,
     ),
     Detector(
@@ -130,6 +131,27 @@ DETECTORS = (
         score=0.85,
         context="account bank compte conta cuenta iban konto",
     ),
+    # A number next to a card or phone number, such as an expiry date, lengthens the run of digits so that its test
+    # fails. The usual groupings tell where they end. A row of five or more four-digit numbers is taken for a table.
+    Detector(
+        kind="grouped_card",
+        hint=r"(?:[0-9][ -]?){15}",
+        pattern=(
+            r"(?<![\w.-])(?=[3-6])(?:[0-9]{15,16}|[0-9]{4}(?:-[0-9]{4}){3}"
+            r"|(?<![0-9]{4} )[0-9]{4}(?: [0-9]{4}){3}(?! [0-9]{4}\b))(?![\w-])"
+        ),
+        confirms=is_card_number,
+        score=0.6,
+        context=_CARD_WORDS,
+    ),
+    Detector(
+        kind="grouped_phone",
+        hint=r"\+[0-9]",
+        pattern=r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,5}[ .-]?[0-9]{4}(?![0-9])",
+        confirms=is_phone_number,
+        score=0.6,
+        context=_PHONE_WORDS,
+    ),
     Detector(
         kind="cpf",
         hint=r"[0-9]{3}-[0-9]{2}|[0-9]{11}",
