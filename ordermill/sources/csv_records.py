@@ -31,7 +31,7 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     states = _split_states(lines)
     # A split that was not counted would have no state, and its lines would be joined wrongly.
     inside = F.coalesce("starts_inside", F.raise_error("the files or their splits changed while they were read"))
-    lines = states.join(lines).select(*_SPLIT, inside.alias("starts_inside"), "ends_inside", "value")
+    lines = _with_states(lines, states).select(*_SPLIT, inside.alias("starts_inside"), "ends_inside", "value")
     records = _pieces(lines).where("begins AND ends").select("value")
     if not states.table.where("ends_inside").isEmpty():
         torn = _pieces(lines.where("starts_inside OR ends_inside")).where("NOT (begins AND ends)")
@@ -58,6 +58,14 @@ def _split_states(lines: DataFrame) -> Lookup:
     return Lookup(states.drop("stays_open"), _SPLIT, found["size"])
 
 
+def _with_states(lines: DataFrame, states: Lookup) -> DataFrame:
+    """Each split's lines together and in order. A broadcast leaves them so; after a shuffle they are put back."""
+    if states.is_small:
+        return states.join(lines)
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    return states.join(numbered).repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "position")
+
+
 def _pieces(lines: DataFrame) -> DataFrame:
     """The lines of each split joined up to every record's end, with whether a record ``begins`` and ``ends`` there."""
 

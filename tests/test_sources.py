@@ -141,3 +141,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(cluster)
+
+
+def test_lines_keep_their_order_when_the_splits_are_too_many_to_broadcast(spark, tmp_path, either_strategy):
+    orders = frame(spark, [order(number, review="\n".join(map(str, range(number % 40 + 1)))) for number in range(200)])
+    write_orders(orders, str(tmp_path), as_one_file=True)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        assert_same_rows(read_orders(spark, str(tmp_path), "csv-split"), orders)
