@@ -1,26 +1,41 @@
 """The records of CSV files whose values may span lines, read by many tasks per file.
 
-A line break ends a record exactly if the quotes before it in the file are even in number. A first pass
-counts the quotes of each split, which tells every task whether its split begins inside a value. Tasks
-then join their own lines into records. Only the pieces of records that cross a split are shuffled.
+A line break ends a record unless a quoted value is open there. A quote opens a value only at the start of
+a field; elsewhere, as in ``27" screen``, it is an ordinary character. A first pass follows each split from
+both states that it can begin in, and chaining those outcomes tells every task whether its split begins inside
+a value. Tasks then join their own lines into records. Only the pieces of records that cross a split are shuffled.
 """
 
 import itertools
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import or_zero
 from ordermill.operators.lookup import Lookup, size_in_memory
 from ordermill.sources.scratch import pin, pin_measured
 
+# Tasks receive this module's code with their work, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPLIT = ["file", "split"]
 
+# Doubled quotes change nothing. Without them, these are the lines that end inside a value: those that do so
+# when they begin outside one, and those that do so when they begin inside one.
+_FIELDS = '(?:(?:"[^"]*")?(?:[^",][^,]*)?,)*'
+_OPENS = f'^{_FIELDS}"[^"]*$'
+_STAYS = f'^(?:[^"]*"[^,]*,{_FIELDS}")?[^"]*$'
+
 
-def quotes_in(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that begins with this line goes on in the next one."""
+    return line.contains('"') & F.replace(line, F.lit('""')).rlike(_OPENS)
 
 
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -41,16 +56,49 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     return records.select(bare.alias("value"))
 
 
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Each split of a task, with the parts of batches that hold its lines."""
+
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.any([np.diff(batch[name].to_numpy()) != 0 for name in _SPLIT], axis=0)
+            for start, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                yield batch[start:end]
+
+    return itertools.groupby(stretches(), lambda part: [part[name][0].as_py() for name in _SPLIT])
+
+
+def _inside_after(lines: pa.Array) -> np.ndarray:
+    """Whether a value is open after each line: in row 0 if none is before the first line, in row 1 if one is."""
+    bare = pc.replace_substring(lines.cast(pa.large_binary()), '""', "")
+    opens, stays = (np.asarray(pc.match_substring_regex(bare, pattern)) for pattern in (_OPENS, _STAYS))
+    # A line that ends alike from both states settles the state. Any other one keeps it or flips it.
+    flips = np.cumsum(opens & ~stays)
+    settling = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+    return (np.where(settling < 0, [[0], [1]], opens[settling] + flips[settling]) + flips) % 2
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each split, whether it ends inside a value if it begins outside one, and if it begins inside one."""
+    for split, parts in _by_split(batches):
+        states = np.arange(2)
+        for part in parts:
+            states = _inside_after(part["value"])[states, -1]
+        yield pa.record_batch([[value] for value in (*split, *map(bool, states))], [*_SPLIT, "opens", "stays"])
+
+
 def _split_states(lines: DataFrame) -> Lookup:
-    """Whether each split starts and ends inside a quoted value."""
-    counted = lines.groupBy(*_SPLIT).agg(F.sum(quotes_in(F.col("value"))).alias("quotes"))
-    in_file = Window.partitionBy("file")
-    through = F.sum("quotes").over(in_file.orderBy("split"))
-    states = counted.select(
+    """Whether each split starts and ends inside a quoted value. Splits chain as the lines within one do."""
+    quoting = lines.withColumn("value", F.when(F.col("value").contains('"'), F.col("value")).otherwise(""))
+    outcomes = quoting.mapInArrow(_outcomes, "file bigint, split bigint, opens boolean, stays boolean")
+    in_turn = Window.partitionBy("file").orderBy("split")
+    outcomes = outcomes.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(in_turn))
+    settled = F.last(F.expr("IF(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(in_turn)
+    states = outcomes.withColumn("ends_inside", (or_zero(settled) + F.col("flips")) % 2 == 1).select(
         *_SPLIT,
-        ((through - F.col("quotes")) % 2 == 1).alias("starts_inside"),
-        (through % 2 == 1).alias("ends_inside"),
-        (F.sum("quotes").over(in_file) % 2 == 1).alias("stays_open"),
+        F.lag("ends_inside", default=False).over(in_turn).alias("starts_inside"),
+        "ends_inside",
+        (F.col("ends_inside") & F.lead("split").over(in_turn).isNull()).alias("stays_open"),
     )
     states, found = pin_measured(states, size=size_in_memory(states), open=F.count_if("stays_open"))
     if found["open"]:
@@ -69,26 +117,19 @@ def _with_states(lines: DataFrame, states: Lookup) -> DataFrame:
 def _pieces(lines: DataFrame) -> DataFrame:
     """The lines of each split joined up to every record's end, with whether a record ``begins`` and ``ends`` there."""
 
-    def stretches(batches):
-        """Each batch cut where a new split starts."""
-        for batch in batches:
-            changes = np.any([np.diff(batch[name].to_numpy()) != 0 for name in _SPLIT], axis=0)
-            for start, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-                yield batch[start:end]
-
     def described(split, texts, begins: bool, ends: bool) -> pa.RecordBatch:
         first_is_torn = (np.arange(len(texts)) == 0) & (not begins)
         constant = [np.full(len(texts), value) for value in (*split, ends)]
         return pa.record_batch([*constant, ~first_is_torn, texts], [*_SPLIT, "ends", "begins", "value"])
 
     def join(batches):
-        for split, parts in itertools.groupby(stretches(batches), lambda part: [part[n][0].as_py() for n in _SPLIT]):
+        for split, parts in _by_split(batches):
             waiting, begins, is_inside = [], None, None
             for part in parts:
                 if is_inside is None:
                     is_inside = part["starts_inside"][0].as_py()
                     begins = not is_inside
-                inside_after = (is_inside + np.cumsum(pc.count_substring(part["value"], '"').to_numpy())) % 2
+                inside_after = _inside_after(part["value"])[int(is_inside)]
                 texts = pa.concat_arrays([*waiting, part["value"]])
                 bounds = np.append(0, np.flatnonzero(inside_after == 0) + 1 + len(texts) - len(part))
                 if len(bounds) > 1:

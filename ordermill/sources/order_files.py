@@ -15,7 +15,7 @@ from ordermill.functions.columns import computed_once
 from ordermill.runner import log
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
 from ordermill.sources import files
-from ordermill.sources.csv_records import quotes_in, read_records
+from ordermill.sources.csv_records import leaves_quote_open, read_records
 from ordermill.sources.scratch import pin
 
 FORMATS = ("csv", "parquet")
@@ -127,7 +127,7 @@ def _read_csv(spark: SparkSession, paths: list[str], header: str, file_format: s
 def _whole_lines(lines: DataFrame) -> DataFrame:
     line = F.col("value")
     complaint = F.concat(F.lit("a quote is left open; read values that span lines as csv: "), F.left(line, F.lit(200)))
-    whole = F.when(quotes_in(line) % 2 == 0, line).otherwise(F.raise_error(complaint))
+    whole = F.when(leaves_quote_open(line), F.raise_error(complaint)).otherwise(line)
     return lines.select(computed_once(whole).alias("value"))
 
 

@@ -3,6 +3,7 @@
 import gzip
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -53,6 +54,29 @@ def test_many_tasks_share_a_file_of_one_line_records(spark, tmp_path):
         assert_same_rows(read, orders)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "csv-split", "csv-lines"])
+def test_a_quote_within_an_unquoted_value_is_an_ordinary_character(spark, tmp_path, file_format):
+    rows = [(1, '27" screen'), (2, "mouse"), (3, '32" screen'), (4, "pad"), (5, 'disk 3.5"')]
+    (tmp_path / "a.csv").write_text("order_id,product_name\n" + "".join(f"{key},{name}\n" for key, name in rows))
+    assert_same_rows(read_orders(spark, str(tmp_path), file_format).select("order_id", "product_name"), rows)
+
+
+@pytest.mark.parametrize("split_bytes", [61, 900])
+def test_stray_quotes_among_values_that_span_lines_read_alike_wherever_the_file_is_divided(
+    spark, tmp_path, split_bytes
+):
+    # Made-up fields as a careless exporter writes them, and the values that they stand for.
+    fields = {'27"': '27"', 'a""b"': 'a""b"', ' "x': ' "x', "plain": "plain", '"a,""b"",c"': 'a,"b",c'}
+    fields |= {'"\n"': "\n", '"a\n\n,""b\n"""': 'a\n\n,"b\n"', '",\n1,"': ",\n1,", '"""\n""\n"': '"\n"\n'}
+    random = Random(split_bytes)
+    rows = [(number, *random.choices(list(fields), k=2)) for number in range(150)]
+    (tmp_path / "a.csv").write_text("review,order_id,status\n" + "".join(f"{a},{key},{b}\n" for key, a, b in rows))
+    divided = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with configured(spark, {name: str(value) for name, value in divided.items()}):
+        read = read_orders(spark, str(tmp_path), "csv-split").select("order_id", "review", "status")
+        assert_same_rows(read, [(key, fields[a], fields[b]) for key, a, b in rows])
+
+
 def test_a_value_that_spans_lines_fails_the_read_of_one_line_records(spark, tmp_path):
     write_orders(frame(spark, [order(1, review="two\nlines")]), str(tmp_path))
     with pytest.raises(Exception, match="a quote is left open"):
