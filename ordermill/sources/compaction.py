@@ -32,26 +32,27 @@ def compact(table: PartitionedTable, key: str, target_bytes: int = TARGET_BYTES)
     table.finish_load()
     column = table.partition_column
     needs = file_sizes(table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
-    wanted = dict(sorted(needs.select(column, "wanted").collect()))
-    if not wanted:
+    due = sorted(needs.select(table.partition_name, column, "wanted").collect())
+    if not due:
         return []
-    old = table.read(list(wanted))
+    names, partitions, wanted = map(list, zip(*due))
+    old = table.read(partitions)
 
     def revision() -> tuple[Sequence, DataFrame]:
         count, first = (
-            F.map_from_arrays(F.lit(list(wanted)), F.lit(list(values)[: len(wanted)]))[F.col(column)]
-            for values in (wanted.values(), itertools.accumulate(wanted.values(), initial=0))
+            F.map_from_arrays(F.lit(names), F.lit(list(values)))[table.partition_name]
+            for values in (wanted, itertools.accumulate(wanted[:-1], initial=0))
         )
-        dealt = old.repartitionById(sum(wanted.values()), first + F.pmod(F.hash(key), count))
-        return list(wanted), dealt.sortWithinPartitions(column, key)
+        dealt = old.repartitionById(sum(wanted), first + F.pmod(F.hash(key), count))
+        return partitions, dealt.sortWithinPartitions(column, key)
 
     def verify(new: DataFrame) -> None:
         if _checksums(new, column) != _checksums(old, column):
             raise RuntimeError(f"the compacted files of {table.location} do not hold its rows; the old ones stay")
 
     table.revise(revision, is_clustered=True, verify=verify)
-    log.info("%d partitions of %s compacted to %d files", len(wanted), table.location, sum(wanted.values()))
-    return list(wanted)
+    log.info("%d partitions of %s compacted to %d files", len(partitions), table.location, sum(wanted))
+    return partitions
 
 
 def _checksums(rows: DataFrame, column: str) -> set[tuple]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.sql import literal, quoted
@@ -18,11 +18,13 @@ from ordermill.sources.tables import empty_table, read_or_empty
 _STAGED_ROWS = "_loads/staged_rows"
 _STAGED_NOTE = "_loads/staged.json"
 _FINISHED_NOTE = "_loads/finished.json"
+# What Spark calls the folder of the rows without a partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table with one folder per value of a never-null date or integer column.
+    """A plain Parquet table with one folder per value of a date or integer column, null included.
 
     Overwriting partitions is not atomic, so their new files are written to ``_loads``, noted in a
     marker file and only then moved into place. A load that stopped half way is finished from there before
@@ -34,6 +36,11 @@ class PartitionedTable:
     types: dict[str, str]
     partition_column: str
 
+    @property
+    def partition_name(self) -> Column:
+        """A row's partition as its folder spells it, which is never null."""
+        return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
+
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._overwrite(self._clustered(rows), self.location, "static")
@@ -57,8 +64,9 @@ class PartitionedTable:
         if stored := self._stored(partitions):
             table = self.spark.read.schema(ddl(self.types)).parquet(self.location)
             nothing = empty_table(self.spark, self.types).drop(self.partition_column)
-            for value in stored:
-                partition = f"PARTITION ({quoted(self.partition_column)} = {literal(str(value))})"
+            for name in map(_name_of, stored):
+                value = "NULL" if name == _NULL_PARTITION else literal(name)
+                partition = f"PARTITION ({quoted(self.partition_column)} = {value})"
                 self.spark.sql(f"INSERT OVERWRITE {{table}} {partition} TABLE {{rows}}", table=table, rows=nothing)
 
     def revise(
@@ -81,7 +89,7 @@ class PartitionedTable:
         filled = self._stage(rows.select(*self.types) if is_clustered else self._clustered(rows))
         if verify:
             verify(read_or_empty(self.spark, self._own(_STAGED_ROWS), self.types))
-        emptied = sorted(set(map(str, replaced)) - set(filled))
+        emptied = sorted(set(map(_name_of, replaced)) - set(filled))
         note = {"load_id": load_id, "mark": uuid.uuid4().hex[:12], "filled": filled, "emptied": emptied}
         files.write_marker(self.spark, self._own(_STAGED_NOTE), json.dumps(note))
         self.finish_load()
@@ -101,9 +109,9 @@ class PartitionedTable:
     def _stage(self, rows: DataFrame) -> list[str]:
         """Write the new files beside the table, and return their partitions."""
         written = Observation()
-        observed = rows.observe(written, F.collect_set(self.partition_column).alias("filled"))
+        observed = rows.observe(written, F.collect_set(self.partition_name).alias("filled"))
         self._overwrite(observed, self._own(_STAGED_ROWS), "static")
-        return sorted(map(str, written.get["filled"]))
+        return sorted(written.get["filled"])
 
     def _install(self, value: str, mark: str) -> None:
         """Replace a partition's rows by the staged files. These get the load's mark, by which a repeat knows them."""
@@ -125,12 +133,16 @@ class PartitionedTable:
         return [value for value in partitions if files.exists(self.spark, self._folder(value))]
 
     def _folder(self, value: object) -> str:
-        return self._own(f"{self.partition_column}={value}")
+        return self._own(f"{self.partition_column}={_name_of(value)}")
 
     def _own(self, *names: str) -> str:
         return files.join(self.location, *names)
 
 
+def _name_of(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def monthly_orders(spark: SparkSession, location: str) -> PartitionedTable:
     """The flat order table, stored with one folder per ``order_month``."""
     return PartitionedTable(spark, location, {**ORDER_TYPES, "order_month": "date"}, "order_month")
