@@ -27,6 +27,7 @@ from ordermill.sources.tables import empty_table, read_or_empty, replace_table
 
 MEMBERS = "_members/register"
 HISTORY_FACTS = "fact_order_history"
+HISTORY_DIMENSIONS = {"customer": "dim_customer_history", "product": "dim_product_history"}
 
 _VERSIONED = {"customer": CUSTOMER_ATTRIBUTES, "product": PRODUCT_ATTRIBUTES}
 _STATE, _HISTORY_STATE = "_state", "_history_state"
@@ -72,7 +73,7 @@ def publish_history_star(orders: DataFrame, root: str) -> None:
     def write_versions(subject: str) -> None:
         versions = history.attribute_versions(orders, f"{subject}_id", _VERSIONED[subject])
         keyed = versions.withColumn(f"{subject}_version_sk", history.version_key(f"{subject}_id"))
-        replace_table(keyed, files.join(root, f"dim_{subject}_history"))
+        replace_table(keyed, files.join(root, HISTORY_DIMENSIONS[subject]))
 
     def write_facts() -> None:
         # Numbers are joined and keys are hashed afterwards, which keeps the shuffled rows narrow.
@@ -91,7 +92,7 @@ def publish_history_star(orders: DataFrame, root: str) -> None:
 def read_history_star(spark: SparkSession, root: str) -> list[DataFrame]:
     """The stored facts, customer versions and product versions. A half-published set is refused."""
     _refuse_half_published(spark, root, _HISTORY_STATE)
-    names = [HISTORY_FACTS, *[f"dim_{subject}_history" for subject in _VERSIONED]]
+    names = [HISTORY_FACTS, *HISTORY_DIMENSIONS.values()]
     return [spark.read.parquet(files.join(root, name)) for name in names]
 
 

@@ -12,7 +12,7 @@ from ordermill.functions.times import day_of
 from ordermill.operators.frames import union_all
 from ordermill.operators.lookup import Lookup
 from ordermill.plans.gold import star
-from ordermill.plans.gold.jobs import MEMBERS
+from ordermill.plans.gold.jobs import HISTORY_DIMENSIONS, MEMBERS
 from ordermill.plans.medallion.jobs import Layout
 from ordermill.runner import job, log, side_by_side
 from ordermill.sources import files
@@ -67,18 +67,19 @@ class _Table:
 def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, silver_format: str = "parquet") -> None:
     """Erase the expired customers from the bronze, silver and gold tables under ``root``. No order is lost.
 
-    Tables with nothing to erase are left as they are, and so are the facts. After a failure, run it again.
+    Tables with nothing to erase are left as they are, and so are the facts. If gold has a customer history, its
+    versions are erased too but all stay, since facts point at them. After a failure, run it again.
     """
     layout = Layout(root)
     bronze, silver = (
         _Table(spark, location, partial(read_orders, spark, file_format=kind), partial(write_orders, file_format=kind))
         for location, kind in ((layout.bronze, "csv"), (layout.silver, silver_format))
     )
-    register, customers = (
+    register, customers, versions = (
         _Table(spark, files.join(layout.gold, name), lambda location: spark.read.parquet(location), replace_table)
-        for name in (MEMBERS, star.DIM_CUSTOMER.name)
+        for name in (MEMBERS, star.DIM_CUSTOMER.name, HISTORY_DIMENSIONS["customer"])
     )
-    side_by_side(spark, [table.finish for table in (bronze, silver, register, customers)])
+    side_by_side(spark, [table.finish for table in (bronze, silver, register, customers, versions)])
     expired = expired_customers(union_all([bronze.rows(), silver.rows()]), days)
 
     def erase(table: _Table, replacement: Callable[[DataFrame], DataFrame]) -> None:
@@ -91,6 +92,8 @@ def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, si
     def erase_gold() -> None:
         erase(register, lambda members: _erased(members, expired).distinct())
         erase(customers, lambda _: star.DIM_CUSTOMER.rows(register.rows()))
+        if files.exists(spark, versions.location):
+            erase(versions, partial(_erased, expired=expired))
 
     in_orders = partial(_erased, expired=expired)
     side_by_side(spark, [partial(erase, bronze, in_orders), partial(erase, silver, in_orders), erase_gold])

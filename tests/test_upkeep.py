@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from ordermill.plans.bronze.jobs import load_export
-from ordermill.plans.gold.jobs import read_star
+from ordermill.plans.gold.jobs import publish_history_star, read_history_star, read_star
 from ordermill.plans.medallion import retention
 from ordermill.plans.medallion.jobs import DrillOutage, Layout, run_all_layers
 from ordermill.plans.silver.jobs import clean_delivery
@@ -91,6 +91,18 @@ def test_new_files_that_lack_a_row_never_replace_the_old_ones(daily_files, tmp_p
     assert before <= data_files(tmp_path) and daily_files.read().count() == 160
 
 
+def test_the_orders_without_a_month_are_compacted_and_dropped_like_any_month(daily_files, spark, tmp_path):
+    undated = tmp_path / "order_month=__HIVE_DEFAULT_PARTITION__"
+    frame(spark, [order(n, order_date=None) for n in range(30)]).repartition(3).write.parquet(str(undated))
+    rows = daily_files.read().collect()
+    assert compaction.compact(daily_files, "order_id") == [date(2025, 1, 1), None]
+    assert_same_rows(daily_files.read(), rows)
+    assert len(data_files(undated)) == 1
+
+    daily_files.revise(lambda: ([None], daily_files.read([])))
+    assert not undated.exists() and daily_files.read().count() == 160
+
+
 def test_daily_files_become_one_per_month(spark, tmp_path):
     orders = [order(n, order_date=datetime(2025, 1, 1) + timedelta(hours=12 * n), quantity=2) for n in range(66)]
     report = silver_compact_files(spark, write_tables(tmp_path, silver_orders=orders))
@@ -105,6 +117,7 @@ def test_erasure_survives_a_stop_leaves_no_copy_and_is_not_repeated(spark, tmp_p
     orders += [order(3, customer_id=2, order_date=last_day - timedelta(days=179)), order(4, customer_id=None)]
     run_all_layers(frame(spark, orders), root)
     layout, facts = Layout(root), data_files(tmp_path / "gold" / "fact_order")
+    publish_history_star(read_orders(spark, layout.silver, "parquet"), layout.gold)
 
     def lose_silver(rows, location, file_format) -> None:
         write_orders(rows.limit(0) if location == layout.silver else rows, location, file_format)
@@ -121,6 +134,10 @@ def test_erasure_survives_a_stop_leaves_no_copy_and_is_not_repeated(spark, tmp_p
         assert_same_rows(stored.select(*retention.ERASED_VALUES), [(*erased, None), (*kept, "Bom")] * 2)
     customers = read_star(spark, layout.gold)["dim_customer"]
     assert_same_rows(customers.select("customer_name", "customer_email"), [erased, kept])
+    versioned_facts, versions, _ = read_history_star(spark, layout.gold)
+    described = versioned_facts.join(versions, "customer_version_sk")
+    expected = [(1, *erased), (2, *erased), (3, *kept)]
+    assert_same_rows(described.select("order_id", "customer_name", "customer_email"), expected)
     everything = [spark.read.parquet(str(path)).collect() for path in data_files(tmp_path)]
     assert "Segredo" not in repr([everything, [path.read_text() for path in tmp_path.rglob("*.csv")]])
 
