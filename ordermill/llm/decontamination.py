@@ -39,7 +39,8 @@ class Matching:
 
     Attributes:
         window: the tokens in a window. A shorter item is one window.
-        min_tokens: so many tokens of one item must be covered, or all of a shorter one.
+        min_tokens: so many tokens of one item must be covered, or all of a shorter one. Here and in a window, a
+            placeholder counts as one, however many words fill it.
         shortest_item: items with fewer tokens, null ones included, cannot be told from chance and match nothing.
     """
 
@@ -74,15 +75,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     count, widths = index.table.agg(F.count("*"), F.collect_set(F.size("item_slots"))).first()
     texts = keyed(docs, whole_text().alias("text")).drop("doc_id")
     likely = _windows(texts, canonicaliser, widths, _window_filter(index.table, count))
-    quoted = pin(_quotations(index.join(pin(likely.drop("tokens").distinct()), "semi")))
+    quoted = pin(_quotations(index.join(pin(likely.select("text_hash", *_PLACED_WINDOW).distinct()), "semi")))
 
     hits = index.join(quoted.drop("text_hash").distinct(), "inner")
-    covered = _consistent_alignments(hits).withColumn("token", F.explode("covered"))
+    covered = _consistent_alignments(hits).select("*", F.inline("covered"))
     evidence = covered.groupBy("quotation", *_ITEM).agg(
         F.size(F.collect_set("token")).alias("matched_tokens"),
         F.size(F.collect_set(F.when(~F.col("is_template"), F.col("token")))).alias("literal_tokens"),
+        F.size(F.collect_set(F.when(F.col("starts_term"), F.col("token")))).alias("terms"),
     )
-    items = evidence.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+    items = evidence.where(f"terms >= {matching.min_tokens} OR matched_tokens = item_tokens").drop("terms")
     items = items.withColumn("is_reparameterised", F.expr("literal_tokens < matched_tokens")).drop("literal_tokens")
     return Leaks(quoted.select("text_hash", "quotation").distinct(), items)
 
@@ -117,9 +119,9 @@ def _item_count() -> Column:
 
 
 def _quotations(matches: DataFrame) -> DataFrame:
-    """Count each text's positions from its first matching window, and name all its windows by one hash."""
-    text = Window.partitionBy("text_hash")
-    placed = matches.withColumn("position", F.col("position") - F.min("position").over(text))
+    """Count a text's positions from the first matching window of each view, and name all its windows by one hash."""
+    text, view = Window.partitionBy("text_hash"), Window.partitionBy("text_hash", "is_template")
+    placed = matches.repartition("text_hash").withColumn("position", F.col("position") - F.min("position").over(view))
     return placed.withColumn("quotation", F.bit_xor(F.xxhash64(*_PLACED_WINDOW)).over(text))
 
 
@@ -139,8 +141,9 @@ def _windows(
                     owners = columns.pop("row") + rows.start
                     yield pa.record_batch({name: batch[name].take(owners) for name in carried.names} | columns)
 
-    described = "is_template boolean, window bigint, position bigint, tokens bigint, slots array<bigint>"
-    return texts.mapInArrow(cut, f"{carried.toNullable().toDDL()}, {described}")
+    placed = "is_template boolean, window bigint, position bigint, slots array<bigint>"
+    measured = "terms bigint, tokens bigint, edges array<bigint>"
+    return texts.mapInArrow(cut, f"{carried.toNullable().toDDL()}, {placed}, {measured}")
 
 
 def _item_windows(benchmark: DataFrame, canonicaliser: templates.Canonicaliser, matching: Matching) -> DataFrame:
@@ -148,9 +151,9 @@ def _item_windows(benchmark: DataFrame, canonicaliser: templates.Canonicaliser,
     items = items.groupBy("text_hash", "text").agg(F.min("doc_id").alias("item_id"), F.count("*").alias("item_copies"))
     widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
     windows = _windows(items, canonicaliser, widths, lambda keys: np.arange(len(keys)))
-    windows = windows.where(F.size("slots") == F.least("tokens", F.lit(matching.window)))
-    own_names = {name: f"item_{name}" for name in ("position", "tokens", "slots")}
-    return windows.withColumnsRenamed({"text_hash": "item_hash"} | own_names)
+    windows = windows.where(F.size("slots") == F.least("terms", F.lit(matching.window)))
+    own_names = {name: f"item_{name}" for name in ("position", "slots", "tokens", "edges")}
+    return windows.drop("terms").withColumnsRenamed({"text_hash": "item_hash"} | own_names)
 
 
 def _window_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -177,7 +180,10 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
     def united(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
 
-    tokens = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
+    def described(token: Column) -> Column:
+        return F.struct(token.alias("token"), F.array_contains("item_edges", token).alias("starts_term"))
+
+    tokens = F.transform(F.sequence(F.array_min("item_edges"), F.array_max("item_edges") - 1), described)
     offset = (F.col("position") - F.col("item_position")).alias("offset")
     alignments = hits.groupBy("quotation", *_ITEM, "is_template", offset)
     pairs = F.arrays_zip("item_slots", "slots")

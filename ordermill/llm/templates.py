@@ -2,7 +2,8 @@
 
 A token is a run of letters, a number with its decimal marks, or one ideograph; case, punctuation and
 spacing are ignored. In the template view, numbers and number words, units, and capitalised words,
-which may be names, each become the placeholder of their type.
+which may be names, become the placeholder of their type. Words of one type that stand together, such as
+"Mary Jane" or "twenty-five", fill one placeholder, and all spellings of a unit are one value.
 """
 
 import unicodedata
@@ -19,25 +20,37 @@ NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
+# Commas separate the units, and blanks the spellings of one.
 UNITS = """
-    mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters
-    inch inches foot feet ft yard yards mile miles acre acres hectare hectares
-    ml liter liters litre litres gallon gallons cup cups pint pints
-    mg g kg gram grams kilogram kilograms ton tons ounce ounces oz pound pounds lb lbs
-    second seconds minute minutes hour hours day days week weeks month months year years
-    mph kph degree degrees celsius fahrenheit percent
-    cent cents dollar dollars euro euros yen rupee rupees peso pesos
-""".split()
+    mm millimeter millimeters millimetre millimetres, cm centimeter centimeters centimetre centimetres,
+    m meter meters metre metres, km kilometer kilometers kilometre kilometres,
+    inch inches, ft foot feet, yard yards, mile miles, acre acres, hectare hectares,
+    ml milliliter milliliters millilitre millilitres, liter liters litre litres, gallon gallons, cup cups, pint pints,
+    mg milligram milligrams, g gram grams, kg kilogram kilograms, ton tons, oz ounce ounces, lb lbs pound pounds,
+    second seconds, minute minutes, hour hours, day days, week weeks, month months, year years,
+    mph, kph, degree degrees, celsius, fahrenheit, percent,
+    cent cents, dollar dollars, euro euros, yen, rupee rupees, peso pesos
+""".split(",")
 
 _SEPARATOR, _LETTER, _DIGIT, _IDEOGRAPH = range(4)
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
+# One of these between two words lets them fill the same placeholder.
+_JOINERS = list(map(ord, " -'’"))
 
 
 class Tokens(NamedTuple):
-    """The hash of each lower-cased token and its type."""
+    """The tokens of a batch of texts.
+
+    Attributes:
+        hashes: the hash of each lower-cased token.
+        values: what it stands for: its hash, or that of a unit's first spelling.
+        is_joined: whether it is made of letters and only a joiner lies between it and the token before.
+    """
 
     hashes: np.ndarray
+    values: np.ndarray
     types: np.ndarray
+    is_joined: np.ndarray
     bounds: np.ndarray
 
 
@@ -48,15 +61,17 @@ class Canonicaliser:
         characters = list(map(chr, range(1 << 16)))
         self._kinds = np.array(list(map(_kind, characters)), np.uint8)
         self._lower = np.array([ord(character.lower()[0]) for character in characters], "<u2")
-        self._word_types = {
-            kind: np.sort(self._untyped(pa.array(words)).hashes)
-            for kind, words in ((_NUMBER, NUMBER_WORDS), (_UNIT, UNITS))
-        }
+        typed = [(word, word, _NUMBER) for word in NUMBER_WORDS]
+        typed += [(word, spellings[0], _UNIT) for spellings in map(str.split, UNITS) for word in spellings]
+        words, values, types = zip(*typed)
+        words, values = (self._untyped(pa.array(texts)).hashes for texts in (words, values))
+        order = np.argsort(words)
+        self._words, self._word_values, self._word_types = words[order], values[order], np.array(types)[order]
 
     def tokens(self, texts: pa.Array) -> Tokens:
         tokens = self._untyped(texts)
-        for kind, words in self._word_types.items():
-            tokens.types[arrays.find_hashes(tokens.hashes, words)[0]] = kind
+        found, words = arrays.find_hashes(tokens.hashes, self._words)
+        tokens.values[found], tokens.types[found] = self._word_values[words], self._word_types[words]
         return tokens
 
     def _untyped(self, texts: pa.Array) -> Tokens:
@@ -70,40 +85,53 @@ class Canonicaliser:
 
         edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _IDEOGRAPH)) + 1
         opening = np.flatnonzero(kinds[edges] != _SEPARATOR)
-        starts = edges[opening]
-        hashes = arrays.hash_spans(lower.view(np.uint8), 2 * starts, 2 * (edges[opening + 1] - starts))
+        starts, ends = edges[opening], edges[opening + 1]
+        hashes = arrays.hash_spans(lower.view(np.uint8), 2 * starts, 2 * (ends - starts))
         types = np.where(lower[starts] != codes[starts], np.uint8(_NAME), np.uint8(_WORD))
         types[kinds[starts] == _DIGIT] = _NUMBER
-        return Tokens(hashes, types, np.searchsorted(starts, arrays.bounds_of(list(map(len, encoded))) // 2))
+        is_joined = (starts - np.roll(ends, 1) == 1) & np.isin(codes[starts - 1], _JOINERS) & (types != _NUMBER)
+        bounds = np.searchsorted(starts, arrays.bounds_of(list(map(len, encoded))) // 2)
+        return Tokens(hashes, hashes.copy(), types, is_joined, bounds)
 
 
 def windows(tokens: Tokens, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[dict]:
     """The columns of the windows, in both views, at the places that ``wanted`` picks from their hashes.
 
-    ``slots`` holds the hash of each name and unit of a template window, and 0 elsewhere. A template
+    A view is a row of terms: tokens, or placeholders for one or more. ``position`` and ``terms`` count those,
+    and ``edges`` says at which of the text's ``tokens`` each term of a window starts and the last one ends.
+    ``slots`` holds the value of each name and unit of a template window, and 0 elsewhere. Several words have the
+    value of the last, since the first may be capitalised only because it opens a sentence. A template
     window is left out unless more than half of it is plain words, since any list of names would match it.
     """
-    template = np.where(tokens.types == _WORD, tokens.hashes, tokens.types)
-    for is_template, hashes in ((False, tokens.hashes), (True, template)):
+    for is_template in (False, True):
+        types = tokens.types * is_template
+        continues = tokens.is_joined & (types != _WORD) & (types == np.roll(types, 1))
+        edges = np.flatnonzero(np.append(~continues, True))
+        terms, bounds = np.where(types == _WORD, tokens.hashes, types)[~continues], edges.searchsorted(tokens.bounds)
         for width in widths:
-            keys = arrays.hash_windows(hashes, width)
+            keys = arrays.hash_windows(terms, width)
             starts = wanted(keys)
-            rows = np.searchsorted(tokens.bounds, starts, "right") - 1
-            covered = starts[:, None] + np.arange(width)
-            types = tokens.types[covered] * is_template
-            kept = (starts + width <= tokens.bounds[rows + 1]) & (2 * (types == _WORD).sum(axis=1) > width)
-            slots = np.where(types[kept] >= _NAME, tokens.hashes[covered[kept]].view(np.int64), 0)
-            starts, rows = starts[kept], rows[kept]
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            cuts = edges[starts[:, None] + np.arange(width + 1)]
+            kept = (starts + width <= bounds[rows + 1]) & (2 * (types[cuts[:, :-1]] == _WORD).sum(axis=1) > width)
+            starts, rows, cuts = starts[kept], rows[kept], cuts[kept]
+            last_words = cuts[:, 1:] - 1
             yield {
                 "row": rows,
                 "is_template": np.full(len(rows), is_template),
                 "window": keys[starts].view(np.int64),
-                "position": starts - tokens.bounds[rows],
+                "position": starts - bounds[rows],
+                "slots": _as_lists(np.where(types[last_words] >= _NAME, tokens.values[last_words].view(np.int64), 0)),
+                "terms": np.diff(bounds)[rows],
                 "tokens": np.diff(tokens.bounds)[rows],
-                "slots": arrays.lists(slots.ravel(), np.arange(len(rows) + 1) * width),
+                "edges": _as_lists(cuts - tokens.bounds[rows, None]),
             }
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
     if category == "Lo" and unicodedata.east_asian_width(character) == "W":

@@ -34,6 +34,26 @@ def test_reparameterised_questions_count_only_with_consistent_slots(spark, eithe
     assert_same_rows(report.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
 
 
+def test_a_slot_may_be_filled_by_several_words_and_a_unit_spelt_in_any_way(spark):
+    apples = "{0} has {1} apples and gives {2} {3} of them, then {0} buys {4} more today"
+    cases = {
+        _QUESTION.format("Priya", "1", "mile", "Olu", "miles", "Priya", "Olu"): (1, 1.0),
+        _QUESTION.format("Then Priya", "8", "m", "Olu", "metres", "Priya", "Olu"): (1, 1.0),
+        _QUESTION.format("Mary Jane", "twenty-five", "miles", "Li Wei", "miles", "Mary Jane", "Li Wei"): (1, 1.0),
+        _QUESTION.format("Mary Jane", "2 million", "feet", "Li Wei", "feet", "Li Wei", "Li Wei"): (None, 0.0),
+        _QUESTION.format("Priya", "8", "m", "Olu", "kilometres", "Priya", "Olu"): (None, 0.0),
+        # The first window is half placeholders, so the two words of the opening name stay uncovered.
+        apples.format("Tom", "12", "Sue", "5", "3"): (2, 20 / 22),
+        apples.format("Mr O'Brien", "3 dozen", "Ana Maria Lima", "two", "ten"): (2, 20 / 22),
+        "At last, in the Alps there is a lot of snow": (None, 0.0),
+    }
+    items = [(1, _ORIGINAL), (2, apples.format("Anna Maria", "two hundred", "Jean-Luc", "forty-five", "sixty two"))]
+    items += [(3, "say why in the Grand Old Duchy Of Zembla there is a lot of rain")]
+    report = leak_report(documents(spark, cases), frame(spark, "benchmark", items))
+    expected = [(number, *verdict) for number, verdict in enumerate(cases.values())]
+    assert_same_rows(report.select("doc_id", "item_id", "coverage"), expected)
+
+
 def test_parts_of_items_are_found_anywhere_from_ten_words_on(spark):
     random = Random(1)
     item = words(random, 40, "bb")
@@ -48,7 +68,7 @@ def test_a_passage_that_many_items_and_documents_share_is_aligned_once(spark, ei
     instruction = prose(random, 12, "bb")
     items = [(number, f"{instruction} {prose(random, 10 + number, 'bb')}") for number in range(30)]
     items += [(100 + number, items[0][1]) for number in range(20)]
-    texts = [f"{prose(random, number)} {instruction} {prose(random, 20)}" for number in range(60)]
+    texts = [f"{prose(random, number).title()} {instruction} {prose(random, 20)}" for number in range(60)]
     docs, benchmark = documents(spark, [*texts, items[7][1], prose(random, 30)]), frame(spark, "benchmark", items)
 
     leaks = find_leaks(docs, benchmark)
