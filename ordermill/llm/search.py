@@ -4,8 +4,12 @@ A vector's non-zero components are its terms. Candidates are hashed into shards
 blocks, both of bounded size, and each block meets each shard in a task of its own, so neither side
 is broadcast. There the shard becomes posting lists, every query term scatters its weighted postings
 into a dense score array, and partition selection keeps the best. A window merges the shards' lists.
+
+A candidate is shuffled once per block and a query once per shard, so blocks and shards grow with the input,
+as far as every task still has work and a bound on their components allows.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,11 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill import settings
+from ordermill.functions.columns import or_zero
 from ordermill.llm import arrays
 from ordermill.sources.scratch import pin_measured
 
-# So many queries share one pass over the postings; their scores stay in the processor's cache.
-_QUERIES_PER_PASS = 32
+# So many queries share one pass over the postings of so many candidates; their scores stay in the processor's cache.
+_QUERIES_PER_PASS, _CANDIDATES_PER_PASS = 32, 4096
+# A block or shard holds about 32 MB of components at most. Short vectors count as longer, which bounds its rows too.
+_MOST_COMPONENTS, _LEAST_COMPONENTS_A_ROW = 1 << 22, 64
+_CELLS_PER_TASK = 4
 _INT64 = np.iinfo(np.int64)
 
 
@@ -29,19 +38,22 @@ def quantised(vector: Column | str, scale: int = 256) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096, shard_rows: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int | None = None, shard_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` best candidates of each query, or all if there are fewer: ``(query_id, rank, vec_id, score)``.
 
     Both tables have the columns ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller
     id, and a query never finds its own id. Rows with a null id or vector take no part, repeated rows
     count once, and queries that share an id share a ranking. A shorter vector is padded with zeros.
-    A score beyond 64 bits becomes the nearest one that fits.
+    A score beyond 64 bits becomes the nearest one that fits. ``block_rows`` and ``shard_rows`` override the
+    sizes of :func:`group_rows`, and do not change the result.
     """
-    queries, blocks = _dealt(queries, "block", block_rows)
-    candidates, shards = _dealt(candidates, "shard", shard_rows)
-    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    offered = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    (queries, asked), (candidates, held) = _usable(queries), _usable(candidates)
+    pairs, tasks = asked["count"] * held["count"], settings.shuffle_width(queries.sparkSession)
+    blocks = asked["count"] // (block_rows or group_rows(pairs, asked["longest"], tasks)) + 1
+    shards = held["count"] // (shard_rows or group_rows(pairs, held["longest"], tasks)) + 1
+    asking = _dealt(queries, "block", blocks, "shard", shards)
+    offered = _dealt(candidates, "shard", shards, "block", blocks)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = np.array(list(_best_in_shard(block, shard.sort_by("vec_id"), k)), np.int64).reshape(-1, 3)
@@ -53,20 +65,31 @@ def top_k(
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of their group, and how many groups there are."""
+def group_rows(pairs: int, longest_vector: int, tasks: int) -> int:
+    """How many vectors a block or shard should hold when ``tasks`` share the scoring of so many ``pairs``."""
+    worth_a_cell = max(math.isqrt(pairs // (_CELLS_PER_TASK * tasks)), _CANDIDATES_PER_PASS)
+    return max(min(worth_a_cell, _MOST_COMPONENTS // max(longest_vector, _LEAST_COMPONENTS_A_ROW)), 1)
+
+
+def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
+    """The vectors that take part, with their ``count`` and the length of the ``longest``."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    usable, found = pin_measured(typed.dropna().distinct(), count=F.count("*"))
-    groups = found["count"] // group_rows + 1
-    return usable.withColumn(group, F.pmod(F.hash("vec_id", "vector"), F.lit(groups))), groups
+    return pin_measured(typed.dropna().distinct(), count=F.count("*"), longest=or_zero(F.max(F.size("vector"))))
+
+
+def _dealt(vectors: DataFrame, own: str, groups: int, visited: str, visits: int) -> DataFrame:
+    """Each vector in one group of its own side, once for every group of the other side."""
+    grouped = vectors.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(groups)))
+    return grouped.withColumn(visited, F.explode(F.sequence(F.lit(0), F.lit(visits - 1))))
 
 
 class _Postings(NamedTuple):
-    """For each term, the rows in which it is not zero and its weights there."""
+    """For each term, the rows in which it is not zero and its weights there, out of so many ``vectors``."""
 
     rows: np.ndarray
     weights: np.ndarray
     bounds: np.ndarray
+    vectors: int
 
 
 def _postings(vectors: pa.ChunkedArray) -> _Postings:
@@ -74,31 +97,35 @@ def _postings(vectors: pa.ChunkedArray) -> _Postings:
     rows, terms = arrays.rows_and_places(np.diff(bounds))
     kept = np.flatnonzero(weights)
     kept = kept[np.argsort(terms[kept], kind="stable")]
-    return _Postings(rows[kept], weights[kept], arrays.bounds_of(np.bincount(terms[kept])))
+    return _Postings(rows[kept], weights[kept], arrays.bounds_of(np.bincount(terms[kept])), len(vectors))
 
 
-def _scores(queries: pa.ChunkedArray, index: _Postings, candidates: int) -> np.ndarray:
+def _scores(asked: _Postings, index: _Postings) -> np.ndarray:
     """All inner products, one row per query, summed in the narrowest integers that cannot overflow."""
-    asked = _postings(queries)
     terms = np.flatnonzero(np.diff(asked.bounds[: len(index.bounds)]))
     largest = [max(int(side.weights.max(initial=1)), -int(side.weights.min(initial=0))) for side in (asked, index)]
     limit = largest[0] * largest[1] * len(terms)
     kind = np.int32 if limit < 2**31 else np.int64 if limit < 2**63 else object
 
-    scores = np.zeros((candidates, len(queries)), kind)
+    scores = np.zeros((index.vectors, asked.vectors), kind)
     for term in terms:
         wanted, posted = slice(*asked.bounds[term : term + 2]), slice(*index.bounds[term : term + 2])
-        factors = np.zeros(len(queries), kind)
+        factors = np.zeros(asked.vectors, kind)
         factors[asked.rows[wanted]] = asked.weights[wanted].astype(kind)
         scores[index.rows[posted]] += index.weights[posted].astype(kind)[:, None] * factors
     return (scores.clip(_INT64.min, _INT64.max) if kind is object else scores).T.astype(np.int64, order="C")
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
-    ids, index = shard["vec_id"].to_numpy(), _postings(shard["vector"])
+    ids, starts = shard["vec_id"].to_numpy(), range(0, len(shard), _CANDIDATES_PER_PASS)
+    indexes = [_postings(shard["vector"].slice(start, _CANDIDATES_PER_PASS)) for start in starts]
+    if not indexes:
+        return
     for start in range(0, len(block), _QUERIES_PER_PASS):
         queries = block.slice(start, _QUERIES_PER_PASS)
-        for query_id, scores in zip(queries["vec_id"].to_pylist(), _scores(queries["vector"], index, len(ids))):
+        asked = _postings(queries["vector"])
+        all_scores = np.hstack([_scores(asked, index) for index in indexes])
+        for query_id, scores in zip(queries["vec_id"].to_pylist(), all_scores):
             rows = np.flatnonzero(ids != query_id)
             if len(rows) > k:
                 rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]

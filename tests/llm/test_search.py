@@ -1,10 +1,11 @@
 from random import Random
 
 import duckdb
+import numpy as np
 import pytest
 
 from ordermill.llm.queries import nearest_vectors
-from ordermill.llm.search import top_k
+from ordermill.llm.search import group_rows, top_k
 from ordermill.statements import statement
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import write_corpus
@@ -42,3 +43,19 @@ def test_blocks_and_shards_agree_with_brute_force_on_sparse_tied_and_huge_vector
         expected += [(query_id, rank, *scored) for rank, scored in enumerate(best, 1)]
     queries, candidates = spark.createDataFrame(rows[:40], _VECTORS), spark.createDataFrame(rows, _VECTORS)
     assert_same_rows(top_k(queries, candidates, 4, block_rows=35, shard_rows=2 if magnitude == 1 else 60), expected)
+
+
+def test_a_shard_that_takes_several_passes_agrees_with_brute_force(spark):
+    matrix = np.random.default_rng(1).integers(-9, 10, (9000, 5))
+    rows, expected = list(enumerate(matrix.tolist())), []
+    for query_id in range(0, len(rows), 200):
+        scores = (matrix @ matrix[query_id]).tolist()
+        best = sorted((-score, number) for number, score in enumerate(scores) if number != query_id)[:5]
+        expected += [(query_id, rank, number, -negated) for rank, (negated, number) in enumerate(best, 1)]
+    candidates = spark.createDataFrame(rows, _VECTORS)
+    assert_same_rows(top_k(candidates.where("vec_id % 200 = 0"), candidates, 5, shard_rows=10_000), expected)
+
+
+def test_groups_grow_with_the_work_until_their_components_reach_the_bound():
+    assert [group_rows(10**power, 64, tasks=2500) for power in (0, 12, 18)] == [4096, 10_000, 65_536]
+    assert [group_rows(10**18, length, tasks=2500) for length in (0, 4096, 10**8)] == [65_536, 1024, 1]
