@@ -25,8 +25,8 @@ def _drop_near_duplicates(docs: DataFrame, args: argparse.Namespace) -> DataFram
 
 
 def _drop_repeated_lines(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Give each text without the lines that repeat an earlier one of the corpus within a few edits."""
-    return lines.deduplicate_lines(docs, args.max_edits)
+    """Remove from each text the lines that repeat an earlier one of the corpus within a few edits."""
+    return lines.drop_repeated_lines(docs, args.max_edits)
 
 
 def _drop_leaks(docs: DataFrame, args: argparse.Namespace) -> DataFrame:

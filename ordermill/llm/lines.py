@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from ordermill import settings
 from ordermill.functions.columns import all_of
-from ordermill.llm.corpus import KEY, by_document, keyed, whole_text
+from ordermill.llm.corpus import KEY, by_document, keyed, whole_row, whole_text
 from ordermill.llm.edit_distance import edit_distance, with_value
 from ordermill.operators.frames import join_null_safe, union_all
 from ordermill.operators.lookup import Lookup
 from ordermill.sources.scratch import pin, pin_measured
 
 _PLACE = (*KEY, "line_no")
-_NEIGHBOURS = 64
+_NEIGHBOURS, _CROWD, _TILE_LINES = 64, 24, 256
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 16, crowd: int = 24, tile_lines: int = 256
+    docs: DataFrame, max_edits: int = 2, min_length: int = 16, crowd: int = _CROWD, tile_lines: int = _TILE_LINES
 ) -> DataFrame:
     """One row ``(doc_id, text, n_lines, n_repeated, n_similar)`` per document, with the text that is left.
 
@@ -39,6 +39,19 @@ def deduplicate_lines(
     Buckets of more than ``crowd`` lines are split, and a task compares ``tile_lines`` with as many others at
     a time. Neither changes the result.
     """
+    return _deduplicated(docs, max_edits, min_length, crowd, tile_lines)
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16) -> DataFrame:
+    """The documents with the texts that :func:`deduplicate_lines` leaves, and their other columns unchanged."""
+    without_text = whole_row().withField("text", F.lit(""))
+    cleaned = _deduplicated(docs, max_edits, min_length, _CROWD, _TILE_LINES, row=without_text)
+    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _deduplicated(
+    docs: DataFrame, max_edits: int, min_length: int, crowd: int, tile_lines: int, **carried: Column
+) -> DataFrame:
     firsts = pin(_first_occurrences(docs, max_edits, min_length))
     similar = _similar_places(_bucketed_lines(docs, firsts, max_edits, crowd), max_edits, tile_lines).select("place.*")
     numbers = firsts.select(*KEY, F.col("line_no").alias("new")).unionByName(
@@ -46,7 +59,8 @@ def deduplicate_lines(
     )
     verdicts = numbers.groupBy(*KEY).agg(F.collect_list("new").alias("new"), F.collect_set("similar").alias("similar"))
 
-    judged = join_null_safe(keyed(docs, F.col("text").cast("string")), verdicts, KEY, "left")
+    texts = keyed(docs, F.col("text").cast("string"), *[value.alias(name) for name, value in carried.items()])
+    judged = join_null_safe(texts, verdicts, KEY, "left")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("new", "similar")})
     judged = judged.withColumn("lines", _lines())
     short = F.transform("lines", lambda line, number: F.when(F.length(_trimmed(line)) < min_length, number))
@@ -58,6 +72,7 @@ def deduplicate_lines(
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size("kept") - F.size("similar")).alias("n_repeated"),
         F.size("similar").alias("n_similar"),
+        *carried,
     )
 
 

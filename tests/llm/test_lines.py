@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.edit_distance import edit_distance
-from ordermill.llm.lines import deduplicate_lines
+from ordermill.llm.lines import deduplicate_lines, drop_repeated_lines
 from tests.helpers import AS_IF_HUGE, FEW_TASKS, assert_same_rows, configured
-from tests.llm.helpers import documents, frame
+from tests.llm.helpers import CLASHING_NAMES, documents, frame
 
 _ALPHABET = "abcdé語😀"
 
@@ -85,3 +85,12 @@ def test_awkward_rows_have_defined_results(spark):
     expected = [(1, f"{line}\n\nshort\nshort", 5, 1, 0), (2, None, 1, 0, 0), (3, "", 1, 0, 0), (5, "", 1, 0, 1)]
     expected += [(4, long, 1, 0, 0)] * 2 + [(None, "a line of a row without an id", 1, 0, 0), (6, "", 1, 0, 1)]
     assert_same_rows(deduplicate_lines(frame(spark, "documents", rows)), expected)
+
+
+def test_documents_keep_their_other_columns_whatever_those_are_called(spark):
+    texts = ["a line that is long enough\nhi", "a line that is long enough!\nhi", None, ""]
+    extras = {name: F.lit(name) for name in CLASHING_NAMES}
+    docs = documents(spark, texts).withColumns(extras)
+    kept = drop_repeated_lines(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.collect(), documents(spark, [texts[0], "hi", None, ""]).withColumns(extras).collect())
