@@ -30,7 +30,10 @@ def shared_root(spark: SparkSession) -> str:
         return named
     if not settings.is_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
+    made = tempfile.mkdtemp(prefix="ordermill-")
+    spark.sparkContext.setCheckpointDir(made)
+    file_system, path = files.resolve(spark, made)
+    file_system.deleteOnExit(path)
     return spark.sparkContext.getCheckpointDir()
 
 
