@@ -4,7 +4,8 @@ Both sides become windows of tokens in a literal and a template view, and the wi
 A Bloom filter of bounded size keeps the documents' other windows inside the task that reads them.
 Windows that match at one offset form an alignment, which counts if its slots are consistent: the
 item's names and units must map one to one to the document's. Numbers may change freely, since equal
-numbers in a question are often chance. A document's evidence is the item's tokens that alignments cover.
+numbers in a question are often chance. It must also leave a few words unchanged, or any list of names
+would match any other. A document's evidence is the item's tokens that alignments cover.
 
 Copies of an item are indexed once. All the matching windows of a text, with their distances, are its quotation,
 and texts with equal quotations are aligned once. An instruction that many items and many documents share thus
@@ -42,11 +43,14 @@ class Matching:
         min_tokens: so many tokens of one item must be covered, or all of a shorter one. Here and in a window, a
             placeholder counts as one, however many words fill it.
         shortest_item: items with fewer tokens, null ones included, cannot be told from chance and match nothing.
+        min_unchanged: so many terms of an alignment, or most of a very short one, must be the same word, name or
+            unit on both sides.
     """
 
     window: int = 8
     min_tokens: int = 10
     shortest_item: int = 5
+    min_unchanged: int = 3
 
 
 class Leaks(NamedTuple):
@@ -78,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     quoted = pin(_quotations(index.join(pin(likely.select("text_hash", *_PLACED_WINDOW).distinct()), "semi")))
 
     hits = index.join(quoted.drop("text_hash").distinct(), "inner")
-    covered = _consistent_alignments(hits).select("*", F.inline("covered"))
+    covered = _consistent_alignments(hits, matching.min_unchanged).select("*", F.inline("covered"))
     evidence = covered.groupBy("quotation", *_ITEM).agg(
         F.size(F.collect_set("token")).alias("matched_tokens"),
         F.size(F.collect_set(F.when(~F.col("is_template"), F.col("token")))).alias("literal_tokens"),
@@ -174,8 +178,8 @@ def _window_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.
     return wanted
 
 
-def _consistent_alignments(hits: DataFrame) -> DataFrame:
-    """The alignments whose names and units map one to one, each with the item's tokens that it has ``covered``."""
+def _consistent_alignments(hits: DataFrame, min_unchanged: int) -> DataFrame:
+    """The alignments with one-to-one slots and enough unchanged words, each with the item's ``covered`` tokens."""
 
     def united(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
@@ -183,11 +187,18 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
     def described(token: Column) -> Column:
         return F.struct(token.alias("token"), F.array_contains("item_edges", token).alias("starts_term"))
 
+    def is_unchanged(_edge: Column, term: Column) -> Column:
+        slot = F.get("item_slots", term)
+        return (slot == F.get("slots", term)) & (slot != templates.ANY_NUMBER)
+
     tokens = F.transform(F.sequence(F.array_min("item_edges"), F.array_max("item_edges") - 1), described)
     offset = (F.col("position") - F.col("item_position")).alias("offset")
     alignments = hits.groupBy("quotation", *_ITEM, "is_template", offset)
     pairs = F.arrays_zip("item_slots", "slots")
-    alignments = alignments.agg(united(tokens).alias("covered"), united(pairs).alias("pairs"))
+    unchanged = F.size(united(F.filter("item_edges", is_unchanged))).alias("unchanged")
+    alignments = alignments.agg(united(tokens).alias("covered"), united(pairs).alias("pairs"), unchanged)
+    terms = F.size(F.filter("covered", lambda token: token.starts_term))
+    alignments = alignments.where((F.col("unchanged") >= min_unchanged) | (2 * F.col("unchanged") > terms))
     # A mapping is one to one if each side has as many distinct values as there are distinct pairs.
     sides = [F.size(F.array_distinct(side)) for side in ("pairs.item_slots", "pairs.slots")]
     return alignments.where(F.least(*sides) == F.size("pairs"))

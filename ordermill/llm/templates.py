@@ -34,6 +34,7 @@ UNITS = """
 
 _SEPARATOR, _LETTER, _DIGIT, _IDEOGRAPH = range(4)
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
+ANY_NUMBER = _NUMBER
 # One of these between two words lets them fill the same placeholder.
 _JOINERS = list(map(ord, " -'’"))
 
@@ -99,9 +100,9 @@ def windows(tokens: Tokens, widths: Sequence[int], wanted: Callable[[np.ndarray]
 
     A view is a row of terms: tokens, or placeholders for one or more. ``position`` and ``terms`` count those,
     and ``edges`` says at which of the text's ``tokens`` each term of a window starts and the last one ends.
-    ``slots`` holds the value of each name and unit of a template window, and 0 elsewhere. Several words have the
-    value of the last, since the first may be capitalised only because it opens a sentence. A template
-    window is left out unless more than half of it is plain words, since any list of names would match it.
+    ``slots`` holds the value of each name and unit of a template window, ``ANY_NUMBER`` for a number and 0 for a
+    plain word. Several words have the value of the last, since the first may be capitalised only because it opens
+    a sentence. A window of placeholders alone is left out, since it would match every place of every such list.
     """
     for is_template in (False, True):
         types = tokens.types * is_template
@@ -113,15 +114,16 @@ def windows(tokens: Tokens, widths: Sequence[int], wanted: Callable[[np.ndarray]
             starts = wanted(keys)
             rows = np.searchsorted(bounds, starts, "right") - 1
             cuts = edges[starts[:, None] + np.arange(width + 1)]
-            kept = (starts + width <= bounds[rows + 1]) & (2 * (types[cuts[:, :-1]] == _WORD).sum(axis=1) > width)
+            kept = (starts + width <= bounds[rows + 1]) & (types[cuts[:, :-1]] == _WORD).any(axis=1)
             starts, rows, cuts = starts[kept], rows[kept], cuts[kept]
             last_words = cuts[:, 1:] - 1
+            slot_types = types[last_words]
             yield {
                 "row": rows,
                 "is_template": np.full(len(rows), is_template),
                 "window": keys[starts].view(np.int64),
                 "position": starts - bounds[rows],
-                "slots": _as_lists(np.where(types[last_words] >= _NAME, tokens.values[last_words].view(np.int64), 0)),
+                "slots": _as_lists(np.where(slot_types >= _NAME, tokens.values[last_words].view(np.int64), slot_types)),
                 "terms": np.diff(bounds)[rows],
                 "tokens": np.diff(tokens.bounds)[rows],
                 "edges": _as_lists(cuts - tokens.bounds[rows, None]),

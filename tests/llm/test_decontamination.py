@@ -42,9 +42,8 @@ def test_a_slot_may_be_filled_by_several_words_and_a_unit_spelt_in_any_way(spark
         _QUESTION.format("Mary Jane", "twenty-five", "miles", "Li Wei", "miles", "Mary Jane", "Li Wei"): (1, 1.0),
         _QUESTION.format("Mary Jane", "2 million", "feet", "Li Wei", "feet", "Li Wei", "Li Wei"): (None, 0.0),
         _QUESTION.format("Priya", "8", "m", "Olu", "kilometres", "Priya", "Olu"): (None, 0.0),
-        # The first window is half placeholders, so the two words of the opening name stay uncovered.
-        apples.format("Tom", "12", "Sue", "5", "3"): (2, 20 / 22),
-        apples.format("Mr O'Brien", "3 dozen", "Ana Maria Lima", "two", "ten"): (2, 20 / 22),
+        apples.format("Tom", "12", "Sue", "5", "3"): (2, 1.0),
+        apples.format("Mr O'Brien", "3 dozen", "Ana Maria Lima", "two", "ten"): (2, 1.0),
         "At last, in the Alps there is a lot of snow": (None, 0.0),
     }
     items = [(1, _ORIGINAL), (2, apples.format("Anna Maria", "two hundred", "Jean-Luc", "forty-five", "sixty two"))]
@@ -54,6 +53,30 @@ def test_a_slot_may_be_filled_by_several_words_and_a_unit_spelt_in_any_way(spark
     assert_same_rows(report.select("doc_id", "item_id", "coverage"), expected)
 
 
+def test_questions_full_of_numbers_names_and_units_are_found_but_mere_lists_are_not(spark):
+    items = [
+        (1, "Ann runs 5 km in 30 minutes. How many km does Ann run in 2 hours?"),
+        (2, "What is 15 percent of 80?"),
+        (3, "Tom has 3 dollars, Sue 4 dollars, Max 9 dollars. Who has most?"),
+        (4, "Al, Bo, Cy, Di, Ed, Flo and Gil, Hy, Ivy, Jo, Kim"),
+        (5, "1, 2, 3, 4, 5, 6 and 7, 8, 9, 10, 11"),
+    ]
+    cases = {
+        "Bob runs 8 miles in 45 minutes. How many miles does Bob run in 3 hours?": (1, 1.0, True),
+        "Try this. What is 20 percent of 350? Show your work.": (2, 1.0, True),
+        "Li has 7 euros, Olu 2 euros, Éva 5 euros. Who has most?": (3, 1.0, True),
+        items[3][1]: (4, 1.0, False),
+        "Bob runs 8 miles in 45 minutes. How many miles does Eve run in 3 hours?": (None, 0.0, False),
+        "Oslo is 3 hours of 24": (None, 0.0, False),
+        "Ann, Bob, Cid, Dan, Eve, Fay and Gus, Hal, Ida, Jon, Kai": (None, 0.0, False),
+        "1, 2, 3, 40, 5, 6 and 7, 80, 9, 10, 11": (None, 0.0, False),
+    }
+    docs, benchmark = documents(spark, cases), frame(spark, "benchmark", items)
+    expected = [(number, *verdict) for number, verdict in enumerate(cases.values())]
+    assert_same_rows(leak_report(docs, benchmark).select("doc_id", "item_id", "coverage", "reparameterised"), expected)
+    assert set(by_id(drop_leaks(docs, benchmark))) == {number for number, item, *_ in expected if item is None}
+
+
 def test_parts_of_items_are_found_anywhere_from_ten_words_on(spark):
     random = Random(1)
     item = words(random, 40, "bb")
