@@ -33,8 +33,9 @@ def deduplicate_lines(
 
     A line goes if an earlier one, by ``doc_id`` and line number, equals it (``n_repeated``) or is at most
     ``max_edits`` from it (``n_similar``), whether or not that one stays. Null ids come first, and texts that
-    share an id are ordered by their hash. Blanks around a line are ignored. Lines of fewer than ``min_length``
-    characters, which recur by chance, always stay. A null text stays null.
+    share an id are ordered by their hash. Blanks around a line are ignored, and blank lines always stay.
+    Lines of fewer than ``min_length`` characters are compared only for equality, since a few edits turn them
+    into unrelated ones. A null text stays null.
 
     Buckets of more than ``crowd`` lines are split, and a task compares ``tile_lines`` with as many others at
     a time. Neither changes the result.
@@ -63,8 +64,8 @@ def _deduplicated(
     judged = join_null_safe(texts, verdicts, KEY, "left")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("new", "similar")})
     judged = judged.withColumn("lines", _lines())
-    short = F.transform("lines", lambda line, number: F.when(F.length(_trimmed(line)) < min_length, number))
-    judged = judged.withColumn("kept", F.concat(F.array_compact(short), F.array_except("new", "similar")))
+    blank = F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number))
+    judged = judged.withColumn("kept", F.concat(F.array_compact(blank), F.array_except("new", "similar")))
     text = F.array_join(F.transform(F.sort_array("kept"), lambda number: F.get("lines", number)), "\n")
     return judged.select(
         "doc_id",
@@ -85,10 +86,14 @@ def _trimmed(line: Column | str) -> Column:
 
 
 def _first_occurrences(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The place and the ``buckets`` of the first occurrence of each line. Lines are told apart by 96 bits of hash."""
+    """The place of the first occurrence of each non-blank line, with its ``buckets`` from ``min_length`` on.
+
+    Lines are told apart by 96 bits of hash.
+    """
     lines = keyed(docs, "text").select(*KEY, F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
-    lines = lines.withColumn("length", F.length("line")).where(F.col("length") >= min_length)
-    first = F.struct(*_PLACE, _segment_buckets(max_edits).alias("buckets")).alias("first")
+    lines = lines.withColumn("length", F.length("line")).where(F.col("length") > 0)
+    buckets = F.when(F.col("length") >= min_length, _segment_buckets(max_edits))
+    first = F.struct(*_PLACE, buckets.alias("buckets")).alias("first")
     hashed = lines.select(F.xxhash64("line").alias("hash"), F.hash("line").alias("more_hash"), first)
     return hashed.groupBy("hash", "more_hash").agg(F.min("first").alias("first")).select("first.*")
 

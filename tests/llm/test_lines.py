@@ -33,12 +33,13 @@ def brute_force(texts: list[str], max_edits: int, min_length: int) -> list[tuple
     for number, text in enumerate(texts):
         kept, repeated, similar = [], 0, 0
         for line in text.split("\n"):
-            if len(line) < min_length:
+            if not line:
                 kept.append(line)
                 continue
+            others = (old for old in seen if min(len(line), len(old)) >= min_length)
             if line in seen:
                 repeated += 1
-            elif any(abs(len(line) - len(old)) <= max_edits and levenshtein(line, old) <= max_edits for old in seen):
+            elif any(abs(len(line) - len(old)) <= max_edits and levenshtein(line, old) <= max_edits for old in others):
                 similar += 1
             else:
                 kept.append(line)
@@ -72,6 +73,12 @@ def test_lines_go_exactly_as_brute_force_says(spark, max_edits, min_length, spli
         assert_same_rows(deduplicate_lines(documents(spark, texts), max_edits, min_length, **splitting), expected)
 
 
+def test_short_lines_go_when_repeated_exactly_and_blank_ones_stay(spark):
+    texts = ["Read more\n\nYes\n*", " Read more\r\n\n \t\nYet\n*", "Privacy Policy\nRead more\nPrivacy Policy"]
+    expected = [(0, texts[0], 4, 0, 0), (1, "\n \t\nYet", 5, 2, 0), (2, "Privacy Policy", 3, 2, 0)]
+    assert_same_rows(deduplicate_lines(documents(spark, texts)), expected)
+
+
 def test_a_flood_of_numbered_lines_shrinks_to_its_first(spark):
     texts = ["\n".join(f"Page {50 * doc + line:05} of the collected works" for line in range(50)) for doc in range(600)]
     left = deduplicate_lines(documents(spark, texts)).where("text != ''")
@@ -82,15 +89,15 @@ def test_awkward_rows_have_defined_results(spark):
     line, long = "the same line, again and again", "".join(Random(1).choices("abcdefgh", k=60_000))
     rows = [(1, f"{line}\n\nshort\n \t{line}\r\nshort"), (2, None), (3, ""), (4, long), (4, long), (5, f"x{long}y")]
     rows += [(None, "a line of a row without an id"), (6, "a line of a row without an id!")]
-    expected = [(1, f"{line}\n\nshort\nshort", 5, 1, 0), (2, None, 1, 0, 0), (3, "", 1, 0, 0), (5, "", 1, 0, 1)]
+    expected = [(1, f"{line}\n\nshort", 5, 2, 0), (2, None, 1, 0, 0), (3, "", 1, 0, 0), (5, "", 1, 0, 1)]
     expected += [(4, long, 1, 0, 0)] * 2 + [(None, "a line of a row without an id", 1, 0, 0), (6, "", 1, 0, 1)]
     assert_same_rows(deduplicate_lines(frame(spark, "documents", rows)), expected)
 
 
 def test_documents_keep_their_other_columns_whatever_those_are_called(spark):
-    texts = ["a line that is long enough\nhi", "a line that is long enough!\nhi", None, ""]
+    texts = ["a line that is long enough\nhi", "a line that is long enough!\nhi\nho", None, ""]
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     docs = documents(spark, texts).withColumns(extras)
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.collect(), documents(spark, [texts[0], "hi", None, ""]).withColumns(extras).collect())
+    assert_same_rows(kept.collect(), documents(spark, [texts[0], "ho", None, ""]).withColumns(extras).collect())
