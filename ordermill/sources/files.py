@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def join(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
@@ -31,6 +34,34 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in matching(spark, folder, pattern)]
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark's tasks wrote into a folder, one each, in the order of the tasks."""
+    file_system, path = resolve(spark, folder)
+    names = [status.getPath().getName() for status in file_system.listStatus(path)]
+    parts = [name for name in names if name.startswith("part-")]
+    return [join(folder, name) for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+
+
+def extend(spark: SparkSession, location: str, sources: Sequence[str]) -> None:
+    """Copy the bytes of ``sources`` behind those of a small file, which is hidden from readers until it is whole.
+
+    The file is written anew, since many file systems cannot append.
+    """
+    folder, name = location.rsplit("/", 1)
+    hidden, copy = join(folder, f"_{name}"), spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    move(spark, location, hidden)
+    file_system, path = resolve(spark, hidden)
+    with closing(file_system.open(path)) as stream:
+        start = bytes(stream.readAllBytes())
+    with closing(file_system.create(path, True)) as joined:
+        joined.write(start)
+        for source in sources:
+            source_system, source_path = resolve(spark, source)
+            with closing(source_system.open(source_path)) as stream:
+                copy(stream, joined, _COPY_BUFFER_BYTES)
+    move(spark, hidden, location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = resolve(spark, source)
     if not file_system.rename(path, resolve(spark, target)[1]):

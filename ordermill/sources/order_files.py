@@ -16,7 +16,7 @@ from ordermill.runner import log
 from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
 from ordermill.sources import files
 from ordermill.sources.csv_records import leaves_quote_open, read_records
-from ordermill.sources.scratch import pin
+from ordermill.sources.scratch import new_folder, pin, released_afterwards
 
 FORMATS = ("csv", "parquet")
 SOURCE_FORMATS = (*FORMATS, "csv-split", "csv-lines")
@@ -37,16 +37,24 @@ def write_orders(orders: DataFrame, location: str, file_format: str = "csv", as_
 
     CSV loses nothing but the difference between empty text and null. Sharing a CSV file among tasks
     costs an extra pass if its values span lines, so the files are kept small. ``as_one_file`` is for
-    receivers that insist on a single file; one task then writes it all.
+    receivers that insist on a single file. CSV is then still formatted by all tasks, into scratch files whose
+    bytes are copied behind one header. Parquet files cannot be joined like that, so one task writes it all.
     """
-    orders = orders.coalesce(1) if as_one_file else orders
+    spark = orders.sparkSession
     if _checked(file_format, FORMATS) == "parquet":
+        orders = orders.coalesce(1) if as_one_file else orders
         orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(location)
         return
     as_text = orders.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in ORDER_COLUMNS])
-    rows_per_file = 0 if as_one_file else settings.ROWS_PER_TEXT_FILE.of(orders.sparkSession)
-    writer = as_text.write.options(**_WHOLE_FILES, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite").csv(location)
+    if not as_one_file:
+        _write_csv(as_text, location, rows_per_file=settings.ROWS_PER_TEXT_FILE.of(spark))
+        return
+    with released_afterwards():
+        parts = new_folder(spark, "parts")
+        _write_csv(as_text, parts, header=False)
+        _write_csv(as_text.limit(0), location)
+        (header_file,) = files.part_files(spark, location)
+        files.extend(spark, header_file, files.part_files(spark, parts))
 
 
 def read_orders(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
@@ -88,6 +96,11 @@ def _checked(file_format: str, known: Sequence[str]) -> str:
     return file_format
 
 
+def _write_csv(as_text: DataFrame, location: str, header: bool = True, rows_per_file: int = 0) -> None:
+    writer = as_text.write.options(**_WHOLE_FILES, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
+    writer.mode("overwrite").csv(location, header=header)
+
+
 def _has_large_files(text: DataFrame, sizes: Sequence[int]) -> bool:
     """Whether one task per file would leave most cores idle, or keep one busy for long."""
     return bool(sizes) and (max(sizes) > _LARGE_FILE_BYTES or text.rdd.getNumPartitions() > 2 * len(sizes))

@@ -1,5 +1,6 @@
 """Files in and out: CSV round trips, deliveries, partitioned tables and scratch space."""
 
+import csv
 import gzip
 from datetime import datetime
 from pathlib import Path
@@ -7,9 +8,12 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ordermill import settings
 from ordermill.plans.bronze.jobs import ingest_delivery
+from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources import files, scratch
 from ordermill.sources.deliveries import read_lines
 from ordermill.sources.order_files import read_orders, write_orders
@@ -167,6 +171,24 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_root(cluster)
 
 
+@pytest.mark.parametrize("count", [0, 120])
+def test_one_file_is_formatted_by_many_tasks_and_has_one_header(spark, tmp_path, count):
+    review = 'two\n"lines", é😀'
+    columns = {name: F.lit(None) for name in ORDER_COLUMNS}
+    columns |= {"order_id": F.col("id"), "review": F.lit(review)}
+    orders, folder = spark.range(count, numPartitions=12).withColumns(columns), tmp_path / "export [1]"
+    write_orders(frame(spark, [order(-1)]), str(folder), as_one_file=True)
+
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    write_orders(orders.withColumn("product_id", task("id")), str(folder), as_one_file=True)
+    (written,) = folder.glob("*.csv")
+    with written.open(encoding="utf-8", newline="") as text:
+        reader = csv.DictReader(text)
+        assert reader.fieldnames == list(ORDER_COLUMNS)
+        rows = [(int(row["order_id"]), int(row["product_id"]), row["review"]) for row in reader]
+    assert rows == [(number, number // 10, review) for number in range(count)]
+
+
 def test_lines_keep_their_order_when_the_splits_are_too_many_to_broadcast(spark, tmp_path, either_strategy):
     orders = frame(spark, [order(number, review="\n".join(map(str, range(number % 40 + 1)))) for number in range(200)])
     write_orders(orders, str(tmp_path), as_one_file=True)
