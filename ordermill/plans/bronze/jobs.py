@@ -18,9 +18,9 @@ from ordermill.sources.tables import replace_table
 
 
 @job
-def deliver_bronze(orders: DataFrame, location: str) -> None:
+def deliver_bronze(orders: DataFrame, location: str, is_compressed: bool = False) -> None:
     """Replace the bronze CSV files in a folder or at an object-store address."""
-    write_orders(orders, location, "csv")
+    write_orders(orders, location, "csv-gzip" if is_compressed else "csv")
 
 
 @job

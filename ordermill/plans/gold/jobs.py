@@ -23,7 +23,7 @@ from ordermill.sources import files
 from ordermill.sources.order_files import read_orders_columnar
 from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.scratch import pin_measured
-from ordermill.sources.tables import empty_table, read_or_empty, replace_table
+from ordermill.sources.tables import empty_table, read_or_empty, replace_dense, replace_table
 
 MEMBERS = "_members/register"
 HISTORY_FACTS = "fact_order_history"
@@ -41,7 +41,7 @@ class IncompleteStarError(RuntimeError):
     """The star is a mix of old and new tables, because a publication is running or has failed."""
 
 
-def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_table) -> None:
+def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_dense) -> None:
     """Replace all seven tables. The orders are scanned twice: for the facts, and for all dimensions."""
     spark = orders.sparkSession
 
@@ -50,7 +50,7 @@ def write_star(orders: DataFrame, root: str, write_table: TableWriter = replace_
 
     def write_dimensions() -> None:
         found = star.find_members(orders).sortWithinPartitions("table_name")
-        members = replace_table(found, files.join(root, MEMBERS))
+        members = replace_dense(found, files.join(root, MEMBERS))
         tables = [(each.rows(members), files.join(root, each.name)) for each in star.DIMENSIONS]
         side_by_side(spark, [partial(write_table, rows.hint("rebalance"), folder) for rows, folder in tables])
 

@@ -12,7 +12,7 @@ from ordermill.plans.silver.jobs import CleaningMetrics, write_cleaned
 from ordermill.runner import job, side_by_side
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders, read_orders_columnar
-from ordermill.sources.tables import replace_table
+from ordermill.sources.tables import replace_dense
 
 
 class Layout:
@@ -35,15 +35,16 @@ class RunSummary:
 
 @job
 def run_all_layers(
-    source: DataFrame, root: str, silver_format: str = "parquet", write_gold_table: TableWriter = replace_table
+    source: DataFrame, root: str, silver_format: str = "parquet", write_gold_table: TableWriter = replace_dense
 ) -> RunSummary:
     """Take raw orders through every layer. Each stage reads what the stage before it wrote.
 
     Every stage replaces its own output, so a run that failed is recovered by starting it again.
-    The quality reports run beside the next stage and never stop it.
+    The quality reports run beside the next stage and never stop it. The bronze CSV is compressed,
+    since as plain text it would be larger than all other layers together.
     """
     spark, layout = source.sparkSession, Layout(root)
-    deliver_bronze(source, layout.bronze)
+    deliver_bronze(source, layout.bronze, is_compressed=True)
     bronze = read_orders(spark, layout.bronze)
     cleaning, raw_quality = side_by_side(
         spark,
@@ -74,6 +75,6 @@ def outage_after(tables: int) -> TableWriter:
     def write(rows: DataFrame, location: str) -> None:
         if not permits.acquire(blocking=False):
             raise DrillOutage(f"recovery drill: stopped after {tables} gold tables")
-        replace_table(rows, location)
+        replace_dense(rows, location)
 
     return write

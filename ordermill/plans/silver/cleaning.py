@@ -1,7 +1,7 @@
 """Cleaning a raw export.
 
 One copy of each order is kept, missing prices are filled, names, dates and addresses are repaired,
-and orders that remain unusable are dropped. Whole rows are shuffled once, by order id. The result
+and orders that remain unusable are dropped. Whole rows are shuffled once at most, by order id. The result
 does not depend on the order or partitioning of the input.
 """
 
@@ -17,6 +17,7 @@ from ordermill.operators.lookup import Lookup
 from ordermill.operators.picking import least_per_key
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.scratch import pin
+from ordermill.sources.tables import DENSE_CODEC
 
 MIN_QUANTITY = 1
 
@@ -47,6 +48,35 @@ def keep_one_copy(raw: DataFrame, **extras: Column) -> DataFrame:
     return least_per_key(rows, ["order_id"], preference, **extras).drop("_lacks_at_sign")
 
 
+def _order_key() -> Column:
+    """The order id with zero for null, for sharing out rows. The choice of a copy still tells the two apart."""
+    return or_zero("order_id")
+
+
+def _store_kept_copies(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`keep_one_copy` with their number of ``copies``, stored by a single pass over ``raw``.
+
+    An order that came once needs no choice, so the ids are counted first and only repeated orders are shuffled
+    whole. If their ids are too many to broadcast, setting them apart would itself shuffle every row, and is left out.
+    """
+
+    def chosen_from(rows: DataFrame) -> DataFrame:
+        return pin(keep_one_copy(rows.select(*ORDER_COLUMNS), copies=F.count("*")), DENSE_CODEC)
+
+    orders = pin(empty_text_as_null(raw.select(*ORDER_COLUMNS)), DENSE_CODEC).withColumn("key", _order_key())
+    repeated = Lookup.computed(orders.groupBy("key").count().where("count > 1").select("key"), ["key"])
+    if not repeated.is_small:
+        return chosen_from(orders)
+    single = repeated.join(orders, "anti").select(*ORDER_COLUMNS, F.lit(1).alias("copies"))
+    return single.unionByName(chosen_from(repeated.join(orders, "semi")))
+
+
+def _in_id_order(kept: DataFrame) -> DataFrame:
+    """Fix the order in which prices are added up, so that not even a mean's last digit depends on that of the input."""
+    narrow = kept.select("order_id", "product_id", "unit_price", "copies")
+    return narrow.repartition(_order_key()).sortWithinPartitions("order_id")
+
+
 def price_statistics(raw: DataFrame) -> DataFrame:
     """Per product, null being one, the prices of its kept copies, even of those dropped later.
 
@@ -140,13 +170,13 @@ class RawExport:
     """A raw export with its price statistics, which must be known before any row can be cleaned.
 
     A columnar table gives them from a pass over six narrow columns. Text would have to be parsed again for
-    that, so its kept copies are stored instead: one parse and one shuffle by order id serve both steps.
+    that, so its kept copies are stored instead: one parse and one choice of copies serve both steps.
     """
 
     def __init__(self, raw: DataFrame, is_columnar: bool = True):
         self._raw = raw
-        self._kept = None if is_columnar else pin(keep_one_copy(raw.select(*ORDER_COLUMNS), copies=F.count("*")))
-        self._prices = price_lookup(price_statistics(raw) if is_columnar else _prices_of(self._kept))
+        self._kept = None if is_columnar else _store_kept_copies(raw)
+        self._prices = price_lookup(price_statistics(raw) if is_columnar else _prices_of(_in_id_order(self._kept)))
 
     def cleaned(self, columns: Sequence[str] = ORDER_COLUMNS, **as_it_came: Column) -> DataFrame:
         """The cleaned orders, with any extra columns computed from the kept copies before their repair."""

@@ -17,9 +17,11 @@ from ordermill.schema import ORDER_COLUMNS, ORDER_TYPES, ddl
 from ordermill.sources import files
 from ordermill.sources.csv_records import leaves_quote_open, read_records
 from ordermill.sources.scratch import new_folder, pin, released_afterwards
+from ordermill.sources.tables import replace_dense
 
 FORMATS = ("csv", "parquet")
 SOURCE_FORMATS = (*FORMATS, "csv-split", "csv-lines")
+OUTPUT_FORMATS = (*FORMATS, "csv-gzip")
 
 _LARGE_FILE_BYTES = 256 << 20
 
@@ -30,6 +32,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WHOLE_FILES = {**_DIALECT, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def write_orders(orders: DataFrame, location: str, file_format: str = "csv", as_one_file: bool = False) -> None:
@@ -39,20 +42,23 @@ def write_orders(orders: DataFrame, location: str, file_format: str = "csv", as_
     costs an extra pass if its values span lines, so the files are kept small. ``as_one_file`` is for
     receivers that insist on a single file. CSV is then still formatted by all tasks, into scratch files whose
     bytes are copied behind one header. Parquet files cannot be joined like that, so one task writes it all.
+
+    ``csv-gzip`` is the same CSV in compressed files, which :func:`read_orders` reads as ``csv``.
     """
     spark = orders.sparkSession
-    if _checked(file_format, FORMATS) == "parquet":
+    if _checked(file_format, OUTPUT_FORMATS) == "parquet":
         orders = orders.coalesce(1) if as_one_file else orders
-        orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(location)
+        replace_dense(orders.select(*ORDER_COLUMNS), location)
         return
+    write_csv = functools.partial(_write_csv, **(_GZIP if file_format == "csv-gzip" else {}))
     as_text = orders.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in ORDER_COLUMNS])
     if not as_one_file:
-        _write_csv(as_text, location, rows_per_file=settings.ROWS_PER_TEXT_FILE.of(spark))
+        write_csv(as_text, location, rows_per_file=settings.ROWS_PER_TEXT_FILE.of(spark))
         return
     with released_afterwards():
         parts = new_folder(spark, "parts")
-        _write_csv(as_text, parts, header=False)
-        _write_csv(as_text.limit(0), location)
+        write_csv(as_text, parts, header=False)
+        write_csv(as_text.limit(0), location)
         (header_file,) = files.part_files(spark, location)
         files.extend(spark, header_file, files.part_files(spark, parts))
 
@@ -96,9 +102,9 @@ def _checked(file_format: str, known: Sequence[str]) -> str:
     return file_format
 
 
-def _write_csv(as_text: DataFrame, location: str, header: bool = True, rows_per_file: int = 0) -> None:
+def _write_csv(as_text: DataFrame, location: str, header: bool = True, rows_per_file: int = 0, **options: str) -> None:
     writer = as_text.write.options(**_WHOLE_FILES, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite").csv(location, header=header)
+    writer.options(**options).mode("overwrite").csv(location, header=header)
 
 
 def _has_large_files(text: DataFrame, sizes: Sequence[int]) -> bool:

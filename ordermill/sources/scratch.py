@@ -74,9 +74,9 @@ def released_afterwards() -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a scratch table, without their lineage."""
-    return replace_table(rows, new_folder(rows.sparkSession, "pinned"))
+    return replace_table(rows, new_folder(rows.sparkSession, "pinned"), codec)
 
 
 def pin_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:

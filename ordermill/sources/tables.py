@@ -5,6 +5,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ordermill.schema import TABLE_TYPES, ddl
 from ordermill.sources import files
 
+# Spark's default codec only removes repeats, which gains little on hashed keys, names and addresses.
+DENSE_CODEC = "zstd"
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, with its declared schema."""
@@ -22,12 +25,17 @@ def read_or_empty(spark: SparkSession, location: str, types: dict[str, str]) ->
     return spark.read.schema(ddl(types)).parquet(location).select(*types)
 
 
-def replace_table(rows: DataFrame, location: str) -> DataFrame:
+def replace_table(rows: DataFrame, location: str, codec: str | None = None) -> DataFrame:
     """Write ``rows`` in place of whatever the location held, and return the table as stored."""
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.mode("overwrite").parquet(location, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def replace_dense(rows: DataFrame, location: str) -> DataFrame:
+    """Like :func:`replace_table`, for tables that are large enough to be worth compressing harder."""
+    return replace_table(rows, location, DENSE_CODEC)
+
+
 def replace_measured(rows: DataFrame, location: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`replace_table`, and compute the named aggregates in the same pass."""
     observation = Observation()

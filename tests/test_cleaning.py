@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from ordermill.plans.silver import audit
-from ordermill.plans.silver.cleaning import clean_orders
+from ordermill.plans.silver.cleaning import RawExport, clean_orders
 from ordermill.plans.silver.jobs import CleaningMetrics, MergedOrders, write_cleaned
 from ordermill.schema import TABLE_TYPES
 from ordermill.sources.order_files import read_orders
@@ -73,3 +73,10 @@ def test_merging_is_safe_under_late_and_repeated_batches(spark, tmp_path):
 def test_merging_into_a_table_that_was_never_started_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         MergedOrders(spark, str(tmp_path)).merge_batch(frame(spark, [], TABLE_TYPES["order_updates"]))
+
+
+def test_the_last_digit_of_a_filled_price_does_not_depend_on_the_input_order(spark):
+    orders = [order(number, unit_price=price) for number, price in enumerate([0.1, 0.2, 0.3, None])]
+    for rows in (orders, orders[::-1]):
+        cleaned = RawExport(frame(spark, rows).coalesce(1), is_columnar=False).cleaned()
+        assert cleaned.where("order_id = 3").first().unit_price == (0.1 + 0.2 + 0.3) / 3

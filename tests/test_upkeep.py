@@ -1,5 +1,6 @@
 """Jobs that load, compact and erase stored tables. All people and files here are made up."""
 
+import gzip
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -139,6 +140,7 @@ def test_erasure_survives_a_stop_leaves_no_copy_and_is_not_repeated(spark, tmp_p
     expected = [(1, *erased), (2, *erased), (3, *kept)]
     assert_same_rows(described.select("order_id", "customer_name", "customer_email"), expected)
     everything = [spark.read.parquet(str(path)).collect() for path in data_files(tmp_path)]
+    everything += [gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.csv.gz")]
     assert "Segredo" not in repr([everything, [path.read_text() for path in tmp_path.rglob("*.csv")]])
 
     tables = {path for path in data_files(tmp_path) if "_erasure" not in path.parts}
