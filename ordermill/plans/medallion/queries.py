@@ -43,7 +43,7 @@ def orders_erase_expired_customers(spark: SparkSession, data_dir: str) -> DataFr
     root = new_folder(spark, "layers")
     layout = Layout(root)
     raw, silver = (load_table(spark, data_dir, name) for name in ("raw_orders", "silver_orders"))
-    write_orders(spread(raw), layout.bronze)
+    write_orders(spread(raw), layout.bronze, "csv-gzip")
     write_orders(empty_text_as_null(silver), layout.silver, "parquet")
     write_star(silver, layout.gold)
     erase_expired(spark, root)
@@ -54,5 +54,5 @@ def orders_erase_expired_customers(spark: SparkSession, data_dir: str) -> DataFr
         "dim_customer": read_star(spark, layout.gold)["dim_customer"],
     }
     rows = union_all(table.withColumn("table_name", F.lit(name)) for name, table in stored.items())
-    marked = expired_customers(union_all([raw, silver])).join(rows).fillna({"erased": False})
+    marked = expired_customers(union_all([raw, silver])).mark(rows, "erased")
     return marked.select("table_name", "order_id", "customer_id", "customer_name", "customer_email", "review", "erased")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import all_of
 from ordermill.functions.times import day_of
 from ordermill.operators.frames import union_all
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.id_set import IdSet
 from ordermill.plans.gold import star
 from ordermill.plans.gold.jobs import HISTORY_DIMENSIONS, MEMBERS
 from ordermill.plans.medallion.jobs import Layout
@@ -18,24 +18,23 @@ from ordermill.runner import job, log, side_by_side
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import pin_measured
-from ordermill.sources.tables import replace_table
+from ordermill.sources.tables import replace_dense
 
 RETENTION_DAYS = 180
 ERASED_VALUES = {"customer_name": None, "customer_email": "erased@erased.invalid", "review": None}
 
 
-def expired_customers(orders: DataFrame, days: int = RETENTION_DAYS) -> Lookup:
-    """The customers without an order in the last ``days`` calendar days of the table, marked as ``erased``."""
+def expired_customers(orders: DataFrame, days: int = RETENTION_DAYS) -> IdSet:
+    """The customers without an order in the last ``days`` calendar days of the table."""
     latest = orders.groupBy("customer_id").agg(F.max(day_of("order_date")).alias("day"))
     latest, found = pin_measured(latest, last_day=F.max("day"))
     is_active = (F.datediff(F.lit(found["last_day"]), "day") < days).eqNullSafe(True)
-    expired = latest.where(F.isnotnull("customer_id") & ~is_active)
-    return Lookup.stored(expired.select("customer_id", F.lit(True).alias("erased")), ["customer_id"])
+    return IdSet.of(latest.where(~is_active), "customer_id")
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A stored table that is rewritten from a complete copy of its new rows, so that a failure loses none."""
+    """A stored table whose new rows are written beside it and then moved in, so that a failure loses none."""
 
     spark: SparkSession
     location: str
@@ -47,16 +46,32 @@ class _Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         self.write(rows, self._beside("rows"))
-        files.write_marker(self.spark, self._beside("complete"), "yes")
+        files.write_marker(self.spark, self._beside("complete"), self._new_files()[0])
         self.finish()
 
     def finish(self) -> None:
-        """Install a complete copy, and then empty it, as the customers in it will expire too."""
-        if files.read_marker(self.spark, self._beside("complete")):
-            self.write(self.read(self._beside("rows")), self.location)
+        """Install a complete copy, and empty any other, as the customers in it will expire too.
+
+        The marker names the file that moves first, whose place tells how far an earlier attempt came. If it is
+        in neither place, another job has replaced the table since, and the rest of the copy is out of date.
+        """
+        copy = self._beside("rows")
+        if first := files.read_marker(self.spark, self._beside("complete")):
+            if files.exists(self.spark, files.join(copy, first)):
+                self.write(self.read(copy).limit(0), self.location)
+                self._move_in()
+            elif files.exists(self.spark, files.join(self.location, first)):
+                self._move_in()
             files.write_marker(self.spark, self._beside("complete"), "")
-        if files.exists(self.spark, self._beside("rows")):
-            self.write(self.rows().limit(0), self._beside("rows"))
+        if files.exists(self.spark, copy):
+            self.write(self.rows().limit(0), copy)
+
+    def _move_in(self) -> None:
+        for name in self._new_files():
+            files.move(self.spark, files.join(self._beside("rows"), name), files.join(self.location, name))
+
+    def _new_files(self) -> list[str]:
+        return sorted(path.rpartition("/")[2] for path in files.part_files(self.spark, self._beside("rows")))
 
     def _beside(self, name: str) -> str:
         parent, _, table = self.location.rpartition("/")
@@ -71,12 +86,13 @@ def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, si
     versions are erased too but all stay, since facts point at them. After a failure, run it again.
     """
     layout = Layout(root)
+    bronze_format = "csv-gzip" if files.matching(spark, layout.bronze, "*.gz") else "csv"
     bronze, silver = (
-        _Table(spark, location, partial(read_orders, spark, file_format=kind), partial(write_orders, file_format=kind))
-        for location, kind in ((layout.bronze, "csv"), (layout.silver, silver_format))
+        _Table(spark, place, partial(read_orders, spark, file_format=read), partial(write_orders, file_format=write))
+        for place, read, write in ((layout.bronze, "csv", bronze_format), (layout.silver, silver_format, silver_format))
     )
     register, customers, versions = (
-        _Table(spark, files.join(layout.gold, name), lambda location: spark.read.parquet(location), replace_table)
+        _Table(spark, files.join(layout.gold, name), lambda location: spark.read.parquet(location), replace_dense)
         for name in (MEMBERS, star.DIM_CUSTOMER.name, HISTORY_DIMENSIONS["customer"])
     )
     side_by_side(spark, [table.finish for table in (bronze, silver, register, customers, versions)])
@@ -85,7 +101,7 @@ def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, si
     def erase(table: _Table, replacement: Callable[[DataFrame], DataFrame]) -> None:
         rows = table.rows()
         is_erased = all_of(F.col(name).eqNullSafe(value) for name, value in _erased_values(rows).items())
-        if not expired.join(rows.where(~is_erased), "semi").isEmpty():
+        if not expired.mark(rows.where(~is_erased).select("customer_id"), "expired").where("expired").isEmpty():
             table.rewrite(replacement(rows))
             log.info("expired customers erased from %s", table.location)
 
@@ -103,6 +119,6 @@ def _erased_values(rows: DataFrame) -> dict[str, Column]:
     return {name: F.lit(value) for name, value in ERASED_VALUES.items() if name in rows.columns}
 
 
-def _erased(rows: DataFrame, expired: Lookup) -> DataFrame:
+def _erased(rows: DataFrame, expired: IdSet) -> DataFrame:
     values = {name: F.when(F.col("erased"), new).otherwise(F.col(name)) for name, new in _erased_values(rows).items()}
-    return expired.join(rows).withColumns(values).select(*rows.columns)
+    return expired.mark(rows, "erased").withColumns(values).select(*rows.columns)

@@ -1,15 +1,24 @@
 """How much the jobs that span all layers shuffle and write. All orders and people here are made up."""
 
 import gzip
+from datetime import datetime
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.plans.medallion.jobs import run_all_layers
+from ordermill import settings
+from ordermill.plans.gold.jobs import write_star
+from ordermill.plans.medallion import retention
+from ordermill.plans.medallion.jobs import DrillOutage, Layout, run_all_layers
 from ordermill.plans.silver import cleaning
+from ordermill.sources import files
 from ordermill.sources.order_files import read_orders, write_orders
-from tests.helpers import assert_same_rows, data_files, frame, order
+from tests.helpers import assert_same_rows, configured, data_files, frame, order, plan_of
+
+LONG_AGO = datetime(2020, 1, 1)
+STORED = [order(0), *[order(number, customer_id=1, order_date=LONG_AGO) for number in range(1, 9)]]
+ERASED = [STORED[0], *[row | retention.ERASED_VALUES for row in STORED[1:]]]
 
 
 def test_a_run_shuffles_only_repeated_orders_whole(spark, tmp_path, monkeypatch):
@@ -50,3 +59,55 @@ def test_compressed_csv_loses_nothing(spark, tmp_path, as_one_file):
     write_orders(orders.repartition(3), str(tmp_path), "csv-gzip", as_one_file)
     assert len(list(tmp_path.glob("*.csv.gz"))) == (1 if as_one_file else 3)
     assert_same_rows(read_orders(spark, str(tmp_path)), orders)
+
+
+def store_layers(spark, root, bronze_format: str) -> Layout:
+    layout, orders = Layout(str(root)), frame(spark, STORED).repartition(3)
+    write_orders(orders, layout.bronze, bronze_format)
+    write_orders(orders, layout.silver, "parquet")
+    write_star(orders, layout.gold)
+    return layout
+
+
+@pytest.mark.parametrize(("bronze_format", "suffix"), [("csv", ".csv"), ("csv-gzip", ".gz")])
+def test_erasure_writes_each_order_once_in_its_stored_format(spark, tmp_path, monkeypatch, bronze_format, suffix):
+    layout, written = store_layers(spark, tmp_path, bronze_format), []
+
+    def count(rows, location, file_format) -> None:
+        written.append(rows.count())
+        write_orders(rows, location, file_format)
+
+    monkeypatch.setattr(retention, "write_orders", count)
+    retention.erase_expired(spark, str(tmp_path))
+    assert list(filter(None, written)) == [len(STORED), len(STORED)]
+    assert {path.suffix for path in (tmp_path / "bronze").rglob("part-*")} == {suffix}
+    assert_same_rows(read_orders(spark, layout.bronze), frame(spark, ERASED))
+
+
+@pytest.mark.parametrize(("files_moved", "is_reloaded"), [(0, False), (2, False), (2, True)])
+def test_a_stop_while_erased_files_are_moved_loses_no_order(spark, tmp_path, monkeypatch, files_moved, is_reloaded):
+    layout, move, permits = store_layers(spark, tmp_path, "csv-gzip"), files.move, iter(range(files_moved))
+
+    def stop_in_bronze(spark, source, target) -> None:
+        if target.startswith(layout.bronze) and next(permits, None) is None:
+            raise DrillOutage("made-up outage")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(DrillOutage):
+        patch.setattr(files, "move", stop_in_bronze)
+        retention.erase_expired(spark, str(tmp_path))
+    later = [order(9)] if is_reloaded else []
+    if is_reloaded:
+        write_orders(frame(spark, STORED + later), layout.bronze, "csv-gzip")
+    retention.erase_expired(spark, str(tmp_path))
+    assert_same_rows(read_orders(spark, layout.bronze), frame(spark, ERASED + later))
+    left_behind = (tmp_path / "bronze" / "_erasure").rglob("part-*")
+    assert not any(b"Vaso" in gzip.decompress(path.read_bytes()) for path in left_behind)
+
+
+def test_erasing_more_customers_than_a_plain_list_could_broadcast_shuffles_no_order(spark):
+    orders = frame(spark, [order(0), *[order(n, customer_id=n, order_date=LONG_AGO) for n in range(10, 3010, 3)]])
+    with configured(spark, {settings.BROADCAST_BYTES.key: "8000"}):
+        erased = retention._erased(orders, retention.expired_customers(orders))
+    assert "Exchange hashpartitioning" not in plan_of(erased)
+    assert erased.where("customer_name IS NULL").count() == 1000

@@ -15,6 +15,7 @@ from ordermill.operators import quantiles
 from ordermill.operators.baskets import MOST_GIANTS, frequent_pairs, frequent_sets
 from ordermill.operators.batches import split_by_arrival
 from ordermill.operators.components import connected_components, link_through
+from ordermill.operators.id_set import IdSet
 from ordermill.operators.lookup import Lookup
 from ordermill.operators.picking import greatest_per_key, least_per_key
 from ordermill.operators.running import running
@@ -197,3 +198,10 @@ def test_purchase_rank_solves_the_pagerank_equations(spark):
     scores = np.linalg.solve(np.eye(8) - 0.85 * passes.T, np.full(8, 0.15 / 8))
     expected = zip(range(8), weights.sum(axis=0).tolist(), weights.sum(axis=1).tolist(), scores.tolist())
     assert_same_rows(purchase_rank(frame(spark, orders)), expected)
+
+
+def test_an_id_set_holds_exactly_its_ids(spark, either_strategy):
+    members = [-(2**63), -65, -64, -1, 0, 31, 63, 63, 64, 2**40, 2**63 - 1]
+    probes = [None, *range(-130, 130), *members, 1 - 2**63, 2**40 + 32, 2**63 - 2]
+    ids, rows = (frame(spark, zip(values), {"id": "bigint"}) for values in ([None, *members], probes))
+    assert_same_rows(IdSet.of(ids, "id").mark(rows, "held"), [(value, value in members) for value in probes])
