@@ -122,7 +122,7 @@ def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take raw orders through bronze, silver, both quality reports and gold."""
-    print(run_all_layers(read_orders(spark, args.source, args.source_format), args.output))
+    print(run_all_layers(read_orders(spark, args.source, args.source_format), args.output, run_id=args.run_id))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "source", "output")
     command("publish-history", _publish_history, "source", "output")
     command("extend", _extend, "source", "output")
-    command("run", _run, "source", "output")
+
+    run = command("run", _run, "source", "output")
+    run.add_argument("--run-id", help="give it again after a failure while publishing, to redo only the star")
 
     compaction = command("compact", _compact, "table", reads_orders=False)
     compaction.add_argument("--target-bytes", type=int, default=TARGET_BYTES)

orders_restart_after_failure: resume a failed run at the gold layer

Symptom: After a failure while publishing, the next attempt read the source again and rebuilt bronze, silver and both quality reports, although they were complete.
Evidence: On 1,008,530 raw orders the bronze write, both CSV parses and all of cleaning ran twice: 24,899,460 rows read, 62 file scans, 98 stages, 146 MB shuffled, 139 CPU seconds.
Fix: run_all_layers takes an optional run_id (--run-id). Another attempt with that id replaces only the seven gold tables, provided the files of the source and the stored layers are unchanged; without an id, or after a success, everything is rebuilt as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1740 -> 1143 s, shuffle 1.54 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 3.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7461 -> 4676 s, shuffle 9.35 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 45.65 -> 22.93 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 604 -> 571 MB; with hot keys, at 1 GB of input CPU 1717 -> 1226 s, shuffle 1.99 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 3.77 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,7 +1,9 @@
 """Bronze, silver, both quality reports and gold from one entry point."""
 
+import json
 import threading
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +11,7 @@ from ordermill.plans.bronze.jobs import deliver_bronze
 from ordermill.plans.gold.jobs import TableWriter, write_star
 from ordermill.plans.quality.jobs import Verdict, report_quality
 from ordermill.plans.silver.jobs import CleaningMetrics, write_cleaned
-from ordermill.runner import job, side_by_side
+from ordermill.runner import job, log, side_by_side
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders, read_orders_columnar
 from ordermill.sources.tables import replace_dense
@@ -24,6 +26,7 @@ class Layout:
         self.gold = files.join(root, "gold")
         self.raw_report = files.join(root, "quality", "raw")
         self.clean_report = files.join(root, "quality", "clean")
+        self.restart_point = files.join(root, "_restart_point")
 
 
 @dataclass(frozen=True)
@@ -33,17 +36,79 @@ class RunSummary:
     clean_quality: Verdict
 
 
+class _RestartPoint:
+    """A marker which says that a run has stored everything but its star. A run without an id leaves none.
+
+    It holds only for that run, and only while the files of its source and of its layers stay as they were.
+    """
+
+    def __init__(self, source: DataFrame, layout: Layout, silver_format: str, run_id: str | None):
+        self._spark, self._layout = source.sparkSession, layout
+        self._run = [run_id, silver_format, files.stamps(self._spark, source.inputFiles())] if run_id else None
+
+    def load(self) -> RunSummary | None:
+        if not self._run:
+            return None
+        summary, _, fingerprint = files.read_marker(self._spark, self._layout.restart_point).partition("\n")
+        if fingerprint != self._fingerprint():
+            return None
+        saved = json.loads(summary)
+        verdicts = Verdict(**saved["raw_quality"]), Verdict(**saved["clean_quality"])
+        return RunSummary(CleaningMetrics(**saved["cleaning"]), *verdicts)
+
+    def save(self, summary: RunSummary) -> None:
+        """The fingerprint comes last, so a marker that was cut short never counts."""
+        if self._run:
+            text = f"{json.dumps(asdict(summary))}\n{self._fingerprint()}"
+            files.write_marker(self._spark, self._layout.restart_point, text)
+
+    def clear(self) -> None:
+        if self._run:
+            files.write_marker(self._spark, self._layout.restart_point, "")
+
+    def _fingerprint(self) -> str:
+        """Every write gives its files new names, so the names tell whether a layer has been touched."""
+        folders = self._layout.bronze, self._layout.silver, self._layout.raw_report, self._layout.clean_report
+        names = [sorted(files.names_in(self._spark, folder, "*")) for folder in folders]
+        return sha256(json.dumps([self._run, names]).encode()).hexdigest()
+
+
 @job
 def run_all_layers(
-    source: DataFrame, root: str, silver_format: str = "parquet", write_gold_table: TableWriter = replace_dense
+    source: DataFrame,
+    root: str,
+    silver_format: str = "parquet",
+    write_gold_table: TableWriter = replace_dense,
+    run_id: str | None = None,
 ) -> RunSummary:
     """Take raw orders through every layer. Each stage reads what the stage before it wrote.
 
-    Every stage replaces its own output, so a run that failed is recovered by starting it again.
+    Every stage replaces its own output, so a run that failed is recovered by starting it again. Give all attempts
+    on the same orders one ``run_id``, and a failure while publishing costs only the star, not the layers before it.
     The quality reports run beside the next stage and never stop it. The bronze CSV is compressed,
     since as plain text it would be larger than all other layers together.
     """
     spark, layout = source.sparkSession, Layout(root)
+    restart_point = _RestartPoint(source, layout, silver_format, run_id)
+    if summary := restart_point.load():
+        log.info("run %s resumes at the gold layer", run_id)
+        write_star(read_orders_columnar(spark, layout.silver, silver_format), layout.gold, write_gold_table)
+    else:
+        cleaning, raw_quality = _fill_bronze_and_silver(source, layout, silver_format)
+        silver = read_orders_columnar(spark, layout.silver, silver_format)
+
+        def report() -> RunSummary:
+            found = RunSummary(cleaning, raw_quality, report_quality(silver, "clean", layout.clean_report))
+            restart_point.save(found)
+            return found
+
+        _, summary = side_by_side(spark, [lambda: write_star(silver, layout.gold, write_gold_table), report])
+    restart_point.clear()
+    return summary
+
+
+def _fill_bronze_and_silver(source: DataFrame, layout: Layout, silver_format: str) -> tuple[CleaningMetrics, Verdict]:
+    spark = source.sparkSession
     deliver_bronze(source, layout.bronze, is_compressed=True)
     bronze = read_orders(spark, layout.bronze)
     cleaning, raw_quality = side_by_side(
@@ -53,15 +118,7 @@ def run_all_layers(
             lambda: report_quality(bronze, "raw", layout.raw_report),
         ],
     )
-    silver = read_orders_columnar(spark, layout.silver, silver_format)
-    _, clean_quality = side_by_side(
-        spark,
-        [
-            lambda: write_star(silver, layout.gold, write_gold_table),
-            lambda: report_quality(silver, "clean", layout.clean_report),
-        ],
-    )
-    return RunSummary(cleaning, raw_quality, clean_quality)
+    return cleaning, raw_quality
 
 
 class DrillOutage(RuntimeError):

@@ -30,9 +30,9 @@ def orders_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     raw = spread(load_table(spark, data_dir, "raw_orders"))
     write_star(load_table(spark, data_dir, "silver_orders"), layout.gold)
     try:
-        run_all_layers(raw, root, write_gold_table=outage_after(TABLES_BEFORE_OUTAGE))
+        run_all_layers(raw, root, write_gold_table=outage_after(TABLES_BEFORE_OUTAGE), run_id="drill")
     except DrillOutage:
-        run_all_layers(raw, root)
+        run_all_layers(raw, root, run_id="drill")
     else:
         raise RuntimeError("the drill's outage did not reach the caller")
     return row_counts({"clean_orders": read_orders(spark, layout.silver, "parquet"), **read_star(spark, layout.gold)})

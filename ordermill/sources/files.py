@@ -90,6 +90,20 @@ def heads(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str | None, in
         return list(pool.map(head, uris))
 
 
+def stamps(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str, int, int]]:
+    """Each file with its size and the time of its last change, in the order of their addresses."""
+    as_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    configuration = spark._jsc.hadoopConfiguration()
+
+    def stamp(uri: str) -> tuple[str, int, int]:
+        path = as_path(java_uri(uri))
+        status = path.getFileSystem(configuration).getFileStatus(path)
+        return uri, status.getLen(), status.getModificationTime()
+
+    with ThreadPoolExecutor() as pool:
+        return sorted(pool.map(stamp, uris))
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
