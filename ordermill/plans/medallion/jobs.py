@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ordermill.plans.bronze.jobs import deliver_bronze
 from ordermill.plans.gold.jobs import TableWriter, write_star
 from ordermill.plans.quality.jobs import Verdict, report_quality
+from ordermill.plans.quality.suite import ID_CHECK, order_tally
 from ordermill.plans.silver.jobs import CleaningMetrics, write_cleaned
 from ordermill.runner import job, log, side_by_side
 from ordermill.sources import files
@@ -85,7 +86,7 @@ def run_all_layers(
 
     Every stage replaces its own output, so a run that failed is recovered by starting it again. Give all attempts
     on the same orders one ``run_id``, and a failure while publishing costs only the star, not the layers before it.
-    The quality reports run beside the next stage and never stop it. The bronze CSV is compressed,
+    Checks that fail in the quality reports never stop the run. The bronze CSV is compressed,
     since as plain text it would be larger than all other layers together.
     """
     spark, layout = source.sparkSession, Layout(root)
@@ -108,14 +109,15 @@ def run_all_layers(
 
 
 def _fill_bronze_and_silver(source: DataFrame, layout: Layout, silver_format: str) -> tuple[CleaningMetrics, Verdict]:
+    """Cleaning and the raw report share one parse of the bronze CSV and one count of its order ids."""
     spark = source.sparkSession
     deliver_bronze(source, layout.bronze, is_compressed=True)
-    bronze = read_orders(spark, layout.bronze)
+    tally = order_tally(read_orders(spark, layout.bronze))
     cleaning, raw_quality = side_by_side(
         spark,
         [
-            lambda: write_cleaned(bronze, layout.silver, silver_format, is_columnar=False),
-            lambda: report_quality(bronze, "raw", layout.raw_report),
+            lambda: write_cleaned(tally.rows, layout.silver, silver_format, repeated_ids=tally.repeated[ID_CHECK]),
+            lambda: report_quality(tally.rows, "raw", layout.raw_report, tally),
         ],
     )
     return cleaning, raw_quality

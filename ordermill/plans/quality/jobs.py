@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import day_of
-from ordermill.operators.expectations import summarize
+from ordermill.operators.expectations import Tally, summarize
 from ordermill.operators.frames import union_all
 from ordermill.plans.quality import gate
 from ordermill.plans.quality.suite import layer_name, order_report
@@ -29,13 +29,14 @@ class Verdict:
 
 
 @job
-def report_quality(orders: DataFrame, layer: str, output: str | None = None) -> Verdict:
+def report_quality(orders: DataFrame, layer: str, output: str | None = None, tally: Tally | None = None) -> Verdict:
     """Run the suite on the orders of the ``raw`` or ``clean`` layer, log the verdict and return it.
 
     The full report is stored at ``output`` if that is given. Failed checks do not fail the job.
+    A caller that already has the orders' ``tally`` saves their scan by passing it.
     """
     layer = layer_name(layer)
-    report = order_report(orders)
+    report = order_report(orders, tally=tally)
     if output is not None:
         report = replace_table(report, output)
     verdict = Verdict(layer, **summarize(report).first().asDict())

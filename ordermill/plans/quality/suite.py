@@ -34,9 +34,12 @@ DATE_CHECK = (
     .tolerating(0.98)
 )
 
+# A run of all layers hands the repeated ids that this check finds on to cleaning.
+ID_CHECK = expect.unique("order_id")
+
 ORDER_SUITE = (
     *[expect.not_null(column) for column in REQUIRED_COLUMNS],
-    expect.unique("order_id"),
+    ID_CHECK,
     expect.never_matches("customer_name", PADDING).named("no_padding"),
     expect.matches("customer_email", EMAIL_FORMAT).named("email_format"),
     *[expect.in_set(column, codes) for column, codes in VALID_CODES.items()],
@@ -57,9 +60,14 @@ def layer_name(layer: str) -> str:
     return layer.lower()
 
 
-def order_report(orders: DataFrame, *by: str) -> DataFrame:
+def order_tally(orders: DataFrame) -> expect.Tally:
+    """Store the orders in scratch, and run the checks on the way."""
+    return expect.Tally.of(empty_text_as_null(orders), ORDER_SUITE)
+
+
+def order_report(orders: DataFrame, *by: str, tally: expect.Tally | None = None) -> DataFrame:
     """Counts and a verdict for each check, over all orders or for each group of the ``by`` columns."""
-    return expect.report(empty_text_as_null(orders), ORDER_SUITE, by)
+    return expect.report(empty_text_as_null(orders), ORDER_SUITE, by, tally)
 
 
 def order_violations(orders: DataFrame) -> DataFrame:

@@ -53,18 +53,24 @@ def _order_key() -> Column:
     return or_zero("order_id")
 
 
-def _store_kept_copies(raw: DataFrame) -> DataFrame:
+def _store_kept_copies(raw: DataFrame, repeated_ids: Lookup | None) -> DataFrame:
     """The rows of :func:`keep_one_copy` with their number of ``copies``, stored by a single pass over ``raw``.
 
     An order that came once needs no choice, so the ids are counted first and only repeated orders are shuffled
     whole. If their ids are too many to broadcast, setting them apart would itself shuffle every row, and is left out.
+    A columnar table whose ``repeated_ids`` are known is neither copied nor counted.
     """
 
     def chosen_from(rows: DataFrame) -> DataFrame:
         return pin(keep_one_copy(rows.select(*ORDER_COLUMNS), copies=F.count("*")), DENSE_CODEC)
 
-    orders = pin(empty_text_as_null(raw.select(*ORDER_COLUMNS)), DENSE_CODEC).withColumn("key", _order_key())
-    repeated = Lookup.computed(orders.groupBy("key").count().where("count > 1").select("key"), ["key"])
+    orders = empty_text_as_null(raw.select(*ORDER_COLUMNS))
+    if repeated_ids is None:
+        orders = pin(orders, DENSE_CODEC).withColumn("key", _order_key())
+        repeated = Lookup.computed(orders.groupBy("key").count().where("count > 1").select("key"), ["key"])
+    else:
+        orders = orders.withColumn("key", _order_key())
+        repeated = Lookup(repeated_ids.table.select(_order_key().alias("key")), ["key"], repeated_ids.size_bytes)
     if not repeated.is_small:
         return chosen_from(orders)
     single = repeated.join(orders, "anti").select(*ORDER_COLUMNS, F.lit(1).alias("copies"))
@@ -171,12 +177,16 @@ class RawExport:
 
     A columnar table gives them from a pass over six narrow columns. Text would have to be parsed again for
     that, so its kept copies are stored instead: one parse and one choice of copies serve both steps.
+
+    Copies are also chosen only once for a columnar table that comes with its ``repeated_ids``. These must hold
+    every ``order_id`` that occurs more than once, null being one id; any others do no harm.
     """
 
-    def __init__(self, raw: DataFrame, is_columnar: bool = True):
+    def __init__(self, raw: DataFrame, is_columnar: bool = True, repeated_ids: Lookup | None = None):
         self._raw = raw
-        self._kept = None if is_columnar else _store_kept_copies(raw)
-        self._prices = price_lookup(price_statistics(raw) if is_columnar else _prices_of(_in_id_order(self._kept)))
+        self._kept = None if is_columnar and repeated_ids is None else _store_kept_copies(raw, repeated_ids)
+        prices = price_statistics(raw) if self._kept is None else _prices_of(_in_id_order(self._kept))
+        self._prices = price_lookup(prices)
 
     def cleaned(self, columns: Sequence[str] = ORDER_COLUMNS, **as_it_came: Column) -> DataFrame:
         """The cleaned orders, with any extra columns computed from the kept copies before their repair."""

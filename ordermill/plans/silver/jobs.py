@@ -33,9 +33,15 @@ class CleaningMetrics:
     rows_out: int
 
 
-def write_cleaned(raw: DataFrame, output: str, output_format: str = "csv", is_columnar: bool = True) -> CleaningMetrics:
+def write_cleaned(
+    raw: DataFrame,
+    output: str,
+    output_format: str = "csv",
+    is_columnar: bool = True,
+    repeated_ids: Lookup | None = None,
+) -> CleaningMetrics:
     """Clean raw orders and replace the silver table with them. The counts cost no extra pass."""
-    export, written = cleaning.RawExport(raw, is_columnar), Observation()
+    export, written = cleaning.RawExport(raw, is_columnar, repeated_ids), Observation()
     write_orders(export.cleaned().observe(written, F.count("*").alias("rows_out")), output, output_format)
     metrics = CleaningMetrics(**export.input_counts(), **written.get)
     log.info("cleaned orders written to %s: %s", output, metrics)

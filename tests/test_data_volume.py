@@ -11,10 +11,13 @@ from ordermill import settings
 from ordermill.plans.gold.jobs import write_star
 from ordermill.plans.medallion import retention
 from ordermill.plans.medallion.jobs import DrillOutage, Layout, run_all_layers
+from ordermill.plans.quality.suite import order_report
 from ordermill.plans.silver import cleaning
+from ordermill.plans.silver.jobs import clean_bronze
+from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources import files
 from ordermill.sources.order_files import read_orders, write_orders
-from tests.helpers import assert_same_rows, configured, data_files, frame, order, plan_of
+from tests.helpers import assert_same_rows, configured, data_files, frame, order, plan_of, rows_of
 
 LONG_AGO = datetime(2020, 1, 1)
 STORED = [order(0), *[order(number, customer_id=1, order_date=LONG_AGO) for number in range(1, 9)]]
@@ -43,6 +46,24 @@ def test_text_and_columnar_exports_are_cleaned_alike(spark, either_strategy):
         assert text.input_counts() == {"rows_in": len(rows), "rows_dedup": kept, "null_prices_left": 0}
 
 
+@pytest.mark.parametrize(
+    "orders",
+    [
+        [order(None), order(None, customer_name=""), order(0), order(1), order(1), order(2, unit_price=None)],
+        [dict.fromkeys(ORDER_COLUMNS), order(0, product_id=None, unit_price=None), order(-1, product_id=None)],
+        [order(0, unit_price=0.1), order(0), order(1, unit_price=0.2, review=""), order(2, unit_price=None)],
+        [],
+    ],
+    ids=["two_without_id", "one_without_id", "zero_twice", "empty"],
+)
+def test_a_run_cleans_and_reports_as_the_separate_jobs_do(spark, tmp_path, either_strategy, orders):
+    layout, apart = Layout(str(tmp_path / "lake")), str(tmp_path / "apart")
+    summary = run_all_layers(frame(spark, orders), str(tmp_path / "lake"))
+    assert summary.cleaning == clean_bronze(spark, layout.bronze, apart, output_format="parquet")
+    assert rows_of(spark.read.parquet(layout.silver)) == rows_of(spark.read.parquet(apart))
+    assert_same_rows(spark.read.parquet(layout.raw_report), order_report(read_orders(spark, layout.bronze)))
+
+
 def test_a_run_stores_every_layer_compressed(spark, tmp_path):
     run_all_layers(frame(spark, [order(number) for number in range(500)]), str(tmp_path))
     bronze = [path.read_bytes() for path in (tmp_path / "bronze").rglob("part-*")]

@@ -11,6 +11,7 @@ from ordermill.plans.bronze.assembly import assemble_orders
 from ordermill.plans.bronze.queries import ASSEMBLY_TABLES
 from ordermill.plans.gold import star
 from ordermill.plans.gold.jobs import publish_star
+from ordermill.plans.medallion.jobs import run_all_layers
 from ordermill.plans.quality.suite import order_report
 from ordermill.plans.silver import cleaning
 from ordermill.plans.silver.jobs import MergedOrders, clean_bronze
@@ -76,6 +77,13 @@ def test_cleaning_and_publishing_parse_csv_once(spark, table, tmp_path, written_
     assert "".join(written_plans).count("FileScan csv") == 2
 
 
+def test_a_run_parses_bronze_once_and_counts_the_ids_of_each_layer_once(spark, tmp_path, written_plans):
+    run_all_layers(frame(spark, [order(1), order(1), order(2)]), str(tmp_path))
+    plans = "".join(written_plans)
+    assert plans.count("FileScan csv") == 1
+    assert plans.count("functions=[partial_count(1)]") == 2
+
+
 def test_a_merge_shuffles_and_writes_stored_orders_once(spark, table, tmp_path, written_plans):
     merged = MergedOrders(spark, str(tmp_path))
     merged.start_from(table("silver_orders"))

@@ -37,6 +37,19 @@ def test_nulls_are_missing_and_scopes_narrow_a_check(spark):
     assert counts["after_order:shipping_date"] == (3, 0, 1, False)
 
 
+def test_checks_counted_while_storing_give_the_same_report(spark):
+    orders = [order(1, customer_name=" Ana", quantity=0), order(1, status="Cancelado"), order(2, customer_id=None)]
+    orders += [order(None, status=None, order_date=None), order(None, customer_id=None, customer_email="ana")]
+    checks = [*suite.ORDER_SUITE, expect.unique("customer_id").where("status = 'Entregue'")]
+    rows = frame(spark, orders)
+    tally = expect.Tally.of(rows, checks)
+    counted, scanned = expect.report(rows, checks, tally=tally), expect.report(rows, checks)
+    assert counted.dtypes == scanned.dtypes
+    assert_same_rows(counted, scanned)
+    assert_same_rows(tally.rows, rows)
+    assert_same_rows(tally.repeated[suite.ID_CHECK].table, [(1,), (None,)])
+
+
 @pytest.mark.parametrize("free_orders, failures", [(1, []), (2, ["at_least:unit_price"])])
 def test_a_share_of_faults_exactly_on_the_limit_passes(spark, free_orders, failures):
     orders = frame(spark, [order(number, unit_price=0.0 if number < free_orders else 0.01) for number in range(20)])
