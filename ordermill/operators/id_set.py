@@ -6,14 +6,16 @@ Scattered ones take a row each, as they would in that list, and are joined by sh
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import or_zero
 from ordermill.functions.sql import quoted
 from ordermill.operators.lookup import Lookup
+from ordermill.sources import files
 
 _BLOCK, _BITS = "_block", "_bits"
+_SIZE_NOTE = "_size_bytes"
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,21 @@ class IdSet:
         blocks = ids.groupBy(_block(column).alias(_BLOCK)).agg(F.bit_or(_bit(column)).alias(_BITS))
         return cls(Lookup.computed(blocks, [_BLOCK]), column)
 
+    @classmethod
+    def read(cls, spark: SparkSession, location: str, column: str) -> "IdSet":
+        """The set that :meth:`write` stored, as values of ``column``."""
+        size_bytes = files.read_marker(spark, files.join(location, _SIZE_NOTE))
+        if not size_bytes:
+            raise FileNotFoundError(f"there is no complete set of ids at {location}")
+        blocks = spark.read.schema(f"{_BLOCK} bigint, {_BITS} bigint").parquet(location)
+        return cls(Lookup(blocks, [_BLOCK], int(size_bytes)), column)
+
+    def write(self, location: str) -> None:
+        """Store the set in a new folder. Its size is noted last, so that also says that the set is complete."""
+        table = self.blocks.table
+        table.write.parquet(location)
+        files.write_marker(table.sparkSession, files.join(location, _SIZE_NOTE), str(self.blocks.size_bytes))
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true for the rows whose id is in the set, and false for all others."""
         joined = self.blocks.join(rows.withColumn(_BLOCK, _block(self.column)))

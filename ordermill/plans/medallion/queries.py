@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import empty_text_as_null, union_all
+from ordermill.operators.id_set import IdSet
 from ordermill.plans.gold.audit import row_counts
 from ordermill.plans.gold.jobs import read_star, write_star
 from ordermill.plans.gold.star import sales_by_month_and_category
 from ordermill.plans.medallion.jobs import DrillOutage, Layout, outage_after, run_all_layers
-from ordermill.plans.medallion.retention import erase_expired, expired_customers
+from ordermill.plans.medallion.retention import erase_expired
 from ordermill.sources.order_files import read_orders, write_orders
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.tables import load_table, spread
@@ -46,7 +47,8 @@ def orders_erase_expired_customers(spark: SparkSession, data_dir: str) -> DataFr
     write_orders(spread(raw), layout.bronze, "csv-gzip")
     write_orders(empty_text_as_null(silver), layout.silver, "parquet")
     write_star(silver, layout.gold)
-    erase_expired(spark, root)
+    expired_ids = new_folder(spark, "expired")
+    erase_expired(spark, root, ids_output=expired_ids)
 
     stored = {
         "raw_orders": read_orders(spark, layout.bronze),
@@ -54,5 +56,5 @@ def orders_erase_expired_customers(spark: SparkSession, data_dir: str) -> DataFr
         "dim_customer": read_star(spark, layout.gold)["dim_customer"],
     }
     rows = union_all(table.withColumn("table_name", F.lit(name)) for name, table in stored.items())
-    marked = expired_customers(union_all([raw, silver])).mark(rows, "erased")
+    marked = IdSet.read(spark, expired_ids, "customer_id").mark(rows, "erased")
     return marked.select("table_name", "order_id", "customer_id", "customer_name", "customer_email", "review", "erased")

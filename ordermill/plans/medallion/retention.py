@@ -79,11 +79,18 @@ class _Table:
 
 
 @job
-def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, silver_format: str = "parquet") -> None:
+def erase_expired(
+    spark: SparkSession,
+    root: str,
+    days: int = RETENTION_DAYS,
+    silver_format: str = "parquet",
+    ids_output: str | None = None,
+) -> None:
     """Erase the expired customers from the bronze, silver and gold tables under ``root``. No order is lost.
 
     Tables with nothing to erase are left as they are, and so are the facts. If gold has a customer history, its
     versions are erased too but all stay, since facts point at them. After a failure, run it again.
+    If ``ids_output`` names a new folder, the ids of all expired customers are left there for :meth:`IdSet.read`.
     """
     layout = Layout(root)
     bronze_format = "csv-gzip" if files.matching(spark, layout.bronze, "*.gz") else "csv"
@@ -113,6 +120,8 @@ def erase_expired(spark: SparkSession, root: str, days: int = RETENTION_DAYS, si
 
     in_orders = partial(_erased, expired=expired)
     side_by_side(spark, [partial(erase, bronze, in_orders), partial(erase, silver, in_orders), erase_gold])
+    if ids_output is not None:
+        expired.write(ids_output)
 
 
 def _erased_values(rows: DataFrame) -> dict[str, Column]:

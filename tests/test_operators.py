@@ -205,3 +205,16 @@ def test_an_id_set_holds_exactly_its_ids(spark, either_strategy):
     probes = [None, *range(-130, 130), *members, 1 - 2**63, 2**40 + 32, 2**63 - 2]
     ids, rows = (frame(spark, zip(values), {"id": "bigint"}) for values in ([None, *members], probes))
     assert_same_rows(IdSet.of(ids, "id").mark(rows, "held"), [(value, value in members) for value in probes])
+
+
+@pytest.mark.parametrize("members", [[], [-(2**63), 0, 63, 2**63 - 1]])
+def test_an_id_set_survives_being_stored(spark, tmp_path, members):
+    location, probes = str(tmp_path / "ids"), [None, -(2**63), 0, 1, 63, 2**63 - 1]
+    ids, rows = (frame(spark, [(value,) for value in values], {"id": "bigint"}) for values in (members, probes))
+    with pytest.raises(FileNotFoundError):
+        IdSet.read(spark, location, "id")
+    found = IdSet.of(ids, "id")
+    found.write(location)
+    stored = IdSet.read(spark, location, "id")
+    assert stored.blocks.size_bytes == found.blocks.size_bytes
+    assert_same_rows(stored.mark(rows, "held"), [(value, value in members) for value in probes])

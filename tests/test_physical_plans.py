@@ -12,6 +12,7 @@ from ordermill.plans.bronze.queries import ASSEMBLY_TABLES
 from ordermill.plans.gold import star
 from ordermill.plans.gold.jobs import publish_star
 from ordermill.plans.medallion.jobs import run_all_layers
+from ordermill.plans.medallion.queries import orders_erase_expired_customers
 from ordermill.plans.quality.suite import order_report
 from ordermill.plans.silver import cleaning
 from ordermill.plans.silver.jobs import MergedOrders, clean_bronze
@@ -19,7 +20,7 @@ from ordermill.schema import TABLE_TYPES
 from ordermill.sources.order_files import write_orders
 from ordermill.sources.tables import load_table
 from ordermill.streaming.feed import FeedCleaner
-from tests.helpers import configured, data_files, frame, order, plan_of, update
+from tests.helpers import assert_same_rows, configured, data_files, frame, order, plan_of, update, write_tables
 
 
 @pytest.fixture
@@ -84,6 +85,21 @@ def test_a_run_parses_bronze_once_and_counts_the_ids_of_each_layer_once(spark, t
     assert plans.count("functions=[partial_count(1)]") == 2
 
 
+def test_expired_customers_are_found_once_for_erasure_and_its_report(spark, tmp_path, written_plans, either_strategy):
+    # Made-up customers: -1 has long been away, 2 has no dated order, and 3 is active only in silver.
+    away = {"customer_id": -1, "order_date": datetime(2020, 1, 1)}
+    raw = [order(1, **away), order(1, **away), order(None, customer_id=2, order_date=None, customer_email="")]
+    raw += [order(3, **away | {"customer_id": 3}), order(4, **away | {"customer_id": None}, customer_email="")]
+    tables = write_tables(tmp_path, raw_orders=raw, silver_orders=[order(5, customer_id=3), order(6, **away)])
+    result = orders_erase_expired_customers(spark, tables)
+
+    erased, kept = ("erased@erased.invalid", True), ("ana@shop.example", False)
+    expected = [("raw_orders", *row) for row in [(-1, *erased)] * 2 + [(2, *erased), (3, *kept), (None, None, False)]]
+    expected += [(name, *row) for name in ("silver_orders", "dim_customer") for row in [(-1, *erased), (3, *kept)]]
+    assert_same_rows(result.select("table_name", "customer_id", "customer_email", "erased"), expected)
+    assert "".join(written_plans).count("partial_max") == 1
+
+
 def test_a_merge_shuffles_and_writes_stored_orders_once(spark, table, tmp_path, written_plans):
     merged = MergedOrders(spark, str(tmp_path))
     merged.start_from(table("silver_orders"))
